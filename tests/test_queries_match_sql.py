@@ -1,0 +1,32 @@
+"""Every query that SQL can state returns what that SQL does, on typical, messy and no rows."""
+
+from importlib import import_module
+
+import pytest
+
+from tests.support import QUERIES, assert_same, run_sql
+
+
+def statement_of(query):
+    statements = import_module("..sql", query.__module__)
+    return getattr(statements, query.__name__.upper(), None)
+
+
+def test_only_estimates_and_models_lack_sql():
+    assert {query.__name__ for query in QUERIES if not statement_of(query)} == {
+        "approx_active_users",
+        "approx_key_profile",
+        "approx_session_percentiles",
+        "delivery_duration_model",
+        "retention_model",
+        "user_segments",
+    }
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "messy_dir", "empty_dir"])
+@pytest.mark.parametrize("query", [query for query in QUERIES if statement_of(query)])
+def test_query_matches_its_sql(spark, request, query, tables):
+    data_dir = request.getfixturevalue(tables)
+    expected = run_sql(data_dir, statement_of(query))
+    assert expected.num_rows > 0 or tables == "empty_dir"
+    assert_same(query(spark, data_dir), expected)
