@@ -2,36 +2,40 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 
 
 def exact_median(
-    df: DataFrame, keys: Sequence[str], column: str, accuracy: int = 10_000
+    df: DataFrame, keys: Sequence[str], column: str, resolution: int = 1_000
 ) -> DataFrame:
     """Each group's `value_count` and exact `median`, over the non-null values of a numeric column.
 
-    Spark's own `median` holds all of a group's distinct values in one task's memory. Here a
-    fixed-size sketch first finds two values that are sure to enclose the middle ones. Moving all
-    other values onto those bounds leaves the median where it is, and leaves only about
-    4 / `accuracy` of the group to be counted through in order. `accuracy` never affects the result.
+    Spark's own `median` holds all of a group's distinct values in one task's memory. Here values
+    are counted in bands whose width is 1 / `resolution` of their size, and only the bands that
+    hold the middle are opened. For whole numbers, a task therefore sees at most 88 * `resolution`
+    bands of a group, and about median / `resolution` of its values, however many rows there are.
     """
     value = F.col("value")
-    values = df.select(F.struct(*keys).alias("group"), F.col(column).alias("value")).where(
-        value.isNotNull()
+    counts = (
+        df.groupBy(F.struct(*keys).alias("group"), F.col(column).alias("value"))
+        .agg(F.count("*").alias("rows"))
+        .where(value.isNotNull())
+        .withColumn("band", F.floor(F.signum(value) * F.log1p(F.abs(value * 1.0)) * resolution))
     )
-    margin = min(2 / accuracy, 0.5)
-    bounds = values.groupBy("group").agg(
-        F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy).alias("bounds")
-    )
-    enclosed = F.least(F.greatest(value, F.col("bounds")[0]), F.col("bounds")[1])
-    counts = lookup(values, bounds, ["group"]).groupBy("group", enclosed.alias("value")).count()
-
     group = Window.partitionBy("group")
-    ranked = counts.withColumns(
-        {"rank": F.sum("count").over(group.orderBy(value)), "size": F.sum("count").over(group)}
+    middle_bands = (
+        counts.groupBy("group", "band")
+        .agg(F.sum("rows").alias("rows"))
+        .withColumns({"size": F.sum("rows").over(group), "rank": _rows_so_far(["group"], "band")})
+        .withColumn("below", F.col("rank") - F.col("rows"))
+        .where(F.col("size").between(2 * F.col("below"), 2 * F.col("rank")))
+        .select("group", "band", "size", "below")
+    )
+    ranked = lookup(counts, middle_bands, ["group", "band"]).withColumn(
+        "rank", F.col("below") + _rows_so_far(["group", "band"], "value")
     )
     lower_middle = F.min(F.when(2 * F.col("rank") >= F.col("size"), value)).cast("double")
     upper_middle = F.min(F.when(2 * F.col("rank") > F.col("size"), value)).cast("double")
@@ -39,3 +43,7 @@ def exact_median(
         F.max("size").alias("value_count"), ((lower_middle + upper_middle) / 2).alias("median")
     )
     return medians.select("group.*", "value_count", "median")
+
+
+def _rows_so_far(within: Sequence[str], order: str) -> Column:
+    return F.sum("rows").over(Window.partitionBy(*within).orderBy(order))

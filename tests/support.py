@@ -19,6 +19,7 @@ from tallyhouse.plans.housing import queries as housing
 from tallyhouse.plans.loyalty import queries as loyalty
 from tallyhouse.plans.outbreak import queries as outbreak
 from tallyhouse.plans.telemetry import queries as telemetry
+from tallyhouse.sources.batched import BatchedTable
 from tallyhouse.sources.schemas import RAW_SCHEMAS
 from tallyhouse.streaming import queries as streams
 
@@ -123,6 +124,21 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def failing_commit(table: str, batch: int) -> Iterator[None]:
+    """Crash the block after it has written a batch's files, but before it marks them finished."""
+    commit = BatchedTable._commit
+
+    def crash(self: BatchedTable, number: int, replace: bool) -> None:
+        if (self.name, number) == (table, batch):
+            raise OSError("simulated crash")
+        commit(self, number, replace)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
+        patch.setattr(BatchedTable, "_commit", crash)
+        yield
+
+
 def plan_of(df: DataFrame) -> str:
     """The physical plan; once the frame has been collected, the one that finally ran."""
     return df._jdf.queryExecution().executedPlan().toString()
