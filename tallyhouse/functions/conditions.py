@@ -1,18 +1,26 @@
-"""Combining any number of row conditions."""
+"""Row conditions as SQL text, the form in which rules and constraints are declared."""
 
 from collections.abc import Iterable
-from functools import reduce
-from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
+def quoted(column: str) -> str:
+    """A column name made safe for use in SQL text."""
+    return "`" + column.replace("`", "``") + "`"
+
+
+def nulls_in(columns: Iterable[str]) -> list[str]:
+    """For each column, the condition that it is null."""
+    return [f"{quoted(name)} IS NULL" for name in columns]
+
+
+def any_of(conditions: Iterable[str]) -> Column:
     """True if some condition is true. Never null: an unknown condition counts as false."""
-    return F.coalesce(reduce(or_, conditions, F.lit(False)), F.lit(False))
+    return F.expr(" OR ".join(f"({condition}) IS TRUE" for condition in conditions) or "false")
 
 
 def all_present(columns: Iterable[str]) -> Column:
     """True if none of the columns is null."""
-    return reduce(and_, (F.col(name).isNotNull() for name in columns), F.lit(True))
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns) or "true")

@@ -13,3 +13,8 @@ def distinct_sketch(*columns: str) -> Column:
     """Aggregate the distinct combinations of the columns, skipping those that contain a null."""
     # Hashing first allows several columns, and counts the empty text that a sketch would skip.
     return F.hll_sketch_agg(F.when(all_present(columns), F.xxhash64(*columns)), REGISTER_BITS)
+
+
+def merged_estimate(sketch: Column | str) -> Column:
+    """Aggregate sketches into an estimate of the distinct values in all of them together."""
+    return F.hll_sketch_estimate(F.hll_union_agg(sketch))

@@ -34,8 +34,8 @@ def id_list(text: Column | str) -> Column:
 
     A null list is an empty one, so membership tests on the result are never null.
     """
-    pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_LISTED_ID), 1)
-    return pieces.cast("array<bigint>")
+    ids = F.regexp_extract_all(text, F.lit(_LISTED_ID), 1).cast("array<bigint>")
+    return F.coalesce(ids, F.array())
 
 
 def whole_quantity(text: Column | str, units: Sequence[str]) -> Column:

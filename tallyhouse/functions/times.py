@@ -54,7 +54,7 @@ def elapsed_micros(start: Column, end: Column) -> Column:
 
 def epoch_seconds(time: Column) -> Column:
     """Seconds since 1970 of the time with its fraction of a second removed."""
-    # Measured from year 1 the span is never negative, so truncating it always rounds down.
+    # Measured from year 1 the span is never negative, so truncating it never goes up.
     year_one = F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")
     return elapsed_seconds(year_one, time) - _SECONDS_FROM_YEAR_ONE_TO_1970
 

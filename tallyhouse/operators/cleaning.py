@@ -13,8 +13,8 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.quality import require_present
 
 
-def drop_invalid_rows(df: DataFrame, rules: Iterable[Column]) -> DataFrame:
-    """Remove the rows that meet any rule. A rule that is null for a row does not remove it."""
+def drop_invalid_rows(df: DataFrame, rules: Iterable[str]) -> DataFrame:
+    """Remove the rows that meet any of the SQL conditions; one that is null removes nothing."""
     return df.where(~any_of(rules))
 
 

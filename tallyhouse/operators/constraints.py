@@ -1,14 +1,15 @@
 """Table constraints. Parquet enforces none, so loads check them and set offending rows aside."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.conditions import all_present, any_of
+from tallyhouse.functions.conditions import all_present, any_of, nulls_in, quoted
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.quality import find_duplicate_keys, profile_quality
+from tallyhouse.operators.quality import find_duplicate_keys
 
 
 @dataclass(frozen=True)
@@ -24,53 +25,60 @@ class Constraints:
     max_lengths: Mapping[str, int] = field(default_factory=dict)
     ranges: Mapping[str, tuple[int, int]] = field(default_factory=dict)
 
-    def row_rules(self) -> dict[str, Column]:
-        """The kinds of constraint that a row can break on its own, each true where it does."""
+    def row_rules(self) -> dict[str, list[str]]:
+        """By kind of constraint, the conditions under which a row breaks one on its own."""
+        lengths, ranges = self.max_lengths.items(), self.ranges.items()
         return {
-            "not_null": ~all_present(self.required),
-            "length": any_of(F.length(name) > most for name, most in self.max_lengths.items()),
-            "range": any_of(~F.col(name).between(*ends) for name, ends in self.ranges.items()),
+            "not_null": nulls_in(self.required),
+            "length": [f"length({quoted(name)}) > {most}" for name, most in lengths],
+            "range": [f"{quoted(name)} NOT BETWEEN {low} AND {top}" for name, (low, top) in ranges],
         }
 
     def row_passes(self) -> Column:
         """True for a row that breaks none of the `row_rules`."""
-        return ~any_of(self.row_rules().values())
+        return ~any_of(chain(*self.row_rules().values()))
 
 
 def flag_violations(
     df: DataFrame, constraints: Constraints, parent: DataFrame | None = None
 ) -> DataFrame:
     """Add `violations`: the kinds of row rule and foreign key that a row breaks, or null."""
-    rows, rules = _with_rules(df, constraints, parent)
-    broken = F.concat_ws(",", *[F.when(rule, kind) for kind, rule in rules.items()])
-    return rows.select(*df.columns, F.when(any_of(rules.values()), broken).alias("violations"))
+    kinds = [F.when(F.col("_orphan"), "foreign_key")]
+    kinds += [F.when(any_of(rules), kind) for kind, rules in constraints.row_rules().items()]
+    violations = F.nullif(F.concat_ws(",", *kinds), F.lit("")).alias("violations")
+    return _mark_orphans(df, constraints.foreign_key, parent).select(*df.columns, violations)
 
 
 def count_violations(
     df: DataFrame, constraints: Constraints, parent: DataFrame | None = None
 ) -> DataFrame:
     """For each of the five kinds of constraint, by `constraint_name`, the rows that break it."""
-    rows, rules = _with_rules(df, constraints, parent)
+    row_rules = constraints.row_rules()
+    per_parent = df.groupBy(*constraints.foreign_key).agg(
+        F.count("*").alias("_rows"),
+        *[F.count_if(any_of(rules)).alias(kind) for kind, rules in row_rules.items()],
+    )
+    clashes = F.lit(0)
     if constraints.primary_key:
-        clashing = F.coalesce(F.sum("occurrences"), F.lit(0))
-        clashes = find_duplicate_keys(df, constraints.primary_key).agg(
-            F.lit("primary_key").alias("rule"), clashing.alias("violations")
-        )
-        counts = clashes.unionByName(profile_quality(rows, rules))
-    else:
-        counts = profile_quality(rows, {"primary_key": F.lit(False), **rules})
-    return counts.withColumnRenamed("rule", "constraint_name")
+        repeated = find_duplicate_keys(df, constraints.primary_key)
+        clashes = repeated.agg(F.sum("occurrences")).scalar()
+    counts = {
+        "primary_key": clashes,
+        "foreign_key": F.sum(F.when(F.col("_orphan"), F.col("_rows"))),
+        **{kind: F.sum(kind) for kind in row_rules},
+    }
+    return (
+        _mark_orphans(per_parent, constraints.foreign_key, parent)
+        .agg(*[F.coalesce(count, F.lit(0)).alias(kind) for kind, count in counts.items()])
+        .unpivot([], list(counts), "constraint_name", "violations")
+    )
 
 
-def _with_rules(
-    df: DataFrame, constraints: Constraints, parent: DataFrame | None
-) -> tuple[DataFrame, dict[str, Column]]:
-    """The rows, joined to their parents if they have any, and the rules to test on them."""
-    keys = constraints.foreign_key
-    orphan = F.lit(False)
-    if keys:
-        if parent is None:
-            raise ValueError(f"the foreign key ({', '.join(keys)}) needs a parent table")
-        df = lookup(df, parent.select(*keys, F.lit(True).alias("_has_parent")), keys, "left")
-        orphan = all_present(keys) & F.col("_has_parent").isNull()
-    return df, {"foreign_key": orphan, **constraints.row_rules()}
+def _mark_orphans(df: DataFrame, keys: Sequence[str], parent: DataFrame | None) -> DataFrame:
+    """Add `_orphan`: whether a row has a complete foreign key that the parent table lacks."""
+    if not keys:
+        return df.withColumn("_orphan", F.lit(False))
+    if parent is None:
+        raise ValueError(f"the foreign key ({', '.join(keys)}) needs a parent table")
+    joined = lookup(df, parent.select(*keys, F.lit(False).alias("_orphan")), keys, "left")
+    return joined.withColumn("_orphan", F.coalesce("_orphan", all_present(keys)))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.conditions import all_present
+from tallyhouse.functions.conditions import all_present, quoted
 from tallyhouse.operators.quality import require_unique
 
 
@@ -15,13 +15,11 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     The remaining columns settle ties, so the choice never depends on the order of the input. This
     is an aggregate, not a ranking: each task reduces its copies of a key to one before the shuffle.
     """
-    fields = []
-    for name in order:
-        fields += [F.col(name).isNull().alias(f"_no_{name}"), F.col(name)]
-    fields += [F.col(name) for name in df.columns if name not in (*keys, *order)]
-    firsts = df.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("_first"))
-    return firsts.select(
-        *[name if name in keys else F.col("_first")[name].alias(name) for name in df.columns]
+    fields = [f"{name} IS NULL, {name}" for name in map(quoted, order)]
+    fields += [quoted(name) for name in df.columns if name not in (*keys, *order)]
+    firsts = df.groupBy(*keys).agg(F.expr(f"min(struct({', '.join(fields)})) AS _first"))
+    return firsts.selectExpr(
+        *[quoted(name) if name in keys else f"_first.{quoted(name)}" for name in df.columns]
     )
 
 

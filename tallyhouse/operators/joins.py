@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 10 * 2**20
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, in which one key may be very frequent, to a table with few rows per key.
@@ -17,9 +19,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     """
     key_hash = F.xxhash64(*keys)
     left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, table))
-    joined = left.join(right, ["_key_hash", *keys], how)
-    added = [name for name in joined.columns if name not in left.columns]
-    return joined.select(*rows.columns, *added)
+    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+
+
+def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure a table, and mark it for broadcasting if it is small; else leave it to be shuffled.
+
+    This is for tables that come out of a join. Spark estimates those as huge, and learns better
+    only after it has shuffled the other side.
+    """
+    [size] = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return F.broadcast(table) if (size or 0) <= max_bytes else table
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -43,6 +43,11 @@ def clean_runs(raw_runs: DataFrame) -> DataFrame:
     )
 
 
+def is_customised() -> Column:
+    """True for a clean line with any text in its exclusions or extras."""
+    return F.coalesce("exclusions", "extras").isNotNull()
+
+
 def is_delivered() -> Column:
     """True for a clean run that was not cancelled."""
     return F.col("cancellation").isNull()

@@ -43,7 +43,7 @@ def _trains() -> Column:
 
 
 def _fit_line(training: DataFrame) -> Column:
-    """The least-squares line of duration on distance, never below 0; flat if distances are equal."""
+    """The least-squares line of duration on distance, at least 0; flat for equal distances."""
     slope, mean_distance, mean_duration = training.agg(
         F.regr_slope("duration", "distance"), F.avg("distance"), F.avg("duration")
     ).first()
@@ -60,4 +60,4 @@ def _with_factor(estimated: DataFrame, key: str, prior_runs: int) -> DataFrame:
     factors = estimated.where(_trains()).groupBy(key).agg(factor.alias("factor"))
     scaled = F.col("predicted_duration") * F.coalesce("factor", F.lit(1.0))
     with_factors = lookup(estimated, factors, [key], "left")
-    return with_factors.withColumn("predicted_duration", scaled).drop("factor")
+    return with_factors.withColumn("predicted_duration", scaled).select(estimated.columns)

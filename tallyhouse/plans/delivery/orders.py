@@ -1,12 +1,12 @@
 """What was ordered and what was delivered."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.conditions import all_present
 from tallyhouse.functions.times import weekday_name
 from tallyhouse.operators.joins import lookup, stack
-from tallyhouse.plans.delivery.cleaning import is_delivered
+from tallyhouse.plans.delivery.cleaning import is_customised, is_delivered
 
 
 def deliveries_per_order(runs: DataFrame) -> DataFrame:
@@ -22,19 +22,35 @@ def deliveries_per_order(runs: DataFrame) -> DataFrame:
     )
 
 
-def delivered_lines(lines: DataFrame, runs: DataFrame) -> DataFrame:
-    """The lines of delivered orders; each stands for `deliveries` delivered items."""
-    return lookup(lines, deliveries_per_order(runs), ["order_id"])
+def delivered_items(lines: DataFrame, runs: DataFrame, *by: Column | str) -> DataFrame:
+    """For each delivered order and value of `by`: its `lines`, deliveries and delivered `items`."""
+    baskets = lines.groupBy("order_id", *by).agg(F.count("*").alias("lines"))
+    delivered = lookup(baskets, deliveries_per_order(runs), ["order_id"])
+    return delivered.withColumn("items", F.col("lines") * F.col("deliveries"))
 
 
-def _with_empty_deliveries(lines: DataFrame, runs: DataFrame) -> DataFrame:
-    """`delivered_lines`, plus a row of nulls for each delivered order that has no line.
+def order_tallies(lines: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each order id's lines, runs and delivered runs. Runs without an id have no lines."""
+    rows = stack(
+        [
+            lines.select("order_id", F.col("order_id").isNotNull().alias("line")),
+            runs.select("order_id", is_delivered().alias("delivered")),
+        ]
+    )
+    return rows.groupBy("order_id").agg(
+        F.count_if("line").alias("line_count"),
+        F.count("delivered").alias("run_count"),
+        F.count_if("delivered").alias("delivered_runs"),
+    )
+
+
+def _empty_deliveries(lines: DataFrame, runs: DataFrame) -> DataFrame:
+    """A row with 0 `items` for each delivered order that has no line.
 
-    An outer join would give the same rows, but could not split an order with very many lines.
+    An outer join would find these too, but could not split an order with very many lines.
     """
-    ordered = lines.select("order_id").distinct()
-    empty = deliveries_per_order(runs).join(ordered, "order_id", "left_anti")
-    return stack([delivered_lines(lines, runs), empty])
+    empty = order_tallies(lines, runs).where("line_count = 0 AND delivered_runs > 0")
+    return empty.select(F.col("line_count").alias("items"))
 
 
 def items_ordered(lines: DataFrame) -> DataFrame:
@@ -49,9 +65,9 @@ def unique_orders(lines: DataFrame) -> DataFrame:
 
 def delivered_by_product(lines: DataFrame, runs: DataFrame) -> DataFrame:
     """Delivered items per product. Deliveries of no known item show as a null product with 0."""
-    items = F.when(F.col("product_id").isNotNull(), F.col("deliveries")).otherwise(0)
+    items = F.when(F.col("product_id").isNotNull(), F.col("items")).otherwise(0)
     return (
-        _with_empty_deliveries(lines, runs)
+        stack([delivered_items(lines, runs, "product_id"), _empty_deliveries(lines, runs)])
         .groupBy("product_id")
         .agg(F.sum(items).alias("amount_of_delivered_pizza"))
     )
@@ -63,29 +79,10 @@ def customer_product_mix(lines: DataFrame, menu: DataFrame) -> DataFrame:
     return named.groupBy("customer_id", "product_name").agg(F.count("*").alias("amount_pizza"))
 
 
-def _order_tallies(lines: DataFrame, runs: DataFrame) -> DataFrame:
-    """For each order id in either table, its lines, runs and delivered runs."""
-    rows = stack(
-        [
-            lines.select("order_id", F.lit(True).alias("line")),
-            runs.select("order_id", is_delivered().alias("delivered")),
-        ]
-    )
-    return (
-        rows.where(F.col("order_id").isNotNull())
-        .groupBy("order_id")
-        .agg(
-            F.count("line").alias("line_count"),
-            F.count("delivered").alias("run_count"),
-            F.count_if("delivered").alias("delivered_runs"),
-        )
-    )
-
-
 def largest_delivered_order(lines: DataFrame, runs: DataFrame, n: int = 1) -> DataFrame:
     """The `n` orders with the most delivered items; ties go to the smaller id."""
     return (
-        _order_tallies(lines, runs)
+        order_tallies(lines, runs)
         .select("order_id", (F.col("line_count") * F.col("delivered_runs")).alias("number_order"))
         .where(F.col("number_order") > 0)
         .orderBy(F.desc("number_order"), "order_id")
@@ -101,8 +98,8 @@ def order_dispatch_audit(lines: DataFrame, runs: DataFrame) -> DataFrame:
         .when(F.col("delivered_runs") > 1, "delivered_twice")
     )
     return (
-        _order_tallies(lines, runs)
-        .where(problem.isNotNull())
+        order_tallies(lines, runs)
+        .where(F.col("order_id").isNotNull() & problem.isNotNull())
         .select("order_id", problem.alias("problem"), "line_count", "run_count", "delivered_runs")
     )
 
@@ -112,20 +109,18 @@ def customisation_counts(lines: DataFrame, runs: DataFrame) -> DataFrame:
 
     Deliveries without any line show as one row with a null status and 0.
     """
-    changed = F.coalesce("exclusions", "extras").isNotNull()
-    marked = lines.withColumn("status", F.when(changed, "CHANGE").otherwise("NOT CHANGE"))
-    items = F.when(F.col("status").isNotNull(), F.col("deliveries")).otherwise(0)
+    status = F.when(is_customised(), "CHANGE").otherwise("NOT CHANGE").alias("status")
     return (
-        _with_empty_deliveries(marked, runs)
+        stack([delivered_items(lines, runs, "customer_id", status), _empty_deliveries(lines, runs)])
         .groupBy("customer_id", "status")
-        .agg(F.sum(items).alias("item_count"))
+        .agg(F.sum("items").alias("item_count"))
     )
 
 
 def fully_customised_count(lines: DataFrame, runs: DataFrame) -> DataFrame:
     """How many delivered items had both exclusions and extras."""
-    both = delivered_lines(lines.where(all_present(["exclusions", "extras"])), runs)
-    return both.agg(F.coalesce(F.sum("deliveries"), F.lit(0)).alias("both_exclusions_extras"))
+    both = delivered_items(lines.where(all_present(["exclusions", "extras"])), runs)
+    return both.agg(F.coalesce(F.sum("items"), F.lit(0)).alias("both_exclusions_extras"))
 
 
 def volume_by_hour(lines: DataFrame) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.evaluation import computed_once
 from tallyhouse.functions.text import id_list
-from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.delivery.orders import delivered_lines
+from tallyhouse.operators.joins import broadcast_if_small, lookup
+from tallyhouse.plans.delivery.cleaning import is_customised
+from tallyhouse.plans.delivery.orders import delivered_items
 
 # Each kind of option, with the column of a line that lists it.
 OPTION_COLUMNS = {"exclusion": "exclusions", "extra": "extras"}
@@ -47,7 +48,7 @@ def explode_line_options(numbered_lines: DataFrame) -> DataFrame:
 
 
 def option_frequency(lines: DataFrame, toppings: DataFrame) -> DataFrame:
-    """How often each known topping is asked for as an extra, and how often it is excluded."""
+    """How often each known topping is excluded and how often it is added, most frequent first."""
     return (
         _option_lists(lines)
         .select("option_kind", F.explode("ids").alias("topping_id"))
@@ -55,6 +56,7 @@ def option_frequency(lines: DataFrame, toppings: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("times_requested"))
         .join(toppings, "topping_id")
         .select("option_kind", "topping_id", "topping_name", "times_requested")
+        .orderBy("option_kind", F.desc("times_requested"), "topping_id")
     )
 
 
@@ -73,7 +75,7 @@ def order_item_labels(numbered_lines: DataFrame, menu: DataFrame, toppings: Data
     )
     changed = lookup(options, toppings, ["topping_id"], "left").groupBy(line).agg(*names_by_kind)
     # Most lines are unchanged; they skip the explode and the shuffle that undoes it.
-    unchanged = numbered_lines.where(F.coalesce(*OPTION_COLUMNS.values()).isNull()).select(line)
+    unchanged = numbered_lines.where(~is_customised()).select(line)
 
     remarks = [F.concat(F.lit(caption), kind) for kind, caption in OPTION_CAPTIONS.items()]
     label = F.concat_ws(" - ", "product_name", *remarks).alias("pizza_and_topping")
@@ -110,19 +112,25 @@ def ingredient_lists(numbered_lines: DataFrame, menu: DataFrame, bridge: DataFra
         )
         for portions, label in labels.items()
     ]
-    products = (
+    products = broadcast_if_small(
         bridge.groupBy("product_id")
         .agg(F.sort_array(F.flatten(F.collect_list(F.array(*entries)))).alias("entries"))
         .join(menu.select("product_id", "product_name"), "product_id")
+        .withColumn("standard", _listing(F.filter("entries", lambda entry: entry.portions == 1)))
     )
-    chosen = F.filter("entries", lambda entry: entry["portions"] == _portions(entry["topping_id"]))
-    text = F.concat("product_name", F.lit(":"), F.array_join("chosen.label", ","))
-    return (
-        lookup(_with_option_ids(numbered_lines), products, ["product_id"])
-        .withColumn("chosen", computed_once(chosen))
-        .where(F.size("chosen") > 0)
-        .select("record_id", "order_id", text.alias("ingredient_list"))
+    lines = lookup(numbered_lines, products, ["product_id"])
+    picked = F.filter("entries", lambda entry: entry.portions == _portions(entry.topping_id))
+    changed = (
+        _with_option_ids(lines.where(is_customised()))
+        .withColumn("picked", computed_once(picked))
+        .where(F.size("picked") > 0)
+        .select("record_id", "order_id", _listing(F.col("picked")).alias("ingredient_list"))
     )
+    return changed.union(lines.where(~is_customised()).select("record_id", "order_id", "standard"))
+
+
+def _listing(entries: Column) -> Column:
+    return F.concat("product_name", F.lit(":"), F.array_join(entries["label"], ","))
 
 
 def ingredient_usage(lines: DataFrame, runs: DataFrame, bridge: DataFrame) -> DataFrame:
@@ -160,5 +168,6 @@ def off_recipe_usage(
 
 
 def _delivered_variants(lines: DataFrame, runs: DataFrame) -> DataFrame:
-    variants = delivered_lines(lines, runs).groupBy("product_id", *OPTION_COLUMNS.values())
-    return _with_option_ids(variants.agg(F.sum("deliveries").alias("items")))
+    variant = ["product_id", *OPTION_COLUMNS.values()]
+    items = delivered_items(lines, runs, *variant)
+    return _with_option_ids(items.groupBy(variant).agg(F.sum("items").alias("items")))

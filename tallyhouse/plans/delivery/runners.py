@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import whole_quotient
 from tallyhouse.functions.times import SECONDS_PER_MINUTE, calendar_week, elapsed_seconds
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.plans.delivery.cleaning import RATING_RANGE, is_delivered
-from tallyhouse.plans.delivery.orders import delivered_lines
+from tallyhouse.plans.delivery.orders import delivered_items, order_tallies
 
 MINUTES_PER_HOUR = 60
 
@@ -64,10 +64,13 @@ def avg_distance_per_customer(
     lines: DataFrame, runs: DataFrame, per_order: bool = False
 ) -> DataFrame:
     """The mean distance travelled for each customer, per delivered item or else `per_order`."""
-    if per_order:
-        lines = lines.select("order_id", "customer_id").distinct()
-    mean = F.try_divide(F.sum("total_distance"), F.sum("known_distances"))
-    return delivered_lines(lines, runs).groupBy("customer_id").agg(mean.alias("average_distance"))
+    weight = F.lit(1) if per_order else F.col("lines")
+    total, count = (F.sum(F.col(name) * weight) for name in ("total_distance", "known_distances"))
+    return (
+        delivered_items(lines, runs, "customer_id")
+        .groupBy("customer_id")
+        .agg(F.try_divide(total, count).alias("average_distance"))
+    )
 
 
 def delivery_report(lines: DataFrame, runs: DataFrame, wrap_hour: bool = False) -> DataFrame:
@@ -80,25 +83,27 @@ def delivery_report(lines: DataFrame, runs: DataFrame, wrap_hour: bool = False)
         F.count("product_id").alias("items")
     )
     rating = F.when(F.col("rating").between(*RATING_RANGE), F.col("rating")).alias("rating")
-    trips = runs.groupBy(
-        "order_id", "runner_id", rating, "pickup_time", "duration", is_delivered().alias("arrived")
-    ).agg(F.count("*").alias("runs"), _mean_speed())
+    trips = (
+        runs.where(is_delivered())
+        .groupBy("order_id", "runner_id", rating, "pickup_time", "duration")
+        .agg(F.count("*").alias("runs"), _mean_speed())
+    )
+    # Giving orders without a run a blank one allows an inner join. Unlike an outer join, that can
+    # be split whichever side has very many rows for one order.
+    blanks = order_tallies(lines, runs).where(F.col("run_count") == 0).select("order_id")
+    pairs = lookup(baskets, stack([trips, blanks]), ["order_id"])
 
     seconds = elapsed_seconds(F.col("order_time"), F.col("pickup_time"))
     minutes = whole_quotient(seconds, F.lit(SECONDS_PER_MINUTE))
-    return (
-        lookup(baskets, trips, ["order_id"], "left")
-        .where(F.col("runs").isNull() | F.col("arrived"))
-        .select(
-            "customer_id",
-            "order_id",
-            "runner_id",
-            "rating",
-            "order_time",
-            "pickup_time",
-            (minutes % MINUTES_PER_HOUR if wrap_hour else minutes).alias("time_order_pickup"),
-            "duration",
-            "avg_speed",
-            (F.col("items") * F.coalesce("runs", F.lit(1))).alias("pizza_count"),
-        )
+    return stack([pairs, baskets.where(F.col("order_id").isNull())]).select(
+        "customer_id",
+        "order_id",
+        "runner_id",
+        "rating",
+        "order_time",
+        "pickup_time",
+        (minutes % MINUTES_PER_HOUR if wrap_hour else minutes).alias("time_order_pickup"),
+        "duration",
+        "avg_speed",
+        (F.col("items") * F.coalesce("runs", F.lit(1))).alias("pizza_count"),
     )

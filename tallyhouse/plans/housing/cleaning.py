@@ -48,10 +48,12 @@ def filled_addresses(housing: DataFrame) -> DataFrame:
     """For each record without an address: the one it gets, and how many its parcel offers."""
     offers = housing.groupBy("parcel_id").agg(
         F.min("property_address").alias("filled_address"),
-        F.count_distinct("property_address").alias("candidate_addresses"),
+        F.count_distinct("property_address").alias("candidates"),
     )
     gaps = housing.where(F.col("property_address").isNull()).select("unique_id", "parcel_id")
-    return lookup(gaps, offers, ["parcel_id"], "left").fillna(0, subset=["candidate_addresses"])
+    candidates = F.coalesce("candidates", F.lit(0)).alias("candidate_addresses")
+    filled = lookup(gaps, offers, ["parcel_id"], "left")
+    return filled.select("unique_id", "parcel_id", "filled_address", candidates)
 
 
 def vacant_value_counts(housing: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ WITH filled AS (
 ), copies AS (
     SELECT *, min(unique_id) OVER sale AS kept_unique_id, count(*) OVER sale AS group_size,
            string_split(address, ',') AS site, string_split(owner_address, ',') AS home
-    FROM filled WINDOW sale AS (PARTITION BY parcel_id, address, sale_price, sale_date, legal_reference)
+    FROM filled
+    WINDOW sale AS (PARTITION BY parcel_id, address, sale_price, sale_date, legal_reference)
 )"""
 
 HOUSING_CLEANING_JOB = f"""{_WITH_COPIES}

@@ -26,7 +26,8 @@ VISIT_DAYS = f"SELECT customer_id, countdays FROM ({LOYALTY_REPORT_JOB})"
 LOYALTY_POINTS = f"""
 SELECT customer_id, total_point FROM ({LOYALTY_REPORT_JOB}) WHERE total_point IS NOT NULL"""
 
-ENRICH_SALES = f"{WITH_SALES} SELECT customer_id, order_date, product_name, price, member FROM sales"
+ENRICH_SALES = f"""{WITH_SALES}
+SELECT customer_id, order_date, product_name, price, member FROM sales"""
 
 FIRST_PURCHASES = f"""{WITH_SALES}
 SELECT DISTINCT customer_id, product_name FROM sales

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.conditions import all_present
 from tallyhouse.functions.numbers import percent, rate
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.plans.outbreak.rates import location_reports
 from tallyhouse.sources.store import publish_view
 
@@ -18,19 +18,20 @@ COVERAGE_VIEW = "vaccination_coverage"
 
 
 def _location_days(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
-    """One row per location and date with a case report: its cases, population and paired doses."""
-    reported = (
-        location_reports(deaths)
+    """One row per location and date with a case report: its cases, population and doses."""
+    return (
+        stack([location_reports(deaths), vaccinations])
         .where(all_present(DAY))
         .groupBy(DAY)
         .agg(
-            F.count("*").alias("reports"),
+            F.count("continent").alias("reports"),
             F.sum("new_cases").alias("cases"),
             F.max("population").alias("people"),
+            F.sum("new_vaccinations").alias("doses"),
         )
+        .where(F.col("reports") > 0)
+        .withColumn("day", F.unix_date("report_date"))
     )
-    given = vaccinations.groupBy(DAY).agg(F.sum("new_vaccinations").alias("doses"))
-    return reported.join(given, DAY, "left").withColumn("day", F.unix_date("report_date"))
 
 
 def _sum_back(amount: Column, first_day: int = Window.unboundedPreceding) -> Column:

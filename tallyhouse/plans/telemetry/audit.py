@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.conditions import any_of
-from tallyhouse.functions.sketches import distinct_sketch
+from tallyhouse.functions.sketches import distinct_sketch, merged_estimate
 from tallyhouse.operators import quality
 from tallyhouse.operators.constraints import count_violations, flag_violations
 from tallyhouse.operators.dedupe import dedupe_earliest
@@ -23,6 +23,8 @@ from tallyhouse.plans.telemetry.star import (
 from tallyhouse.sources.raw import RawTables
 
 KEY_COLUMNS = ("usr_id", "session_id", "ftue_steps", "action_order", "toy_name")
+# Sketches are first merged in this many groups, so that no one task reads those of all the others.
+SKETCH_MERGERS = 512
 
 
 def profile_quality(raw: RawTables) -> DataFrame:
@@ -55,10 +57,15 @@ def approx_key_profile(raw: RawTables) -> DataFrame:
     """Per feed, its rows and estimates of its distinct users and complete event keys."""
 
     def profile(feed: Feed, rows: DataFrame) -> DataFrame:
-        return rows.agg(
-            F.count("*").alias("row_count"),
-            F.hll_sketch_estimate(distinct_sketch("usr_id")).alias("distinct_users"),
-            F.hll_sketch_estimate(distinct_sketch(*feed.key)).alias("distinct_keys"),
+        shares = rows.groupBy(F.spark_partition_id() % SKETCH_MERGERS).agg(
+            F.count("*").alias("rows"),
+            distinct_sketch("usr_id").alias("users"),
+            distinct_sketch(*feed.key).alias("keys"),
+        )
+        return shares.agg(
+            F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"),
+            merged_estimate("users").alias("distinct_users"),
+            merged_estimate("keys").alias("distinct_keys"),
         )
 
     return _for_each_feed(raw, profile, typed=False)
@@ -98,39 +105,40 @@ def staging_reconciliation(raw: RawTables) -> DataFrame:
     """
     installs = raw.read(INSTALLS.name)
     users = user_rows(installs)
-    judged = {INSTALLS: _judged_installs(installs)}
+    checked = {INSTALLS: _checked_installs(installs)}
     for fact in FACTS:
-        judged[fact.feed] = _judged_events(fact, raw.read(fact.feed.name), users)
+        checked[fact.feed] = _checked_events(fact, raw.read(fact.feed.name), users)
 
+    day = F.to_date("received_at").alias("received_date")
     tallies = []
-    for feed, verdicts in judged.items():
-        day = (F.lit(feed.name).alias("source_table"), F.to_date("received_at").alias("received_date"))
+    for feed, survivors in checked.items():
+        source = F.lit(feed.name).alias("source_table")
         invalid = any_of(feed.invalid_rules()).alias("invalid")
-        tallies.append(feed.typed(raw.read(feed.name)).select(*day, invalid))
-        tallies.append(verdicts.select(*day, F.col("violations").isNull().alias("loaded")))
+        tallies.append(feed.typed(raw.read(feed.name)).select(source, day, invalid))
+        tallies.append(survivors.select(source, day, F.isnull("violations").alias("loaded")))
 
-    valid_rows, judged_rows = F.count_if(~F.col("invalid")), F.count("loaded")
+    valid_rows, checked_rows = F.count_if(~F.col("invalid")), F.count("loaded")
     return (
         stack(tallies)
         .groupBy("source_table", "received_date")
         .agg(
             F.count("invalid").alias("raw_rows"),
             F.count_if("invalid").alias("invalid_rows"),
-            (valid_rows - judged_rows).alias("duplicate_rows"),
+            (valid_rows - checked_rows).alias("duplicate_rows"),
             F.count_if(~F.col("loaded")).alias("rejected_rows"),
             F.count_if("loaded").alias("loaded_rows"),
         )
     )
 
 
-def _judged_installs(raw_installs: DataFrame) -> DataFrame:
+def _checked_installs(raw_installs: DataFrame) -> DataFrame:
     """Rejected and loaded installs. Unlike events, installs are checked before deduplication."""
     valid = INSTALLS.valid(raw_installs)
     rejected = flag_violations(valid.where(~USER_CONSTRAINTS.row_passes()), USER_CONSTRAINTS)
     return stack([rejected, first_installs(valid)])
 
 
-def _judged_events(fact: Fact, raw_events: DataFrame, users: DataFrame) -> DataFrame:
+def _checked_events(fact: Fact, raw_events: DataFrame, users: DataFrame) -> DataFrame:
     feed = fact.feed
     earliest = dedupe_earliest(feed.valid(raw_events), feed.key, feed.time, feed.ties)
     return flag_violations(earliest.withColumnsRenamed(fact.renamed), fact.constraints, users)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.sketches import distinct_sketch
+from tallyhouse.functions.sketches import distinct_sketch, merged_estimate
 from tallyhouse.operators.joins import lookup
 
 # The length in days of each trailing period.
@@ -21,9 +21,7 @@ def approx_active_users(valid_launches: DataFrame) -> DataFrame:
     )
     ages = F.sequence(F.lit(0), F.lit(max(ACTIVITY_PERIODS.values()) - 1))
     estimates = [
-        F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("age") < days, F.col("users")))).alias(
-            name
-        )
+        merged_estimate(F.when(F.col("age") < days, F.col("users"))).alias(name)
         for name, days in ACTIVITY_PERIODS.items()
     ]
     return (

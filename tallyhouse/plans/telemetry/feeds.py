@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.conditions import nulls_in
 from tallyhouse.functions.evaluation import computed_once
 from tallyhouse.functions.text import folded
 from tallyhouse.functions.times import parse_time
@@ -35,10 +36,9 @@ class Feed:
         parsed = raw.withColumn(self.time, computed_once(parse_time(F.col(self.time))))
         return enforce_types(parsed, dict.fromkeys(self.other_times, "timestamp_ntz"))
 
-    def invalid_rules(self) -> list[Column]:
+    def invalid_rules(self) -> list[str]:
         """Conditions on typed rows, any of which makes a row invalid."""
-        missing = [F.col(name).isNull() for name in (*self.required, self.time)]
-        return missing + [F.col(name) < 0 for name in self.non_negative]
+        return nulls_in([*self.required, self.time]) + [f"{name} < 0" for name in self.non_negative]
 
     def valid(self, raw: DataFrame) -> DataFrame:
         """The typed rows that are not invalid."""

@@ -65,15 +65,15 @@ def retention_scores(features: DataFrame, labels: DataFrame) -> DataFrame:
     """
     inputs = _model_inputs()
     examples = cut_lineage(labels.join(features, "usr_id")).withColumns(inputs)
-    training = examples.where(~F.col("holdout"))
-    [base_rate] = training.agg(F.avg("retained")).first()
-    if base_rate in (None, 0, 1):
-        constant = SCORE_WITHOUT_EVIDENCE if base_rate is None else base_rate
+    training = cut_lineage(examples.where(~F.col("holdout")).groupBy(*inputs, "retained").count())
+    lowest, highest = training.agg(F.min("retained"), F.max("retained")).first()
+    if lowest == highest:
+        constant = SCORE_WITHOUT_EVIDENCE if lowest is None else float(lowest)
         return examples.select(*labels.columns, F.lit(constant).alias("score"))
 
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
     learner = LogisticRegression(labelCol="retained", weightCol="count", regParam=RIDGE_PENALTY)
-    model = learner.fit(assembler.transform(training.groupBy(*inputs, "retained").count()))
+    model = learner.fit(assembler.transform(training))
     return model.transform(assembler.transform(examples)).select(
         *labels.columns, vector_to_array(F.col("probability"))[1].alias("score")
     )

@@ -15,7 +15,7 @@ WITH typed_installs AS (
            platform IS NULL AS has_null,
            coalesce(length(platform) > 20 OR length(usr_id) > 50, false) AS too_long
     FROM installs
-), judged_installs AS (
+), checked_installs AS (
     SELECT *, CASE WHEN invalid THEN 'invalid' WHEN has_null OR too_long THEN 'rejected'
         WHEN row_number() OVER (PARTITION BY usr_id, invalid, has_null OR too_long
                                 ORDER BY happened, platform, received_at) > 1 THEN 'duplicate'
@@ -23,7 +23,7 @@ WITH typed_installs AS (
     FROM typed_installs
 ), users AS (
     SELECT usr_id, platform, happened::DATE AS install_date
-    FROM judged_installs WHERE fate = 'loaded'
+    FROM checked_installs WHERE fate = 'loaded'
 ), typed_launches AS (
     SELECT *, {time_of("client_time")} AS event_time,
            {time_of("event_client_time_local")} AS local_time,
@@ -67,12 +67,13 @@ WITH typed_installs AS (
         ORDER BY event_time, toy_amount, unlock_cause, isnewtoy, toy_unlocked_method, received_at)
         > 1 AS duplicate
     FROM typed_unlocks
-), judged_events AS (
+), checked_events AS (
     SELECT *, usr_id NOT IN (SELECT usr_id FROM users) AS orphan FROM ranked_events
 ), fated_events AS (
     SELECT *, CASE WHEN invalid THEN 'invalid' WHEN duplicate THEN 'duplicate'
-        WHEN orphan OR has_null OR too_long OR out_of_range THEN 'rejected' ELSE 'loaded' END AS fate
-    FROM judged_events
+        WHEN orphan OR has_null OR too_long OR out_of_range THEN 'rejected'
+        ELSE 'loaded' END AS fate
+    FROM checked_events
 ), steps AS (
     SELECT DISTINCT ftue_steps, action_order::SMALLINT AS action_order FROM typed_onboarding
     WHERE NOT invalid AND length(ftue_steps) <= 100 AND NOT out_of_range
@@ -190,7 +191,7 @@ TELEMETRY_WAREHOUSE_BUILD = _VIEWS + "UNION ALL".join(
 TELEMETRY_INCREMENTAL_LOAD = f"""{_STAR}, batched_installs AS (
     SELECT *, 1 + (received_at >= '2024-02-10')::INT + (received_at >= '2024-03-01')::INT
            AS load_batch
-    FROM judged_installs WHERE fate IN ('loaded', 'duplicate')
+    FROM checked_installs WHERE fate IN ('loaded', 'duplicate')
 )
 SELECT usr_id, platform, happened::DATE AS install_date, load_batch,
        (SELECT count(*) FROM sessions WHERE usr_id = i.usr_id) AS session_rows,
@@ -256,7 +257,7 @@ SELECT source_table, received_at::DATE AS received_date, count(*) AS raw_rows,
        count(*) FILTER (fate = 'rejected') AS rejected_rows,
        count(*) FILTER (fate = 'loaded') AS loaded_rows
 FROM (SELECT source_table, received_at, fate FROM fated_events
-      UNION ALL SELECT 'installs', received_at, fate FROM judged_installs)
+      UNION ALL SELECT 'installs', received_at, fate FROM checked_installs)
 GROUP BY ALL"""
 
 CLEAN_LAUNCHES = f"""{_STAR}

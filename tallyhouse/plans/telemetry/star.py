@@ -49,7 +49,8 @@ class Fact:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Accepted rows with exactly the declared columns and types."""
-        return rows.select(*[F.col(name).try_cast(kind) for name, kind in self.columns.items()])
+        typed = [f"try_cast({name} AS {kind}) AS {name}" for name, kind in self.columns.items()]
+        return rows.selectExpr(*typed)
 
     @property
     def ties(self) -> list[str]:

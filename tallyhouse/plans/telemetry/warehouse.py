@@ -42,8 +42,8 @@ class UserDimension:
     def load(self, batch: int, raw_installs: DataFrame, whole: bool = False) -> None:
         """Add the users not stored yet. `whole` says that these are all installs ever received."""
         unseen = user_rows(raw_installs).join(self.table.read(before=batch), "usr_id", "left_anti")
-        judged = flag_violations(INSTALLS.valid(raw_installs), USER_CONSTRAINTS)
-        rejected = judged.where(F.col("violations").isNotNull())
+        checked = flag_violations(INSTALLS.valid(raw_installs), USER_CONSTRAINTS)
+        rejected = checked.where(F.col("violations").isNotNull())
         run_together(
             partial(self.table.write, batch, unseen),
             partial(self.rejects.write, batch, rejected, replace=whole),
@@ -112,12 +112,12 @@ class FactTable:
             return
         events = self.fact.events(raw_events, "received_at")
         if whole or self.table.is_new():
-            self.table.write(batch, self._judge(batch, events), replace=True)
+            self.table.write(batch, self._sift(batch, events), replace=True)
             return
         stored = self.table.read()
-        months = self._months_affected(batch, events, stored)
+        months = self._months_affected(batch, raw_events, stored)
         reopened = stored.where(F.col("received_month").isin(months)).select(*events.columns)
-        self.table.rewrite(batch, months, self._judge(batch, events.unionByName(reopened)))
+        self.table.rewrite(batch, months, self._sift(batch, events.unionByName(reopened)))
 
     def read(self) -> DataFrame:
         """The fact's rows."""
@@ -128,7 +128,7 @@ class FactTable:
         rows = self.table.read().where(F.col("status") == "rejected")
         return rows.drop("received_month", "status")
 
-    def _judge(self, batch: int, events: DataFrame) -> DataFrame:
+    def _sift(self, batch: int, events: DataFrame) -> DataFrame:
         candidates = self.fact.candidates(events, verify=True)
         users = self.users.read(before=batch + 1)
         status = F.when(F.col("violations").isNull(), "loaded").otherwise("rejected")
@@ -138,19 +138,23 @@ class FactTable:
             .sortWithinPartitions("received_month", "status", "event_time")
         )
 
-    def _months_affected(self, batch: int, events: DataFrame, stored: DataFrame) -> list[int]:
+    def _months_affected(self, batch: int, raw_events: DataFrame, stored: DataFrame) -> list[int]:
         """The months that get new events, hold their rivals, or hold rows of the new users."""
+        receiving = _months_of(raw_events.withColumn("received_month", _received_month()))
+        others = stored.where(~F.col("received_month").isin(receiving))
         key = list(self.fact.feed.key)
-        rivals = stored.join(events.select(key).distinct(), key, "left_semi")
-        rejected = stored.where(F.col("status") == "rejected")
+        rivals = others.join(raw_events.select(key).distinct(), key, "left_semi")
+        rejected = others.where(F.col("status") == "rejected")
         waiting = lookup(rejected, self.users.read_batch(batch), ["usr_id"], "left_semi")
-        arrivals = events.withColumn("received_month", _received_month())
-        months = stack(rows.select("received_month") for rows in (arrivals, rivals, waiting))
-        return [month for (month,) in months.distinct().collect()]
+        return receiving if others.isEmpty() else receiving + _months_of(stack([rivals, waiting]))
+
+
+def _months_of(rows: DataFrame) -> list[int]:
+    return [month for (month,) in rows.select("received_month").distinct().collect()]
 
 
 def _received_month() -> Column:
-    return F.year("received_at") * 100 + F.month("received_at")
+    return F.coalesce(F.year("received_at") * 100 + F.month("received_at"), F.lit(0))
 
 
 class Warehouse:

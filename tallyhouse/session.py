@@ -1,27 +1,52 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs. No result depends on any of them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# Results depend on none of these; they only affect speed and resource use.
+# Settings that can only be made before Spark starts.
+STARTUP_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+# Settings that give way to the cluster's own and to those of `spark-submit`.
 DEFAULT_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A hot key's rows compress several times better than others, which hides some of its weight.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 
 def get_session(
-    app_name: str = "tallyhouse", settings: Mapping[str, str] | None = None
+    app_name: str = "tallyhouse", overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session; `settings` add to the defaults or override them."""
-    conf = SparkConf().setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.config(conf=conf).appName(app_name).getOrCreate()
+    """Start or join a session; `overrides` take precedence over all other settings."""
+    startup = {**STARTUP_SETTINGS, **(overrides or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=startup).getOrCreate()
+    for name, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -1,6 +1,6 @@
 """A stream's memory of past rows, kept on shared storage."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.batched import BatchedTable
@@ -18,26 +18,27 @@ class History:
 
     def add(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store a batch's rows and return them as read back."""
-        filed = rows.withColumn("period", F.floor(F.col("hour") / HOURS_PER_PARTITION))
-        self.table.write(batch, filed.sortWithinPartitions("period", "hour"))
+        filed = rows.withColumn("period", _period()).sortWithinPartitions("period", "hour")
+        self.table.write(batch, filed)
         return self.table.read_batch(batch).drop("period")
 
     def near(self, batch: int, hours: int = 0) -> DataFrame:
-        """The rows of earlier batches within some `hours` of a row of this one, and maybe others.
+        """Whole hours of earlier batches' rows, among them all within `hours` of this batch's.
 
         Partitions that the batch does not reach are skipped, and so are the row groups outside
         its span of time.
         """
         earlier = self.table.read(before=batch)
-        if not self.table.is_new(before=batch):
-            spans = self.table.read_batch(batch).groupBy("period")
-            reach = spans.agg(F.min("hour") - hours, F.max("hour") + hours).collect()
-            periods = {
-                period
-                for _, first, last in reach
-                for period in range(first // HOURS_PER_PARTITION, last // HOURS_PER_PARTITION + 1)
-            }
-            start = min((first for _, first, _ in reach), default=0)
-            end = max((last for _, _, last in reach), default=0)
-            earlier = earlier.where(F.col("period").isin(periods) & F.col("hour").between(start, end))
-        return earlier.drop("period")
+        if self.table.is_new(before=batch):
+            return earlier.drop("period")
+        reach = F.explode(F.sequence(F.col("hour") - hours, F.col("hour") + hours)).alias("hour")
+        wanted = self.table.read_batch(batch).select("hour").distinct().select(reach)
+        periods, first, last = wanted.agg(
+            F.collect_set(_period()), F.min("hour"), F.max("hour")
+        ).first()
+        within_reach = F.col("period").isin(periods) & F.col("hour").between(first, last)
+        return earlier.where(within_reach).drop("period")
+
+
+def _period() -> Column:
+    return F.floor(F.col("hour") / HOURS_PER_PARTITION)

@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.session import settings
 from tallyhouse.sources.batched import BatchedTable
 from tallyhouse.sources.raw import RawTables
 from tallyhouse.sources.store import Store
@@ -18,6 +19,8 @@ class StreamJob(ABC):
     the table takes each number once, so no row is lost or doubled.
     """
 
+    state_partitions: int | None = None
+
     def __init__(
         self, spark: SparkSession, input_dir: str, output_dir: str, max_files: int | None = None
     ) -> None:
@@ -45,14 +48,18 @@ class StreamJob(ABC):
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new files `every` so often, such as "1 minute", or else take what is there."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.stream()
             .writeStream.outputMode("update")
             .option("checkpointLocation", self.store.path(f"_checkpoints/{self.table.name}"))
             .foreachBatch(self.absorb)
             .trigger(**trigger)
-            .start()
         )
+        if self.state_partitions is None:
+            return writer.start()
+        # A query keeps a copy of the settings with which it was started.
+        with settings(self.raw.spark, {"spark.sql.shuffle.partitions": str(self.state_partitions)}):
+            return writer.start()
 
     def catch_up(self) -> DataFrame:
         """Absorb all files that have arrived, stop, and return the table."""

@@ -21,6 +21,8 @@ from tallyhouse.threads import run_together
 MAX_DELAY = "INTERVAL 24 HOURS"
 MAX_CLOCK_LEAD = "INTERVAL 1 HOUR"
 
+DEDUPE_SALTS = 256
+
 
 class SessionUpsert(StreamJob):
     """The earliest valid launch of each session; an earlier one replaces it whenever it comes."""
@@ -56,6 +58,9 @@ class SessionUpsert(StreamJob):
 class QualityMonitor(StreamJob):
     """For each hour of receipt, all launches and those that are faulty or over a day late."""
 
+    # The state is one row per hour, so a state store for every shuffle partition would sit idle.
+    state_partitions = 4
+
     def open_table(self) -> KeyedTable:
         schema = (
             "hour_start timestamp_ntz, total_rows bigint, missing_usr bigint, "
@@ -134,10 +139,13 @@ class OnboardingState(StreamJob):
         )
         # A step passes here only the first time that a user finishes it. Counting those keeps
         # every state entry at a fixed size, where a set of steps per user could grow without end.
+        # A stream's deduplication does not combine before its shuffle, so a salted one goes first.
+        salt = F.spark_partition_id() % DEDUPE_SALTS
         newly_finished = (
             events.where(at_stage("finish"))
-            .select("usr_id", F.col("ftue_steps").alias("newly_finished"))
+            .select("usr_id", F.col("ftue_steps").alias("newly_finished"), salt.alias("salt"))
             .dropDuplicates()
+            .dropDuplicates(["usr_id", "newly_finished"])
         )
         return (
             stack([events, newly_finished])

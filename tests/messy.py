@@ -30,10 +30,10 @@ BAD_TIMES = [
     "10/02/2024",
     "1707559200",
 ]
-FAR_TIMES = ["0001-01-01", "1582-10-10 12:00:00", "1969-12-31 23:59:59.5", "9999-12-31 23:59:59.9999999"]
+FAR_TIMES = ["0001-01-01", "1582-10-10", "1969-12-31 23:59:59.5", "9999-12-31 23:59:59.9999999"]
 # The second date has no 02:30 in the zone that the tests run in.
 INSTALL_DAYS = [datetime(2024, 2, 8), datetime(2024, 3, 10), datetime(2024, 3, 9)]
-TIMES_OF_DAY = [timedelta(0), timedelta(hours=2.5), timedelta(hours=3.25), timedelta(seconds=86_399)]
+TIMES_OF_DAY = [timedelta(seconds=seconds) for seconds in (0, 9_000, 11_700, 86_399)]
 USERS = [f"u{n}" for n in range(24)] + ["hot"] * 14 + ["", "U1", "u1 ", "é" * 50, "x" * 51]
 STEPS = [("intro", 1), ("avatar", 2), ("😀" * 100, 255)]
 BAD_STEPS = [("intro", -1), ("intro", 256), ("intro", 99_999), ("s" * 101, 3)]

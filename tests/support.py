@@ -108,22 +108,6 @@ def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
         assert found[field.name].to_pylist() == values, field.name
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 @contextmanager
 def failing_commit(table: str, batch: int) -> Iterator[None]:
     """Crash the block after it has written a batch's files, but before it marks them finished."""

@@ -1,6 +1,5 @@
 import pytest
 from pyspark.errors import SparkRuntimeException
-from pyspark.sql import functions as F
 
 from tallyhouse.operators import cleaning, dedupe, quality
 from tallyhouse.operators.constraints import Constraints, count_violations, flag_violations
@@ -34,7 +33,7 @@ def test_a_disputed_key_keeps_no_timed_row(spark):
 
 def test_a_rule_that_is_unknown_for_a_row_keeps_it(spark):
     rows = frame(spark, "value int", [(-1,), (0,), (None,)])
-    assert_rows(cleaning.drop_invalid_rows(rows, [F.col("value") < 0]), [(0,), (None,)])
+    assert_rows(cleaning.drop_invalid_rows(rows, ["value < 0"]), [(0,), (None,)])
 
 
 def test_unreadable_values_become_null_unless_required(spark):
@@ -66,7 +65,7 @@ def test_gaps_take_the_smallest_value_of_their_own_key(spark):
 @pytest.mark.parametrize(
     ("text", "trim", "from_left", "from_right"),
     [
-        ("1 St. Ann Rd, Town, QV", True, ("1 St. Ann Rd", "Town, QV"), ("1 St. Ann Rd", "Town", "QV")),
+        ("1 St. Ann, Town, QV", True, ("1 St. Ann", "Town, QV"), ("1 St. Ann", "Town", "QV")),
         ("a, b", False, ("a", " b"), (None, "a", " b")),
         ("a,b,c,", True, ("a", "b,c,"), ("b", "c", "")),
         ("alone", True, ("alone", None), (None, None, "alone")),

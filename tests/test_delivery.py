@@ -164,11 +164,10 @@ def test_recipes_and_options(shop, bridge):
     assert bridge.count() == 14
     vegetarian = column(recipes.standard_ingredients(bridge), "product_id", "standard_toppings")[1]
     assert vegetarian == "Cheese,Mushrooms,Onions,Peppers,Tomatoes,Tomato Sauce"
-    assert_rows(
-        recipes.option_frequency(shop.lines, shop.toppings).drop("topping_id"),
-        [("extra", "Bacon", 4), ("extra", "Cheese", 1), ("extra", "Chicken", 1)]
-        + [("exclusion", "Cheese", 4), ("exclusion", "BBQ Sauce", 1), ("exclusion", "Mushrooms", 1)],
-    )
+    assert rows_of(recipes.option_frequency(shop.lines, shop.toppings).drop("topping_id")) == [
+        *[("exclusion", "Cheese", 4), ("exclusion", "BBQ Sauce", 1), ("exclusion", "Mushrooms", 1)],
+        *[("extra", "Bacon", 4), ("extra", "Cheese", 1), ("extra", "Chicken", 1)],
+    ]
     options = recipes.explode_line_options(shop.numbered_lines).where("order_id = 4")
     assert column(options, "record_id", "record_id") == [5, 6, 7]
 

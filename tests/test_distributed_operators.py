@@ -11,7 +11,8 @@ from tallyhouse.operators.clustering import fit_centres, nearest_centre
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.medians import exact_median
 from tallyhouse.operators.ordering import number_rows
-from tests.support import assert_rows, frame, rows_of, settings
+from tallyhouse.session import settings
+from tests.support import assert_rows, frame, rows_of
 
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -37,7 +38,7 @@ def test_numbering_spreads_a_group_of_copies(spark):
 @pytest.mark.parametrize("resolution", [1, 7, 50, 10_000])
 def test_medians_are_exact_at_any_resolution(spark, resolution):
     draw = random.Random(resolution)
-    groups = {size: [draw.randrange(-(10**9), 10**9) for _ in range(size)] for size in range(1, 130)}
+    groups = {n: [draw.randrange(-(10**9), 10**9) for _ in range(n)] for n in range(1, 130)}
     groups[None] = [int(draw.paretovariate(1)) for _ in range(20_001)]
     groups[-1] = [0] * 500 + [10**15] * 500
     groups[-2] = list(range(30_000))

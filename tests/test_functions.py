@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import numbers, text, times
+from tallyhouse.session import settings
 from tests.messy import BAD_TIMES
-from tests.support import at, frame, rows_of, settings
+from tests.support import at, frame, rows_of
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "legacy"], autouse=True)
@@ -98,6 +99,7 @@ def test_quantities_take_only_their_own_units(spark):
 
 
 def test_quotients_by_zero_are_null(spark):
-    assert_maps(spark, "int", lambda n: numbers.percent(F.lit(2**62), n), {0: None, 4: 25.0 * 2**62})
+    shares = {0: None, 4: 25.0 * 2**62}
+    assert_maps(spark, "int", lambda n: numbers.percent(F.lit(2**62), n), shares)
     cases = {0: None, 3: 66, -3: -66}
     assert_maps(spark, "int", lambda n: numbers.whole_quotient(F.lit(200), n), cases)

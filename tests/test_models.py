@@ -1,4 +1,4 @@
-"""The models, judged on held-out rows and on the properties that their users rely on."""
+"""The models, measured on held-out rows and on the properties that their users rely on."""
 
 import numpy as np
 import pytest
@@ -54,7 +54,7 @@ def test_few_distinct_users_give_as_many_segments(spark, distinct):
 
 def area_under_roc(scores, labels):
     positives, negatives = labels.sum(), (1 - labels).sum()
-    return (scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / positives / negatives
+    return (scores.rank()[labels == 1].mean() - (positives + 1) / 2) / negatives
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "large_dir"])
@@ -88,7 +88,9 @@ def test_held_out_labels_never_reach_the_scores(spark):
     assert_same(scores(0), scores(1))
 
 
-@pytest.mark.parametrize(("holdout", "label", "score"), [(True, 1, 0.5), (False, 0, 0), (False, 1, 1)])
+@pytest.mark.parametrize(
+    ("holdout", "label", "score"), [(True, 1, 0.5), (False, 0, 0), (False, 1, 1)]
+)
 def test_scores_when_there_is_nothing_to_tell_apart(spark, holdout, label, score):
     features = frame(spark, FEATURES, [("a", 1, 5, 0, 0), ("b", 0, 0, 1, 1)])
     labels = frame(spark, LABELS, [(user, holdout, label) for user in "ab"])

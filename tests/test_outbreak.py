@@ -18,7 +18,8 @@ def doses(spark, by_day):
 
 def test_the_running_total_is_null_until_the_first_paired_dose(spark):
     deaths = frame(spark, "deaths", [report(day) for day in (2, 3, 4, 5)])
-    running = coverage.cumulative_coverage(deaths, doses(spark, {1: 9, 2: None, 3: 5, 4: None, 5: 2}))
+    given = doses(spark, {1: 9, 2: None, 3: 5, 4: None, 5: 2})
+    running = coverage.cumulative_coverage(deaths, given)
     totals = running.orderBy("report_date").select("rolling_people_vaccinated")
     assert rows_of(totals) == [(None,), (5,), (5,), (7,)]
 

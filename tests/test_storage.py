@@ -2,7 +2,6 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyhouse.sources.batched import BatchedTable, KeyedTable, PartitionedTable
 from tallyhouse.sources.scratch import SHARED_FOLDER_SETTING, scratch_folder, shared_folder
@@ -97,5 +96,5 @@ def test_a_cluster_never_gets_a_local_temporary_folder(master):
 def test_a_failed_step_is_reported_after_the_others_finish(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
-        run_together(lambda: 1 / 0, lambda: finished.append(spark.range(9).agg(F.sum("id")).first()))
-    assert finished == [(36,)]
+        run_together(lambda: 1 / 0, lambda: finished.append(spark.range(9).count()))
+    assert finished == [9]
