@@ -25,6 +25,7 @@ BATCH_JOBS = {
     "build-warehouse": telemetry.build_warehouse,
     "load-batch": telemetry.load_batch,
     "backfill": telemetry.backfill,
+    "query-warehouse": telemetry.query_warehouse,
     "loyalty-reports": loyalty.write_reports,
     "delivery-reports": delivery.write_reports,
     "outbreak-reports": outbreak.write_reports,
@@ -38,38 +39,42 @@ STREAM_JOBS = {
     "stream-pickups": OrderPickups,
     "stream-points": LoyaltyPoints,
 }
+# How the parameters of those jobs are given on the command line.
+ARGUMENTS = {
+    "input_dir": {"help": "folder of raw tables"},
+    "output_dir": {"help": "a new folder, or that of an earlier run"},
+    "warehouse_dir": {"help": "output folder of a warehouse job"},
+    "statement": {"help": "the SQL to run"},
+    "batch": {"type": int, "help": "number of this delivery, higher than any before"},
+    "cuts": {"type": date.fromisoformat, "nargs": "+", "help": "days on which a batch begins"},
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job; its options are named after the job's parameters."""
+    """One subcommand per job, with the job's parameters as its arguments."""
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     subcommands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    commands = {}
     for name, job in {**BATCH_JOBS, **STREAM_JOBS}.items():
         about = inspect.getdoc(job)
         command = subcommands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.add_argument("input_dir", help="folder of raw tables")
-        command.add_argument("output_dir", help="new folder, or that of an earlier run")
-        commands[name] = command
-
-    commands["load-batch"].add_argument("batch", type=int, help="number of this delivery")
-    commands["backfill"].add_argument(
-        "cuts", type=date.fromisoformat, nargs="+", help="days on which a new batch begins"
-    )
-    for name in STREAM_JOBS:
-        commands[name].add_argument("--every", help='keep running at this interval, as "1 minute"')
-        commands[name].add_argument("--max-files", type=int, help="most files in a micro-batch")
+        for parameter in inspect.signature(job).parameters:
+            if parameter in ARGUMENTS:
+                command.add_argument(parameter, **ARGUMENTS[parameter])
+        command.add_argument("--show", type=int, default=20, help="rows of the result to print")
+        if name in STREAM_JOBS:
+            command.add_argument("--every", help='keep running at this interval, as "5 minutes"')
+            command.add_argument("--max-files", type=int, help="most files in a micro-batch")
     return parser
 
 
-def run(spark: SparkSession, job: str, every: str | None = None, **options: object) -> None:
-    """Run a job by its command name, and show the start of its result."""
+def run(spark: SparkSession, job: str, show: int, every: str | None = None, **arguments) -> None:
+    """Run a job by its command name, and print the first `show` rows of its result."""
     if job in BATCH_JOBS:
-        BATCH_JOBS[job](spark, **options).show(truncate=False)
+        BATCH_JOBS[job](spark, **arguments).show(show, truncate=False)
     elif every:
-        STREAM_JOBS[job](spark, **options).start(every).awaitTermination()
+        STREAM_JOBS[job](spark, **arguments).start(every).awaitTermination()
     else:
-        STREAM_JOBS[job](spark, **options).catch_up().show(truncate=False)
+        STREAM_JOBS[job](spark, **arguments).catch_up().show(show, truncate=False)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -115,6 +115,11 @@ def courier_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return runners.courier_success_rate(_shop(spark, data_dir).runs)
 
 
+def runner_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How customers rate each runner's deliveries."""
+    return runners.runner_ratings(_shop(spark, data_dir).runs)
+
+
 def delivery_time_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """The longest and shortest delivery, and the gap between them."""
     return runners.delivery_time_spread(_shop(spark, data_dir).runs)

@@ -5,13 +5,18 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import whole_quotient
+from tallyhouse.functions.numbers import percent, whole_quotient
 from tallyhouse.functions.times import SECONDS_PER_MINUTE, calendar_week, elapsed_seconds
 from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.plans.delivery.cleaning import RATING_RANGE, is_delivered
 from tallyhouse.plans.delivery.orders import delivered_items, order_tallies
 
 MINUTES_PER_HOUR = 60
+POOR_RATING = 2
+
+
+def _valid_rating() -> Column:
+    return F.when(F.col("rating").between(*RATING_RANGE), F.col("rating"))
 
 
 def _mean_speed() -> Column:
@@ -45,6 +50,21 @@ def courier_success_rate(runs: DataFrame) -> DataFrame:
     )
 
 
+def runner_ratings(runs: DataFrame) -> DataFrame:
+    """Per runner: delivered runs, how many have a valid rating, its mean and the share of poor."""
+    rating = _valid_rating()
+    return (
+        runs.where(is_delivered() & F.col("runner_id").isNotNull())
+        .groupBy("runner_id")
+        .agg(
+            F.count("*").alias("delivered_runs"),
+            F.count(rating).alias("rated_runs"),
+            F.avg(rating).alias("avg_rating"),
+            percent(F.count_if(rating <= POOR_RATING), F.count(rating)).alias("poor_pct"),
+        )
+    )
+
+
 def delivery_time_spread(runs: DataFrame) -> DataFrame:
     """The longest and shortest delivery in minutes, and the gap between them."""
     longest, shortest = F.max("duration"), F.min("duration")
@@ -82,7 +102,7 @@ def delivery_report(lines: DataFrame, runs: DataFrame, wrap_hour: bool = False)
     baskets = lines.groupBy("order_id", "customer_id", "order_time").agg(
         F.count("product_id").alias("items")
     )
-    rating = F.when(F.col("rating").between(*RATING_RANGE), F.col("rating")).alias("rating")
+    rating = _valid_rating().alias("rating")
     trips = (
         runs.where(is_delivered())
         .groupBy("order_id", "runner_id", rating, "pickup_time", "duration")

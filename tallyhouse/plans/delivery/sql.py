@@ -125,6 +125,12 @@ SELECT runner_id, count(runner_id) FILTER (cancellation IS NULL) AS successful_o
        (100 * (count(*) - count(cancellation)) // count(*))::INT AS success_perc
 FROM runs GROUP BY runner_id"""
 
+RUNNER_RATINGS = f"""{WITH_ITEMS}
+SELECT runner_id, count(*) AS delivered_runs, count(stars) AS rated_runs, avg(stars) AS avg_rating,
+       100 * avg((stars < 3)::INT) AS poor_pct
+FROM (SELECT *, if(rating IN (1, 2, 3, 4, 5), rating, NULL) AS stars FROM delivered)
+WHERE runner_id IS NOT NULL GROUP BY ALL"""
+
 DELIVERY_SPEED = f"{WITH_ITEMS} SELECT runner_id, order_id, {_SPEED} FROM delivered GROUP BY ALL"
 
 AVG_DISTANCE_PER_CUSTOMER = f"""{WITH_ITEMS}

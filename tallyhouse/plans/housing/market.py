@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.conditions import all_present
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.medians import exact_median
 
+DAYS_PER_YEAR = 365
+
 
 def city_price_trend(clean_sales: DataFrame) -> DataFrame:
     """Per city and year: priced sales, their exact median, and its ratio to the year before's."""
@@ -25,6 +28,41 @@ def city_price_trend(clean_sales: DataFrame) -> DataFrame:
     )
 
 
+def repeat_sale_trend(clean_sales: DataFrame) -> DataFrame:
+    """Per year: parcels resold after at least a year, and the median yearly growth of their price.
+
+    Unlike a city's median, this compares like with like. Deeds over several parcels are left out,
+    as their price is not any one parcel's; of a parcel's prices on one date, the highest counts.
+    """
+    sales = clean_sales.withColumnRenamed("sale_date_converted", "sold").where(
+        all_present(["parcel_id", "sold"]) & (F.col("sale_price") > 0)
+    )
+    prices = (
+        lookup(sales, _shared_deeds(clean_sales), ["legal_reference"], "left_anti")
+        .groupBy("parcel_id", "sold")
+        .agg(F.max("sale_price").alias("price"))
+    )
+    history = Window.partitionBy("parcel_id").orderBy("sold")
+    resales = prices.select(
+        F.year("sold").alias("resale_year"),
+        (F.datediff("sold", F.lag("sold").over(history)) / DAYS_PER_YEAR).alias("years"),
+        (F.col("price") / F.lag("price").over(history)).alias("ratio"),
+    ).where(F.col("years") >= 1)
+    growth = resales.withColumn("growth", 100 * (F.pow("ratio", 1 / F.col("years")) - 1))
+    medians = exact_median(growth, ["resale_year"], "growth")
+    return medians.toDF("resale_year", "resales", "median_growth_pct")
+
+
+def _shared_deeds(records: DataFrame) -> DataFrame:
+    """The deeds that cover several parcels, each with its `first` parcel. A blank is no deed."""
+    return (
+        records.where(F.trim("legal_reference") != "")
+        .groupBy("legal_reference")
+        .agg(F.min("parcel_id").alias("first"), F.max("parcel_id").alias("last"))
+        .where(F.col("first") < F.col("last"))
+    )
+
+
 def linked_parcel_groups(housing: DataFrame) -> DataFrame:
     """Every parcel with the smallest id and the size of the group that it was ever sold with.
 
@@ -32,15 +70,8 @@ def linked_parcel_groups(housing: DataFrame) -> DataFrame:
     of its parcels to its smallest one, which links them all with one edge apiece.
     """
     records = housing.where(F.col("parcel_id").isNotNull())
-    on_deeds = records.where(F.trim("legal_reference") != "").select("legal_reference", "parcel_id")
-    shared_deeds = (
-        on_deeds.groupBy("legal_reference")
-        .agg(F.min("parcel_id").alias("first"), F.max("parcel_id").alias("last"))
-        .where(F.col("first") < F.col("last"))
-    )
-    links = lookup(on_deeds, shared_deeds, ["legal_reference"]).select("parcel_id", "first")
-
-    linked = connected_components(links).withColumnRenamed("node", "parcel_id")
+    links = lookup(records, _shared_deeds(records), ["legal_reference"])
+    linked = connected_components(links.select("parcel_id", "first")).toDF("parcel_id", "component")
     groups = linked.groupBy("component").agg(
         F.min("parcel_id").alias("smallest"), F.count("*").alias("parcels")
     )

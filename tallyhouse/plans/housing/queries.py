@@ -32,6 +32,11 @@ def city_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.city_price_trend(cleaning.clean_sales(_housing(spark, data_dir)))
 
 
+def repeat_sale_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The median yearly price growth of parcels that were sold again, by year of resale."""
+    return market.repeat_sale_trend(cleaning.clean_sales(_housing(spark, data_dir)))
+
+
 def linked_parcel_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of parcels that chains of shared deeds link together."""
     return market.linked_parcel_groups(_housing(spark, data_dir))

@@ -53,6 +53,19 @@ SELECT *, median_price / (SELECT median_price FROM years
                           WHERE city = y.city AND sale_year = y.sale_year - 1) AS price_ratio
 FROM years y"""
 
+REPEAT_SALE_TREND = f"""
+WITH sales AS ({HOUSING_CLEANING_JOB}), prices AS (
+    SELECT parcel_id, sale_date_converted AS sold, max(sale_price) AS price
+    FROM sales ANTI JOIN (
+        SELECT legal_reference FROM sales WHERE trim(legal_reference, ' ') <> ''
+        GROUP BY 1 HAVING count(DISTINCT parcel_id) > 1) USING (legal_reference)
+    WHERE sale_price > 0 GROUP BY ALL
+)
+SELECT year(b.sold)::INT AS resale_year, count(*) AS resales,
+       median(100 * (pow(b.price / a.price, 365 / (b.sold - a.sold)) - 1)) AS median_growth_pct
+FROM prices b ASOF JOIN prices a ON b.parcel_id = a.parcel_id AND b.sold > a.sold
+WHERE b.sold - a.sold >= 365 GROUP BY ALL"""
+
 LINKED_PARCEL_GROUPS = """
 WITH RECURSIVE deeds AS (
     SELECT DISTINCT parcel_id, legal_reference FROM housing

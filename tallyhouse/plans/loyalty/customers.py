@@ -7,6 +7,7 @@ on the menu. Sales without a customer count as one customer's.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import percent
 from tallyhouse.plans.loyalty.scheme import STANDARD_SCHEME, PointsScheme
 
 
@@ -73,3 +74,23 @@ def favourite_products(named_sales: DataFrame) -> DataFrame:
         .where(F.col("number_order") == F.col("most"))
         .drop("most")
     )
+
+
+def repeat_purchase_cohorts(sales: DataFrame) -> DataFrame:
+    """By month of first purchase: the known customers who buy in each month since, and their share.
+
+    Month 0 holds the whole cohort; a month in which nobody of it buys has no row.
+    """
+    months = (
+        sales.dropna(subset=["customer_id", "order_date"])
+        .select("customer_id", F.trunc("order_date", "month").alias("month"))
+        .distinct()
+        .withColumn("first_month", F.min("month").over(Window.partitionBy("customer_id")))
+    )
+    age = F.months_between("month", "first_month").cast("int").alias("months_since_first")
+    cohort_size = F.max("customers").over(Window.partitionBy("first_month"))
+    return (
+        months.groupBy("first_month", age)
+        .agg(F.count("*").alias("customers"))
+        .withColumn("share_pct", percent(F.col("customers"), cohort_size))
+    )

@@ -50,6 +50,11 @@ def favourite_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.favourite_products(_shop(spark, data_dir).named_sales)
 
 
+def repeat_purchase_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new customers buy again in the months that follow."""
+    return customers.repeat_purchase_cohorts(_shop(spark, data_dir).sales)
+
+
 def first_purchase_after_joining(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each member bought on their first purchase day as a member."""
     return membership.first_purchase_after_joining(*_sales_menu_members(spark, data_dir))

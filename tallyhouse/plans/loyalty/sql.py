@@ -41,6 +41,15 @@ FAVOURITE_PRODUCTS = f"""{WITH_SALES}
 FROM (SELECT customer_id, product_name, count(price) AS number_order FROM sales GROUP BY ALL)
 QUALIFY number_order = max(number_order) OVER (PARTITION BY customer_id)"""
 
+REPEAT_PURCHASE_COHORTS = f"""{WITH_SALES}, cohorts AS (
+    SELECT *, count(*) OVER (PARTITION BY first_month) AS size
+    FROM (SELECT customer_id, date_trunc('month', min(order_date))::DATE AS first_month
+          FROM sales WHERE customer_id IS NOT NULL GROUP BY ALL)
+)
+SELECT first_month, date_diff('month', first_month, order_date)::INT AS months_since_first,
+       count(DISTINCT customer_id) AS customers, 100 * customers / min(size) AS share_pct
+FROM sales JOIN cohorts USING (customer_id) WHERE order_date IS NOT NULL GROUP BY 1, 2"""
+
 FIRST_PURCHASE_AFTER_JOINING = f"""{WITH_SALES}
 SELECT customer_id, product_name FROM sales WHERE price IS NOT NULL AND tenure >= 0
 QUALIFY tenure = min(tenure) OVER (PARTITION BY customer_id)"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.outbreak import coverage, jobs, rates
+from tallyhouse.plans.outbreak import audit, coverage, jobs, rates
 from tallyhouse.sources.raw import RawTables
 from tallyhouse.sources.scratch import scratch_folder
 
@@ -60,6 +60,11 @@ def incidence_with_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.incidence_with_coverage(deaths, vaccinations)
 
 
+def reporting_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each location's refiled, restated and falling reports, and its longest silence."""
+    return audit.reporting_audit(_deaths(spark, data_dir))
+
+
 def _deaths(spark: SparkSession, data_dir: str) -> DataFrame:
     return RawTables(spark, data_dir).read("deaths")
 

@@ -65,6 +65,23 @@ SELECT location_name, report_date, cases_7d,
        100000 * cases_7d::DOUBLE / nullif(people, 0) AS incidence_per_100k, doses_so_far
 FROM days ASOF LEFT JOIN doses USING (location_name, report_date)"""
 
+REPORTING_AUDIT = f"""
+WITH days AS (
+    SELECT location_name, report_date, count(*) AS filings, count(DISTINCT total_cases) AS versions,
+           max(total_cases) AS total
+    FROM {_REPORTS} WHERE location_name IS NOT NULL AND report_date IS NOT NULL GROUP BY ALL
+)
+SELECT d.location_name, count(*) AS report_days, count(*) FILTER (d.filings > 1) AS refiled_days,
+       count(*) FILTER (d.versions > 1) AS restated_days,
+       count(*) FILTER (d.total < known.total) AS falling_days,
+       coalesce(max(d.report_date - prior.report_date - 1), 0)::INT AS longest_gap_days
+FROM days d
+ASOF LEFT JOIN days prior
+    ON d.location_name = prior.location_name AND d.report_date > prior.report_date
+ASOF LEFT JOIN (FROM days WHERE total IS NOT NULL) known
+    ON d.location_name = known.location_name AND d.report_date > known.report_date
+GROUP BY ALL"""
+
 OUTBREAK_REPORT_JOB = " UNION ALL ".join(
     f"""SELECT '{name}' AS output_name, count(*) AS row_count,
                sum({column})::BIGINT AS control_total FROM ({rows})"""

@@ -1,11 +1,13 @@
 """Audits of the raw feeds: what is wrong with them, and what a load does about it."""
 
 from collections.abc import Callable
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.conditions import any_of
+from tallyhouse.functions.numbers import percent
 from tallyhouse.functions.sketches import distinct_sketch, merged_estimate
 from tallyhouse.operators import quality
 from tallyhouse.operators.constraints import count_violations, flag_violations
@@ -25,6 +27,14 @@ from tallyhouse.sources.raw import RawTables
 KEY_COLUMNS = ("usr_id", "session_id", "ftue_steps", "action_order", "toy_name")
 # Sketches are first merged in this many groups, so that no one task reads those of all the others.
 SKETCH_MERGERS = 512
+# A row falls in the first band whose limit lies above its delay.
+DELAY_BANDS = {
+    "clock_ahead": timedelta(0),
+    "within_minute": timedelta(minutes=1),
+    "within_hour": timedelta(hours=1),
+    "within_day": timedelta(days=1),
+    "within_week": timedelta(weeks=1),
+}
 
 
 def profile_quality(raw: RawTables) -> DataFrame:
@@ -71,6 +81,24 @@ def approx_key_profile(raw: RawTables) -> DataFrame:
     return _for_each_feed(raw, profile, typed=False)
 
 
+def arrival_delays(raw: RawTables) -> DataFrame:
+    """Per feed, how many rows with a readable time were received how long after it.
+
+    This shows how far back a load has to reach, and how many devices have a wrong clock.
+    """
+    delay = F.col("received_at") - F.col("sent")
+    bands = [F.when(delay < F.lit(limit), band) for band, limit in DELAY_BANDS.items()]
+    band = F.coalesce(*bands, F.lit("later")).alias("delay_band")
+
+    def delays(feed: Feed, rows: DataFrame) -> DataFrame:
+        timed = rows.withColumnRenamed(feed.time, "sent").where(F.col("sent").isNotNull())
+        return timed.groupBy(band).agg(F.count("*").alias("row_count"))
+
+    feed_rows = F.sum("row_count").over(Window.partitionBy("source_table"))
+    share = percent(F.col("row_count"), feed_rows)
+    return _for_each_feed(raw, delays).withColumn("share_pct", share)
+
+
 def _for_each_feed(
     raw: RawTables, audit: Callable[[Feed, DataFrame], DataFrame], typed: bool = True
 ) -> DataFrame:

@@ -69,6 +69,12 @@ def backfill(
     return warehouse.user_inventory()
 
 
+def query_warehouse(spark: SparkSession, warehouse_dir: str, statement: str) -> DataFrame:
+    """Run Spark SQL on the tables and views of a warehouse that an earlier job loaded."""
+    Warehouse(Store(spark, warehouse_dir, create=False)).publish_views()
+    return spark.sql(statement)
+
+
 def _received_between(raw: RawTables, start: date | None, end: date | None, feed: str) -> DataFrame:
     rows = raw.read(feed)
     if start is not None:

@@ -42,6 +42,11 @@ def approx_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.approx_key_profile(RawTables(spark, data_dir))
 
 
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late the rows of each raw feed arrive."""
+    return audit.arrival_delays(RawTables(spark, data_dir))
+
+
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many cleaned rows would break each constraint of the star schema."""
     return audit.check_constraints(RawTables(spark, data_dir))

@@ -230,6 +230,20 @@ SELECT *, count(*) AS occurrences FROM (
     SELECT 'toy_unlock' AS source_table, usr_id, session_id, toy_name FROM toy_unlock
 ) GROUP BY ALL HAVING occurrences > 1"""
 
+ARRIVAL_DELAYS = f"""{_STAR}, delays AS (
+    SELECT source_table, (epoch_us(received_at) - epoch_us(event_time)) / 60e6 AS minutes
+    FROM (SELECT source_table, received_at, event_time FROM ranked_events
+          UNION ALL SELECT 'installs', received_at, happened FROM typed_installs)
+    WHERE event_time IS NOT NULL
+)
+SELECT source_table,
+       CASE WHEN minutes < 0 THEN 'clock_ahead' WHEN minutes < 1 THEN 'within_minute'
+            WHEN minutes < 60 THEN 'within_hour' WHEN minutes < 1440 THEN 'within_day'
+            WHEN minutes < 10080 THEN 'within_week' ELSE 'later' END AS delay_band,
+       count(*) AS row_count,
+       100 * row_count / sum(row_count) OVER (PARTITION BY source_table) AS share_pct
+FROM delays GROUP BY 1, 2"""
+
 CHECK_CONSTRAINTS = f"""{_STAR}, candidates AS (
     SELECT 'installs' AS source_table, has_null, too_long,
            count(*) OVER (PARTITION BY usr_id) > 1 AS clashes

@@ -18,6 +18,10 @@ ADDS_MARK = "_COMMIT_ADD"
 REPLACES_MARK = "_COMMIT_REPLACE"
 
 
+def _number_of(folder: str) -> int:
+    return int(folder.removeprefix("batch="))
+
+
 class BatchedTable:
     """A table to which each batch adds rows, unless it replaces all that came before."""
 
@@ -63,9 +67,22 @@ class BatchedTable:
         """The rows that one stored batch wrote."""
         return self._scan([f"batch={batch}"]).drop("batch")
 
+    def superseded_folders(self) -> list[str]:
+        """The batch folders that no longer hold any of the table, for an operator to clear away.
+
+        The library itself removes nothing, as a running reader may still be using one.
+        """
+        live = {folder.partition("/")[0] for folder in self._live_folders()}
+        newest = self.next_batch() - 1
+        return [
+            f"{self.folder.path}/{folder}"
+            for (folder,) in self.folder.find("batch=*")
+            if folder not in live and _number_of(folder) < newest
+        ]
+
     def _marks(self, before: int | None = None) -> dict[int, str]:
         found = self.folder.find("batch=*/_COMMIT_*")
-        marks = {int(folder.removeprefix("batch=")): mark for folder, mark in found}
+        marks = {_number_of(folder): mark for folder, mark in found}
         return {n: mark for n, mark in marks.items() if before is None or n < before}
 
     def _live_folders(self, before: int | None = None) -> list[str]:

@@ -19,11 +19,13 @@ class Store:
     so a mistyped path cannot make a job replace somebody else's data.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, create: bool = True) -> None:
         self.spark = spark
         self.root = root
         folder = Folder(spark, root)
         if not folder.find(OWNER_MARK):
+            if not create:
+                raise ValueError(f"{root} is not the output folder of any job")
             if folder.find("*"):
                 raise ValueError(f"{root} holds other data; name a new or empty output folder")
             folder.touch(OWNER_MARK)

@@ -60,8 +60,10 @@ def test_rewriting_replaces_and_empties_only_the_named_partitions(store, pairs):
     table.rewrite(2, [1, 2], pairs(("d", 1)))
     assert_rows(table.read(), [("d", 1), ("c", 3)])
     assert "Exchange" not in plan_of(table.read())
+    assert table.superseded_folders() == []
     table.write(10, pairs(("e", 2)), replace=True)
     assert_rows(table.read(), [("e", 2)])
+    assert table.superseded_folders() == [store.path(f"table/batch={n}") for n in (1, 2)]
 
 
 @pytest.mark.parametrize(("prefer", "current"), [((), 8), (["value"], 1)])

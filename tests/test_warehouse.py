@@ -5,7 +5,9 @@ from datetime import date
 import pytest
 
 from tallyhouse.plans.telemetry import jobs, sql
+from tallyhouse.plans.telemetry.feeds import FEEDS
 from tallyhouse.plans.telemetry.warehouse import Warehouse
+from tallyhouse.sources.raw import RawTables
 from tallyhouse.sources.store import Store
 from tests.support import assert_rows, assert_same, at, failing_commit, run_sql, write_tables
 
@@ -33,7 +35,8 @@ OBJECTS = {
 
 
 def assert_rejects_are_accounted_for(warehouse, data_dir):
-    totals = f"SELECT source_table, sum(rejected_rows) FROM ({sql.STAGING_RECONCILIATION}) GROUP BY 1"
+    totals = f"""
+        SELECT source_table, sum(rejected_rows) FROM ({sql.STAGING_RECONCILIATION}) GROUP BY 1"""
     expected = dict(zip(*run_sql(data_dir, totals).to_pydict().values()))
     found = {table.fact.feed.name: table.rejected().count() for table in warehouse.facts}
     assert {**found, "installs": warehouse.users.rejects.read().count()} == expected
@@ -66,6 +69,18 @@ def test_an_interrupted_and_replayed_backfill_gives_the_same_facts(spark, messy_
     assert_rejects_are_accounted_for(warehouse, messy_dir)
 
 
+def test_catalog_tables_load_and_another_session_sees_the_views(spark, small_dir, tmp_path):
+    for feed in FEEDS:
+        RawTables(spark, small_dir).read(feed.name).write.saveAsTable(feed.name)
+    Warehouse(Store(spark, str(tmp_path))).load(1, spark.table)
+
+    statement = "SELECT * FROM vw_retention_cohort"
+    found = jobs.query_warehouse(spark.newSession(), str(tmp_path), statement)
+    assert_same(found, run_sql(small_dir, sql.COHORT_RETENTION))
+    with pytest.raises(ValueError, match="not the output folder"):
+        jobs.query_warehouse(spark, str(tmp_path / "mistyped"), statement)
+
+
 @pytest.fixture
 def deliver(spark, tmp_path):
     """Load rows as the batch of a month of 2024, received on its first day."""
