@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.conditions import quoted
+
 MAX_BROADCAST_BYTES = 10 * 2**20
 
 
@@ -14,12 +16,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
     Spark broadcasts the table if it measures small, and otherwise splits a hot key's rows over
     many tasks. But it will not split a join that shares its partitioning with a neighbouring
-    aggregate, and lookup tables are usually aggregates on the very same keys. Joining on a hash of
-    the keys as well gives the join a partitioning of its own, so the split always applies.
+    aggregate, and lookup tables are usually aggregates on the very same keys. So the first key is
+    compared a second time as `least(key, key)`: that changes no match, but gives the join a
+    partitioning of its own.
     """
-    key_hash = F.xxhash64(*keys)
-    left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, table))
-    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+    pairs = {quoted(key): f"_key{place}" for place, key in enumerate(keys)}
+    equalities = [f"{ours} = {theirs}" for ours, theirs in pairs.items()]
+    equalities.append("least({0}, {0}) = least(_key0, _key0)".format(quoted(keys[0])))
+    renamed = table.withColumnsRenamed(dict(zip(keys, pairs.values())))
+    return rows.join(renamed, F.expr(" AND ".join(equalities)), how).drop(*pairs.values())
 
 
 def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:

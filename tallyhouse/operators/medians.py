@@ -19,11 +19,13 @@ def exact_median(
     bands of a group, and about median / `resolution` of its values, however many rows there are.
     """
     value = F.col("value")
+    band = F.floor(F.signum(value) * F.log1p(F.abs(value.cast("double"))) * resolution)
+    # A band that cannot be null adds no filter to the join below, so both uses share one shuffle.
     counts = (
         df.groupBy(F.struct(*keys).alias("group"), F.col(column).alias("value"))
         .agg(F.count("*").alias("rows"))
         .where(value.isNotNull())
-        .withColumn("band", F.floor(F.signum(value) * F.log1p(F.abs(value * 1.0)) * resolution))
+        .withColumn("band", F.coalesce(band, F.lit(0)))
     )
     group = Window.partitionBy("group")
     middle_bands = (

@@ -10,10 +10,9 @@ from tallyhouse.sources.scratch import cut_lineage
 
 # Runs picked up on a day of the month divisible by this are held out of training.
 HOLDOUT_EVERY = 5
-# Each hour and runner is treated as also having this many runs at exactly the expected time, so
-# that a few unusual runs move their factor only a little.
-HOUR_PRIOR_RUNS = 30
-RUNNER_PRIOR_RUNS = 3
+# The choices of shrinkage: each runner or hour is treated as also having this many minutes of runs
+# that took exactly as long as estimated.
+PRIOR_MINUTES = (20, 60, 200, 600, 2_000)
 
 
 def estimate_durations(runs: DataFrame) -> DataFrame:
@@ -34,8 +33,7 @@ def estimate_durations(runs: DataFrame) -> DataFrame:
         )
     )
     estimated = examples.withColumn("predicted_duration", _fit_line(examples.where(_trains())))
-    estimated = _with_factor(estimated, "runner_id", RUNNER_PRIOR_RUNS)
-    return _with_factor(estimated, "hour", HOUR_PRIOR_RUNS).drop("hour")
+    return _with_factor(_with_factor(estimated, "runner_id"), "hour").drop("hour")
 
 
 def _trains() -> Column:
@@ -53,11 +51,28 @@ def _fit_line(training: DataFrame) -> Column:
     return F.greatest(line, F.lit(0.0))
 
 
-def _with_factor(estimated: DataFrame, key: str, prior_runs: int) -> DataFrame:
-    """Scale the estimates by each key's ratio of real to estimated minutes, shrunk toward 1."""
-    ratio = F.try_divide(F.sum("duration"), F.sum("predicted_duration"))
-    factor = (ratio * F.count("*") + prior_runs) / (F.count("*") + prior_runs)
-    factors = estimated.where(_trains()).groupBy(key).agg(factor.alias("factor"))
-    scaled = F.col("predicted_duration") * F.coalesce("factor", F.lit(1.0))
-    with_factors = lookup(estimated, factors, [key], "left")
-    return with_factors.withColumn("predicted_duration", scaled).select(estimated.columns)
+def _with_factor(estimated: DataFrame, key: str) -> DataFrame:
+    """Scale the estimates by each key's ratio of real to estimated minutes, shrunk toward 1.
+
+    The shrinkage is the one that best predicts each training run from the others of its key. If
+    none does better than no factor at all, the estimates stay as they are.
+    """
+    duration, estimate = F.col("duration"), F.col("predicted_duration")
+    training = estimated.where(_trains())
+    totals = training.groupBy(key).agg(F.sum(duration).alias("real"), F.sum(estimate).alias("due"))
+    real, due = F.col("real"), F.col("due")
+
+    def scaled(real: Column, due: Column, prior: int | None) -> Column:
+        return estimate if prior is None else estimate * (real + prior) / (due + prior)
+
+    priors = [None, *PRIOR_MINUTES]
+    misses = [scaled(real - duration, due - estimate, prior) - duration for prior in priors]
+    errors = lookup(training, totals, [key]).agg(*[F.sum(miss * miss) for miss in misses]).first()
+    best = min(priors, key=lambda prior: errors[priors.index(prior)] or 0)
+    if best is None:
+        return estimated
+    return (
+        lookup(estimated, totals, [key], "left")
+        .withColumn("predicted_duration", F.coalesce(scaled(real, due, best), estimate))
+        .select(estimated.columns)
+    )

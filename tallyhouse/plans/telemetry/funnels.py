@@ -63,6 +63,8 @@ def ordered_funnel(users: DataFrame, stages: Mapping[str, DataFrame]) -> DataFra
     numbered = stack(
         rows.withColumn("number", F.lit(number)) for number, rows in enumerate(arrivals)
     )
+    # Counting `reached_at` keeps each stage's plan the same as where the next stage reads it, so
+    # Spark computes it once.
     counts = [
         F.count(F.when(F.col("number") == number, F.col("reached_at")))
         for number in range(len(arrivals))

@@ -10,52 +10,67 @@ from tallyhouse.sources.raw import RawTables
 from tallyhouse.sources.store import Store
 from tests.support import assert_rows, at, frame, rows_of, write_tables
 
-# The worked example: toppings in id order, the menu, order lines, runs and runner registrations.
-TOPPINGS = (
-    "Bacon,BBQ Sauce,Beef,Cheese,Chicken,Mushrooms,Onions,Pepperoni,Peppers,Salami,Tomatoes,"
-    "Tomato Sauce"
-)
+# The worked example's rows: toppings, menu, order lines, runs and runner registrations.
+TOPPINGS = [
+    (1, "Bacon"),
+    (2, "BBQ Sauce"),
+    (3, "Beef"),
+    (4, "Cheese"),
+    (5, "Chicken"),
+    (6, "Mushrooms"),
+    (7, "Onions"),
+    (8, "Pepperoni"),
+    (9, "Peppers"),
+    (10, "Salami"),
+    (11, "Tomatoes"),
+    (12, "Tomato Sauce"),
+]
 MENU = [(1, "Meatlovers", 12, "1,2,3,4,5,6,8,10"), (2, "Vegetarian", 10, "4,6,7,9,11,12")]
-ORDERS = {
-    1: (101, "01-01 18:05:02", [(1, "", "")]),
-    2: (101, "01-01 19:00:52", [(1, "", "")]),
-    3: (102, "01-02 23:51:23", [(1, "", ""), (2, "", None)]),
-    4: (103, "01-04 13:23:46", [(1, "4", ""), (1, "4", ""), (2, "4", "")]),
-    5: (104, "01-08 21:00:29", [(1, "null", "1")]),
-    6: (101, "01-08 21:03:13", [(2, "null", "null")]),
-    7: (105, "01-08 21:20:29", [(2, "null", "1")]),
-    8: (102, "01-09 23:54:33", [(1, "null", "null")]),
-    9: (103, "01-10 11:22:59", [(1, "4", "1, 5")]),
-    10: (104, "01-11 18:34:49", [(1, "null", "null"), (1, "2, 6", "1, 4")]),
-}
-RUNS = {
-    1: (1, "2020-01-01 18:15:34", "20km", "32 minutes", "", 3),
-    2: (1, "2020-01-01 19:10:54", "20km", "27 minutes", "", 4),
-    3: (1, "2020-01-03 00:12:37", "13.4km", "20 mins", None, 5),
-    4: (2, "2020-01-04 13:53:03", "23.4", "40", None, 2),
-    5: (3, "2020-01-08 21:10:57", "10", "15", None, 1),
-    6: (3, "null", "null", "null", "cancelled", 3),
-    7: (2, "2020-01-08 21:30:45", "25km", "25mins", "null", 4),
-    8: (2, "2020-01-10 00:15:02", "23.4 km", "15 minute", "null", 1),
-    9: (2, "null", "null", "null", "cancelled", 3),
-    10: (1, "2020-01-11 18:50:20", "10km", "10minutes", "null", 5),
-}
-REGISTRATION_DAYS = {1: 1, 2: 3, 3: 8, 4: 15}
+LINES = [
+    (1, 101, 1, "", "", "2020-01-01 18:05:02"),
+    (2, 101, 1, "", "", "2020-01-01 19:00:52"),
+    (3, 102, 1, "", "", "2020-01-02 23:51:23"),
+    (3, 102, 2, "", None, "2020-01-02 23:51:23"),
+    (4, 103, 1, "4", "", "2020-01-04 13:23:46"),
+    (4, 103, 1, "4", "", "2020-01-04 13:23:46"),
+    (4, 103, 2, "4", "", "2020-01-04 13:23:46"),
+    (5, 104, 1, "null", "1", "2020-01-08 21:00:29"),
+    (6, 101, 2, "null", "null", "2020-01-08 21:03:13"),
+    (7, 105, 2, "null", "1", "2020-01-08 21:20:29"),
+    (8, 102, 1, "null", "null", "2020-01-09 23:54:33"),
+    (9, 103, 1, "4", "1, 5", "2020-01-10 11:22:59"),
+    (10, 104, 1, "null", "null", "2020-01-11 18:34:49"),
+    (10, 104, 1, "2, 6", "1, 4", "2020-01-11 18:34:49"),
+]
+RUNS = [
+    (1, 1, "2020-01-01 18:15:34", "20km", "32 minutes", "", 3),
+    (2, 1, "2020-01-01 19:10:54", "20km", "27 minutes", "", 4),
+    (3, 1, "2020-01-03 00:12:37", "13.4km", "20 mins", None, 5),
+    (4, 2, "2020-01-04 13:53:03", "23.4", "40", None, 2),
+    (5, 3, "2020-01-08 21:10:57", "10", "15", None, 1),
+    (6, 3, "null", "null", "null", "cancelled", 3),
+    (7, 2, "2020-01-08 21:30:45", "25km", "25mins", "null", 4),
+    (8, 2, "2020-01-10 00:15:02", "23.4 km", "15 minute", "null", 1),
+    (9, 2, "null", "null", "null", "cancelled", 3),
+    (10, 1, "2020-01-11 18:50:20", "10km", "10minutes", "null", 5),
+]
+SIGNUPS = [
+    (1, "runner", date(2021, 1, 1)),
+    (2, "runner", date(2021, 1, 3)),
+    (3, "runner", date(2021, 1, 8)),
+    (4, "runner", date(2021, 1, 15)),
+]
 
 
 @pytest.fixture(scope="module")
 def shop(spark, tmp_path_factory):
     folder = write_tables(
         tmp_path_factory.mktemp("shop"),
-        pizza_toppings=list(enumerate(TOPPINGS.split(","), start=1)),
+        pizza_toppings=TOPPINGS,
         menu=MENU,
-        customer_orders=[
-            (order, customer, *line, at(f"2020-{time}"))
-            for order, (customer, time, lines) in ORDERS.items()
-            for line in lines
-        ],
-        runner_orders=[(order, *run) for order, run in RUNS.items()],
-        signups=[(n, "runner", date(2021, 1, day)) for n, day in REGISTRATION_DAYS.items()],
+        customer_orders=[(*line, at(time)) for *line, time in LINES],
+        runner_orders=RUNS,
+        signups=SIGNUPS,
     )
     return DeliveryInputs(RawTables(spark, folder))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.clustering import fit_centres, nearest_centre
 from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.medians import exact_median
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.session import settings
@@ -17,6 +18,16 @@ from tests.support import assert_rows, frame, rows_of
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
+@pytest.mark.parametrize(
+    ("row_key", "table_key"),
+    [("1", "1L"), ("1.0D", "1"), ("'A' COLLATE UTF8_LCASE", "'a' COLLATE UTF8_LCASE")],
+)
+def test_a_lookup_matches_the_keys_that_a_join_does(spark, row_key, table_key):
+    rows = spark.sql(f"SELECT * FROM VALUES (1, {row_key}), (2, NULL) AS rows(id, key)")
+    table = spark.sql(f"SELECT * FROM VALUES ({table_key}, 'x'), (NULL, 'y') AS known(key, value)")
+    assert_rows(lookup(rows, table, ["key"], "left").drop("key"), [(1, "x"), (2, None)])
+
+
 def test_rows_get_the_same_gapless_ids_however_they_lie(spark):
     draw = random.Random(1)
     rows = [(draw.randrange(50), draw.choice("abc")) for _ in range(600)] + [(7, "hot")] * 300

@@ -8,27 +8,33 @@ from tallyhouse.plans.loyalty import customers, membership
 from tallyhouse.plans.loyalty.scheme import PointsScheme, priced
 from tests.support import assert_rows, frame, rows_of
 
-# The worked example: the menu, the members, and each customer's products by month and day of 2021.
+# The worked example's rows: menu, members and purchases.
 MENU = [(1, "sushi", 10), (2, "curry", 15), (3, "ramen", 12)]
 MEMBERS = [("A", date(2021, 1, 7)), ("B", date(2021, 1, 9))]
-PURCHASES = {
-    "A": {(1, 1): [1, 2], (1, 7): [2], (1, 10): [3], (1, 11): [3, 3]},
-    "B": {(1, 1): [2], (1, 2): [2], (1, 4): [1], (1, 11): [1], (1, 16): [3], (2, 1): [3]},
-    "C": {(1, 1): [3, 3], (1, 7): [3]},
-}
+PURCHASES = [
+    ("A", date(2021, 1, 1), 1),
+    ("A", date(2021, 1, 1), 2),
+    ("A", date(2021, 1, 7), 2),
+    ("A", date(2021, 1, 10), 3),
+    ("A", date(2021, 1, 11), 3),
+    ("A", date(2021, 1, 11), 3),
+    ("B", date(2021, 1, 1), 2),
+    ("B", date(2021, 1, 2), 2),
+    ("B", date(2021, 1, 4), 1),
+    ("B", date(2021, 1, 11), 1),
+    ("B", date(2021, 1, 16), 3),
+    ("B", date(2021, 2, 1), 3),
+    ("C", date(2021, 1, 1), 3),
+    ("C", date(2021, 1, 1), 3),
+    ("C", date(2021, 1, 7), 3),
+]
 SALES = "customer_id string, order_date date, product_id int"
 
 
 @pytest.fixture(scope="module")
 def shop(spark):
-    sales = [
-        (customer, date(2021, *day), product)
-        for customer, days in PURCHASES.items()
-        for day, products in days.items()
-        for product in products
-    ]
     return (
-        frame(spark, SALES, sales),
+        frame(spark, SALES, PURCHASES),
         frame(spark, "product_id int, product_name string, price int", MENU),
         frame(spark, "customer_id string, join_date date", MEMBERS),
     )

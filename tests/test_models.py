@@ -104,17 +104,35 @@ def test_users_with_equal_features_score_the_base_rate(spark):
     assert rows_of(scores) == [pytest.approx((0.25,))]
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "large_dir"])
-def test_durations_beat_a_straight_line_on_held_out_runs(spark, request, tables):
-    runs = delivery.delivery_duration_model(spark, request.getfixturevalue(tables)).toPandas()
-    labelled = runs[runs.duration > 0]
+def error_against_straight_line(estimated):
+    """The held-out error of the estimates, as a multiple of that of a line in the distance."""
+    labelled = estimated.where("duration > 0").toPandas()
     training, held_out = labelled[~labelled.holdout], labelled[labelled.holdout]
     line = np.polyval(np.polyfit(training.distance, training.duration, 1), held_out.distance)
 
     def error(estimates):
         return np.sqrt(((estimates - held_out.duration) ** 2).mean())
 
-    assert error(held_out.predicted_duration) < 0.8 * error(line)
+    return error(held_out.predicted_duration) / error(line)
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "large_dir"])
+def test_durations_beat_a_straight_line_on_held_out_runs(spark, request, tables):
+    estimated = delivery.delivery_duration_model(spark, request.getfixturevalue(tables))
+    assert error_against_straight_line(estimated) < 0.8
+
+
+@pytest.mark.parametrize(("runners", "first_duration"), [(1500, 30), (40, 999_999_999)])
+def test_durations_do_not_learn_noise_or_an_outlier(spark, runners, first_duration):
+    draw = np.random.default_rng(5)
+    distances = draw.integers(1, 20, 4000)
+    durations = [first_duration, *(3 * distances + draw.integers(1, 30, 4000))[1:]]
+    runs = [
+        (n, int(draw.integers(runners)), f"2021-01-{1 + n % 28:02}", str(distance), str(duration))
+        for n, (distance, duration) in enumerate(zip(distances, durations))
+    ]
+    estimated = estimate_durations(clean_runs(frame(spark, "runner_orders", runs)))
+    assert error_against_straight_line(estimated) < 1.005
 
 
 def test_every_delivered_run_gets_a_finite_estimate(spark, messy_dir):
