@@ -15,12 +15,14 @@ STARTUP_SETTINGS = {
 # Settings that give way to the cluster's own and to those of `spark-submit`.
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A hot key's rows compress several times better than others, which hides some of its weight.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
