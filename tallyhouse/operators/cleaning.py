@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.conditions import any_of
 from tallyhouse.functions.text import MISSING_SPELLINGS, null_if_missing, recode
 from tallyhouse.functions.times import parse_time
-from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.quality import require_present
+from tallyhouse.operators.salting import salted_lookup
 
 
 def drop_invalid_rows(df: DataFrame, rules: Iterable[str]) -> DataFrame:
@@ -57,7 +57,8 @@ def fill_from_peers(df: DataFrame, key: str, column: str) -> DataFrame:
     """
     gap = F.col(column).isNull()
     donors = df.where(~gap).groupBy(key).agg(F.min(column).alias(column))
-    return df.where(~gap).unionByName(lookup(df.where(gap).drop(column), donors, [key], "left"))
+    filled = salted_lookup(df.where(gap).drop(column), donors, [key], "left")
+    return df.where(~gap).unionByName(filled)
 
 
 def split_at_first(

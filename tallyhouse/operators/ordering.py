@@ -3,12 +3,19 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import cut_lineage
 
 
 def sort_rows(df: DataFrame, *columns: str) -> DataFrame:
-    """Sort by the columns, spreading even a long run of equal values over many tasks."""
-    return df.orderBy(*columns, F.spark_partition_id())
+    """Sort by the columns, spreading even a long run of equal values over many tasks.
+
+    The number of partitions is fixed, or Spark would merge those of equal rows again because they
+    compress so well.
+    """
+    partitions = shuffle_partitions(df.sparkSession)
+    ranges = df.repartitionByRange(partitions, *columns, F.spark_partition_id())
+    return ranges.sortWithinPartitions(*columns)
 
 
 def number_rows(df: DataFrame, name: str, start: int = 1) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.conditions import all_present
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.salting import salted_lookup
 from tallyhouse.plans.delivery.cleaning import is_delivered
 from tallyhouse.sources.scratch import cut_lineage
 
@@ -13,6 +13,8 @@ HOLDOUT_EVERY = 5
 # The choices of shrinkage: each runner or hour is treated as also having this many minutes of runs
 # that took exactly as long as estimated.
 PRIOR_MINUTES = (20, 60, 200, 600, 2_000)
+# The share of the squared error that a factor must remove to be worth having.
+MIN_GAIN = 0.005
 
 
 def estimate_durations(runs: DataFrame) -> DataFrame:
@@ -32,8 +34,11 @@ def estimate_durations(runs: DataFrame) -> DataFrame:
             F.hour("pickup_time").alias("hour"),
         )
     )
-    estimated = examples.withColumn("predicted_duration", _fit_line(examples.where(_trains())))
-    return _with_factor(_with_factor(estimated, "runner_id"), "hour").drop("hour")
+    straight = examples.withColumn("predicted_duration", _fit_line(examples.where(_trains())))
+    by_runner = salted_lookup(straight, _totals(straight, "runner_id"), ["runner_id"], "left")
+    paced = _rescale(cut_lineage(by_runner))
+    all_24_hours = F.broadcast(_totals(paced, "hour"))
+    return _rescale(paced.join(all_24_hours, "hour", "left")).drop("hour")
 
 
 def _trains() -> Column:
@@ -51,28 +56,23 @@ def _fit_line(training: DataFrame) -> Column:
     return F.greatest(line, F.lit(0.0))
 
 
-def _with_factor(estimated: DataFrame, key: str) -> DataFrame:
-    """Scale the estimates by each key's ratio of real to estimated minutes, shrunk toward 1.
+def _totals(estimated: DataFrame, key: str) -> DataFrame:
+    """Per key, the `real` minutes of its training runs and those `due` by the estimate."""
+    sums = [F.sum("duration").alias("real"), F.sum("predicted_duration").alias("due")]
+    return estimated.where(_trains()).groupBy(key).agg(*sums)
+
+
+def _rescale(with_totals: DataFrame) -> DataFrame:
+    """Scale each estimate by its key's ratio of `real` to `due` minutes, shrunk toward 1.
 
     The shrinkage is the one that best predicts each training run from the others of its key. If
     none does better than no factor at all, the estimates stay as they are.
     """
-    duration, estimate = F.col("duration"), F.col("predicted_duration")
-    training = estimated.where(_trains())
-    totals = training.groupBy(key).agg(F.sum(duration).alias("real"), F.sum(estimate).alias("due"))
-    real, due = F.col("real"), F.col("due")
-
-    def scaled(real: Column, due: Column, prior: int | None) -> Column:
-        return estimate if prior is None else estimate * (real + prior) / (due + prior)
-
-    priors = [None, *PRIOR_MINUTES]
-    misses = [scaled(real - duration, due - estimate, prior) - duration for prior in priors]
-    errors = lookup(training, totals, [key]).agg(*[F.sum(miss * miss) for miss in misses]).first()
-    best = min(priors, key=lambda prior: errors[priors.index(prior)] or 0)
-    if best is None:
-        return estimated
-    return (
-        lookup(estimated, totals, [key], "left")
-        .withColumn("predicted_duration", F.coalesce(scaled(real, due, best), estimate))
-        .select(estimated.columns)
-    )
+    duration, estimate, real, due = map(F.col, ["duration", "predicted_duration", "real", "due"])
+    from_others = [(real - duration + prior) / (due - estimate + prior) for prior in PRIOR_MINUTES]
+    errors = [F.sum((estimate * factor - duration) ** 2) for factor in (1, *from_others)]
+    plain, *shrunk = with_totals.where(_trains() & real.isNotNull()).agg(*errors).first()
+    if plain is not None and min(shrunk) < (1 - MIN_GAIN) * plain:
+        _, prior = min(zip(shrunk, PRIOR_MINUTES))
+        estimate *= F.coalesce((real + prior) / (due + prior), F.lit(1.0))
+    return with_totals.withColumn("predicted_duration", estimate).drop("real", "due")

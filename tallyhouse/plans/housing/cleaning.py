@@ -12,8 +12,8 @@ from tallyhouse.operators.cleaning import (
     standardize_date,
 )
 from tallyhouse.operators.dedupe import first_per_key
-from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.quality import value_counts
+from tallyhouse.operators.salting import salted_lookup
 
 # Records that agree on all of these, once addresses are filled, describe the same sale.
 SALE_KEY = ("parcel_id", "property_address", "sale_price", "sale_date", "legal_reference")
@@ -52,7 +52,7 @@ def filled_addresses(housing: DataFrame) -> DataFrame:
     )
     gaps = housing.where(F.col("property_address").isNull()).select("unique_id", "parcel_id")
     candidates = F.coalesce("candidates", F.lit(0)).alias("candidate_addresses")
-    filled = lookup(gaps, offers, ["parcel_id"], "left")
+    filled = salted_lookup(gaps, offers, ["parcel_id"], "left")
     return filled.select("unique_id", "parcel_id", "filled_address", candidates)
 
 
@@ -70,5 +70,5 @@ def duplicate_sale_records(housing: DataFrame) -> DataFrame:
         .agg(F.min("unique_id").alias("kept_unique_id"), F.count("*").alias("group_size"))
         .where(F.col("group_size") > 1)
     )
-    copies = lookup(records, repeated, ["sale"])
+    copies = salted_lookup(records, repeated, ["sale"])
     return copies.where(F.col("unique_id") != F.col("kept_unique_id")).drop("sale")

@@ -7,6 +7,7 @@ from tallyhouse.functions.conditions import all_present
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.medians import exact_median
+from tallyhouse.operators.salting import salted_lookup
 
 DAYS_PER_YEAR = 365
 
@@ -69,8 +70,8 @@ def linked_parcel_groups(housing: DataFrame) -> DataFrame:
     Parcels belong together if a chain of shared deeds of any length links them. A deed ties each
     of its parcels to its smallest one, which links them all with one edge apiece.
     """
-    records = housing.where(F.col("parcel_id").isNotNull())
-    links = lookup(records, _shared_deeds(records), ["legal_reference"])
+    records = housing.select("parcel_id", "legal_reference").where(F.col("parcel_id").isNotNull())
+    links = salted_lookup(records, _shared_deeds(records), ["legal_reference"])
     linked = connected_components(links.select("parcel_id", "first")).toDF("parcel_id", "component")
     groups = linked.groupBy("component").agg(
         F.min("parcel_id").alias("smallest"), F.count("*").alias("parcels")

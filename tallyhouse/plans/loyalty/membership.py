@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.salting import salted_lookup
 from tallyhouse.plans.loyalty.scheme import STANDARD_SCHEME, PointsScheme, priced
 
 PROMO_MONTH = date(2021, 1, 1)
@@ -31,7 +31,7 @@ def _visits(priced_sales: DataFrame) -> DataFrame:
 
 def enrich_sales(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Every sale with its product's name and price, and whether a `member` made it."""
-    with_members = lookup(sales, members, ["customer_id"], "left")
+    with_members = salted_lookup(sales, members, ["customer_id"], "left")
     return priced(with_members, menu, keep_unknown=True).select(
         "customer_id",
         "order_date",
@@ -66,7 +66,7 @@ def _bought_on_one_day(
         .groupBy("customer_id")
         .agg(day.alias("order_date"))
     )
-    bought = lookup(priced_sales, days, ["customer_id", "order_date"], "left_semi")
+    bought = salted_lookup(priced_sales, days, ["customer_id", "order_date"], "left_semi")
     return bought.select("customer_id", "product_name")
 
 
@@ -107,7 +107,7 @@ def member_purchase_ranking(sales: DataFrame, menu: DataFrame, members: DataFram
         .where(_as_member())
         .select("customer_id", "order_date", (so_far - F.col("items") + 1).alias("ranking"))
     )
-    return lookup(priced_sales, ranks, ["customer_id", "order_date"], "left").select(
+    return salted_lookup(priced_sales, ranks, ["customer_id", "order_date"], "left").select(
         "customer_id",
         "order_date",
         "product_name",

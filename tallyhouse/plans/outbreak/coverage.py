@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.conditions import all_present
 from tallyhouse.functions.numbers import percent, rate
-from tallyhouse.operators.joins import lookup, stack
+from tallyhouse.operators.joins import stack
+from tallyhouse.operators.salting import salted_pairs
 from tallyhouse.plans.outbreak.rates import location_reports
 from tallyhouse.sources.store import publish_view
 
@@ -53,20 +54,10 @@ def cumulative_coverage(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame
     totals = _location_days(deaths, vaccinations).select(
         *DAY, _doses_so_far().alias("rolling_people_vaccinated")
     )
-    return (
-        location_reports(deaths)
-        .join(lookup(vaccinations, totals, DAY), DAY)
-        .select(
-            "continent",
-            *DAY,
-            "population",
-            "new_vaccinations",
-            "rolling_people_vaccinated",
-            percent(F.col("rolling_people_vaccinated"), F.col("population")).alias(
-                "percent_vaccinated"
-            ),
-        )
-    )
+    reports = location_reports(deaths).select("continent", *DAY, "population")
+    doses = vaccinations.select(*DAY, "new_vaccinations")
+    share = percent(F.col("rolling_people_vaccinated"), F.col("population"))
+    return salted_pairs(reports, doses, DAY, totals).withColumn("percent_vaccinated", share)
 
 
 def publish_coverage_view(coverage: DataFrame, name: str = COVERAGE_VIEW) -> DataFrame:

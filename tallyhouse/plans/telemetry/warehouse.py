@@ -170,16 +170,23 @@ class Warehouse:
 
     def next_batch(self) -> int:
         """A batch number that no load, finished or interrupted, has stored anything under."""
+        return max(self._next_batches())
+
+    def _next_batches(self) -> set[int]:
+        """Where the tables stand; they differ only after an interrupted load."""
         tables = [part.table for part in (self.users, self.steps, *self.facts)]
-        return max(table.next_batch() for table in (*tables, self.users.rejects))
+        return {table.next_batch() for table in (*tables, self.users.rejects)}
 
     def load(self, batch: int, read_feed: Callable[[str], DataFrame], whole: bool = False) -> None:
         """Load the dimensions and then the facts from one batch of each feed, given by name.
 
-        Batch numbers must rise. Tables that already hold the batch skip it, so the same call both
-        resumes an interrupted load and makes a replay harmless. With `whole`, the feeds are
-        complete and the facts are rebuilt from them.
+        Batch numbers are positive and rise. Tables that already hold the batch skip it, so the
+        same call both resumes an interrupted load and makes a replay harmless. With `whole`, the
+        feeds are complete and the facts are rebuilt from them.
         """
+        positions = self._next_batches()
+        if len(positions) > 1 and batch >= max(positions) and not whole:
+            raise ValueError(f"batch {max(positions) - 1} was interrupted; load it again first")
         run_together(
             partial(self.users.load, batch, read_feed(INSTALLS.name), whole),
             partial(self.steps.load, batch, read_feed(ONBOARDING.name)),

@@ -25,6 +25,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# Parquet grows several times over when it is read, so this fills a task's memory about right.
+INPUT_BYTES_PER_PARTITION = 64 * 2**20
+MAX_SHUFFLE_PARTITIONS = 100_000
+
 
 def get_session(
     app_name: str = "tallyhouse", overrides: Mapping[str, str] | None = None
@@ -38,6 +43,22 @@ def get_session(
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions with which a shuffle starts."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Give shuffles enough partitions for an input, unless their number has been set.
+
+    Spark's default of 200 would put hundreds of gigabytes in each. Erring high is cheap, since
+    adaptive execution merges partitions that turn out small.
+    """
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        wanted = min(input_bytes // INPUT_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
+        spark.conf.set(SHUFFLE_PARTITIONS, max(wanted, spark.sparkContext.defaultParallelism))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -5,6 +5,7 @@ there. A marked folder is never touched again, so readers always see whole batch
 can simply be written again, and a replayed one is skipped.
 """
 
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
@@ -88,7 +89,7 @@ class BatchedTable:
     def _live_folders(self, before: int | None = None) -> list[str]:
         """The folders that make up the table, oldest first."""
         marks = self._marks(before)
-        first = max((n for n, mark in marks.items() if mark == REPLACES_MARK), default=0)
+        first = max((n for n, mark in marks.items() if mark == REPLACES_MARK), default=-math.inf)
         return [f"batch={n}" for n in sorted(marks) if n >= first]
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:

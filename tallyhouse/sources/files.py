@@ -21,6 +21,10 @@ class Folder:
         depth = pattern.count("/") + 1
         return [match.getPath().toString().split("/")[-depth:] for match in matches]
 
+    def size(self) -> int:
+        """The bytes in all files below the folder."""
+        return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
+
     def touch(self, name: str) -> None:
         """Create an empty file below the folder."""
         self._files.create(self._hadoop_path(f"{self.path}/{name}")).close()

@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.session import settings
+from tallyhouse.session import SHUFFLE_PARTITIONS, settings
 from tallyhouse.sources.batched import BatchedTable
 from tallyhouse.sources.raw import RawTables
 from tallyhouse.sources.store import Store
@@ -58,7 +58,7 @@ class StreamJob(ABC):
         if self.state_partitions is None:
             return writer.start()
         # A query keeps a copy of the settings with which it was started.
-        with settings(self.raw.spark, {"spark.sql.shuffle.partitions": str(self.state_partitions)}):
+        with settings(self.raw.spark, {SHUFFLE_PARTITIONS: str(self.state_partitions)}):
             return writer.start()
 
     def catch_up(self) -> DataFrame:

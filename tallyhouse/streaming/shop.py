@@ -9,6 +9,7 @@ from tallyhouse.functions.conditions import all_present
 from tallyhouse.functions.evaluation import computed_once
 from tallyhouse.functions.times import SECONDS_PER_HOUR, elapsed_seconds, period_number
 from tallyhouse.operators.joins import stack
+from tallyhouse.operators.salting import salted_pairs
 from tallyhouse.plans.delivery.cleaning import clean_runs, is_delivered
 from tallyhouse.plans.loyalty.scheme import STANDARD_SCHEME, LoyaltyInputs, priced, sales_of
 from tallyhouse.sources.batched import BatchedTable, KeyedTable
@@ -65,7 +66,7 @@ def _matches(line_events: DataFrame, run_events: DataFrame) -> DataFrame:
     )
     ordered, picked_up = F.col("order_time"), F.col("pickup_time")
     return (
-        lines.join(runs, ["order_id", "slot"])
+        salted_pairs(lines, runs, ["order_id", "slot"])
         .where(picked_up.between(ordered, ordered + F.expr(f"INTERVAL {MAX_WAIT_HOURS} HOURS")))
         .select(
             "order_id",

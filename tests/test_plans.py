@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import broadcast_if_small, lookup
+from tallyhouse.operators.salting import salted_lookup, salted_pairs
 from tallyhouse.plans.delivery import queries as delivery
 from tallyhouse.plans.housing import queries as housing
 from tallyhouse.plans.housing.cleaning import SALE_KEY
@@ -26,6 +27,17 @@ AS_IF_HUGE = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
 }
+WITHOUT_ADAPTIVE_HELP = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "32",
+}
+# How a plan shows that Spark has split a hot key, and that the library has salted one.
+SPLIT, SALTED = "skew=true", "_salt"
+
+
+def largest_partition(df):
+    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
 @pytest.mark.parametrize("query", QUERIES)
@@ -62,7 +74,7 @@ def test_a_lookup_is_split_where_a_plain_join_is_not(spark):
         spans = joined.groupBy("key").agg(F.max(F.col("id") - F.col("first")).alias("span"))
         widest = spans.agg(F.max("span"))
         assert widest.collect() == [(199_998,)]
-        return "skew=true" in plan_of(widest)
+        return SPLIT in plan_of(widest)
 
     with settings(spark, AS_IF_HUGE):
         assert is_split(lookup(rows, firsts, ["key"]))
@@ -76,20 +88,47 @@ def test_only_a_table_that_measures_small_is_broadcast(spark):
         assert "Broadcast" not in plan_of(rows.join(broadcast_if_small(table, 1_000), "id"))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("hot_key", [2, 3, None])
+def test_salting_spreads_exact_copies_and_changes_no_row(spark, how, hot_key):
+    key = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(F.lit(hot_key)).alias("key")
+    rows = spark.range(0, 90_000, numPartitions=16).select(key)
+    table = spark.range(0, 90_000, 2).select(F.col("id").cast("int").alias("key"), "id")
+    with settings(spark, WITHOUT_ADAPTIVE_HELP):
+        salted = salted_lookup(rows, table, ["key"], how)
+        assert_same(salted, rows.join(table, "key", how))
+        assert largest_partition(salted) < 12_000
+
+
+def test_salted_pairs_spread_a_hot_key_on_each_side_and_on_both(spark):
+    def side(own_hot_key, name):
+        row = F.col("id")
+        key = F.when(row % 3 == 0, own_hot_key).when(row % 100 == 1, -1).otherwise(row)
+        return spark.range(0, 30_000, numPartitions=16).select(key.alias("key"), row.alias(name))
+
+    left, right, table = side(2, "a"), side(4, "b"), spark.range(-1, 30_000).toDF("key")
+    with settings(spark, {**WITHOUT_ADAPTIVE_HELP, "spark.sql.shuffle.partitions": "250"}):
+        pairs = salted_pairs(left, right, ["key"], table)
+        assert_same(pairs, left.join(right, "key"))
+        assert largest_partition(pairs.where("key >= 0")) < 4_000
+
+
 @pytest.mark.parametrize(
-    ("query", "table", "key"),
+    ("query", "table", "key", "sign"),
     [
-        (telemetry.activity_heatmap, "launch_resume", ["usr_id"]),
-        (telemetry.ordered_funnel, "launch_resume", ["usr_id"]),
-        (loyalty.member_purchase_ranking, "customer_orders", ["customer_id", "order_time"]),
-        (delivery.delivery_report, "customer_orders", ["order_id"]),
-        (delivery.delivery_report, "runner_orders", ["order_id"]),
-        (outbreak.cumulative_coverage, "deaths", DAY),
-        (outbreak.cumulative_coverage, "vaccinations", DAY),
-        (housing.duplicate_sale_records, "housing", SALE_KEY),
+        (telemetry.activity_heatmap, "launch_resume", ["usr_id"], SPLIT),
+        (telemetry.ordered_funnel, "launch_resume", ["usr_id"], SPLIT),
+        (delivery.delivery_report, "customer_orders", ["order_id"], SPLIT),
+        (delivery.delivery_report, "runner_orders", ["order_id"], SPLIT),
+        (loyalty.member_purchase_ranking, "customer_orders", ["customer_id", "order_time"], SALTED),
+        (outbreak.cumulative_coverage, "deaths", DAY, SALTED),
+        (outbreak.cumulative_coverage, "vaccinations", DAY, SALTED),
+        (housing.duplicate_sale_records, "housing", SALE_KEY, SALTED),
     ],
 )
-def test_a_key_with_a_third_of_the_rows_is_split(spark, large_dir, monkeypatch, query, table, key):
+def test_a_key_with_a_third_of_the_rows_is_spread(
+    spark, large_dir, monkeypatch, query, table, key, sign
+):
     read = RawTables.read
     rows = read(RawTables(spark, large_dir), table)
     first = rows.dropna().select(*[F.col(name).cast("string") for name in key]).first()
@@ -106,4 +145,4 @@ def test_a_key_with_a_third_of_the_rows_is_split(spark, large_dir, monkeypatch,
     with settings(spark, AS_IF_HUGE):
         result = query(spark, large_dir)
         assert_same(result, unsplit)
-        assert "skew=true" in plan_of(result)
+        assert sign in plan_of(result)

@@ -60,6 +60,8 @@ def test_an_interrupted_and_replayed_backfill_gives_the_same_facts(spark, messy_
     cuts = [date(2024, 2, 12), date(2024, 3, 10), date(2024, 4, 1)]
     with failing_commit("fact_sessions", batch=3):
         jobs.backfill(spark, messy_dir, str(tmp_path), cuts)
+    with pytest.raises(ValueError, match="batch 3 was interrupted"):
+        jobs.load_batch(spark, messy_dir, str(tmp_path), batch=4)
     for _ in range(2):
         jobs.backfill(spark, messy_dir, str(tmp_path), cuts)
 
