@@ -45,7 +45,7 @@ def first_purchase_after_joining(
     sales: DataFrame, menu: DataFrame, members: DataFrame
 ) -> DataFrame:
     """Each item that a member bought on their first purchase day as a member."""
-    return _bought_on_one_day(priced(sales, menu), members, _as_member(), F.min("order_date"))
+    return _bought_on_one_day(sales, menu, members, _as_member(), F.min("order_date"))
 
 
 def purchase_before_joining(
@@ -53,21 +53,21 @@ def purchase_before_joining(
 ) -> DataFrame:
     """Each item that a member bought on their last purchase day before joining, or their first."""
     day = F.max("order_date") if latest else F.min("order_date")
-    return _bought_on_one_day(priced(sales, menu), members, ~_as_member(), day)
+    return _bought_on_one_day(sales, menu, members, ~_as_member(), day)
 
 
 def _bought_on_one_day(
-    priced_sales: DataFrame, members: DataFrame, eligible: Column, day: Column
+    sales: DataFrame, menu: DataFrame, members: DataFrame, eligible: Column, day: Column
 ) -> DataFrame:
     days = (
-        _visits(priced_sales)
+        _visits(priced(sales, menu))
         .join(members, "customer_id")
         .where(eligible)
         .groupBy("customer_id")
         .agg(day.alias("order_date"))
     )
-    bought = salted_lookup(priced_sales, days, ["customer_id", "order_date"], "left_semi")
-    return bought.select("customer_id", "product_name")
+    bought = salted_lookup(sales, days, ["customer_id", "order_date"], "left_semi")
+    return priced(bought, menu).select("customer_id", "product_name")
 
 
 def pre_membership_totals(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
@@ -99,15 +99,15 @@ def member_purchase_ranking(sales: DataFrame, menu: DataFrame, members: DataFram
 
     Sales of one day share a rank and leave a gap after it. Other sales have no rank.
     """
-    priced_sales = priced(sales, menu)
     so_far = F.sum("items").over(Window.partitionBy("customer_id").orderBy("order_date"))
     ranks = (
-        _visits(priced_sales)
+        _visits(priced(sales, menu))
         .join(members, "customer_id")
         .where(_as_member())
         .select("customer_id", "order_date", (so_far - F.col("items") + 1).alias("ranking"))
     )
-    return salted_lookup(priced_sales, ranks, ["customer_id", "order_date"], "left").select(
+    ranked = salted_lookup(sales, ranks, ["customer_id", "order_date"], "left")
+    return priced(ranked, menu).select(
         "customer_id",
         "order_date",
         "product_name",

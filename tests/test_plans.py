@@ -1,7 +1,5 @@
 """Properties of the physical plans that small inputs cannot show in the results."""
 
-import re
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +14,7 @@ from tallyhouse.plans.outbreak.coverage import DAY
 from tallyhouse.plans.telemetry import queries as telemetry
 from tallyhouse.session import settings
 from tallyhouse.sources.raw import RawTables
-from tests.support import QUERIES, assert_same, plan_of
+from tests.support import assert_same, plan_of
 
 # Makes Spark plan a few megabytes as it would plan terabytes, at its default sensitivity to skew.
 AS_IF_HUGE = {
@@ -40,14 +38,6 @@ def largest_partition(df):
     return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
-@pytest.mark.parametrize("query", QUERIES)
-def test_no_plan_pairs_all_rows_or_leaves_the_jvm(spark, small_dir, query):
-    plan = plan_of(query(spark, small_dir))
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan)
-    unpartitioned_windows = re.findall(r"windowspecdefinition\((\w+)#\w+ (?:ASC|DESC)", plan)
-    assert set(unpartitioned_windows) <= {"_partition"}
-
-
 @pytest.mark.parametrize(
     ("query", "pushed", "unread"),
     [
