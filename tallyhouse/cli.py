@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -85,4 +86,6 @@ def run(spark: SparkSession, job: str, show: int, every: str | None = None, **ar
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job named by the arguments."""
     arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tallyhouse").setLevel(logging.INFO)
     run(get_session(f"tallyhouse {arguments.job}"), **vars(arguments))

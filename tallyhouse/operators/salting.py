@@ -16,6 +16,8 @@ from tallyhouse.sources.scratch import cut_lineage
 
 # Hot keys are looked for in this share of the rows. That decides only where rows are joined.
 PROBE_SHARE = 0.01
+# Salts land on partitions at random, so each carries only a fraction of a partition's rows.
+SALTS_PER_PARTITION = 4
 
 
 def salted_lookup(
@@ -68,8 +70,9 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     probe = rows.select(*keys).sample(PROBE_SHARE, seed=0)
     counts = probe.groupBy(F.struct(*keys).alias("_hot_key")).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    salts = F.ceil(share * shuffle_partitions(rows.sparkSession)).alias("_salts")
-    return cut_lineage(counts.select("_hot_key", salts).where(F.col("_salts") > 1))
+    sizes = counts.withColumn("fills", share * shuffle_partitions(rows.sparkSession))
+    salts = F.ceil(F.col("fills") * SALTS_PER_PARTITION).alias("_salts")
+    return cut_lineage(sizes.where(F.col("fills") > 1).select("_hot_key", salts))
 
 
 def _with_salt(

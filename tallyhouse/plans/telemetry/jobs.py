@@ -12,12 +12,9 @@ from tallyhouse.operators.joins import stack
 from tallyhouse.plans.telemetry import audit
 from tallyhouse.plans.telemetry.warehouse import Warehouse
 from tallyhouse.sources.raw import RawTables
-from tallyhouse.sources.store import Store
+from tallyhouse.sources.store import Store, publish_view
 from tallyhouse.threads import run_together
 
-# The days on which the second and third batch of a backfill begin.
-BACKFILL_CUTS = (date(2024, 2, 10), date(2024, 3, 1))
-
 
 def build_warehouse(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Audit the whole raw feeds, load the star schema from them and publish its views.
@@ -56,7 +53,7 @@ def load_batch(spark: SparkSession, input_dir: str, output_dir: str, batch: int)
 
 
 def backfill(
-    spark: SparkSession, input_dir: str, output_dir: str, cuts: Sequence[date] = BACKFILL_CUTS
+    spark: SparkSession, input_dir: str, output_dir: str, cuts: Sequence[date]
 ) -> DataFrame:
     """Load the raw feeds in order of receipt, starting a new batch on each of the `cuts`.
 
@@ -70,8 +67,11 @@ def backfill(
 
 
 def query_warehouse(spark: SparkSession, warehouse_dir: str, statement: str) -> DataFrame:
-    """Run Spark SQL on the tables and views of a warehouse that an earlier job loaded."""
-    Warehouse(Store(spark, warehouse_dir, create=False)).publish_views()
+    """Run Spark SQL on the tables, views and `rejected_<feed>` rows of a loaded warehouse."""
+    warehouse = Warehouse(Store(spark, warehouse_dir, create=False))
+    warehouse.publish_views()
+    for feed, rows in warehouse.rejects().items():
+        publish_view(f"rejected_{feed}", rows)
     return spark.sql(statement)
 
 

@@ -1,5 +1,7 @@
 """Telemetry queries on a folder of raw tables. Those that write do so to a new scratch store."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.telemetry import audit, estimates, funnels, jobs, metrics, models
@@ -16,6 +18,9 @@ from tallyhouse.sources.raw import RawTables
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.store import Store
 
+# The days of receipt on which the second and third batch of the incremental load begin.
+BATCH_STARTS = (date(2024, 2, 10), date(2024, 3, 1))
+
 
 def telemetry_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the audited star schema with its views, and count the rows of each."""
@@ -24,7 +29,7 @@ def telemetry_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def telemetry_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star schema in three batches, and list each user's batch and fact rows."""
-    return jobs.backfill(spark, data_dir, scratch_folder(spark, "warehouse"))
+    return jobs.backfill(spark, data_dir, scratch_folder(spark, "warehouse"), BATCH_STARTS)
 
 
 def profile_quality(spark: SparkSession, data_dir: str) -> DataFrame:

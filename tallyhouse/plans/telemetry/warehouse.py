@@ -202,6 +202,11 @@ class Warehouse:
         """The dimensions and facts by name, as stored."""
         return {part.table.name: part.read() for part in (self.users, self.steps, *self.facts)}
 
+    def rejects(self) -> dict[str, DataFrame]:
+        """By feed, the rows that were set aside, each with its `violations`."""
+        events = {table.fact.feed.name: table.rejected() for table in self.facts}
+        return {INSTALLS.name: self.users.rejects.read(), **events}
+
     def publish_views(self) -> dict[str, DataFrame]:
         """Publish the metric views, and the tables under them, in this session."""
         users, steps, sessions, onboarding, unlocks = (

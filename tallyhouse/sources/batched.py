@@ -5,6 +5,7 @@ there. A marked folder is never touched again, so readers always see whole batch
 can simply be written again, and a replayed one is skipped.
 """
 
+import logging
 import math
 from collections.abc import Iterable, Sequence
 
@@ -18,6 +19,8 @@ from tallyhouse.sources.store import Store
 ADDS_MARK = "_COMMIT_ADD"
 REPLACES_MARK = "_COMMIT_REPLACE"
 
+log = logging.getLogger(__name__)
+
 
 def _number_of(folder: str) -> int:
     return int(folder.removeprefix("batch="))
@@ -107,6 +110,7 @@ class BatchedTable:
 
     def _commit(self, batch: int, replace: bool) -> None:
         self.folder.touch(f"batch={batch}/{REPLACES_MARK if replace else ADDS_MARK}")
+        log.info("stored batch %d of %s", batch, self.folder.path)
 
 
 class PartitionedTable(BatchedTable):

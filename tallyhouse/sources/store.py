@@ -1,5 +1,6 @@
 """The folder to which a job writes its tables."""
 
+import logging
 from collections.abc import Mapping
 from functools import partial
 
@@ -11,6 +12,8 @@ from tallyhouse.threads import run_together
 
 OWNER_MARK = "_TALLYHOUSE"
 
+log = logging.getLogger(__name__)
+
 
 class Store:
     """An output folder with one Parquet table in each subfolder.
@@ -46,6 +49,7 @@ class Store:
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Write a table in place of its earlier contents, and return it as read back."""
         rows.write.mode("overwrite").parquet(self.path(table))
+        log.info("wrote %s", self.path(table))
         return self.spark.read.schema(rows.schema).parquet(self.path(table))
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

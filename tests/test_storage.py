@@ -79,7 +79,10 @@ def test_a_keyed_table_keeps_one_row_per_key_through_compaction(store, pairs, pr
 
 def session_with(master, **conf):
     """A stand-in for a session that has made no checkpoint yet."""
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    folders = [None]
+    context = SimpleNamespace(
+        master=master, setCheckpointDir=folders.append, getCheckpointDir=lambda: folders[-1]
+    )
     return SimpleNamespace(sparkContext=context, conf=conf)
 
 
@@ -89,6 +92,13 @@ def test_scratch_data_goes_to_the_folder_that_the_cluster_names():
     assert scratch_folder(cluster, "job") != scratch_folder(cluster, "job")
 
 
+def test_a_single_machine_without_the_setting_keeps_one_temporary_folder():
+    session = session_with("local[4]")
+    folder = shared_folder(session)
+    assert Path(folder).is_dir()
+    assert shared_folder(session) == folder
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_gets_a_local_temporary_folder(master):
     with pytest.raises(ValueError, match=SHARED_FOLDER_SETTING):

@@ -38,8 +38,7 @@ def assert_rejects_are_accounted_for(warehouse, data_dir):
     totals = f"""
         SELECT source_table, sum(rejected_rows) FROM ({sql.STAGING_RECONCILIATION}) GROUP BY 1"""
     expected = dict(zip(*run_sql(data_dir, totals).to_pydict().values()))
-    found = {table.fact.feed.name: table.rejected().count() for table in warehouse.facts}
-    assert {**found, "installs": warehouse.users.rejects.read().count()} == expected
+    assert {feed: rows.count() for feed, rows in warehouse.rejects().items()} == expected
 
 
 def test_a_build_after_an_interrupted_and_a_finished_one_is_whole(spark, messy_dir, tmp_path):
@@ -79,6 +78,7 @@ def test_catalog_tables_load_and_another_session_sees_the_views(spark, small_dir
     statement = "SELECT * FROM vw_retention_cohort"
     found = jobs.query_warehouse(spark.newSession(), str(tmp_path), statement)
     assert_same(found, run_sql(small_dir, sql.COHORT_RETENTION))
+    assert found.sparkSession.table("rejected_ftue").where("violations = 'foreign_key'").count() > 0
     with pytest.raises(ValueError, match="not the output folder"):
         jobs.query_warehouse(spark, str(tmp_path / "mistyped"), statement)
 
