@@ -74,7 +74,7 @@ class BatchedTable:
     def superseded_folders(self) -> list[str]:
         """The batch folders that no longer hold any of the table, for an operator to clear away.
 
-        The library itself removes nothing, as a running reader may still be using one.
+        They are not removed here, as a running reader may still be using one.
         """
         live = {folder.partition("/")[0] for folder in self._live_folders()}
         newest = self.next_batch() - 1
