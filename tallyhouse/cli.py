@@ -13,9 +13,8 @@ from tallyhouse.plans.housing import jobs as housing
 from tallyhouse.plans.loyalty import jobs as loyalty
 from tallyhouse.plans.outbreak import jobs as outbreak
 from tallyhouse.plans.telemetry import jobs as telemetry
-from tallyhouse.session import get_session, size_shuffles
+from tallyhouse.session import SHUFFLE_PARTITIONS, get_session, partitions_for_input
 from tallyhouse.sources.files import Folder
-from tallyhouse.sources.raw import MAX_BATCH_BYTES
 from tallyhouse.streaming.shop import LoyaltyPoints, OrderPickups
 from tallyhouse.streaming.telemetry import (
     HourlyActivity,
@@ -72,10 +71,9 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(spark: SparkSession, job: str, show: int, every: str | None = None, **arguments) -> None:
     """Run a job by its command name, and print the first `show` rows of its result."""
-    folder = arguments.get("input_dir") or arguments["warehouse_dir"]
-    size = Folder(spark, folder).size()
-    size_shuffles(spark, size if job in BATCH_JOBS else min(size, MAX_BATCH_BYTES))
     if job in BATCH_JOBS:
+        source = Folder(spark, arguments.get("input_dir") or arguments["warehouse_dir"])
+        spark.conf.set(SHUFFLE_PARTITIONS, partitions_for_input(spark, source.size))
         BATCH_JOBS[job](spark, **arguments).show(show, truncate=False)
     elif every:
         STREAM_JOBS[job](spark, **arguments).start(every).awaitTermination()

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.conditions import quoted
 
-MAX_BROADCAST_BYTES = 10 * 2**20
-
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, in which one key may be very frequent, to a table with few rows per key.
@@ -27,16 +25,6 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(renamed, F.expr(" AND ".join(equalities)), how).drop(*pairs.values())
 
 
-def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure a table, and mark it for broadcasting if it is small; else leave it to be shuffled.
-
-    This is for tables that come out of a join. Spark estimates those as huge, and learns better
-    only after it has shuffled the other side.
-    """
-    [size] = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    return F.broadcast(table) if (size or 0) <= max_bytes else table
-
-
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; columns that a frame lacks are null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.operators.sizing import useful_partitions
 from tallyhouse.sources.scratch import cut_lineage
 
 
@@ -13,8 +13,7 @@ def sort_rows(df: DataFrame, *columns: str) -> DataFrame:
     The number of partitions is fixed, or Spark would merge those of equal rows again because they
     compress so well.
     """
-    partitions = shuffle_partitions(df.sparkSession)
-    ranges = df.repartitionByRange(partitions, *columns, F.spark_partition_id())
+    ranges = df.repartitionByRange(useful_partitions(df), *columns, F.spark_partition_id())
     return ranges.sortWithinPartitions(*columns)
 
 

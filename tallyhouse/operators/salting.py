@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.sizing import is_small
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import cut_lineage
 
@@ -43,7 +44,7 @@ def _join(
     frames, salts = [*skewed, *tables], []
     for place, source in enumerate(skewed):
         partners = [*skewed[:place], *skewed[place + 1 :], *tables]
-        if _is_small(source) or all(map(_is_small, partners)):
+        if is_small(source) or all(map(is_small, partners)):
             continue
         hot = _hot_keys(source, keys)
         if hot.isEmpty():
@@ -56,12 +57,6 @@ def _join(
     return reduce(partial(lookup, keys=[*keys, *salts], how=how), frames).drop(*salts)
 
 
-def _is_small(df: DataFrame) -> bool:
-    """Whether Spark's estimate of a frame's size is within its limit for broadcasts."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= max(limit, 1)
-
-
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that would fill more than a partition, with the number of `_salts` each needs.
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.evaluation import computed_once
 from tallyhouse.functions.text import id_list
-from tallyhouse.operators.joins import broadcast_if_small, lookup
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.sizing import broadcast_if_small
 from tallyhouse.plans.delivery.cleaning import is_customised
 from tallyhouse.plans.delivery.orders import delivered_items
 

@@ -1,6 +1,6 @@
 """A Spark session with the settings that suit these jobs. No result depends on any of them."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -49,15 +49,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
-def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
-    """Give shuffles enough partitions for an input, unless their number has been set.
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
-    Spark's default of 200 would put hundreds of gigabytes in each. Erring high is cheap, since
-    adaptive execution merges partitions that turn out small.
+
+def partitions_for_input(spark: SparkSession, input_bytes: Callable[[], int]) -> int:
+    """The number of shuffle partitions that has been set, or else one that suits the input's size.
+
+    Spark's default of 200 is too many for one machine, and would put hundreds of gigabytes of a
+    large input in each. On a cluster it is the least, since executors may still be joining.
     """
-    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
-        wanted = min(input_bytes // INPUT_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
-        spark.conf.set(SHUFFLE_PARTITIONS, max(wanted, spark.sparkContext.defaultParallelism))
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is not None:
+        return shuffle_partitions(spark)
+    least = 1 if is_single_machine(spark) else shuffle_partitions(spark)
+    wanted = min(input_bytes() // INPUT_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
+    return max(wanted, least, spark.sparkContext.defaultParallelism)
 
 
 @contextmanager

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources.files import Folder
 from tallyhouse.sources.schemas import RAW_SCHEMAS
 
 # A stream works off a backlog in micro-batches of at most this much input.
@@ -21,6 +22,10 @@ class RawTables:
         """The whole table, with its declared schema."""
         return self.spark.read.schema(RAW_SCHEMAS[table]).parquet(f"{self.root}/{table}.parquet")
 
+    def batch_bytes(self) -> int:
+        """The most input that a micro-batch can hold, going by what has arrived so far."""
+        return min(Folder(self.spark, self.root).size(), MAX_BATCH_BYTES)
+
     def stream(self, table: str, max_files: int | None = None) -> DataFrame:
         """The table as a stream of its files, at most `max_files` of them in a micro-batch."""
         reader = self.spark.readStream.schema(RAW_SCHEMAS[table])

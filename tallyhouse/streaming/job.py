@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.session import SHUFFLE_PARTITIONS, settings
+from tallyhouse.session import SHUFFLE_PARTITIONS, partitions_for_input, settings
 from tallyhouse.sources.batched import BatchedTable
 from tallyhouse.sources.raw import RawTables
 from tallyhouse.sources.store import Store
@@ -55,10 +55,10 @@ class StreamJob(ABC):
             .foreachBatch(self.absorb)
             .trigger(**trigger)
         )
-        if self.state_partitions is None:
-            return writer.start()
+        spark = self.raw.spark
+        partitions = self.state_partitions or partitions_for_input(spark, self.raw.batch_bytes)
         # A query keeps a copy of the settings with which it was started.
-        with settings(self.raw.spark, {SHUFFLE_PARTITIONS: str(self.state_partitions)}):
+        with settings(spark, {SHUFFLE_PARTITIONS: str(partitions)}):
             return writer.start()
 
     def catch_up(self) -> DataFrame:

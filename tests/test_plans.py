@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import broadcast_if_small, lookup
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.salting import salted_lookup, salted_pairs
+from tallyhouse.operators.sizing import broadcast_if_small
 from tallyhouse.plans.delivery import queries as delivery
 from tallyhouse.plans.housing import queries as housing
 from tallyhouse.plans.housing.cleaning import SALE_KEY

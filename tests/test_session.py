@@ -1,17 +1,27 @@
 import pytest
 
-from tallyhouse.session import SHUFFLE_PARTITIONS, settings, size_shuffles
+from tallyhouse.session import SHUFFLE_PARTITIONS, partitions_for_input, settings
+from tallyhouse.sources.raw import RawTables
 
 
-@pytest.mark.parametrize(("terabytes", "partitions"), [(1, "16384"), (100, "100000")])
-def test_shuffles_grow_with_the_input(spark, terabytes, partitions):
+@pytest.fixture
+def unset(spark):
+    """The session without a chosen number of shuffle partitions."""
     with settings(spark, {SHUFFLE_PARTITIONS: "1"}):
         spark.conf.unset(SHUFFLE_PARTITIONS)
-        size_shuffles(spark, terabytes * 2**40)
-        assert spark.conf.get(SHUFFLE_PARTITIONS) == partitions
+        yield spark
+
+
+@pytest.mark.parametrize(("terabytes", "partitions"), [(1, 16_384), (100, 100_000)])
+def test_shuffles_grow_with_the_input(unset, terabytes, partitions):
+    assert partitions_for_input(unset, lambda: terabytes * 2**40) == partitions
+
+
+def test_a_small_input_on_one_machine_gets_a_partition_per_core(unset, small_dir):
+    partitions = partitions_for_input(unset, RawTables(unset, small_dir).batch_bytes)
+    assert partitions == unset.sparkContext.defaultParallelism
 
 
 def test_a_chosen_number_of_partitions_is_kept(spark):
     with settings(spark, {SHUFFLE_PARTITIONS: "3"}):
-        size_shuffles(spark, 2**40)
-        assert spark.conf.get(SHUFFLE_PARTITIONS) == "3"
+        assert partitions_for_input(spark, lambda: 2**40) == 3
