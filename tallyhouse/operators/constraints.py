@@ -1,15 +1,16 @@
 """Table constraints. Parquet enforces none, so loads check them and set offending rows aside."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.conditions import all_present, any_of, nulls_in, quoted
-from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.quality import find_duplicate_keys
+from tallyhouse.operators.salting import salted_lookup
 
 
 @dataclass(frozen=True)
@@ -40,13 +41,20 @@ class Constraints:
 
 
 def flag_violations(
-    df: DataFrame, constraints: Constraints, parent: DataFrame | None = None
+    df: DataFrame,
+    constraints: Constraints,
+    parent: DataFrame | None = None,
+    like: DataFrame | None = None,
 ) -> DataFrame:
-    """Add `violations`: the kinds of row rule and foreign key that a row breaks, or null."""
+    """Add `violations`: the kinds of row rule and foreign key that a row breaks, or null.
+
+    Parents are found by a `salted_lookup`, to which `like` is passed on.
+    """
     kinds = [F.when(F.col("_orphan"), "foreign_key")]
     kinds += [F.when(any_of(rules), kind) for kind, rules in constraints.row_rules().items()]
     violations = F.nullif(F.concat_ws(",", *kinds), F.lit("")).alias("violations")
-    return _mark_orphans(df, constraints.foreign_key, parent).select(*df.columns, violations)
+    marked = _mark_orphans(df, constraints.foreign_key, parent, partial(salted_lookup, like=like))
+    return marked.select(*df.columns, violations)
 
 
 def count_violations(
@@ -68,17 +76,19 @@ def count_violations(
         **{kind: F.sum(kind) for kind in row_rules},
     }
     return (
-        _mark_orphans(per_parent, constraints.foreign_key, parent)
+        _mark_orphans(per_parent, constraints.foreign_key, parent, DataFrame.join)
         .agg(*[F.coalesce(count, F.lit(0)).alias(kind) for kind, count in counts.items()])
         .unpivot([], list(counts), "constraint_name", "violations")
     )
 
 
-def _mark_orphans(df: DataFrame, keys: Sequence[str], parent: DataFrame | None) -> DataFrame:
+def _mark_orphans(
+    df: DataFrame, keys: Sequence[str], parent: DataFrame | None, join: Callable[..., DataFrame]
+) -> DataFrame:
     """Add `_orphan`: whether a row has a complete foreign key that the parent table lacks."""
     if not keys:
         return df.withColumn("_orphan", F.lit(False))
     if parent is None:
         raise ValueError(f"the foreign key ({', '.join(keys)}) needs a parent table")
-    joined = lookup(df, parent.select(*keys, F.lit(False).alias("_orphan")), keys, "left")
+    joined = join(df, parent.select(*keys, F.lit(False).alias("_orphan")), list(keys), "left")
     return joined.withColumn("_orphan", F.coalesce("_orphan", all_present(keys)))

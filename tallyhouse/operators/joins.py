@@ -16,7 +16,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     many tasks. But it will not split a join that shares its partitioning with a neighbouring
     aggregate, and lookup tables are usually aggregates on the very same keys. So the first key is
     compared a second time as `least(key, key)`: that changes no match, but gives the join a
-    partitioning of its own. For rows that may be exact copies, use `salted_lookup`.
+    partitioning of its own. For rows that are not aggregated first, use `salted_lookup`.
     """
     pairs = {quoted(key): f"_key{place}" for place, key in enumerate(keys)}
     equalities = [f"{ours} = {theirs}" for ours, theirs in pairs.items()]

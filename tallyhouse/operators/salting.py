@@ -1,7 +1,7 @@
-"""Joining raw rows, of which a large share may be exact copies.
+"""Joins that spread hot keys themselves, going by their number of rows.
 
-Adaptive execution measures skew in compressed bytes, and copies compress to almost nothing, so it
-would leave them all in one task. These joins find hot keys by their number of rows instead.
+Adaptive execution measures skew in compressed bytes and acts only above a fixed size. A hot key's
+rows compress well, and exact copies to almost nothing, so it can leave them all in one task.
 """
 
 from collections.abc import Sequence
@@ -22,52 +22,61 @@ SALTS_PER_PARTITION = 4
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """A `lookup` that deals a hot key's rows over tasks in proportion to their number.
 
-    Unless a side is small enough to broadcast, this reads the keys of `rows` once more.
+    Unless a side is small enough to broadcast, finding the hot keys takes a pass over `rows`. If
+    they are costly to compute, pass as `like` a cheap frame with much the same keys, such as the
+    raw table that they come from.
     """
-    return _join([rows], [table], keys, how)
+    hot = _hot_keys(rows if like is None else like, keys, partners=[table])
+    return _join([rows, table], [hot], keys, how)
 
 
 def salted_pairs(
     left: DataFrame, right: DataFrame, keys: Sequence[str], *tables: DataFrame
 ) -> DataFrame:
     """The inner join of two frames that may each have hot keys, and of any lookup `tables`."""
-    return _join([left, right], tables, keys, "inner")
+    hot = [_hot_keys(left, keys, [right, *tables]), _hot_keys(right, keys, [left, *tables])]
+    return _join([left, right, *tables], hot, keys, "inner")
 
 
 def _join(
-    skewed: Sequence[DataFrame], tables: Sequence[DataFrame], keys: Sequence[str], how: str
+    frames: Sequence[DataFrame], hot_keys: Sequence[DataFrame | None], keys: Sequence[str], how: str
 ) -> DataFrame:
-    frames, salts = [*skewed, *tables], []
-    for place, source in enumerate(skewed):
-        partners = [*skewed[:place], *skewed[place + 1 :], *tables]
-        if is_small(source) or all(map(is_small, partners)):
-            continue
-        hot = _hot_keys(source, keys)
-        if hot.isEmpty():
-            continue
-        salts.append(f"_salt{place}")
-        frames = [
-            _with_salt(frame, hot, keys, salts[-1], every_salt=other != place)
-            for other, frame in enumerate(frames)
-        ]
+    """Join the frames, with one salt for each of the first ones that has `hot_keys`."""
+    salts = []
+    for place, hot in enumerate(hot_keys):
+        if hot is not None:
+            salts.append(f"_salt{place}")
+            frames = [
+                _with_salt(frame, hot, keys, salts[-1], every_salt=other != place)
+                for other, frame in enumerate(frames)
+            ]
     return reduce(partial(lookup, keys=[*keys, *salts], how=how), frames).drop(*salts)
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that would fill more than a partition, with the number of `_salts` each needs.
+def _hot_keys(
+    rows: DataFrame, keys: Sequence[str], partners: Sequence[DataFrame]
+) -> DataFrame | None:
+    """The keys that would fill more than a partition, with the `_salts` that each needs, if any.
 
     There are fewer such keys than partitions, which makes them safe to broadcast.
     """
+    if is_small(rows) or all(map(is_small, partners)):
+        return None
     probe = rows.select(*keys).sample(PROBE_SHARE, seed=0)
     counts = probe.groupBy(F.struct(*keys).alias("_hot_key")).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     sizes = counts.withColumn("fills", share * shuffle_partitions(rows.sparkSession))
     salts = F.ceil(F.col("fills") * SALTS_PER_PARTITION).alias("_salts")
-    return cut_lineage(sizes.where(F.col("fills") > 1).select("_hot_key", salts))
+    hot = cut_lineage(sizes.where(F.col("fills") > 1).select("_hot_key", salts))
+    return None if hot.isEmpty() else hot
 
 
 def _with_salt(

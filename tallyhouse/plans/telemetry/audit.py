@@ -169,4 +169,5 @@ def _checked_installs(raw_installs: DataFrame) -> DataFrame:
 def _checked_events(fact: Fact, raw_events: DataFrame, users: DataFrame) -> DataFrame:
     feed = fact.feed
     earliest = dedupe_earliest(feed.valid(raw_events), feed.key, feed.time, feed.ties)
-    return flag_violations(earliest.withColumnsRenamed(fact.renamed), fact.constraints, users)
+    candidates = earliest.withColumnsRenamed(fact.renamed)
+    return flag_violations(candidates, fact.constraints, users, like=raw_events)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.sketches import distinct_sketch, merged_estimate
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.salting import salted_lookup
 
 # The length in days of each trailing period.
 ACTIVITY_PERIODS = {"daily_users": 1, "weekly_users": 7, "monthly_users": 30}
@@ -34,12 +34,15 @@ def approx_active_users(valid_launches: DataFrame) -> DataFrame:
 
 
 def approx_session_percentiles(
-    users: DataFrame, sessions: DataFrame, accuracy: int = 2_000
+    users: DataFrame, sessions: DataFrame, accuracy: int = 2_000, like: DataFrame | None = None
 ) -> DataFrame:
-    """Per platform, session-length quantiles whose rank is off by at most 1 / `accuracy`."""
+    """Per platform, session-length quantiles whose rank is off by at most 1 / `accuracy`.
+
+    Sessions meet their users in a `salted_lookup`, to which `like` is passed on.
+    """
     sketch = F.percentile_approx("time_spent", list(SESSION_QUANTILES.values()), accuracy)
     return (
-        lookup(sessions, users, ["usr_id"])
+        salted_lookup(sessions, users, ["usr_id"], like=like)
         .groupBy("platform")
         .agg(
             F.count("*").alias("session_count"),

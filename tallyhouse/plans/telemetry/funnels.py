@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import percent
-from tallyhouse.operators.joins import lookup, stack
+from tallyhouse.operators.joins import stack
+from tallyhouse.operators.salting import salted_lookup
 from tallyhouse.plans.telemetry.feeds import at_stage
 
 FIRST_STAGE = "Install"
@@ -45,17 +46,21 @@ def funnel_conversion(users: DataFrame, stages: Mapping[str, DataFrame]) -> Data
     )
 
 
-def ordered_funnel(users: DataFrame, stages: Mapping[str, DataFrame]) -> DataFrame:
+def ordered_funnel(
+    users: DataFrame, stages: Mapping[str, DataFrame], like: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
     """Per platform, the users who pass the stages in order, from the start of their install day.
 
     A stage is reached at the user's earliest event that is no earlier than the stage before. Each
-    stage is a join and a minimum, so no user's events are ever gathered or sorted.
+    stage is a `salted_lookup`, which gets that stage's frame from `like`, and a minimum, so no
+    user's events are ever gathered or sorted.
     """
     midnight = F.col("install_date").cast("timestamp_ntz")
     arrivals = [users.select("usr_id", "platform", midnight.alias("reached_at"))]
-    for events in stages.values():
+    for stage, events in stages.items():
+        times, similar = events.select("usr_id", "event_time"), (like or stages)[stage]
         arrivals.append(
-            lookup(events.select("usr_id", "event_time"), arrivals[-1], ["usr_id"])
+            salted_lookup(times, arrivals[-1], ["usr_id"], like=similar)
             .where(F.col("event_time") >= F.col("reached_at"))
             .groupBy("usr_id", "platform")
             .agg(F.min("event_time").alias("reached_at"))

@@ -10,6 +10,7 @@ from tallyhouse.plans.telemetry.star import (
     FACT_FTUE,
     FACT_SESSIONS,
     FACT_UNLOCKS,
+    FACTS,
     Fact,
     StagedStar,
 )
@@ -155,7 +156,8 @@ def funnel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 def ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per platform, the users who pass the stages from install to toy unlock in order."""
     star = _star(spark, data_dir)
-    return funnels.ordered_funnel(star.users, _stages(star))
+    raw_stages = funnels.funnel_stages(*map(star.feed_of, FACTS))
+    return funnels.ordered_funnel(star.users, _stages(star), like=raw_stages)
 
 
 def unlock_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,7 +203,8 @@ def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_session_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and tail of session length on each platform."""
     star = _star(spark, data_dir)
-    return estimates.approx_session_percentiles(star.users, star.sessions)
+    launches = star.feed_of(FACT_SESSIONS)
+    return estimates.approx_session_percentiles(star.users, star.sessions, like=launches)
 
 
 def _star(spark: SparkSession, data_dir: str) -> StagedStar:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.conditions import all_present
 from tallyhouse.operators.constraints import Constraints
 from tallyhouse.operators.dedupe import dedupe_earliest, first_per_key
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.salting import salted_lookup
 from tallyhouse.plans.telemetry.feeds import INSTALLS, LAUNCHES, ONBOARDING, UNLOCKS, Feed
 from tallyhouse.sources.raw import RawTables
 
@@ -169,7 +169,12 @@ class StagedStar:
 
     def loaded(self, fact: Fact) -> DataFrame:
         """Exactly the rows that a load would put in the fact table."""
-        return lookup(self._well_formed(fact), self.users, ["usr_id"], "left_semi")
+        rows = self._well_formed(fact)
+        return salted_lookup(rows, self.users, ["usr_id"], "left_semi", like=self.feed_of(fact))
+
+    def feed_of(self, fact: Fact) -> DataFrame:
+        """The raw rows behind a fact."""
+        return self.raw.read(fact.feed.name)
 
     def _well_formed(self, fact: Fact) -> DataFrame:
-        return fact.well_formed(fact.events(self.raw.read(fact.feed.name)))
+        return fact.well_formed(fact.events(self.feed_of(fact)))

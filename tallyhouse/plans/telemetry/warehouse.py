@@ -112,12 +112,13 @@ class FactTable:
             return
         events = self.fact.events(raw_events, "received_at")
         if whole or self.table.is_new():
-            self.table.write(batch, self._sift(batch, events), replace=True)
+            self.table.write(batch, self._sift(batch, events, raw_events), replace=True)
             return
         stored = self.table.read()
         months = self._months_affected(batch, raw_events, stored)
         reopened = stored.where(F.col("received_month").isin(months)).select(*events.columns)
-        self.table.rewrite(batch, months, self._sift(batch, events.unionByName(reopened)))
+        merged = self._sift(batch, events.unionByName(reopened), stack([raw_events, reopened]))
+        self.table.rewrite(batch, months, merged)
 
     def read(self) -> DataFrame:
         """The fact's rows."""
@@ -128,12 +129,13 @@ class FactTable:
         rows = self.table.read().where(F.col("status") == "rejected")
         return rows.drop("received_month", "status")
 
-    def _sift(self, batch: int, events: DataFrame) -> DataFrame:
+    def _sift(self, batch: int, events: DataFrame, like: DataFrame) -> DataFrame:
+        """The events that survive deduplication, with their status and in the order of storage."""
         candidates = self.fact.candidates(events, verify=True)
         users = self.users.read(before=batch + 1)
         status = F.when(F.col("violations").isNull(), "loaded").otherwise("rejected")
         return (
-            flag_violations(candidates, self.fact.constraints, users)
+            flag_violations(candidates, self.fact.constraints, users, like)
             .withColumns({"received_month": _received_month(), "status": status})
             .sortWithinPartitions("received_month", "status", "event_time")
         )

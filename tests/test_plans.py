@@ -107,8 +107,9 @@ def test_salted_pairs_spread_a_hot_key_on_each_side_and_on_both(spark):
 @pytest.mark.parametrize(
     ("query", "table", "key", "sign"),
     [
-        (telemetry.activity_heatmap, "launch_resume", ["usr_id"], SPLIT),
-        (telemetry.ordered_funnel, "launch_resume", ["usr_id"], SPLIT),
+        (telemetry.activity_heatmap, "launch_resume", ["usr_id"], SALTED),
+        (telemetry.ordered_funnel, "launch_resume", ["usr_id"], SALTED),
+        (telemetry.staging_reconciliation, "launch_resume", ["usr_id"], SALTED),
         (delivery.delivery_report, "customer_orders", ["order_id"], SPLIT),
         (delivery.delivery_report, "runner_orders", ["order_id"], SPLIT),
         (loyalty.member_purchase_ranking, "customer_orders", ["customer_id", "order_time"], SALTED),
