@@ -1,10 +1,12 @@
 """Every query has a sound plan, and returns what its SQL does on typical, messy and no rows."""
 
 import re
+from functools import partial
 from importlib import import_module
 
 import pytest
 
+from tallyhouse.threads import run_together
 from tests.support import QUERIES, assert_same, plan_of, run_sql
 
 WITHOUT_SQL = {
@@ -25,16 +27,24 @@ def assert_sound_plan(result):
     assert set(unpartitioned_windows) <= {"_partition"}
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "messy_dir", "empty_dir"])
+@pytest.fixture(scope="module")
+def sessions(spark, sample_dir, messy_dir, empty_dir):
+    """A session for each set of tables, so that all can run at once without sharing views."""
+    return {data_dir: spark.newSession() for data_dir in (sample_dir, messy_dir, empty_dir)}
+
+
 @pytest.mark.parametrize("query", [q for q in QUERIES if q.__name__ not in WITHOUT_SQL])
-def test_query_matches_its_sql(spark, request, query, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_query_matches_its_sql(sessions, empty_dir, query):
     statement = getattr(import_module("..sql", query.__module__), query.__name__.upper())
-    expected = run_sql(data_dir, statement)
-    assert expected.num_rows > 0 or tables == "empty_dir"
-    result = query(spark, data_dir)
-    assert_sound_plan(result)
-    assert_same(result, expected)
+
+    def check(data_dir):
+        expected = run_sql(data_dir, statement)
+        assert expected.num_rows > 0 or data_dir == empty_dir
+        result = query(sessions[data_dir], data_dir)
+        assert_sound_plan(result)
+        assert_same(result, expected)
+
+    run_together(*[partial(check, data_dir) for data_dir in sessions])
 
 
 @pytest.mark.parametrize("query", [q for q in QUERIES if q.__name__ in WITHOUT_SQL])
