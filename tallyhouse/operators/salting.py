@@ -2,23 +2,29 @@
 
 Adaptive execution measures skew in compressed bytes and acts only above a fixed size. A hot key's
 rows compress well, and exact copies to almost nothing, so it can leave them all in one task.
+
+A key is hot if its work would fill more than a partition, so there are fewer hot keys than
+partitions. That bounds the list of them, which is built into the plan and broadcast. Keys are
+listed by their hash: being taken for hot changes where a key's rows are joined, never the result.
 """
 
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.functions.conditions import all_present, quoted
+from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.sizing import is_small
 from tallyhouse.session import shuffle_partitions
-from tallyhouse.sources.scratch import cut_lineage
 
-# Hot keys are looked for in this share of the rows. That decides only where rows are joined.
+# A lookup's hot keys are looked for in this share of the rows.
 PROBE_SHARE = 0.01
 # Salts land on partitions at random, so each carries only a fraction of a partition's rows.
 SALTS_PER_PARTITION = 4
+# Fewer pairs than this take less time to form than a task takes to start.
+MIN_HOT_PAIRS = 1_000
 
 
 def salted_lookup(
@@ -30,63 +36,107 @@ def salted_lookup(
 ) -> DataFrame:
     """A `lookup` that deals a hot key's rows over tasks in proportion to their number.
 
-    Unless a side is small enough to broadcast, finding the hot keys takes a pass over `rows`. If
-    they are costly to compute, pass as `like` a cheap frame with much the same keys, such as the
-    raw table that they come from.
+    The rows of one input partition stay together, as a lookup does not multiply them. Unless a
+    side is small enough to broadcast, finding the hot keys takes a pass over `rows`. If they are
+    costly to compute, pass as `like` a cheap frame with much the same keys, such as the raw table
+    that they come from.
     """
-    hot = _hot_keys(rows if like is None else like, keys, partners=[table])
-    return _join([rows, table], [hot], keys, how)
+    probed = rows if like is None else like
+    if is_small(probed) or is_small(table):
+        return lookup(rows, table, keys, how)
+    key = _key_hash(rows, keys)
+    counts = probed.sample(PROBE_SHARE, seed=0).groupBy(key).agg(F.count("*").alias("work"))
+    hot = _pinned(_hot_keys(counts).select("_hot_key", "_pieces"))
+    if hot is None:
+        return lookup(rows, table, keys, how)
+    salts = _count("_pieces")
+    rows = _salted(rows, hot, key, _salt=F.spark_partition_id() % salts)
+    table = _salted(table, hot, key, _salt=_every(salts))
+    return lookup(rows, table, [*keys, "_salt"], how).drop("_salt")
 
 
 def salted_pairs(
     left: DataFrame, right: DataFrame, keys: Sequence[str], *tables: DataFrame
 ) -> DataFrame:
-    """The inner join of two frames that may each have hot keys, and of any lookup `tables`."""
-    hot = [_hot_keys(left, keys, [right, *tables]), _hot_keys(right, keys, [left, *tables])]
-    return _join([left, right, *tables], hot, keys, "inner")
-
+    """The inner join of two frames that may each repeat a key, and of any lookup `tables`.
 
-def _join(
-    frames: Sequence[DataFrame], hot_keys: Sequence[DataFrame | None], keys: Sequence[str], how: str
-) -> DataFrame:
-    """Join the frames, with one salt for each of the first ones that has `hot_keys`."""
-    salts = []
-    for place, hot in enumerate(hot_keys):
-        if hot is not None:
-            salts.append(f"_salt{place}")
-            frames = [
-                _with_salt(frame, hot, keys, salts[-1], every_salt=other != place)
-                for other, frame in enumerate(frames)
-            ]
-    return reduce(partial(lookup, keys=[*keys, *salts], how=how), frames).drop(*salts)
-
-
-def _hot_keys(
-    rows: DataFrame, keys: Sequence[str], partners: Sequence[DataFrame]
-) -> DataFrame | None:
-    """The keys that would fill more than a partition, with the `_salts` that each needs, if any.
-
-    There are fewer such keys than partitions, which makes them safe to broadcast.
+    A key's work is the product of its rows on the two sides, which takes exact counts: a sample
+    misses the few rows that multiply very many. The pairs of a hot key are cut into a grid. Each
+    left row goes to one row of the grid and each right row to one column, so a pair meets once.
     """
-    if is_small(rows) or all(map(is_small, partners)):
+    left, right = left.where(all_present(keys)), right.where(all_present(keys))
+    key = _key_hash(left, keys)
+    hot = _pinned(_grids(left, right, key))
+    if hot is None:
+        return reduce(partial(lookup, keys=keys), [left, right, *tables])
+
+    down, across = _count("_down"), _count("_across")
+    turn = F.monotonically_increasing_id() + F.spark_partition_id()
+    frames = [
+        _salted(_in_fixed_order(left, keys), hot, key, _salt0=turn % down, _salt1=_every(across)),
+        _salted(_in_fixed_order(right, keys), hot, key, _salt1=turn % across, _salt0=_every(down)),
+        *[_salted(table, hot, key, _salt0=_every(down), _salt1=_every(across)) for table in tables],
+    ]
+    cell = [*keys, "_salt0", "_salt1"]
+    # A fixed number of partitions, or Spark would merge the cells again: their input is small.
+    spread = [frame.repartition(shuffle_partitions(left.sparkSession), *cell) for frame in frames]
+    columns = dict.fromkeys(name for frame in (left, right, *tables) for name in frame.columns)
+    return reduce(lambda pairs, frame: pairs.join(frame, cell), spread).select(*columns)
+
+
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys that is the same in every frame, whatever their types there."""
+    values = [F.col(quoted(key)).try_cast(rows.schema[key].dataType) for key in keys]
+    return F.xxhash64(*values).alias("_hot_key")
+
+
+def _hot_keys(counts: DataFrame) -> DataFrame:
+    """The keys whose `work` fills more than a partition, with the `_pieces` to cut it into."""
+    share = F.col("work") / counts.agg(F.sum("work")).scalar()
+    sizes = counts.withColumn("fills", share * shuffle_partitions(counts.sparkSession))
+    pieces = F.ceil(F.col("fills") * SALTS_PER_PARTITION)
+    return sizes.where(F.col("fills") > 1).withColumn("_pieces", pieces)
+
+
+def _grids(left: DataFrame, right: DataFrame, key: Column) -> DataFrame:
+    """The hot keys of a join, each with the shape of the grid that copies the fewest rows."""
+    sides = stack([left.select(key, F.lit(1).alias("l")), right.select(key, F.lit(1).alias("r"))])
+    lefts, rights = F.count("l").cast("double"), F.count("r")
+    counts = sides.groupBy("_hot_key").agg(
+        (lefts * rights + lefts + rights).alias("work"),
+        (F.greatest(lefts, F.lit(1)) / F.greatest(rights, F.lit(1))).alias("ratio"),
+    )
+    down = F.least(F.ceil(F.sqrt(F.col("_pieces") * F.col("ratio"))), F.col("_pieces"))
+    across = F.ceil(F.col("_pieces") / down)
+    hot = _hot_keys(counts).where(F.col("work") >= MIN_HOT_PAIRS)
+    return hot.select("_hot_key", down.alias("_down"), across.alias("_across"))
+
+
+def _pinned(hot: DataFrame) -> DataFrame | None:
+    """The hot keys as a literal, so that both sides and every retry see the same; None if none."""
+    [listed] = hot.agg(F.to_json(F.collect_list(F.struct("*")))).first()
+    if listed == "[]":
         return None
-    probe = rows.select(*keys).sample(PROBE_SHARE, seed=0)
-    counts = probe.groupBy(F.struct(*keys).alias("_hot_key")).count()
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    sizes = counts.withColumn("fills", share * shuffle_partitions(rows.sparkSession))
-    salts = F.ceil(F.col("fills") * SALTS_PER_PARTITION).alias("_salts")
-    hot = cut_lineage(sizes.where(F.col("fills") > 1).select("_hot_key", salts))
-    return None if hot.isEmpty() else hot
+    rows = F.from_json(F.lit(listed), f"array<{hot.schema.simpleString()}>")
+    return hot.sparkSession.range(1, numPartitions=1).select(F.inline(rows))
 
 
-def _with_salt(
-    df: DataFrame, hot: DataFrame, keys: Sequence[str], name: str, every_salt: bool
-) -> DataFrame:
-    """Give each row of a hot key one of the key's salts, or a copy for every one; others get 0."""
-    salts = F.coalesce("_salts", F.lit(1))
-    if every_salt:
-        salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    else:
-        salt = F.spark_partition_id() % salts
-    marked = df.join(F.broadcast(hot), F.struct(*keys) == F.col("_hot_key"), "left")
-    return marked.withColumn(name, salt).drop(*hot.columns)
+def _in_fixed_order(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each partition sorted, so that a task that is run again deals its rows in the same turns."""
+    return df.sortWithinPartitions(*map(quoted, dict.fromkeys([*keys, *df.columns])))
+
+
+def _count(salts: str) -> Column:
+    return F.coalesce(salts, F.lit(1))
+
+
+def _every(salts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), salts - 1))
+
+
+def _salted(df: DataFrame, hot: DataFrame, key: Column, **salts: Column) -> DataFrame:
+    """Add the salt columns in their order; each may read the columns of the `hot` list."""
+    marked = df.join(F.broadcast(hot), key == F.col("_hot_key"), "left")
+    for name, salt in salts.items():
+        marked = marked.withColumn(name, salt)
+    return marked.drop(*hot.columns)
