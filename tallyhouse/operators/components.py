@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     graph = cut_lineage(_both_ways(edges.toDF("node", "neighbour")))
     passes = []
     while not graph.isEmpty():
-        passes.append(_leaders(graph, seed=len(passes)))
+        passes.append(cut_lineage(_leaders(graph, seed=len(passes))))
         graph = cut_lineage(_contract(graph, passes[-1]))
 
     labels = passes.pop() if passes else graph

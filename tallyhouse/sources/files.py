@@ -32,3 +32,13 @@ class Folder:
     def make_folder(self, name: str) -> None:
         """Create a folder below this one, unless it is there."""
         self._files.mkdirs(self._hadoop_path(f"{self.path}/{name}"))
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file below the folder another name."""
+        old, new = (self._hadoop_path(f"{self.path}/{end}") for end in (name, new_name))
+        if not self._files.rename(old, new):
+            raise OSError(f"could not rename {name} to {new_name} in {self.path}")
+
+    def remove(self) -> None:
+        """Delete the folder. This is only for one that the running job has made itself."""
+        self._files.delete(self._hadoop_path(self.path), True)

@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.session import is_single_machine
+from tallyhouse.session import is_single_machine, settings
+from tallyhouse.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Once rows are stored, nothing reads the shuffles that made them, so executors can free the disk.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,3 +41,28 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(df.sparkSession))
     return df.checkpoint()
+
+
+def materialise(df: DataFrame, purpose: str) -> DataFrame:
+    """Compute the rows once and continue from a new Parquet table in the shared folder.
+
+    Unlike a checkpoint, the table tells Spark its true size and can be read column by column.
+    """
+    return _write_and_read(df, scratch_folder(df.sparkSession, purpose))
+
+
+@contextmanager
+def temporary_table(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """As `materialise`, but the table is removed after the block, so nothing may read it later."""
+    folder = Folder(df.sparkSession, scratch_folder(df.sparkSession, purpose))
+    table = _write_and_read(df, folder.path)
+    try:
+        yield table
+    finally:
+        folder.remove()
+
+
+def _write_and_read(df: DataFrame, path: str) -> DataFrame:
+    with settings(df.sparkSession, FREE_SHUFFLE_FILES):
+        df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
