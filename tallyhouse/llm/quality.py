@@ -48,13 +48,13 @@ class Features:
         return 2**self.bits + 1
 
     def of(self, value: str) -> tuple[np.ndarray, np.ndarray]:
-        """A whole text's columns and their values: the roots of the n-grams' frequencies."""
+        """A whole text's columns and their values: the n-grams' counts, scaled to length 1."""
         tokens = np.fromiter(map(xxh3_64_intdigest, TOKEN.findall(value)), np.uint64)
         tokens[1:][tokens[1:] == tokens[:-1]] = REPEAT
         grams = np.concatenate([rolling_hashes(tokens, n + 1) for n in range(self.ngrams)])
         hashed = (grams >> np.uint64(64 - self.bits)).astype(np.int32)
         columns, counts = np.unique(hashed, return_counts=True)
-        values = np.append(np.sqrt(counts / max(len(grams), 1)), 1.0)
+        values = np.append(counts / max(np.linalg.norm(counts), 1), 1.0)
         return np.append(columns, np.int32(self.size - 1)), values.astype(np.float32)
 
 
@@ -62,8 +62,8 @@ class Features:
 class Ftrl:
     """The learning rate `alpha`, its smoothing `beta`, the two penalties, and the passes to make."""
 
-    alpha: float = 1.0
-    beta: float = 0.05
+    alpha: float = 2.0
+    beta: float = 0.1
     l1: float = 0.01
     l2: float = 0.01
     epochs: int = 3
