@@ -173,9 +173,14 @@ def _mark_matches(entries: np.ndarray, earliest_too: bool) -> np.ndarray:
     order = np.argsort(entries["high"])
     order = order[~_is_alone(_opens_range(entries["high"][order]))]
     order = order[np.lexsort([entries[name][order] for name in reversed(FINGERPRINT + PLACE)])]
-    is_earliest = _opens_range(*[entries[name][order] for name in FINGERPRINT])
-    entries["matches"][order[~_is_alone(is_earliest) if earliest_too else ~is_earliest]] = True
-    return order[~is_earliest]
+    opens = _opens_range(*[entries[name][order] for name in FINGERPRINT])
+    if earliest_too:
+        matches = ~_is_alone(opens)
+    else:
+        earliest = order[opens][np.cumsum(opens) - 1]
+        matches = np.any([entries[name][order] != entries[name][earliest] for name in PLACE], axis=0)
+    entries["matches"][order[matches]] = True
+    return order[~opens]
 
 
 def _sorted_by(entries: np.ndarray, fields: Sequence[str]) -> np.ndarray:

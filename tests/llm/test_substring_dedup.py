@@ -39,6 +39,11 @@ def test_rows_match_brute_force(spark, rows):
     assert_matches_brute_force(spark, rows, 20)
 
 
+def test_a_row_repeated_in_other_partitions_is_not_earlier_than_itself(spark):
+    docs = documents(spark, [(1, prose(1, 40))])
+    assert_rows(remove_repeated_words(docs.union(docs)).select("n_removed"), [(0,), (0,)])
+
+
 def test_a_match_of_just_the_window_is_found_at_every_pair_of_offsets(spark):
     texts = []
     for case in range(2 * 13 * 13):
