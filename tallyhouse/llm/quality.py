@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tallyhouse.llm.documents import document_key, text
+from tallyhouse.llm.documents import document_key, text, uniform
 from tallyhouse.llm.tasks import batched_udf, map_partitions
 from tallyhouse.llm.windows import rolling_hashes
-from tallyhouse.sources.scratch import temporary_table
+from tallyhouse.sources.scratch import materialise, temporary_table
 
 # Runs of symbols are tokens too, as they say more about junk than the words between them.
 TOKEN = re.compile(r"\w+|[^\w\s]+")
@@ -124,14 +124,16 @@ def train_quality_model(
     order or partitioning of the input. Null ids and other labels are ignored, an id with both
     labels counts as 0, and repeated rows count once. With no example, every score is 0.5.
     """
-    known = labels.where(F.col("label").isin(0, 1))
-    drawn = (
-        known.groupBy("doc_id")
+    known = materialise(
+        labels.where(F.col("label").isin(0, 1))
+        .groupBy("doc_id")
         .agg(F.min("label").cast("int").alias("label"))
-        .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
+        .join(docs.select("doc_id").distinct(), "doc_id", "left_semi"),
+        "labels",
     )
+    # Thinned to a safe surplus first, so that the task which cuts the sample to size sees few rows.
+    surplus = known.where(uniform("doc_id") * known.count() < 2 * max_examples + 100)
+    drawn = surplus.orderBy(uniform("doc_id")).limit(max_examples)
     packed = batched_udf(
         lambda value: tuple(part.tobytes() for part in features.of(value)),
         "columns binary, values binary",
