@@ -5,13 +5,17 @@ corpus's tables. All but the last return their rows unchanged. Null texts count
 columns are carried along, and an empty table gives an empty one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm import recipe
 from tallyhouse.llm.decontamination import drop_contaminated
 from tallyhouse.llm.mixing import sample_mixture, vocabulary_topic
-from tallyhouse.llm.sharding import assign_shards
+from tallyhouse.llm.sharding import assign_shards, write_shards
 from tallyhouse.llm.simhash import drop_near_copies
+from tallyhouse.session import SHUFFLE_PARTITIONS, get_session, partitions_for_input
+from tallyhouse.sources.files import Folder
 from tallyhouse.sources.scratch import materialise
 
 
@@ -56,3 +60,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialise(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folder named on the command line, and write the shards."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("input_dir", help="folder with documents, labels and benchmark")
+    parser.add_argument("output_dir", help="a new folder for the shards")
+    arguments = parser.parse_args()
+    spark = get_session("corpus pipeline")
+    corpus = Folder(spark, f"{arguments.input_dir}/documents.parquet")
+    spark.conf.set(SHUFFLE_PARTITIONS, partitions_for_input(spark, corpus.size))
+    write_shards(run(spark, arguments.input_dir), arguments.output_dir)
+
+
+if __name__ == "__main__":
+    main()
