@@ -10,6 +10,8 @@ from tallyhouse.operators.medians import exact_median
 from tallyhouse.operators.salting import salted_lookup
 
 DAYS_PER_YEAR = 365
+# A deed for no more than this is a gift or a transfer within a family or firm, not a market sale.
+MAX_NOMINAL_PRICE = 1_000
 
 
 def city_price_trend(clean_sales: DataFrame) -> DataFrame:
@@ -29,11 +31,13 @@ def city_price_trend(clean_sales: DataFrame) -> DataFrame:
     )
 
 
-def repeat_sale_trend(clean_sales: DataFrame) -> DataFrame:
+def repeat_sale_trend(clean_sales: DataFrame, max_nominal: int = MAX_NOMINAL_PRICE) -> DataFrame:
     """Per year: parcels resold after at least a year, and the median yearly growth of their price.
 
     Unlike a city's median, this compares like with like. Deeds over several parcels are left out,
     as their price is not any one parcel's; of a parcel's prices on one date, the highest counts.
+    A price up to `max_nominal` is no market price: the sales before and after it are compared with
+    each other, and it is counted under `nominal_sales`.
     """
     sales = clean_sales.withColumnRenamed("sale_date_converted", "sold").where(
         all_present(["parcel_id", "sold"]) & (F.col("sale_price") > 0)
@@ -44,14 +48,21 @@ def repeat_sale_trend(clean_sales: DataFrame) -> DataFrame:
         .agg(F.max("sale_price").alias("price"))
     )
     history = Window.partitionBy("parcel_id").orderBy("sold")
-    resales = prices.select(
+    is_nominal = F.col("price") <= max_nominal
+    market = prices.where(~is_nominal)
+    resales = market.select(
         F.year("sold").alias("resale_year"),
         (F.datediff("sold", F.lag("sold").over(history)) / DAYS_PER_YEAR).alias("years"),
         (F.col("price") / F.lag("price").over(history)).alias("ratio"),
     ).where(F.col("years") >= 1)
     growth = resales.withColumn("growth", 100 * (F.pow("ratio", 1 / F.col("years")) - 1))
     medians = exact_median(growth, ["resale_year"], "growth")
-    return medians.toDF("resale_year", "resales", "median_growth_pct")
+    nominal = prices.where(is_nominal).groupBy(F.year("sold").alias("resale_year")).count()
+    return (
+        medians.join(nominal, "resale_year", "full")
+        .toDF("resale_year", "resales", "median_growth_pct", "nominal_sales")
+        .fillna(0, subset=["resales", "nominal_sales"])
+    )
 
 
 def _shared_deeds(records: DataFrame) -> DataFrame:

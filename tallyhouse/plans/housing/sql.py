@@ -60,11 +60,17 @@ WITH sales AS ({HOUSING_CLEANING_JOB}), prices AS (
         SELECT legal_reference FROM sales WHERE trim(legal_reference, ' ') <> ''
         GROUP BY 1 HAVING count(DISTINCT parcel_id) > 1) USING (legal_reference)
     WHERE sale_price > 0 GROUP BY ALL
+), market AS (FROM prices WHERE price > 1000), growth AS (
+    SELECT year(b.sold)::INT AS resale_year, count(*) AS resales,
+           median(100 * (pow(b.price / a.price, 365 / (b.sold - a.sold)) - 1)) AS median_growth_pct
+    FROM market b ASOF JOIN market a ON b.parcel_id = a.parcel_id AND b.sold > a.sold
+    WHERE b.sold - a.sold >= 365 GROUP BY ALL
+), nominal AS (
+    SELECT year(sold)::INT AS resale_year, count(*) AS n FROM prices WHERE price <= 1000 GROUP BY 1
 )
-SELECT year(b.sold)::INT AS resale_year, count(*) AS resales,
-       median(100 * (pow(b.price / a.price, 365 / (b.sold - a.sold)) - 1)) AS median_growth_pct
-FROM prices b ASOF JOIN prices a ON b.parcel_id = a.parcel_id AND b.sold > a.sold
-WHERE b.sold - a.sold >= 365 GROUP BY ALL"""
+SELECT resale_year, coalesce(resales, 0) AS resales, median_growth_pct,
+       coalesce(n, 0) AS nominal_sales
+FROM growth FULL JOIN nominal USING (resale_year)"""
 
 LINKED_PARCEL_GROUPS = """
 WITH RECURSIVE deeds AS (

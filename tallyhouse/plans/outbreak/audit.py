@@ -7,13 +7,17 @@ from tallyhouse.functions.conditions import all_present
 from tallyhouse.plans.outbreak.coverage import DAY
 from tallyhouse.plans.outbreak.rates import location_reports
 
+TOTALS = ("total_cases", "total_deaths")
+FIGURES = (*TOTALS, "new_cases", "new_deaths", "population")
+
 
 def reporting_audit(deaths: DataFrame) -> DataFrame:
     """Per location: the dates that it reported, filed again, restated or corrected downward.
 
     Refiled dates inflate daily sums, and a corrected total leaves a peak that never happened. A
-    date's total is its largest, and is compared with the last one known. Also gives the longest
-    run of days without a report.
+    date is restated if its reports differ in any figure, where null differs from every value. It
+    falls if its largest total of cases, or of deaths, is below the last one known. Also gives the
+    longest run of days without a report.
     """
     days = (
         location_reports(deaths)
@@ -21,15 +25,16 @@ def reporting_audit(deaths: DataFrame) -> DataFrame:
         .groupBy(DAY)
         .agg(
             (F.count("*") > 1).alias("refiled"),
-            (F.min("total_cases") < F.max("total_cases")).alias("restated"),
-            F.max("total_cases").alias("total"),
+            (F.min(F.struct(*FIGURES)) < F.max(F.struct(*FIGURES))).alias("restated"),
+            *[F.max(total).alias(total) for total in TOTALS],
         )
     )
     series = Window.partitionBy("location_name").orderBy("report_date")
     earlier = series.rowsBetween(Window.unboundedPreceding, -1)
+    falls = [F.col(total) < F.last(total, ignorenulls=True).over(earlier) for total in TOTALS]
     changes = days.withColumns(
         {
-            "fell": F.col("total") < F.last("total", ignorenulls=True).over(earlier),
+            "fell": F.greatest(*falls),
             "silence": F.datediff("report_date", F.lag("report_date").over(series)) - 1,
         }
     )
