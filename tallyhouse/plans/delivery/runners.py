@@ -104,18 +104,21 @@ def delivery_report(lines: DataFrame, runs: DataFrame, wrap_hour: bool = False)
     )
     rating = _valid_rating().alias("rating")
     trips = (
-        runs.where(is_delivered())
+        runs.where(is_delivered() & F.isnotnull("order_id"))
         .groupBy("order_id", "runner_id", rating, "pickup_time", "duration")
         .agg(F.count("*").alias("runs"), _mean_speed())
     )
     # Giving orders without a run a blank one allows an inner join. Unlike an outer join, that can
     # be split whichever side has very many rows for one order.
-    blanks = order_tallies(lines, runs).where(F.col("run_count") == 0).select("order_id")
-    pairs = lookup(baskets, stack([trips, blanks]), ["order_id"])
+    # The id is wrapped in a struct so that the lines without one meet their blank too.
+    blanks = order_tallies(lines, runs).where("run_count = 0 OR order_id IS NULL")
+    order = F.struct("order_id")
+    partners = stack([trips, blanks.select("order_id")]).withColumn("order", order).drop("order_id")
+    pairs = lookup(baskets.withColumn("order", order), partners, ["order"])
 
     seconds = elapsed_seconds(F.col("order_time"), F.col("pickup_time"))
     minutes = whole_quotient(seconds, F.lit(SECONDS_PER_MINUTE))
-    return stack([pairs, baskets.where(F.col("order_id").isNull())]).select(
+    return pairs.select(
         "customer_id",
         "order_id",
         "runner_id",

@@ -6,12 +6,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.conditions import any_of
+from tallyhouse.functions.conditions import all_present, any_of
 from tallyhouse.functions.numbers import percent
 from tallyhouse.functions.sketches import distinct_sketch, merged_estimate
 from tallyhouse.operators import quality
 from tallyhouse.operators.constraints import count_violations, flag_violations
-from tallyhouse.operators.dedupe import dedupe_earliest
+from tallyhouse.operators.dedupe import first_per_key
 from tallyhouse.operators.joins import stack
 from tallyhouse.plans.telemetry.feeds import FEEDS, INSTALLS, ONBOARDING, UNLOCKS, Feed
 from tallyhouse.plans.telemetry.star import (
@@ -133,16 +133,20 @@ def staging_reconciliation(raw: RawTables) -> DataFrame:
     """
     installs = raw.read(INSTALLS.name)
     users = user_rows(installs)
-    checked = {INSTALLS: _checked_installs(installs)}
+    # Unlike events, installs are checked before deduplication. An event with a null in its key
+    # repeats no other, and lacks a required value.
+    fates = {INSTALLS: (~USER_CONSTRAINTS.row_passes(), _checked_installs(installs))}
     for fact in FACTS:
-        checked[fact.feed] = _checked_events(fact, raw.read(fact.feed.name), users)
+        checked = _checked_events(fact, raw.read(fact.feed.name), users)
+        fates[fact.feed] = (~all_present(fact.feed.key), checked)
 
     day = F.to_date("received_at").alias("received_date")
     tallies = []
-    for feed, survivors in checked.items():
+    for feed, (rejected_outright, survivors) in fates.items():
         source = F.lit(feed.name).alias("source_table")
         invalid = any_of(feed.invalid_rules()).alias("invalid")
-        tallies.append(feed.typed(raw.read(feed.name)).select(source, day, invalid))
+        outright = F.when(~invalid & rejected_outright, False).alias("loaded")
+        tallies.append(feed.typed(raw.read(feed.name)).select(source, day, invalid, outright))
         tallies.append(survivors.select(source, day, F.isnull("violations").alias("loaded")))
 
     valid_rows, checked_rows = F.count_if(~F.col("invalid")), F.count("loaded")
@@ -160,14 +164,12 @@ def staging_reconciliation(raw: RawTables) -> DataFrame:
 
 
 def _checked_installs(raw_installs: DataFrame) -> DataFrame:
-    """Rejected and loaded installs. Unlike events, installs are checked before deduplication."""
-    valid = INSTALLS.valid(raw_installs)
-    rejected = flag_violations(valid.where(~USER_CONSTRAINTS.row_passes()), USER_CONSTRAINTS)
-    return stack([rejected, first_installs(valid)])
+    return flag_violations(first_installs(INSTALLS.valid(raw_installs)), USER_CONSTRAINTS)
 
 
 def _checked_events(fact: Fact, raw_events: DataFrame, users: DataFrame) -> DataFrame:
     feed = fact.feed
-    earliest = dedupe_earliest(feed.valid(raw_events), feed.key, feed.time, feed.ties)
+    keyed = feed.valid(raw_events).where(all_present(feed.key))
+    earliest = first_per_key(keyed, feed.key, [feed.time, *feed.ties])
     candidates = earliest.withColumnsRenamed(fact.renamed)
     return flag_violations(candidates, fact.constraints, users, like=raw_events)

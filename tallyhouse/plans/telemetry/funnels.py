@@ -1,8 +1,10 @@
 """Funnels: how many users get from the install to their first toy."""
 
+from collections import defaultdict
 from collections.abc import Mapping
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import percent
@@ -13,24 +15,36 @@ from tallyhouse.plans.telemetry.feeds import at_stage
 FIRST_STAGE = "Install"
 
 
+class Stage(NamedTuple):
+    """A stage of a funnel: the `events` that meet a `condition`."""
+
+    events: DataFrame
+    condition: Column
+
+
 def funnel_stages(
     sessions: DataFrame, onboarding: DataFrame, unlocks: DataFrame
-) -> dict[str, DataFrame]:
-    """The usual stages after the install, in order, each with the events that mark it."""
+) -> dict[str, Stage]:
+    """The usual stages after the install, in order."""
     return {
-        "Launch": sessions,
-        "FTUE Start": onboarding.where(at_stage("start")),
-        "FTUE Finish": onboarding.where(at_stage("finish")),
-        "Toy Unlock": unlocks,
+        "Launch": Stage(sessions, F.lit(True)),
+        "FTUE Start": Stage(onboarding, at_stage("start")),
+        "FTUE Finish": Stage(onboarding, at_stage("finish")),
+        "Toy Unlock": Stage(unlocks, F.lit(True)),
     }
 
 
-def funnel_conversion(users: DataFrame, stages: Mapping[str, DataFrame]) -> DataFrame:
-    """The installed users with an event of each stage, in any order, and their share."""
-    stages = {FIRST_STAGE: users, **stages}
+def funnel_conversion(users: DataFrame, stages: Mapping[str, Stage]) -> DataFrame:
+    """The installed users with an event of each stage, in any order, and their share.
+
+    Stages that share their `events` read them once.
+    """
+    stages = {FIRST_STAGE: Stage(users, F.lit(True)), **stages}
+    bits = defaultdict(list)
+    for number, (events, condition) in enumerate(stages.values()):
+        bits[events].append(F.when(condition, 1 << number).otherwise(0))
     visits = stack(
-        events.select("usr_id", F.lit(1 << number).alias("stage_bit"))
-        for number, events in enumerate(stages.values())
+        events.select("usr_id", sum(marks).alias("stage_bit")) for events, marks in bits.items()
     )
     reached = [F.getbit("stage_bits", F.lit(number)) == 1 for number in range(len(stages))]
     totals = (
@@ -47,18 +61,19 @@ def funnel_conversion(users: DataFrame, stages: Mapping[str, DataFrame]) -> Data
 
 
 def ordered_funnel(
-    users: DataFrame, stages: Mapping[str, DataFrame], like: Mapping[str, DataFrame] | None = None
+    users: DataFrame, stages: Mapping[str, Stage], like: Mapping[str, Stage] | None = None
 ) -> DataFrame:
     """Per platform, the users who pass the stages in order, from the start of their install day.
 
     A stage is reached at the user's earliest event that is no earlier than the stage before. Each
-    stage is a `salted_lookup`, which gets that stage's frame from `like`, and a minimum, so no
+    stage is a `salted_lookup`, which gets that stage's events from `like`, and a minimum, so no
     user's events are ever gathered or sorted.
     """
     midnight = F.col("install_date").cast("timestamp_ntz")
     arrivals = [users.select("usr_id", "platform", midnight.alias("reached_at"))]
-    for stage, events in stages.items():
-        times, similar = events.select("usr_id", "event_time"), (like or stages)[stage]
+    for name, (events, condition) in stages.items():
+        times = events.where(condition).select("usr_id", "event_time")
+        similar = (like or stages)[name].events.where(condition)
         arrivals.append(
             salted_lookup(times, arrivals[-1], ["usr_id"], like=similar)
             .where(F.col("event_time") >= F.col("reached_at"))

@@ -23,14 +23,16 @@ from tallyhouse.plans.telemetry.feeds import at_stage
 RETENTION_DAYS = (1, 7, 14)
 
 
-def active_days(users: DataFrame, sessions: DataFrame) -> DataFrame:
-    """One row per user and date with a session: the user's columns, the day and its activity."""
-    days = sessions.groupBy("usr_id", F.to_date("event_time").alias("event_date")).agg(
+def _session_days(sessions: DataFrame) -> DataFrame:
+    return sessions.groupBy("usr_id", F.to_date("event_time").alias("event_date")).agg(
         F.count("*").alias("session_count"), F.sum("time_spent").alias("total_play_time")
     )
-    return days.join(users, "usr_id").withColumn(
-        "day_since_install", F.datediff("event_date", "install_date")
-    )
+
+
+def active_days(users: DataFrame, sessions: DataFrame) -> DataFrame:
+    """One row per user and date with a session: the user's columns, the day and its activity."""
+    days = _session_days(sessions).join(users, "usr_id")
+    return days.withColumn("day_since_install", F.datediff("event_date", "install_date"))
 
 
 def daily_sessions(users: DataFrame, sessions: DataFrame, max_day: int = 14) -> DataFrame:
@@ -218,10 +220,10 @@ def user_features(
     unlocks: DataFrame,
 ) -> DataFrame:
     """Every user's activity on day 1, and whether they completed onboarding and unlocked a toy."""
-    day_one = active_days(users, sessions).where(F.col("day_since_install") == 1)
+    days = _session_days(sessions).withColumnRenamed("usr_id", "player")
+    day_one = (F.col("usr_id") == F.col("player")) & (F.datediff("event_date", "install_date") == 1)
     return (
-        users.select("usr_id")
-        .join(day_one, "usr_id", "left")
+        users.join(days, day_one, "left")
         .join(onboarding_completion(onboarding, steps), "usr_id", "left")
         .join(_unlocks_per_user(unlocks), "usr_id", "left")
         .select(

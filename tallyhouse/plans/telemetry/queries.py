@@ -211,7 +211,7 @@ def _star(spark: SparkSession, data_dir: str) -> StagedStar:
     return StagedStar(RawTables(spark, data_dir))
 
 
-def _stages(star: StagedStar) -> dict[str, DataFrame]:
+def _stages(star: StagedStar) -> dict[str, funnels.Stage]:
     return funnels.funnel_stages(star.sessions, star.onboarding, star.unlocks)
 
 

@@ -2,9 +2,11 @@
 
 import pytest
 
+from tallyhouse.operators.salting import salted_pairs
 from tallyhouse.plans.delivery.queries import order_item_labels
 from tallyhouse.plans.housing.queries import linked_parcel_groups
 from tallyhouse.plans.loyalty.queries import member_purchase_ranking
+from tallyhouse.plans.outbreak.queries import cumulative_coverage
 from tallyhouse.plans.telemetry.queries import user_segments
 from tallyhouse.session import settings
 from tests.support import assert_same
@@ -20,7 +22,14 @@ def lose_executor_data(spark):
 
 
 @pytest.mark.parametrize(
-    "query", [order_item_labels, linked_parcel_groups, member_purchase_ranking, user_segments]
+    "query",
+    [
+        order_item_labels,
+        linked_parcel_groups,
+        member_purchase_ranking,
+        user_segments,
+        cumulative_coverage,
+    ],
 )
 def test_lost_executor_data_changes_no_result(spark, sample_dir, query):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
@@ -28,3 +37,12 @@ def test_lost_executor_data_changes_no_result(spark, sample_dir, query):
         before = result.toArrow()
         lose_executor_data(spark)
         assert_same(result, before)
+
+
+def test_lost_executor_data_changes_no_salted_pair(spark):
+    side = spark.range(600).selectExpr("least(id, 400) AS key", "id % 7 AS value").repartition(5)
+    other = side.toDF("key", "other")
+    pairs = salted_pairs(side, other, ["key"])
+    pairs.toArrow()
+    lose_executor_data(spark)
+    assert_same(pairs, side.join(other, "key"))

@@ -1,5 +1,7 @@
 """Properties of the physical plans that small inputs cannot show in the results."""
 
+from datetime import date, timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,9 +15,10 @@ from tallyhouse.plans.loyalty import queries as loyalty
 from tallyhouse.plans.outbreak import queries as outbreak
 from tallyhouse.plans.outbreak.coverage import DAY
 from tallyhouse.plans.telemetry import queries as telemetry
-from tallyhouse.session import settings
+from tallyhouse.session import SHUFFLE_PARTITIONS, settings
+from tallyhouse.sources import scratch
 from tallyhouse.sources.raw import RawTables
-from tests.support import assert_same, plan_of
+from tests.support import assert_same, plan_of, write_tables
 
 # Makes Spark plan a few megabytes as it would plan terabytes, at its default sensitivity to skew.
 AS_IF_HUGE = {
@@ -101,7 +104,55 @@ def test_salted_pairs_spread_a_hot_key_on_each_side_and_on_both(spark):
     with settings(spark, {**WITHOUT_ADAPTIVE_HELP, "spark.sql.shuffle.partitions": "250"}):
         pairs = salted_pairs(left, right, ["key"], table)
         assert_same(pairs, left.join(right, "key"))
-        assert largest_partition(pairs.where("key >= 0")) < 4_000
+        assert largest_partition(pairs) < 4_000
+
+
+def test_a_key_that_is_hot_only_in_the_product_is_spread(spark):
+    key = F.when(F.col("id") % 100 == 0, -1).otherwise(F.col("id")).alias("key")
+    side = spark.range(0, 300_000, numPartitions=16).select(key)
+    with settings(spark, WITHOUT_ADAPTIVE_HELP):
+        pairs = salted_pairs(side, side, ["key"])
+        assert pairs.count() == 3_000**2 + 297_000
+        assert largest_partition(pairs) < 3_000**2 / 8
+
+
+@pytest.mark.parametrize("conditions", [WITHOUT_ADAPTIVE_HELP, {SHUFFLE_PARTITIONS: "32"}])
+def test_copies_within_one_file_of_each_table_are_spread(spark, tmp_path, conditions):
+    days = [date(2022, 1, 1)] * 2_000 + [date(2022, 1, 2) + timedelta(n) for n in range(500)]
+    source = write_tables(
+        tmp_path,
+        deaths=[("North", "Here", day, 100) for day in days],
+        vaccinations=[("Here", day, 1) for day in days],
+    )
+    with settings(spark, conditions):
+        pairs = outbreak.cumulative_coverage(spark, source)
+        assert pairs.count() == 2_000**2 + 500
+        assert largest_partition(pairs) < 2_000**2 / 8
+
+
+@pytest.mark.parametrize(
+    "query",
+    [telemetry.activity_heatmap, loyalty.member_purchase_ranking, outbreak.cumulative_coverage],
+)
+def test_large_joins_need_no_shared_folder(spark, sample_dir, monkeypatch, query):
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", None)
+    monkeypatch.setattr(scratch, "shared_folder", None)
+    with settings(spark, WITHOUT_ADAPTIVE_HELP):
+        assert query(spark, sample_dir).count() > 0
+
+
+@pytest.mark.parametrize(
+    ("query", "scans"),
+    [
+        (telemetry.funnel_conversion, 4),
+        (telemetry.user_features, 5),
+        (telemetry.staging_reconciliation, 9),
+        (delivery.delivery_report, 4),
+    ],
+)
+def test_tables_are_scanned_no_more_often_than_needed(spark, small_dir, query, scans):
+    with settings(spark, {**WITHOUT_ADAPTIVE_HELP, SHUFFLE_PARTITIONS: "2"}):
+        assert plan_of(query(spark, small_dir)).count("FileScan") == scans
 
 
 @pytest.mark.parametrize(
