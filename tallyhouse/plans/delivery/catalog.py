@@ -38,5 +38,6 @@ def extend_catalog(
     catalog = BatchedTable(store, "catalog", RAW_SCHEMAS["menu"])
     catalog.write(1, menu)
     addition = product_with_everything(catalog.read(), toppings, name, price)
-    catalog.write(catalog.next_batch(), addition)
+    if not addition.isEmpty():
+        catalog.write(catalog.next_batch(), addition)
     return catalog.read()

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.delivery import (
+    baskets,
     catalog,
+    forecast,
     jobs,
     models,
     orders,
@@ -213,6 +215,19 @@ def off_recipe_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return recipes.off_recipe_usage(shop.lines, shop.runs, shop.menu, shop.toppings)
 
 
+def topping_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each topping's predicted portions for the next two weeks, and a backtest on the last two."""
+    shop = _shop(spark, data_dir)
+    demand = forecast.daily_demand(shop.lines, shop.runs, shop.menu, shop.toppings)
+    return forecast.forecast_demand(demand, shop.toppings)
+
+
+def basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products that are ordered together, as rules from a set of them to one more."""
+    shop = _shop(spark, data_dir)
+    return baskets.basket_rules(shop.lines, shop.menu)
+
+
 def extend_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the catalogue, add a product with every topping, and read it back."""
     shop = _shop(spark, data_dir)

@@ -4,6 +4,8 @@ Recipes, extras and exclusions are all comma-separated lists of topping ids. Wha
 into a list here comes from one such text, so it is never larger than a single input row.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -134,16 +136,18 @@ def _listing(entries: Column) -> Column:
     return F.concat("product_name", F.lit(":"), F.array_join(entries["label"], ","))
 
 
-def ingredient_usage(lines: DataFrame, runs: DataFrame, bridge: DataFrame) -> DataFrame:
-    """The portions of each topping on delivered items, most used first.
+def ingredient_usage(
+    lines: DataFrame, runs: DataFrame, bridge: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
+    """The portions of each topping on delivered items, split `by` line columns, most used first.
 
     Items are counted per variant before the recipes multiply them. Extras outside the recipe are
     left to `off_recipe_usage`.
     """
     portions = _portions(F.col("topping_id")) * F.col("items")
     return (
-        lookup(_delivered_variants(lines, runs), bridge, ["product_id"])
-        .groupBy("topping_name")
+        lookup(_delivered_variants(lines, runs, by), bridge, ["product_id"])
+        .groupBy("topping_name", *by)
         .agg(F.sum(portions).alias("times_used_topping"))
         .where(F.col("times_used_topping") > 0)
         .orderBy(F.desc("times_used_topping"), "topping_name")
@@ -151,7 +155,7 @@ def ingredient_usage(lines: DataFrame, runs: DataFrame, bridge: DataFrame) -> Da
 
 
 def off_recipe_usage(
-    lines: DataFrame, runs: DataFrame, menu: DataFrame, toppings: DataFrame
+    lines: DataFrame, runs: DataFrame, menu: DataFrame, toppings: DataFrame, by: Sequence[str] = ()
 ) -> DataFrame:
     """The portions of each topping that went on delivered items whose recipe does not have it.
 
@@ -159,16 +163,16 @@ def off_recipe_usage(
     """
     added = F.array_except("doubled", F.concat("excluded", id_list("toppings")))
     return (
-        _delivered_variants(lines, runs)
+        _delivered_variants(lines, runs, by)
         .join(menu, "product_id")
-        .select(F.explode(added).alias("topping_id"), "items")
+        .select(F.explode(added).alias("topping_id"), "items", *by)
         .join(toppings, "topping_id")
-        .groupBy("topping_name")
+        .groupBy("topping_name", *by)
         .agg(F.sum("items").alias("off_recipe_portions"))
     )
 
 
-def _delivered_variants(lines: DataFrame, runs: DataFrame) -> DataFrame:
-    variant = ["product_id", *OPTION_COLUMNS.values()]
+def _delivered_variants(lines: DataFrame, runs: DataFrame, by: Sequence[str]) -> DataFrame:
+    variant = ["product_id", *OPTION_COLUMNS.values(), *by]
     items = delivered_items(lines, runs, *variant)
     return _with_option_ids(items.groupBy(variant).agg(F.sum("items").alias("items")))

@@ -215,3 +215,23 @@ SELECT *, revenue - total_cost AS profit FROM (
     SELECT (SELECT sum(price)::BIGINT FROM items JOIN menu USING (product_id)) AS revenue,
            0.3 * sum(distance) AS total_cost
     FROM delivered WHERE order_id IN (SELECT order_id FROM lines JOIN menu USING (product_id)))"""
+
+BASKET_RULES = """
+WITH RECURSIVE contents AS (
+    SELECT DISTINCT order_id, product_id FROM customer_orders JOIN menu USING (product_id)
+    WHERE order_id IS NOT NULL
+), products AS (
+    SELECT product_id, list(order_id) AS buyers, (SELECT count(DISTINCT order_id) FROM contents) AS n
+    FROM contents GROUP BY product_id
+), sets AS (
+    SELECT [product_id] AS ids, buyers AS orders FROM products
+    UNION ALL
+    SELECT list_append(ids, product_id), list_intersect(orders, buyers) AS shared
+    FROM sets JOIN products ON product_id > ids[-1] WHERE len(shared) >= greatest(5, n / 500)
+)
+SELECT array_to_string(rest.ids, ',') AS antecedent_ids, product_id AS consequent_id, basket_count,
+       basket_count / n AS support, basket_count / len(rest.orders) AS confidence,
+       confidence * n / len(buyers) AS lift
+FROM (SELECT ids, len(orders) AS basket_count, unnest(ids) AS product_id FROM sets) whole
+JOIN products USING (product_id)
+JOIN sets rest ON rest.ids = [id FOR id IN whole.ids IF id <> whole.product_id]"""

@@ -15,6 +15,7 @@ WITHOUT_SQL = {
     "approx_session_percentiles",
     "delivery_duration_model",
     "retention_model",
+    "topping_demand_forecast",
     "user_segments",
 }
 
