@@ -12,8 +12,10 @@ from tallyhouse.plans.delivery import jobs as delivery
 from tallyhouse.plans.housing import jobs as housing
 from tallyhouse.plans.loyalty import jobs as loyalty
 from tallyhouse.plans.outbreak import jobs as outbreak
+from tallyhouse.plans.publishing import jobs as publishing
 from tallyhouse.plans.telemetry import jobs as telemetry
 from tallyhouse.session import SHUFFLE_PARTITIONS, get_session, partitions_for_input
+from tallyhouse.sources.catalog import session_in
 from tallyhouse.sources.files import Folder
 from tallyhouse.streaming.shop import LoyaltyPoints, OrderPickups
 from tallyhouse.streaming.telemetry import (
@@ -28,9 +30,11 @@ BATCH_JOBS = {
     "load-batch": telemetry.load_batch,
     "backfill": telemetry.backfill,
     "query-warehouse": telemetry.query_warehouse,
+    "publish-catalog": publishing.publish_catalog,
     "loyalty-reports": loyalty.write_reports,
     "delivery-reports": delivery.write_reports,
     "outbreak-reports": outbreak.write_reports,
+    "clean-outbreak": outbreak.write_clean_series,
     "clean-housing": housing.write_clean_sales,
 }
 STREAM_JOBS = {
@@ -46,6 +50,7 @@ ARGUMENTS = {
     "input_dir": {"help": "folder of raw tables"},
     "output_dir": {"help": "a new folder, or that of an earlier run"},
     "warehouse_dir": {"help": "output folder of a warehouse job"},
+    "database": {"help": "name of the database to publish in"},
     "statement": {"help": "the SQL to run"},
     "batch": {"type": int, "help": "number of this delivery, higher than any before"},
     "cuts": {"type": date.fromisoformat, "nargs": "+", "help": "days on which a batch begins"},
@@ -63,7 +68,9 @@ def build_parser() -> argparse.ArgumentParser:
             if parameter in ARGUMENTS:
                 command.add_argument(parameter, **ARGUMENTS[parameter])
         command.add_argument("--show", type=int, default=20, help="rows of the result to print")
-        if name in STREAM_JOBS:
+        if name in BATCH_JOBS:
+            command.add_argument("--publish-in", help="database for tables and views, if any")
+        else:
             command.add_argument("--every", help='keep running at this interval, as "5 minutes"')
             command.add_argument("--max-files", type=int, help="most files in a micro-batch")
     return parser
@@ -71,6 +78,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(spark: SparkSession, job: str, show: int, every: str | None = None, **arguments) -> None:
     """Run a job by its command name, and print the first `show` rows of its result."""
+    if database := arguments.pop("publish_in", None):
+        spark = session_in(spark, database)
     if job in BATCH_JOBS:
         source = Folder(spark, arguments.get("input_dir") or arguments["warehouse_dir"])
         spark.conf.set(SHUFFLE_PARTITIONS, partitions_for_input(spark, source.size))

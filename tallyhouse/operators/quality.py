@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import stack
+
 
 def profile_quality(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """For each `rule`, its `violations`: the rows that meet its condition. Takes one pass."""
@@ -24,6 +26,16 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
     return counts.orderBy("value_count", column)
 
 
+def checksum(*frames: DataFrame) -> str:
+    """A text that is the same only for the same rows in each frame, in whatever order."""
+    hashes = stack(
+        rows.select(F.xxhash64(F.lit(place), "*", *map(F.isnull, rows.columns)).alias("hash"))
+        for place, rows in enumerate(frames)
+    )
+    count, total = hashes.agg(F.count("*"), F.sum(F.col("hash").cast("decimal(38)"))).first()
+    return f"{count} rows, hash total {total}"
+
+
 def require_unique(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same rows, except that computing them fails if a key repeats.
 

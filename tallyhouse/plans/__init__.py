@@ -1 +1 @@
-"""The batch workloads: telemetry, loyalty, delivery, outbreak and housing."""
+"""The batch workloads: telemetry, loyalty, delivery, outbreak and housing, and their publishing."""

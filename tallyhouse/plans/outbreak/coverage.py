@@ -4,18 +4,34 @@ Running totals are taken over one row per location and date, so a window holds n
 the calendar has days, however often a location files its reports.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.conditions import all_present
+from tallyhouse.functions.conditions import all_present, quoted
 from tallyhouse.functions.numbers import percent, rate
 from tallyhouse.operators.joins import stack
 from tallyhouse.operators.salting import salted_pairs
 from tallyhouse.plans.outbreak.rates import location_reports
-from tallyhouse.sources.store import publish_view
+from tallyhouse.sources.catalog import publish_view
+from tallyhouse.sources.files import Folder
 
 DAY = ["location_name", "report_date"]
 COVERAGE_VIEW = "vaccination_coverage"
+# `cumulative_coverage` without the percentage, as Spark SQL for a view over two published tables.
+COVERAGE_STATEMENT = """
+    WITH reports AS (SELECT * FROM case_reports WHERE continent IS NOT NULL),
+    totals AS (
+        SELECT location_name, report_date,
+            sum(filings * doses) OVER (PARTITION BY location_name ORDER BY report_date) AS so_far
+        FROM (SELECT location_name, report_date, count(*) AS filings FROM reports GROUP BY ALL)
+        JOIN (SELECT location_name, report_date, sum(new_vaccinations) AS doses
+            FROM dose_reports GROUP BY ALL)
+        USING (location_name, report_date))
+    SELECT continent, location_name, report_date, population, new_vaccinations,
+        so_far AS rolling_people_vaccinated
+    FROM reports JOIN totals USING (location_name, report_date)
+    JOIN (SELECT struct(location_name, report_date) AS day, new_vaccinations FROM dose_reports)
+    ON day = struct(location_name, report_date)"""
 
 
 def _location_days(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
@@ -60,9 +76,15 @@ def cumulative_coverage(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame
     return salted_pairs(reports, doses, DAY, totals).withColumn("percent_vaccinated", share)
 
 
-def publish_coverage_view(coverage: DataFrame, name: str = COVERAGE_VIEW) -> DataFrame:
-    """Publish the rows of `cumulative_coverage`, without the percentage, and return the view."""
-    return publish_view(name, coverage.drop("percent_vaccinated"))
+def publish_session_view(coverage: DataFrame, name: str = COVERAGE_VIEW) -> None:
+    """Name unstored rows of `cumulative_coverage`, without the percentage, in this session."""
+    coverage.drop("percent_vaccinated").createOrReplaceTempView(name)
+
+
+def publish_coverage_view(spark: SparkSession, path: str, name: str = COVERAGE_VIEW) -> None:
+    """Store a view in the catalog over written `cumulative_coverage`, without the percentage."""
+    files = quoted(Folder(spark, path).qualified())
+    publish_view(spark, name, f"SELECT * EXCEPT (percent_vaccinated) FROM parquet.{files}")
 
 
 def incidence_with_coverage(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
-"""The entry point that writes all outbreak reports."""
+"""The entry points that write the outbreak reports and the clean series."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import stack
-from tallyhouse.plans.outbreak import coverage, rates
+from tallyhouse.plans.outbreak import coverage, rates, series
 from tallyhouse.sources.raw import RawTables
 from tallyhouse.sources.store import Store
 
@@ -26,7 +26,8 @@ def write_reports(spark: SparkSession, input_dir: str, output_dir: str) -> DataF
     """
     raw = RawTables(spark, input_dir)
     deaths, vaccinations = raw.read("deaths"), raw.read("vaccinations")
-    stored = Store(spark, output_dir).replace_all(
+    store = Store(spark, output_dir)
+    stored = store.replace_all(
         {
             "cumulative_coverage": coverage.cumulative_coverage(deaths, vaccinations),
             "daily_location_rates": rates.daily_location_rates(deaths),
@@ -36,7 +37,7 @@ def write_reports(spark: SparkSession, input_dir: str, output_dir: str) -> DataF
             "global_daily_totals": rates.global_daily_totals(deaths),
         }
     )
-    coverage.publish_coverage_view(stored["cumulative_coverage"])
+    coverage.publish_coverage_view(spark, store.path("cumulative_coverage"))
     return stack(
         stored[name].agg(
             F.lit(name).alias("output_name"),
@@ -45,3 +46,10 @@ def write_reports(spark: SparkSession, input_dir: str, output_dir: str) -> DataF
         )
         for name, column in CONTROL_COLUMNS.items()
     )
+
+
+def write_clean_series(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Write one row per location and day, replacing an earlier series; return it as read back."""
+    raw = RawTables(spark, input_dir)
+    days = series.daily_series(raw.read("deaths"), raw.read("vaccinations"))
+    return Store(spark, output_dir).replace("daily_series", days)

@@ -12,6 +12,11 @@ def outbreak_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.write_reports(spark, data_dir, scratch_folder(spark, "outbreak"))
 
 
+def outbreak_cleaning_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a series with exactly one row per location and day, and read it back."""
+    return jobs.write_clean_series(spark, data_dir, scratch_folder(spark, "outbreak"))
+
+
 def location_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's reports in date order."""
     return rates.location_series(_deaths(spark, data_dir))
@@ -48,9 +53,9 @@ def global_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cumulative_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running doses per location and their share of the population; also publishes the view."""
+    """Running doses per location and their share of the population; also a session view."""
     rows = coverage.cumulative_coverage(_deaths(spark, data_dir), _vaccinations(spark, data_dir))
-    coverage.publish_coverage_view(rows)
+    coverage.publish_session_view(rows)
     return rows
 
 

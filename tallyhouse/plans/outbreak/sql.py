@@ -67,19 +67,22 @@ FROM days ASOF LEFT JOIN doses USING (location_name, report_date)"""
 
 REPORTING_AUDIT = f"""
 WITH days AS (
-    SELECT location_name, report_date, count(*) AS filings, count(DISTINCT total_cases) AS versions,
-           max(total_cases) AS total
+    SELECT location_name, report_date, count(*) AS filings,
+           count(DISTINCT [total_cases, total_deaths, new_cases, new_deaths, population]) AS versions,
+           max(total_cases) AS total, max(total_deaths) AS dead
     FROM {_REPORTS} WHERE location_name IS NOT NULL AND report_date IS NOT NULL GROUP BY ALL
 )
 SELECT d.location_name, count(*) AS report_days, count(*) FILTER (d.filings > 1) AS refiled_days,
        count(*) FILTER (d.versions > 1) AS restated_days,
-       count(*) FILTER (d.total < known.total) AS falling_days,
+       count(*) FILTER (d.total < known.total OR d.dead < mourned.dead) AS falling_days,
        coalesce(max(d.report_date - prior.report_date - 1), 0)::INT AS longest_gap_days
 FROM days d
 ASOF LEFT JOIN days prior
     ON d.location_name = prior.location_name AND d.report_date > prior.report_date
 ASOF LEFT JOIN (FROM days WHERE total IS NOT NULL) known
     ON d.location_name = known.location_name AND d.report_date > known.report_date
+ASOF LEFT JOIN (FROM days WHERE dead IS NOT NULL) mourned
+    ON d.location_name = mourned.location_name AND d.report_date > mourned.report_date
 GROUP BY ALL"""
 
 OUTBREAK_REPORT_JOB = " UNION ALL ".join(
@@ -94,3 +97,29 @@ OUTBREAK_REPORT_JOB = " UNION ALL ".join(
         ("cumulative_coverage", CUMULATIVE_COVERAGE, "rolling_people_vaccinated"),
     ]
 )
+
+OUTBREAK_CLEANING_JOB = f"""
+WITH filed AS (
+    SELECT location_name, report_date, count(*) AS n, max(population) AS people,
+           max(total_cases) AS cases, max(total_deaths) AS dead
+    FROM {_REPORTS} WHERE location_name IS NOT NULL AND report_date IS NOT NULL GROUP BY ALL
+), calendar AS (
+    SELECT location_name, unnest(generate_series(
+               min(report_date), max(report_date), INTERVAL 1 DAY))::DATE AS report_date
+    FROM filed GROUP BY location_name
+), carried AS (
+    SELECT location_name, report_date, coalesce(n, 0) AS filings,
+           last_value(people IGNORE NULLS) OVER so_far AS population,
+           last_value(cases IGNORE NULLS) OVER so_far AS total_cases,
+           last_value(dead IGNORE NULLS) OVER so_far AS total_deaths
+    FROM calendar LEFT JOIN filed USING (location_name, report_date)
+    WINDOW so_far AS (PARTITION BY location_name ORDER BY report_date)
+), dosed AS (
+    SELECT location_name, report_date, max(new_vaccinations) AS doses FROM vaccinations GROUP BY ALL
+)
+SELECT d.*, d.total_cases - coalesce(eve.total_cases, 0) AS daily_cases,
+       d.total_deaths - coalesce(eve.total_deaths, 0) AS daily_deaths,
+       (SELECT sum(doses)::BIGINT FROM dosed
+        WHERE location_name = d.location_name AND report_date <= d.report_date) AS total_doses
+FROM carried d LEFT JOIN carried eve
+    ON eve.location_name = d.location_name AND eve.report_date = d.report_date - 1"""

@@ -1,6 +1,7 @@
 """Entry points that load the telemetry warehouse."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 from itertools import pairwise
@@ -8,48 +9,45 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import stack
 from tallyhouse.plans.telemetry import audit
 from tallyhouse.plans.telemetry.warehouse import Warehouse
+from tallyhouse.sources.catalog import count_rows
 from tallyhouse.sources.raw import RawTables
-from tallyhouse.sources.store import Store, publish_view
+from tallyhouse.sources.store import Store
 from tallyhouse.threads import run_together
 
+log = logging.getLogger(__name__)
+
 
 def build_warehouse(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Audit the whole raw feeds, load the star schema from them and publish its views.
+    """Audit the whole raw feeds, load the star schema from them and publish it with its views.
 
-    Returns the name, kind and row count of each table and view. A rerun rebuilds the facts, and
-    keeps the users and step ids that are already stored.
+    Returns the name, kind and row count of each table and view. A rerun leaves what a first run on
+    the same feeds would, except that remaining steps keep their ids. Nothing is loaded unless both
+    audits were written.
     """
     raw = RawTables(spark, input_dir)
     store = Store(spark, output_dir)
-    warehouse = Warehouse(store)
     run_together(
         lambda: store.replace("audit_bad_values", audit.profile_quality(raw)),
         lambda: store.replace("audit_repeated_keys", audit.find_duplicate_keys(raw)),
-        lambda: warehouse.load(warehouse.next_batch(), raw.read, whole=True),
-    )
-    objects = {"table": warehouse.tables(), "view": warehouse.publish_views()}
-    return stack(
-        rows.agg(
-            F.lit(name).alias("object_name"),
-            F.lit(kind).alias("object_kind"),
-            F.count("*").alias("row_count"),
-        )
-        for kind, named in objects.items()
-        for name, rows in named.items()
     )
+    warehouse = Warehouse(store)
+    batch = warehouse.rebuild(raw.read)
+    log.info("built %s as batch %d; number the next delivery %d", output_dir, batch, batch + 1)
+    return count_rows(spark, warehouse.publish())
 
 
 def load_batch(spark: SparkSession, input_dir: str, output_dir: str, batch: int) -> DataFrame:
-    """Merge one numbered delivery of the four feeds into the warehouse.
+    """Merge one numbered delivery of the four feeds into the warehouse, and publish that.
 
-    Returns the warehouse's users with their row counts.
+    Returns how many rows of each table the batch loaded, rejected or retracted. A number that was
+    used for other rows is refused.
     """
     warehouse = Warehouse(Store(spark, output_dir))
     warehouse.load(batch, RawTables(spark, input_dir).read)
-    return warehouse.user_inventory()
+    warehouse.publish()
+    return warehouse.changes(batch)
 
 
 def backfill(
@@ -57,24 +55,31 @@ def backfill(
 ) -> DataFrame:
     """Load the raw feeds in order of receipt, starting a new batch on each of the `cuts`.
 
-    Returns the warehouse's users with their row counts.
+    Returns the warehouse's users with their row counts. Batches are numbered from 1, so a rerun
+    resumes only if the feeds and cuts give the same batches, and is refused otherwise.
     """
-    raw = RawTables(spark, input_dir)
     warehouse = Warehouse(Store(spark, output_dir))
-    for batch, (start, end) in enumerate(pairwise([None, *sorted(cuts), None]), start=1):
-        warehouse.load(batch, partial(_received_between, raw, start, end))
+    for batch, read_feed in enumerate(deliveries(RawTables(spark, input_dir), cuts), start=1):
+        warehouse.load(batch, read_feed)
+    warehouse.publish()
     return warehouse.user_inventory()
 
 
 def query_warehouse(spark: SparkSession, warehouse_dir: str, statement: str) -> DataFrame:
-    """Run Spark SQL on the tables, views and `rejected_<feed>` rows of a loaded warehouse."""
-    warehouse = Warehouse(Store(spark, warehouse_dir, create=False))
-    warehouse.publish_views()
-    for feed, rows in warehouse.rejects().items():
-        publish_view(f"rejected_{feed}", rows)
+    """Run Spark SQL on the tables, views and `rejected_<feed>` rows of a loaded warehouse.
+
+    The warehouse is published first, so this also works where no metastore keeps the catalog.
+    """
+    Warehouse(Store(spark, warehouse_dir, create=False)).publish()
     return spark.sql(statement)
 
 
+def deliveries(raw: RawTables, cuts: Sequence[date]) -> list[Callable[[str], DataFrame]]:
+    """Readers of the feeds as received before the first of the `cuts`, then until the next, etc."""
+    spans = pairwise([None, *sorted(cuts), None])
+    return [partial(_received_between, raw, start, end) for start, end in spans]
+
+
 def _received_between(raw: RawTables, start: date | None, end: date | None, feed: str) -> DataFrame:
     rows = raw.read(feed)
     if start is not None:

@@ -49,8 +49,12 @@ class Fact:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Accepted rows with exactly the declared columns and types."""
-        typed = [f"try_cast({name} AS {kind}) AS {name}" for name, kind in self.columns.items()]
-        return rows.selectExpr(*typed)
+        return rows.selectExpr(*self.typed_columns)
+
+    @property
+    def typed_columns(self) -> list[str]:
+        """SQL for each column with its declared type."""
+        return [f"try_cast({name} AS {kind}) AS {name}" for name, kind in self.columns.items()]
 
     @property
     def ties(self) -> list[str]:

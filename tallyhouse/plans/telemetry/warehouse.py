@@ -1,16 +1,17 @@
-"""The stored star schema: loading it, whole or batch by batch, and publishing its views."""
+"""The stored star schema: loading it, whole or batch by batch, and publishing it."""
 
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import flag_violations
 from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.ordering import number_rows
-from tallyhouse.plans.telemetry import funnels, metrics
-from tallyhouse.plans.telemetry.feeds import INSTALLS, ONBOARDING
+from tallyhouse.operators.quality import checksum
+from tallyhouse.operators.sizing import broadcast_if_small
+from tallyhouse.plans.telemetry.feeds import FEEDS, INSTALLS, ONBOARDING
 from tallyhouse.plans.telemetry.star import (
     FACT_FTUE,
     FACT_SESSIONS,
@@ -20,13 +21,19 @@ from tallyhouse.plans.telemetry.star import (
     step_rows,
     user_rows,
 )
-from tallyhouse.sources.batched import BatchedTable, PartitionedTable
-from tallyhouse.sources.store import Store, publish_view
+from tallyhouse.plans.telemetry.views import METRIC_VIEWS
+from tallyhouse.sources.batched import AmendedTable, BatchedTable
+from tallyhouse.sources.catalog import publish_table, publish_view, register_files
+from tallyhouse.sources.files import Folder
+from tallyhouse.sources.scratch import cached
+from tallyhouse.sources.store import Store
 from tallyhouse.threads import run_together
 
+STEP_KEY = ["ftue_steps", "action_order"]
+
 
 class UserDimension:
-    """`dim_users`, to which users are only ever added, and the installs that it turned away."""
+    """`dim_users`, to which a delivery only adds users, and the installs that it turned away."""
 
     def __init__(self, store: Store) -> None:
         self.table = BatchedTable(
@@ -40,12 +47,14 @@ class UserDimension:
         )
 
     def load(self, batch: int, raw_installs: DataFrame, whole: bool = False) -> None:
-        """Add the users not stored yet. `whole` says that these are all installs ever received."""
-        unseen = user_rows(raw_installs).join(self.table.read(before=batch), "usr_id", "left_anti")
+        """Add the users not stored yet or, with `whole`, replace all by those of these installs."""
+        users = user_rows(raw_installs)
+        if not whole:
+            users = users.join(self.table.read(before=batch), "usr_id", "left_anti")
         checked = flag_violations(INSTALLS.valid(raw_installs), USER_CONSTRAINTS)
         rejected = checked.where(F.col("violations").isNotNull())
         run_together(
-            partial(self.table.write, batch, unseen),
+            partial(self.table.write, batch, users, replace=whole),
             partial(self.rejects.write, batch, rejected, replace=whole),
         )
 
@@ -55,24 +64,28 @@ class UserDimension:
 
 
 class StepDimension:
-    """`dim_ftue_steps`, in which a step keeps its surrogate id for good."""
+    """`dim_ftue_steps`, in which a step keeps its surrogate id for as long as it is there."""
 
     def __init__(self, store: Store) -> None:
         self.table = BatchedTable(
             store, "dim_ftue_steps", "ftue_step_id int, ftue_steps string, action_order smallint"
         )
 
-    def load(self, batch: int, raw_onboarding: DataFrame) -> None:
-        """Add the steps not stored yet, numbering them on from the largest id."""
+    def load(self, batch: int, raw_onboarding: DataFrame, whole: bool = False) -> None:
+        """Add the steps not stored yet, numbering them on from the largest id.
+
+        With `whole` these are all events ever received, and steps that they lack are removed.
+        """
         if self.table.has(batch):
             return
-        stored = self.read()
-        unseen = step_rows(raw_onboarding).join(stored, ["ftue_steps", "action_order"], "left_anti")
+        stored, steps = self.read(), step_rows(raw_onboarding)
         largest_id = stored.agg(F.coalesce(F.max("ftue_step_id"), F.lit(0))).scalar()
-        numbered = number_rows(unseen, "ftue_step_id").withColumn(
+        rows = number_rows(steps.join(stored, STEP_KEY, "left_anti"), "ftue_step_id").withColumn(
             "ftue_step_id", (F.col("ftue_step_id") + largest_id).cast("int")
         )
-        self.table.write(batch, numbered)
+        if whole:
+            rows = rows.unionByName(stored.join(steps, STEP_KEY, "left_semi"))
+        self.table.write(batch, rows, replace=whole)
 
     def read(self) -> DataFrame:
         """The stored steps."""
@@ -82,10 +95,9 @@ class StepDimension:
 class FactTable:
     """A stored fact, and beside it the candidates that broke a constraint.
 
-    One pass writes both, as `status` partitions. Rejected rows stay in play: they still displace
-    later events of their key, and one that only lacks its user loads when the install arrives.
-    Rows are partitioned by month of receipt, since wrong device clocks would scatter event times
-    over decades, and sorted by event time so that scans of a period can skip row groups.
+    One pass writes both, as `status` partitions, sorted by event time so that scans of a period
+    can skip row groups. Rejected rows stay in play: they still displace later events of their key,
+    and one that only lacks its user loads when the install arrives.
     """
 
     def __init__(self, store: Store, fact: Fact, users: UserDimension) -> None:
@@ -95,30 +107,40 @@ class FactTable:
         columns = [
             f"{name} {'int' if kind == 'smallint' else kind}" for name, kind in fact.columns.items()
         ]
-        self.table = PartitionedTable(
-            store,
-            fact.name,
-            f"{', '.join(columns)}, received_at timestamp_ntz, violations string, "
-            "received_month int, status string",
-            partition_by=["received_month", "status"],
-        )
+        schema = f"{', '.join(columns)}, received_at timestamp_ntz, violations string"
+        self.table = AmendedTable(store, fact.name, schema, fact.feed.key, sort_by=["event_time"])
 
     def load(self, batch: int, raw_events: DataFrame, whole: bool = False) -> None:
         """Merge events into the table, once the users of the same batch are loaded.
 
-        With `whole` they are all events ever received, and replace what is stored.
+        Only what changes is written: events that are the earliest of their key so far, and rows
+        whose user has now arrived. With `whole`, the events replace all that is stored.
         """
         if self.table.has(batch):
             return
         events = self.fact.events(raw_events, "received_at")
         if whole or self.table.is_new():
-            self.table.write(batch, self._sift(batch, events, raw_events), replace=True)
+            candidates = self.fact.candidates(events, verify=True)
+            self.table.write(batch, self._checked(batch, candidates, raw_events), replace=True)
             return
-        stored = self.table.read()
-        months = self._months_affected(batch, raw_events, stored)
-        reopened = stored.where(F.col("received_month").isin(months)).select(*events.columns)
-        merged = self._sift(batch, events.unionByName(reopened), stack([raw_events, reopened]))
-        self.table.rewrite(batch, months, merged)
+
+        key, stored = self.table.keys, self.table.read_with_batch()
+        arriving = broadcast_if_small(raw_events.select(key))
+        rejected = stored.where(F.col("status") == "rejected")
+        released = lookup(rejected, self.users.read_batch(batch), ["usr_id"], "left_semi")
+        rivals = stored.join(arriving, key, "left_semi")
+        reopened = stack([rivals, released.join(arriving, key, "left_anti")])
+        with cached(reopened.select(*events.columns, "batch", "violations")) as before:
+            entrants = stack([before.drop("violations"), events.withColumn("batch", F.lit(batch))])
+            winners = self.fact.candidates(entrants, verify=True)
+            with cached(self._checked(batch, winners, stack([raw_events, before]))) as after:
+                verdict = F.struct(*key, "batch", "violations")
+
+                def minus(rows: DataFrame, others: DataFrame) -> DataFrame:
+                    theirs = others.select(verdict.alias("verdict"))
+                    return rows.join(theirs, verdict == F.col("verdict"), "left_anti")
+
+                self.table.amend(batch, minus(after, before), retracted=minus(before, after))
 
     def read(self) -> DataFrame:
         """The fact's rows."""
@@ -126,43 +148,39 @@ class FactTable:
 
     def rejected(self) -> DataFrame:
         """The rows set aside, each with its `violations`."""
-        rows = self.table.read().where(F.col("status") == "rejected")
-        return rows.drop("received_month", "status")
+        return self.table.read().where(F.col("status") == "rejected").drop("status")
+
+    def publish(self) -> None:
+        """Publish the fact under its name, and the rows set aside as `rejected_<feed>`."""
+        files = register_files(self.table)
+        current = f"""{files} AS stored
+            ANTI JOIN (SELECT * FROM {files} WHERE status = 'retracted') AS retraction
+            ON {self.table.retraction_rule}"""
+        views = {
+            self.fact.name: (self.fact.typed_columns, "loaded"),
+            f"rejected_{self.fact.feed.name}": (
+                [*self.fact.columns, "received_at", "violations"],
+                "rejected",
+            ),
+        }
+        for name, (columns, status) in views.items():
+            statement = f"SELECT {', '.join(columns)} FROM {current} WHERE status = '{status}'"
+            publish_view(self.table.spark, name, statement)
 
-    def _sift(self, batch: int, events: DataFrame, like: DataFrame) -> DataFrame:
-        """The events that survive deduplication, with their status and in the order of storage."""
-        candidates = self.fact.candidates(events, verify=True)
+    def _checked(self, batch: int, candidates: DataFrame, like: DataFrame) -> DataFrame:
+        """The candidates with their `violations` and `status`."""
         users = self.users.read(before=batch + 1)
         status = F.when(F.col("violations").isNull(), "loaded").otherwise("rejected")
-        return (
-            flag_violations(candidates, self.fact.constraints, users, like)
-            .withColumns({"received_month": _received_month(), "status": status})
-            .sortWithinPartitions("received_month", "status", "event_time")
-        )
-
-    def _months_affected(self, batch: int, raw_events: DataFrame, stored: DataFrame) -> list[int]:
-        """The months that get new events, hold their rivals, or hold rows of the new users."""
-        receiving = _months_of(raw_events.withColumn("received_month", _received_month()))
-        others = stored.where(~F.col("received_month").isin(receiving))
-        key = list(self.fact.feed.key)
-        rivals = others.join(raw_events.select(key).distinct(), key, "left_semi")
-        rejected = others.where(F.col("status") == "rejected")
-        waiting = lookup(rejected, self.users.read_batch(batch), ["usr_id"], "left_semi")
-        return receiving if others.isEmpty() else receiving + _months_of(stack([rivals, waiting]))
-
-
-def _months_of(rows: DataFrame) -> list[int]:
-    return [month for (month,) in rows.select("received_month").distinct().collect()]
-
-
-def _received_month() -> Column:
-    return F.coalesce(F.year("received_at") * 100 + F.month("received_at"), F.lit(0))
+        flagged = flag_violations(candidates, self.fact.constraints, users, like)
+        return flagged.withColumn("status", status)
 
 
 class Warehouse:
     """The five tables of the star in one store."""
 
     def __init__(self, store: Store) -> None:
+        self.spark = store.spark
+        self.deliveries = Folder(store.spark, store.path("_deliveries"))
         self.users = UserDimension(store)
         self.steps = StepDimension(store)
         self.sessions = FactTable(store, FACT_SESSIONS, self.users)
@@ -174,31 +192,31 @@ class Warehouse:
         """A batch number that no load, finished or interrupted, has stored anything under."""
         return max(self._next_batches())
 
-    def _next_batches(self) -> set[int]:
-        """Where the tables stand; they differ only after an interrupted load."""
-        tables = [part.table for part in (self.users, self.steps, *self.facts)]
-        return {table.next_batch() for table in (*tables, self.users.rejects)}
+    def load(self, batch: int, read_feed: Callable[[str], DataFrame]) -> None:
+        """Load the dimensions and then the facts from one delivery of each feed, given by name.
 
-    def load(self, batch: int, read_feed: Callable[[str], DataFrame], whole: bool = False) -> None:
-        """Load the dimensions and then the facts from one batch of each feed, given by name.
-
-        Batch numbers are positive and rise. Tables that already hold the batch skip it, so the
-        same call both resumes an interrupted load and makes a replay harmless. With `whole`, the
-        feeds are complete and the facts are rebuilt from them.
+        Batch numbers are positive and rise. A number belongs to the rows that were first loaded
+        under it: the same rows again resume an interrupted load or else change nothing, and any
+        others are refused.
         """
         positions = self._next_batches()
-        if len(positions) > 1 and batch >= max(positions) and not whole:
+        if len(positions) > 1 and batch >= max(positions):
             raise ValueError(f"batch {max(positions) - 1} was interrupted; load it again first")
-        run_together(
-            partial(self.users.load, batch, read_feed(INSTALLS.name), whole),
-            partial(self.steps.load, batch, read_feed(ONBOARDING.name)),
-        )
-        run_together(
-            *[
-                partial(table.load, batch, read_feed(table.fact.feed.name), whole)
-                for table in self.facts
-            ]
-        )
+        delivered = checksum(*[read_feed(feed.name) for feed in FEEDS])
+        if batch >= max(positions):
+            self.deliveries.write_text(str(batch), delivered)
+        elif self.deliveries.read_text(str(batch)) != delivered:
+            raise ValueError(
+                f"batch {batch} is taken by other rows; the next free number is {max(positions)}"
+            )
+        self._load(batch, read_feed, whole=False)
+
+    def rebuild(self, read_feed: Callable[[str], DataFrame]) -> int:
+        """Replace every table by what the complete feeds give; return the batch number taken."""
+        batch = self.next_batch()
+        self.deliveries.write_text(str(batch), "rebuild")
+        self._load(batch, read_feed, whole=True)
+        return batch
 
     def tables(self) -> dict[str, DataFrame]:
         """The dimensions and facts by name, as stored."""
@@ -209,28 +227,33 @@ class Warehouse:
         events = {table.fact.feed.name: table.rejected() for table in self.facts}
         return {INSTALLS.name: self.users.rejects.read(), **events}
 
-    def publish_views(self) -> dict[str, DataFrame]:
-        """Publish the metric views, and the tables under them, in this session."""
-        users, steps, sessions, onboarding, unlocks = (
-            publish_view(name, rows) for name, rows in self.tables().items()
-        )
-        stages = funnels.funnel_stages(sessions, onboarding, unlocks)
-        views = {
-            "vw_sessions_week1": metrics.week1_activity(users, sessions),
-            "vw_ftue_progress": metrics.step_progress(onboarding),
-            "vw_retention_cohort": metrics.cohort_retention(users, sessions),
-            "vw_funnel_conversion": funnels.funnel_conversion(users, stages),
-            "vw_daily_sessions": metrics.daily_sessions(users, sessions),
-            "vw_avg_session_length": metrics.avg_session_length(users, sessions),
-            "vw_toy_unlock_summary": metrics.unlock_summary(users, unlocks),
-            "vw_retention_by_ftue": metrics.retention_by_onboarding(
-                users, sessions, onboarding, steps
-            ),
-            "vw_platform_comparison": metrics.platform_comparison(users, sessions, unlocks),
-            "vw_hourly_sessions_heatmap": metrics.activity_heatmap(sessions),
-            "vw_user_features": metrics.user_features(users, sessions, onboarding, steps, unlocks),
+    def publish(self) -> dict[str, str]:
+        """Publish the tables, the rejected rows and the metric views in the current database.
+
+        Returns the name of each of the star's objects with its kind, `table` or `view`.
+        """
+        for table in (self.users.table, self.users.rejects, self.steps.table):
+            publish_table(table)
+        for fact in self.facts:
+            fact.publish()
+        for name, statement in METRIC_VIEWS.items():
+            publish_view(self.spark, name, statement)
+        tables = [part.table.name for part in (self.users, self.steps, *self.facts)]
+        return dict.fromkeys(tables, "table") | dict.fromkeys(METRIC_VIEWS, "view")
+
+    def changes(self, batch: int) -> DataFrame:
+        """How many rows of each table a batch loaded, rejected or retracted."""
+        statuses = {
+            self.users.table: F.lit("loaded"),
+            self.users.rejects: F.lit("rejected"),
+            self.steps.table: F.lit("loaded"),
+            **{fact.table: F.col("status") for fact in self.facts},
         }
-        return {name: publish_view(name, rows) for name, rows in views.items()}
+        rows = stack(
+            table.read_batch(batch).select(F.lit(table.name), status).toDF("table_name", "status")
+            for table, status in statuses.items()
+        )
+        return rows.groupBy(rows.columns).agg(F.count("*").alias("row_count")).sort(rows.columns)
 
     def user_inventory(self) -> DataFrame:
         """Each stored user with the batch that added them and their rows in each fact."""
@@ -241,3 +264,20 @@ class Warehouse:
         counts = rows.groupBy("usr_id").agg(*[F.count(name).alias(name) for name in facts])
         users = self.users.table.read_with_batch().withColumnRenamed("batch", "load_batch")
         return users.join(counts, "usr_id", "left").fillna(0, subset=list(facts))
+
+    def _next_batches(self) -> set[int]:
+        """Where the tables stand; they differ only after an interrupted load."""
+        tables = [part.table for part in (self.users, self.steps, *self.facts)]
+        return {table.next_batch() for table in (*tables, self.users.rejects)}
+
+    def _load(self, batch: int, read_feed: Callable[[str], DataFrame], whole: bool) -> None:
+        run_together(
+            partial(self.users.load, batch, read_feed(INSTALLS.name), whole),
+            partial(self.steps.load, batch, read_feed(ONBOARDING.name), whole),
+        )
+        run_together(
+            *[
+                partial(table.load, batch, read_feed(table.fact.feed.name), whole)
+                for table in self.facts
+            ]
+        )

@@ -1,178 +1,258 @@
 """Parquet tables that are loaded in numbered batches and survive interrupted or replayed loads.
 
-Each batch is written to its own folder, `batch=<n>`, and counts only once a marker file is put
-there. A marked folder is never touched again, so readers always see whole batches, a failed batch
-can simply be written again, and a replayed one is skipped.
+Each batch is written to its own folder, `batch=<n>`, and counts only once a commit file is put
+there. That file lists the folders that then make up the table, so a reader opens one file however
+many batches there were. A listed folder is never touched again: readers always see whole batches,
+a failed batch can simply be written again, and a replayed one is skipped.
+
+Recent folders are merged once there are enough of them of about one size. A row is thus rewritten,
+and a table has folders, only in proportion to the logarithm of its number of batches.
 """
 
+import json
 import logging
-import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.dedupe import first_per_key
+from tallyhouse.operators.joins import stack
+from tallyhouse.operators.sizing import is_small
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.store import Store
 
-ADDS_MARK = "_COMMIT_ADD"
-REPLACES_MARK = "_COMMIT_REPLACE"
+COMMIT_FILE = "_COMMIT"
+# Names the batch whose commit was begun last, and the one before it.
+LATEST_FILE = "_LATEST"
+FOLDERS_PER_MERGE = 12
+RETRACTED = "retracted"
 
 log = logging.getLogger(__name__)
 
 
-def _number_of(folder: str) -> int:
-    return int(folder.removeprefix("batch="))
+@dataclass(frozen=True)
+class Commit:
+    """A stored batch, the one before it, and the table's folders with their bytes, oldest first."""
+
+    batch: int
+    previous: int | None
+    folders: dict[str, int]
+
+
+def _batches_in(folder: str) -> list[int]:
+    """The one number in `batch=7`, or the first and last of a merged `batch=3-14`."""
+    return [int(number) for number in folder.removeprefix("batch=").split("-")]
 
 
 class BatchedTable:
     """A table to which each batch adds rows, unless it replaces all that came before."""
 
     def __init__(
-        self, store: Store, name: str, schema: str, partition_by: Sequence[str] = ()
+        self,
+        store: Store,
+        name: str,
+        schema: str,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
     ) -> None:
         self.spark = store.spark
         self.name = name
-        self.schema = schema
+        self.file_schema = f"{schema}, batch_number int, batch string"
         self.partition_by = list(partition_by)
+        self.file_order = [*partition_by, *sort_by]
         self.folder = Folder(store.spark, store.path(name))
 
     def is_new(self, before: int | None = None) -> bool:
         """Whether no batch is stored yet, or none was before a given one."""
-        return not self._marks(before)
+        return self._newest(before) is None
 
     def next_batch(self) -> int:
         """The lowest positive number that comes after every stored batch."""
-        return max(self._marks(), default=0) + 1
+        newest = self._newest()
+        return newest.batch + 1 if newest else 1
 
     def has(self, batch: int) -> bool:
         """Whether the batch is stored. It is an error to ask for one that was passed over."""
-        marks = self._marks()
-        if batch not in marks and batch < max(marks, default=batch):
-            raise ValueError(f"{self.name} is at batch {max(marks)}; {batch} comes too late")
-        return batch in marks
+        newest = self._newest()
+        if newest is None or newest.batch < batch:
+            return False
+        if self._read_commit(batch) is None:
+            raise ValueError(f"{self.name} is at batch {newest.batch}; {batch} comes too late")
+        return True
 
     def write(self, batch: int, rows: DataFrame, replace: bool = False) -> None:
         """Store a batch, unless it is stored already."""
+        if batch < 0:
+            raise ValueError("a batch number must not be negative")
         if not self.has(batch):
-            self._write_files(batch, rows)
+            self._write_files(f"batch={batch}", rows.withColumn("batch", F.lit(batch)))
             self._commit(batch, replace)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was just before a batch."""
-        return self._scan(self._live_folders(before)).drop("batch")
+        return self._current(self.live_folders(before)).drop("batch")
 
     def read_with_batch(self) -> DataFrame:
-        """The stored rows, each with the `batch` that wrote it."""
-        return self._scan(self._live_folders())
+        """The table's rows, each with the `batch` that wrote it."""
+        return self._current(self.live_folders())
 
     def read_batch(self, batch: int) -> DataFrame:
-        """The rows that one stored batch wrote."""
-        return self._scan([f"batch={batch}"]).drop("batch")
+        """The rows that one stored batch wrote, or what a merge has left of them."""
+        spans = {folder: _batches_in(folder) for folder in self.live_folders()}
+        holding = [folder for folder, span in spans.items() if span[0] <= batch <= span[-1]]
+        return self._scan(holding).where(F.col("batch") == batch).drop("batch")
+
+    def live_folders(self, before: int | None = None) -> list[str]:
+        """The folders that make up the table, oldest first."""
+        newest = self._newest(before)
+        return list(newest.folders) if newest else []
 
     def superseded_folders(self) -> list[str]:
-        """The batch folders that no longer hold any of the table, for an operator to clear away.
+        """The folders whose Parquet files are no longer needed, for an operator to clear away.
 
         They are not removed here, as a running reader may still be using one.
         """
-        live = {folder.partition("/")[0] for folder in self._live_folders()}
-        newest = self.next_batch() - 1
+        live, newest = self.live_folders(), self.next_batch() - 1
         return [
             f"{self.folder.path}/{folder}"
             for (folder,) in self.folder.find("batch=*")
-            if folder not in live and _number_of(folder) < newest
+            if folder not in live and _batches_in(folder)[-1] < newest
         ]
 
-    def _marks(self, before: int | None = None) -> dict[int, str]:
-        found = self.folder.find("batch=*/_COMMIT_*")
-        marks = {_number_of(folder): mark for folder, mark in found}
-        return {n: mark for n, mark in marks.items() if before is None or n < before}
+    def _current(self, folders: Sequence[str]) -> DataFrame:
+        """The rows that count among those in the folders."""
+        return self._scan(folders)
 
-    def _live_folders(self, before: int | None = None) -> list[str]:
-        """The folders that make up the table, oldest first."""
-        marks = self._marks(before)
-        first = max((n for n, mark in marks.items() if mark == REPLACES_MARK), default=-math.inf)
-        return [f"batch={n}" for n in sorted(marks) if n >= first]
+    def _merged(self, folders: Sequence[str]) -> DataFrame:
+        """The rows that can take the place of the table's last folders."""
+        return self._current(folders)
+
+    def _newest(self, before: int | None = None) -> Commit | None:
+        if latest := self.folder.read_text(LATEST_FILE):
+            numbers = json.loads(latest)
+        else:
+            marked = self.folder.find(f"batch=*/{COMMIT_FILE}")
+            numbers = sorted((_batches_in(folder)[0] for folder, _ in marked), reverse=True)
+        commit = next(filter(None, map(self._read_commit, numbers)), None)
+        while commit and before is not None and commit.batch >= before:
+            commit = self._read_commit(commit.previous)
+        return commit
+
+    def _read_commit(self, batch: int | None) -> Commit | None:
+        text = batch is not None and self.folder.read_text(f"batch={batch}/{COMMIT_FILE}")
+        return Commit(**json.loads(text)) if text else None
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        schema = f"{self.schema}, batch int"
-        if not folders:
-            no_rows = F.inline(F.lit(None).cast(f"array<struct<{schema}>>"))
-            return self.spark.range(0).select(no_rows).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*[f"{self.folder.path}/{folder}" for folder in folders])
-
-    def _write_files(self, batch: int, rows: DataFrame) -> None:
+        if folders:
+            reader = self.spark.read.schema(self.file_schema).option("basePath", self.folder.path)
+            rows = reader.parquet(*[f"{self.folder.path}/{folder}" for folder in folders])
+        else:
+            no_rows = F.inline(F.lit(None).cast(f"array<struct<{self.file_schema}>>"))
+            rows = self.spark.range(0).select(no_rows).limit(0)
+        return rows.drop("batch").withColumnRenamed("batch_number", "batch")
+
+    def _write_files(self, folder: str, rows: DataFrame) -> None:
+        rows = rows.withColumnRenamed("batch", "batch_number")
+        writer = (rows.sortWithinPartitions(self.file_order) if self.file_order else rows).write
         # Static mode also clears partitions that only an interrupted attempt wrote.
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(self.partition_by).parquet(f"{self.folder.path}/batch={batch}")
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(self.partition_by).parquet(f"{self.folder.path}/{folder}")
 
     def _commit(self, batch: int, replace: bool) -> None:
-        self.folder.touch(f"batch={batch}/{REPLACES_MARK if replace else ADDS_MARK}")
+        newest, own = self._newest(), f"batch={batch}"
+        earlier = self._compacted(newest.folders) if newest and not replace else {}
+        commit = Commit(batch, newest and newest.batch, {**earlier, own: self.folder.size(own)})
+        self.folder.write_text(LATEST_FILE, json.dumps([commit.batch, commit.previous]))
+        self.folder.write_text(f"{own}/{COMMIT_FILE}", json.dumps(asdict(commit)))
         log.info("stored batch %d of %s", batch, self.folder.path)
 
+    def _compacted(self, folders: dict[str, int]) -> dict[str, int]:
+        """The folders, with the longest tail merged of which the first is only a small part."""
+        names, sizes = list(folders), list(folders.values())
+        for first in range(len(names) - FOLDERS_PER_MERGE + 1):
+            if sizes[first] * FOLDERS_PER_MERGE / 2 <= sum(sizes[first:]):
+                merged = f"batch={_batches_in(names[first])[0]}-{_batches_in(names[-1])[-1]}"
+                self._write_files(merged, self._merged(names[first:]))
+                return {**dict(zip(names[:first], sizes)), merged: self.folder.size(merged)}
+        return folders
 
-class PartitionedTable(BatchedTable):
-    """A table in which a batch rewrites whole partitions of the first partition column.
 
-    Reading is a plain scan of the newest copy of each partition. This suits tables that are read
-    more often than they are loaded.
+class AmendedTable(BatchedTable):
+    """A table, partitioned by a `status` column, in which a batch can also retract earlier rows.
+
+    A retraction is a small row that `voids` the rows of one key and batch, so a batch writes no
+    more than it changes. Readers subtract retractions until a merge has applied them.
+    This suits large tables of which few rows ever change.
     """
 
-    def rewrite(self, batch: int, partitions: Iterable[object], rows: DataFrame) -> None:
-        """Make `rows` the new contents of the given partitions, emptying those without rows."""
-        if not self.has(batch):
-            self._write_files(batch, rows)
-            for value in partitions:
-                self.folder.make_folder(f"batch={batch}/{self.partition_by[0]}={value}")
-            self._commit(batch, replace=False)
+    def __init__(
+        self, store: Store, name: str, schema: str, keys: Sequence[str], sort_by: Sequence[str] = ()
+    ) -> None:
+        super().__init__(store, name, f"{schema}, voids int, status string", ["status"], sort_by)
+        self.keys = list(keys)
+
+    @property
+    def retraction_rule(self) -> str:
+        """The SQL condition under which a `retraction` applies to a `stored` row."""
+        same_key = [f"stored.{key} <=> retraction.{key}" for key in self.keys]
+        return " AND ".join([*same_key, "stored.batch_number = retraction.voids"])
+
+    def amend(self, batch: int, rows: DataFrame, retracted: DataFrame) -> None:
+        """Add `rows`, and void the `retracted` ones, which come from `read_with_batch`."""
+        voids = retracted.select(*self.keys, F.col("batch").alias("voids")).distinct()
+        self.write(batch, stack([rows, voids.withColumn("status", F.lit(RETRACTED))]))
+
+    def _current(self, folders: Sequence[str]) -> DataFrame:
+        stored = self._scan(folders).where(F.col("status") != RETRACTED).drop("voids")
+        stored = stored.withColumnRenamed("batch", "batch_number").alias("stored")
+        retractions = self._retractions(folders).alias("retraction")
+        current = stored.join(retractions, F.expr(self.retraction_rule), "left_anti")
+        return current.withColumnRenamed("batch_number", "batch")
 
-    def _live_folders(self, before: int | None = None) -> list[str]:
-        age = {folder: place for place, folder in enumerate(super()._live_folders(before))}
-        found = self.folder.find(f"batch=*/{self.partition_by[0]}=*")
-        copies = sorted((copy for copy in found if copy[0] in age), key=lambda copy: age[copy[0]])
-        newest = {partition: batch for batch, partition in copies}
-        return [f"{batch}/{partition}" for partition, batch in newest.items()]
+    def _merged(self, folders: Sequence[str]) -> DataFrame:
+        pending = self._retractions(folders).where(F.col("voids") < _batches_in(folders[0])[0])
+        return stack([self._current(folders), pending])
+
+    def _retractions(self, folders: Sequence[str]) -> DataFrame:
+        """Read from their own partitions, so that Spark sees how small they are."""
+        partitions = [f"{folder}/status={RETRACTED}" for folder in folders]
+        return self._scan(list(filter(self.folder.has, partitions)))
 
 
 class KeyedTable(BatchedTable):
     """A table with one row per key, in which a batch inserts or replaces rows.
 
-    A batch stores only its own rows, and readers pick each key's current one: the newest, or the
-    first by the `prefer` columns. Every `compact_every` batches the table is written out whole,
-    which bounds that work. This suits tables that a stream updates many times an hour.
+    A batch stores only its own rows, at most one per key, and readers pick each key's current one:
+    the newest, or the first by the `prefer` columns. This suits tables that a stream updates many
+    times an hour.
     """
 
     def __init__(
-        self,
-        store: Store,
-        name: str,
-        schema: str,
-        keys: Sequence[str],
-        prefer: Sequence[str] = (),
-        compact_every: int = 32,
+        self, store: Store, name: str, schema: str, keys: Sequence[str], prefer: Sequence[str] = ()
     ) -> None:
         super().__init__(store, name, schema)
         self.keys = list(keys)
         self.prefer = list(prefer)
-        self.compact_every = compact_every
-
-    def upsert(self, batch: int, rows: DataFrame) -> None:
-        """Store a batch that has at most one row per key."""
-        folders = self._live_folders(before=batch)
-        if len(folders) < self.compact_every:
-            self.write(batch, rows)
-        else:
-            versions = self._scan(folders).unionByName(rows.withColumn("batch", F.lit(batch)))
-            self.write(batch, self._current(versions), replace=True)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current row of each key, now or just before a batch."""
-        folders = self._live_folders(before)
-        versions = self._scan(folders)
-        return self._current(versions) if len(folders) > 1 else versions.drop("batch")
-
-    def _current(self, versions: DataFrame) -> DataFrame:
-        newest_first = versions.withColumn("batch", -F.col("batch"))
-        return first_per_key(newest_first, self.keys, [*self.prefer, "batch"]).drop("batch")
+    def read_keys(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """As `read`, but only the `wanted` keys, whose rows are picked out before any grouping."""
+        versions = self._scan(self.live_folders(before))
+        return self._pick(versions.join(wanted, self.keys, "left_semi")).drop("batch")
+
+    def _current(self, folders: Sequence[str]) -> DataFrame:
+        base, changes = self._scan(folders[:1]), self._scan(folders[1:])
+        if len(folders) <= 1:
+            return base
+        if is_small(base) or not is_small(changes):
+            return self._pick(base.union(changes))
+        # The keys of a few changes are broadcast, so that the large first folder is not shuffled.
+        changed = changes.select(F.struct(*self.keys).alias("changed_key"))
+        is_changed = F.struct(*self.keys) == F.col("changed_key")
+        contested = base.join(changed, is_changed, "left_semi").union(changes)
+        return base.join(changed, is_changed, "left_anti").union(self._pick(contested))
+
+    def _pick(self, versions: DataFrame) -> DataFrame:
+        aged = versions.withColumn("age", -F.col("batch"))
+        return first_per_key(aged, self.keys, [*self.prefer, "age"]).drop("age")

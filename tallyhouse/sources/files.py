@@ -1,7 +1,9 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import re
+from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -21,24 +23,49 @@ class Folder:
         depth = pattern.count("/") + 1
         return [match.getPath().toString().split("/")[-depth:] for match in matches]
 
-    def size(self) -> int:
-        """The bytes in all files below the folder."""
-        return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
+    def qualified(self) -> str:
+        """The folder's path with its file system, which means the same from anywhere."""
+        return self._files.makeQualified(self._below("")).toString()
+
+    def has(self, name: str) -> bool:
+        """Whether a file or folder of this name is below the folder."""
+        return self._files.exists(self._below(name))
+
+    def size(self, name: str = "") -> int:
+        """The bytes in all files below the folder, or below one of its subfolders."""
+        return self._files.getContentSummary(self._below(name)).getLength()
+
+    def read_text(self, name: str) -> str | None:
+        """The contents of a small file below the folder, or None if there is no such file."""
+        if not self.has(name):
+            return None
+        with closing(self._files.open(self._below(name))) as file:
+            return bytes(file.readAllBytes()).decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small file below the folder. A reader finds it whole, or empty, or not at all."""
+        if self.has(name):
+            self._write(name, text)
+        else:
+            self._write(f"{name}.new", text)
+            self.rename(f"{name}.new", name)
 
     def touch(self, name: str) -> None:
         """Create an empty file below the folder."""
-        self._files.create(self._hadoop_path(f"{self.path}/{name}")).close()
-
-    def make_folder(self, name: str) -> None:
-        """Create a folder below this one, unless it is there."""
-        self._files.mkdirs(self._hadoop_path(f"{self.path}/{name}"))
+        self._write(name, "")
 
     def rename(self, name: str, new_name: str) -> None:
         """Give a file below the folder another name."""
-        old, new = (self._hadoop_path(f"{self.path}/{end}") for end in (name, new_name))
-        if not self._files.rename(old, new):
+        if not self._files.rename(self._below(name), self._below(new_name)):
             raise OSError(f"could not rename {name} to {new_name} in {self.path}")
 
     def remove(self) -> None:
         """Delete the folder. This is only for one that the running job has made itself."""
-        self._files.delete(self._hadoop_path(self.path), True)
+        self._files.delete(self._below(""), True)
+
+    def _below(self, name: str) -> JavaObject:
+        return self._hadoop_path(f"{self.path}/{name}")
+
+    def _write(self, name: str, text: str) -> None:
+        with closing(self._files.create(self._below(name))) as file:
+            file.write(text.encode())

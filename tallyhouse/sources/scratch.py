@@ -43,6 +43,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors for the length of a block. Lost ones are computed again."""
+    try:
+        df.persist().count()
+        yield df
+    finally:
+        df.unpersist()
+
+
 def materialise(df: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once and continue from a new Parquet table in the shared folder.
 

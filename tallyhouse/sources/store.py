@@ -56,9 +56,3 @@ class Store:
         """Replace several tables that do not depend on one another, at the same time."""
         stored = run_together(*[partial(self.replace, *table) for table in tables.items()])
         return dict(zip(tables, stored))
-
-
-def publish_view(name: str, rows: DataFrame) -> DataFrame:
-    """Make the rows available to SQL under a name, replacing an earlier view; return the view."""
-    rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)

@@ -1,6 +1,6 @@
 """Jobs that keep a stored table current from a stream of raw files.
 
 Rows can arrive weeks late and in any order, and none may be lost, so no job sets a watermark.
-Running totals per hour or per user are kept in Spark's state store. Anything that grows with the
-number of events is kept in Parquet tables instead, where it costs no executor memory.
+Only running totals per hour are kept in Spark's state store. Anything that grows with the number
+of users or events is kept in Parquet tables instead, where it costs no executor memory.
 """

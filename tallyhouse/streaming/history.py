@@ -1,12 +1,17 @@
 """A stream's memory of past rows, kept on shared storage."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from itertools import pairwise
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.batched import BatchedTable
 from tallyhouse.sources.store import Store
 
 HOURS_PER_PARTITION = 28 * 24
+# Parquet is told of at most this many stretches of time, by which it skips row groups and pages.
+MAX_STRETCHES = 32
 
 
 class History:
@@ -14,31 +19,35 @@ class History:
 
     def __init__(self, store: Store, name: str, schema: str) -> None:
         schema = f"{schema}, hour bigint, period bigint"
-        self.table = BatchedTable(store, name, schema, partition_by=["period"])
+        self.table = BatchedTable(store, name, schema, partition_by=["period"], sort_by=["hour"])
 
     def add(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store a batch's rows and return them as read back."""
-        filed = rows.withColumn("period", _period()).sortWithinPartitions("period", "hour")
-        self.table.write(batch, filed)
+        period = F.floor(F.col("hour") / HOURS_PER_PARTITION)
+        self.table.write(batch, rows.withColumn("period", period))
         return self.table.read_batch(batch).drop("period")
 
-    def near(self, batch: int, hours: int = 0) -> DataFrame:
-        """Whole hours of earlier batches' rows, among them all within `hours` of this batch's.
+    def near(self, batch: int, rows: DataFrame, hours: int = 0) -> DataFrame:
+        """The rows of earlier batches whose hour is within `hours` of that of one of `rows`.
 
-        Partitions that the batch does not reach are skipped, and so are the row groups outside
-        its span of time.
+        The list of those hours, which the calendar bounds, is made a filter of the scan.
         """
         earlier = self.table.read(before=batch)
         if self.table.is_new(before=batch):
             return earlier.drop("period")
-        reach = F.explode(F.sequence(F.col("hour") - hours, F.col("hour") + hours)).alias("hour")
-        wanted = self.table.read_batch(batch).select("hour").distinct().select(reach)
-        periods, first, last = wanted.agg(
-            F.collect_set(_period()), F.min("hour"), F.max("hour")
-        ).first()
-        within_reach = F.col("period").isin(periods) & F.col("hour").between(first, last)
-        return earlier.where(within_reach).drop("period")
-
-
-def _period() -> Column:
-    return F.floor(F.col("hour") / HOURS_PER_PARTITION)
+        [touched] = rows.agg(F.collect_set("hour")).first()
+        wanted = sorted({hour + shift for hour in touched for shift in range(-hours, hours + 1)})
+        return earlier.where(_is_one_of(wanted) if wanted else "false").drop("period")
+
+
+def _is_one_of(hours: Sequence[int]) -> str:
+    """A condition for ascending hours that prunes partitions, then row groups, then rows."""
+    gaps = [gap for gap in pairwise(hours) if gap[1] - gap[0] > 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_STRETCHES - 1]
+    edges = sorted([hours[0], *(hour for gap in widest for hour in gap), hours[-1]])
+    stretches = [f"hour BETWEEN {first} AND {last}" for first, last in zip(edges[::2], edges[1::2])]
+    periods = {hour // HOURS_PER_PARTITION for hour in hours}
+    return (
+        f"period IN ({', '.join(map(str, periods))}) AND ({' OR '.join(stretches)}) "
+        f"AND hour IN ({', '.join(map(str, hours))})"
+    )

@@ -11,8 +11,9 @@ from tallyhouse.functions.times import SECONDS_PER_HOUR, elapsed_seconds, period
 from tallyhouse.operators.joins import stack
 from tallyhouse.operators.salting import salted_pairs
 from tallyhouse.plans.delivery.cleaning import clean_runs, is_delivered
-from tallyhouse.plans.loyalty.scheme import STANDARD_SCHEME, LoyaltyInputs, priced, sales_of
+from tallyhouse.plans.loyalty.scheme import STANDARD_SCHEME, members_of, priced, sales_of
 from tallyhouse.sources.batched import BatchedTable, KeyedTable
+from tallyhouse.sources.scratch import cached
 from tallyhouse.streaming.history import History
 from tallyhouse.streaming.job import StreamJob
 
@@ -51,7 +52,7 @@ class OrderPickups(StreamJob):
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
         new = self.history.add(batch, rows)
-        old = self.history.near(batch, hours=MAX_WAIT_HOURS)
+        old = self.history.near(batch, new, hours=MAX_WAIT_HOURS)
         self.table.write(batch, stack([_matches(new, stack([old, new])), _matches(old, new)]))
 
 
@@ -83,8 +84,8 @@ def _matches(line_events: DataFrame, run_events: DataFrame) -> DataFrame:
 class LoyaltyPoints(StreamJob):
     """Each customer's number of sales and balance of points.
 
-    The menu and the members are read afresh for each batch. A batch adds its earnings to the
-    balances as they stood before it, so replaying it credits nothing twice.
+    The menu, and the sign-ups of its own customers, are read afresh for each batch. A batch adds
+    its earnings to their balances as they stood before it, so replaying it credits nothing twice.
     """
 
     def open_table(self) -> KeyedTable:
@@ -95,12 +96,13 @@ class LoyaltyPoints(StreamJob):
         return sales_of(self.source("customer_orders")).where(F.col("customer_id").isNotNull())
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
-        shop = LoyaltyInputs(self.raw)
-        earned = STANDARD_SCHEME.earnings(priced(rows, shop.menu), shop.members)
-        balances = self.table.read(before=batch).join(earned, "customer_id", "left_semi")
-        updated = (
-            earned.unionByName(balances)
-            .groupBy("customer_id")
-            .agg(F.sum("sale_count").alias("sale_count"), F.sum("points").alias("points"))
-        )
-        self.table.upsert(batch, updated)
+        menu, signups = self.raw.read("menu"), self.raw.read("signups")
+        with cached(rows.select("customer_id").distinct()) as customers:
+            theirs = signups.join(customers.toDF("account_id"), "account_id", "left_semi")
+            earned = STANDARD_SCHEME.earnings(priced(rows, menu), members_of(theirs))
+            updated = (
+                earned.unionByName(self.table.read_keys(customers, before=batch))
+                .groupBy("customer_id")
+                .agg(F.sum("sale_count").alias("sale_count"), F.sum("points").alias("points"))
+            )
+            self.table.write(batch, updated)

@@ -13,6 +13,7 @@ from tallyhouse.plans.telemetry.feeds import LAUNCHES, ONBOARDING, at_stage
 from tallyhouse.plans.telemetry.star import FACT_SESSIONS, STEP_CONSTRAINTS
 from tallyhouse.sources.batched import BatchedTable, KeyedTable
 from tallyhouse.sources.schemas import RAW_SCHEMAS
+from tallyhouse.sources.scratch import cached
 from tallyhouse.streaming.history import History
 from tallyhouse.streaming.job import StreamJob
 from tallyhouse.threads import run_together
@@ -21,8 +22,6 @@ from tallyhouse.threads import run_together
 MAX_DELAY = "INTERVAL 24 HOURS"
 MAX_CLOCK_LEAD = "INTERVAL 1 HOUR"
 
-DEDUPE_SALTS = 256
-
 
 class SessionUpsert(StreamJob):
     """The earliest valid launch of each session; an earlier one replaces it whenever it comes."""
@@ -50,7 +49,7 @@ class SessionUpsert(StreamJob):
         )
         earliest = first_per_key(events, self.table.keys, self.table.prefer)
         run_together(
-            partial(self.table.upsert, batch, earliest),
+            partial(self.table.write, batch, earliest),
             partial(self.set_aside.write, batch, unusable),
         )
 
@@ -84,7 +83,7 @@ class QualityMonitor(StreamJob):
         )
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
-        self.table.upsert(batch, rows)
+        self.table.write(batch, rows)
 
 
 class HourlyActivity(StreamJob):
@@ -112,18 +111,30 @@ class HourlyActivity(StreamJob):
         )
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
-        seen = self.history.add(batch, rows).unionByName(self.history.near(batch))
+        with cached(rows.distinct()) as sessions:
+            earlier = self.history.near(batch, sessions)
+            unseen = self.history.add(batch, sessions.join(earlier, sessions.columns, "left_anti"))
         hours = (
-            seen.groupBy("hour", "usr_id")
+            unseen.unionByName(earlier)
+            .groupBy("hour", "usr_id")
             .agg(F.count_distinct("session_id").alias("sessions"))
             .groupBy(period_start(F.col("hour"), SECONDS_PER_HOUR).alias("hour_start"))
             .agg(F.count("*").alias("active_users"), F.sum("sessions").alias("active_sessions"))
         )
-        self.table.upsert(batch, hours)
+        self.table.write(batch, hours)
 
 
 class OnboardingState(StreamJob):
-    """Each user's first start, last finish, furthest step and number of steps finished."""
+    """Each user's first start, last finish, furthest step and number of steps finished.
+
+    A batch is merged with the stored rows of its own users. A step counts only the first time that
+    a user finishes it, so a row keeps a fixed size however many steps there are.
+    """
+
+    @cached_property
+    def finished_steps(self) -> BatchedTable:
+        """Each pair of a user and a step that they have finished, once."""
+        return BatchedTable(self.store, "finished_steps", "usr_id string, ftue_steps string")
 
     def open_table(self) -> KeyedTable:
         schema = (
@@ -134,29 +145,30 @@ class OnboardingState(StreamJob):
 
     def stream(self) -> DataFrame:
         in_range = F.col("action_order").between(*STEP_CONSTRAINTS.ranges["action_order"])
-        events = ONBOARDING.valid(self.source(ONBOARDING.name)).where(
+        return ONBOARDING.valid(self.source(ONBOARDING.name)).where(
             F.col("ftue_steps").isNotNull() & in_range
         )
-        # A step passes here only the first time that a user finishes it. Counting those keeps
-        # every state entry at a fixed size, where a set of steps per user could grow without end.
-        # A stream's deduplication does not combine before its shuffle, so a salted one goes first.
-        salt = F.spark_partition_id() % DEDUPE_SALTS
-        newly_finished = (
-            events.where(at_stage("finish"))
-            .select("usr_id", F.col("ftue_steps").alias("newly_finished"), salt.alias("salt"))
-            .dropDuplicates()
-            .dropDuplicates(["usr_id", "newly_finished"])
-        )
-        return (
-            stack([events, newly_finished])
-            .groupBy("usr_id")
-            .agg(
-                F.min(F.when(at_stage("start"), F.col("client_time"))).alias("first_start"),
-                F.max(F.when(at_stage("finish"), F.col("client_time"))).alias("last_finish"),
-                F.max(F.when(at_stage("finish"), F.col("action_order"))).alias("furthest_order"),
-                F.count("newly_finished").alias("steps_finished"),
-            )
-        )
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
-        self.table.upsert(batch, rows)
+        per_step = rows.groupBy("usr_id", "ftue_steps").agg(
+            F.min(F.when(at_stage("start"), F.col("client_time"))).alias("first_start"),
+            F.max(F.when(at_stage("finish"), F.col("client_time"))).alias("last_finish"),
+            F.max(F.when(at_stage("finish"), F.col("action_order"))).alias("furthest_order"),
+        )
+        with cached(per_step) as steps:
+            users = steps.select("usr_id")
+            finished = steps.where(F.isnotnull("last_finish")).select("usr_id", "ftue_steps")
+            known = self.finished_steps.read(before=batch).join(users, "usr_id", "left_semi")
+            self.finished_steps.write(batch, finished.join(known, finished.columns, "left_anti"))
+            gains = self.finished_steps.read_batch(batch).withColumn("steps_finished", F.lit(1))
+            merged = (
+                stack([self.table.read_keys(users, before=batch), steps, gains])
+                .groupBy("usr_id")
+                .agg(
+                    F.min("first_start").alias("first_start"),
+                    F.max("last_finish").alias("last_finish"),
+                    F.max("furthest_order").alias("furthest_order"),
+                    F.coalesce(F.sum("steps_finished"), F.lit(0)).alias("steps_finished"),
+                )
+            )
+            self.table.write(batch, merged)

@@ -18,6 +18,7 @@ from tallyhouse.plans.delivery import queries as delivery
 from tallyhouse.plans.housing import queries as housing
 from tallyhouse.plans.loyalty import queries as loyalty
 from tallyhouse.plans.outbreak import queries as outbreak
+from tallyhouse.plans.publishing import queries as publishing
 from tallyhouse.plans.telemetry import queries as telemetry
 from tallyhouse.sources.batched import BatchedTable
 from tallyhouse.sources.schemas import RAW_SCHEMAS
@@ -25,7 +26,7 @@ from tallyhouse.streaming import queries as streams
 
 QUERIES: list[Callable[[SparkSession, str], DataFrame]] = [
     function
-    for module in (telemetry, loyalty, delivery, outbreak, housing, streams)
+    for module in (telemetry, loyalty, delivery, outbreak, housing, publishing, streams)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 ]
@@ -123,6 +124,11 @@ def failing_commit(table: str, batch: int) -> Iterator[None]:
         yield
 
 
+def rows_written(folder: Path) -> int:
+    """The rows in all Parquet files below a folder, superseded ones included."""
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet"))
+
+
 def plan_of(df: DataFrame) -> str:
     """The physical plan; once the frame has been collected, the one that finally ran."""
     return df._jdf.queryExecution().executedPlan().toString()

@@ -2,7 +2,7 @@ from datetime import date
 
 import pytest
 
-from tallyhouse.plans.outbreak import coverage, queries, rates
+from tallyhouse.plans.outbreak import audit, coverage, queries, rates, series
 from tests.support import assert_rows, assert_same, frame, rows_of
 
 
@@ -50,3 +50,71 @@ def test_the_coverage_view_shows_the_latest_run(spark, small_dir, messy_dir):
     queries.outbreak_report_job(spark, small_dir)
     rows = queries.cumulative_coverage(spark, messy_dir)
     assert_same(spark.table(coverage.COVERAGE_VIEW), rows.drop("percent_vaccinated"))
+
+
+def test_the_audit_sees_every_kind_of_restatement_and_fall(spark):
+    reports = [
+        *[report(1, total_cases=5, total_deaths=2)] * 2,
+        *[report(2, total_cases=6, total_deaths=dead) for dead in (2, 3)],
+        *[report(3, total_cases=cases) for cases in (None, 7)],
+        report(7, total_cases=8, total_deaths=1),
+        report(8, total_cases=4, total_deaths=1),
+        report(1, location_name="There"),
+        report(1, location_name=None),
+    ]
+    assert_rows(
+        audit.reporting_audit(frame(spark, "deaths", reports)),
+        [("Here", 5, 3, 2, 2, 3), ("There", 1, 0, 0, 0, 0)],
+    )
+
+
+@pytest.fixture(scope="module")
+def deaths(spark):
+    """A repeated report, two locations that tie, one without a population, and a bloc."""
+    first, second = date(2022, 1, 1), date(2022, 1, 2)
+    rows = [
+        ("North", "B", first, 200, 40, 40, 10, 10),
+        *[("North", "A", first, 100, 20, 20, 5, 5)] * 2,
+        ("North", "A", second, 100, 10, -10, None, None),
+        ("South", "C", second, None, 0, 10, 1, 1),
+        (None, "World", first, 300, 300, 300, 300, 300),
+    ]
+    return frame(spark, "deaths", rows)
+
+
+def test_the_daily_series_keeps_repeats_and_has_no_rate_without_a_base(deaths):
+    first, second = date(2022, 1, 1), date(2022, 1, 2)
+    expected = [
+        *[("A", first, 100, 20, 20, 5, 25, 20)] * 2,
+        ("A", second, 100, 10, -10, None, None, 10),
+        ("B", first, 200, 40, 40, 10, 25, 20),
+        ("C", second, None, 0, 10, 1, None, None),
+    ]
+    assert rows_of(rates.daily_location_rates(deaths)) == expected
+    assert rows_of(rates.location_series(deaths)) == [row[:6] for row in expected]
+
+
+def test_rankings_go_by_the_peak_and_settle_ties_by_name(deaths):
+    infected = [("A", 100, 20, 20), ("B", 200, 40, 20), ("C", None, 0, None)]
+    assert rows_of(rates.top_infection_rates(deaths)) == infected
+    assert rows_of(rates.top_death_rates(deaths, n=1)) == [("A", 100, 5, 5)]
+
+
+def test_a_repeated_report_counts_twice_in_daily_sums_but_not_in_peaks(deaths):
+    assert rows_of(rates.region_death_totals(deaths)) == [("North", 15), ("South", 1)]
+    assert rows_of(rates.global_daily_totals(deaths)) == [
+        (date(2022, 1, 1), 80, 20, 25),
+        (date(2022, 1, 2), 0, 1, None),
+    ]
+
+
+def test_the_clean_series_fills_gaps_and_keeps_corrections(spark):
+    reports = [report(2, total_cases=cases) for cases in (5, 7, None)]
+    reports += [report(5, total_cases=6, total_deaths=1, population=None), report(9, continent=None)]
+    days = series.daily_series(frame(spark, "deaths", reports), doses(spark, {1: 3, 4: 2, 8: 50}))
+    assert [(day.day, *rest) for _, day, *rest in rows_of(days.orderBy("report_date"))] == [
+        (2, 3, 100, 7, None, 7, None, 3),
+        (3, 0, 100, 7, None, 0, None, 3),
+        (4, 0, 100, 7, None, 0, None, 5),
+        (5, 1, 100, 6, 1, -1, 1, 5),
+    ]

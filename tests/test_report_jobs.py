@@ -24,6 +24,7 @@ STATEMENTS = {
                                            if(rating BETWEEN 1 AND 5, NULL, 'range')) AS violations
         FROM runner_orders WHERE rating IS NOT NULL AND violations <> ''""",
     "headline_figures": delivery.DELIVERY_ANALYTICS_JOB,
+    "daily_series": outbreak.OUTBREAK_CLEANING_JOB,
     "property_sales": housing.HOUSING_CLEANING_JOB,
 }
 
@@ -34,6 +35,7 @@ STATEMENTS = {
         ("loyalty-reports", loyalty, 10),
         ("delivery-reports", delivery, 26),
         ("outbreak-reports", outbreak, 6),
+        ("clean-outbreak", outbreak, 1),
         ("clean-housing", housing, 1),
     ],
 )
@@ -53,7 +55,7 @@ def test_a_rerun_replaces_every_table(
 @pytest.mark.parametrize(
     ("arguments", "column"),
     [
-        (["load-batch", "7"], "load_batch"),
+        (["load-batch", "7", "--publish-in", "elsewhere"], "row_count"),
         (["backfill", "2024-03-01"], "load_batch"),
         (["stream-points", "--max-files", "1"], "sale_count"),
     ],

@@ -1,10 +1,20 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
-
-from tallyhouse.sources.batched import BatchedTable, KeyedTable, PartitionedTable
-from tallyhouse.sources.scratch import SHARED_FOLDER_SETTING, scratch_folder, shared_folder
+from pyspark.sql import functions as F
+
+from tallyhouse.session import settings
+from tallyhouse.sources import batched
+from tallyhouse.sources.batched import AmendedTable, BatchedTable, KeyedTable
+from tallyhouse.sources.scratch import (
+    SHARED_FOLDER_SETTING,
+    materialise,
+    scratch_folder,
+    shared_folder,
+    temporary_table,
+)
 from tallyhouse.sources.store import Store
 from tallyhouse.threads import run_together
 from tests.support import assert_rows, frame, plan_of
@@ -54,27 +64,75 @@ def test_an_unfinished_batch_is_invisible_and_can_be_written_again(store, pairs)
     assert_rows(table.read(), [("a", 1)])
 
 
-def test_rewriting_replaces_and_empties_only_the_named_partitions(store, pairs):
-    table = PartitionedTable(store, "table", PAIRS, partition_by=["value"])
-    table.write(1, pairs(("a", 1), ("b", 2), ("c", 3)))
-    table.rewrite(2, [1, 2], pairs(("d", 1)))
-    assert_rows(table.read(), [("d", 1), ("c", 3)])
-    assert "Exchange" not in plan_of(table.read())
+def test_a_commit_that_was_only_begun_or_lost_its_pointer_harms_nothing(store, pairs):
+    table = BatchedTable(store, "table", PAIRS)
+    table.write(1, pairs(("a", 1)))
+    for pointer in ("[2, 1]", ""):
+        table.folder.write_text(batched.LATEST_FILE, pointer)
+        assert table.next_batch() == 2
+    table.write(2, pairs(("b", 2)))
+    assert_rows(table.read(), [("a", 1), ("b", 2)])
+
+
+def test_replacing_supersedes_all_earlier_folders(store, pairs):
+    table = BatchedTable(store, "table", PAIRS, partition_by=["value"])
+    table.write(1, pairs(("a", 1), ("b", 2)))
+    table.write(2, pairs(("d", 1)))
     assert table.superseded_folders() == []
     table.write(10, pairs(("e", 2)), replace=True)
     assert_rows(table.read(), [("e", 2)])
     assert table.superseded_folders() == [store.path(f"table/batch={n}") for n in (1, 2)]
 
 
+@pytest.mark.parametrize("bystanders", [0, 5_000])
+def test_retractions_hold_through_merges(store, pairs, monkeypatch, bystanders):
+    def with_status(*rows):
+        return pairs(*rows).withColumn("status", F.lit("good"))
+
+    monkeypatch.setattr(batched, "FOLDERS_PER_MERGE", 3)
+    table = AmendedTable(store, "table", PAIRS, ["key"])
+    others = [(f"other {n}", -1) for n in range(bystanders)]
+    table.write(0, with_status(("a", 0), (None, 0), *others))
+    assert "Join" not in plan_of(table.read())
+    for batch in range(1, 6):
+        outdated = table.read_with_batch().where("value >= 0")
+        table.amend(batch, with_status(("a", batch), (None, batch)), outdated)
+    assert_rows(table.read().drop("status"), [("a", 5), (None, 5), *others])
+    assert any("-" in folder for folder in table.live_folders())
+
+
 @pytest.mark.parametrize(("prefer", "current"), [((), 8), (["value"], 1)])
-def test_a_keyed_table_keeps_one_row_per_key_through_compaction(store, pairs, prefer, current):
-    table = KeyedTable(store, "table", PAIRS, ["key"], prefer, compact_every=2)
+def test_a_keyed_table_keeps_one_row_per_key_through_compaction(
+    store, pairs, monkeypatch, prefer, current
+):
+    monkeypatch.setattr(batched, "FOLDERS_PER_MERGE", 2)
+    table = KeyedTable(store, "table", PAIRS, ["key"], prefer)
     values = [5, 1, None, 7, 8]
     for batch, value in enumerate(values):
-        table.upsert(batch, pairs(("shared", value), (f"own {batch}", value)))
+        table.write(batch, pairs(("shared", value), (f"own {batch}", value)))
     own = [(f"own {batch}", value) for batch, value in enumerate(values)]
     assert_rows(table.read(), [("shared", current), *own])
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch=4"}
+    assert table.live_folders() == ["batch=0-3", "batch=4"]
+
+
+def test_small_changes_neither_rewrite_nor_shuffle_a_large_table(spark, store, pairs):
+    table = KeyedTable(store, "table", PAIRS, ["key"])
+    table.write(0, spark.range(50_000).selectExpr("md5(nullif(string(id), '0')) key", "0 value"))
+    for batch in range(1, 15):
+        table.write(batch, pairs((None, batch)))
+    assert table.live_folders() == ["batch=0", "batch=1-12", "batch=13", "batch=14"]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        assert "LeftAnti, BuildRight" in plan_of(table.read())
+        assert_rows(table.read().groupBy("value").count(), [(0, 49_999), (14, 1)])
+
+
+def test_a_temporary_table_takes_only_itself_away(spark):
+    lasting = materialise(spark.range(3), "lasting")
+    with temporary_table(spark.range(5), "passing") as passing:
+        [file, *_] = passing.inputFiles()
+        assert passing.count() == 5
+    assert not Path(urlparse(file).path).parent.exists()
+    assert lasting.count() == 3
 
 
 def session_with(master, **conf):

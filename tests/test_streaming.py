@@ -2,9 +2,22 @@
 
 import pytest
 
+from tallyhouse.sources import batched
+from tallyhouse.sources.files import Folder
+from tallyhouse.sources.store import Store
 from tallyhouse.streaming import shop, sql, telemetry
+from tallyhouse.streaming.history import History
 from tests.messy import messy_tables
-from tests.support import assert_rows, assert_same, at, failing_commit, run_sql, write_tables
+from tests.support import (
+    assert_rows,
+    assert_same,
+    at,
+    failing_commit,
+    frame,
+    rows_written,
+    run_sql,
+    write_tables,
+)
 
 JOBS = {
     telemetry.SessionUpsert: sql.STREAM_SESSION_UPSERT,
@@ -58,3 +71,38 @@ def test_a_running_stream_replaces_a_session_and_sets_bad_rows_aside(spark, tmp_
     finally:
         query.stop()
     assert_rows(job.set_aside.read(), unusable)
+
+
+def test_the_work_of_a_batch_stays_bounded_over_a_hundred(spark, tmp_path, monkeypatch):
+    table = telemetry.SessionUpsert(spark, str(tmp_path / "in"), str(tmp_path / "out")).table
+    columns = ["md5(string(id)) usr_id", "id session_id", "TIMESTAMP_NTZ '2024-06-01' event_time"]
+    most_folders = 0
+    for batch in range(110):
+        table.write(batch, spark.range(300 * batch, 300 * batch + 300, 1, 1).selectExpr(columns))
+        # From the second batch on, nothing may list the table's folders.
+        monkeypatch.setattr(Folder, "find", None)
+        most_folders = max(most_folders, len(table.live_folders()))
+    assert most_folders <= 2 * batched.FOLDERS_PER_MERGE
+    assert table.read().count() == 110 * 300
+    assert rows_written(tmp_path / "out") <= 3 * 110 * 300
+
+
+def test_a_late_row_reads_back_its_own_hours_and_not_those_between(spark, tmp_path):
+    def hours(numbers):
+        return frame(spark, "n int, hour bigint", [(1, hour) for hour in numbers])
+
+    history = History(Store(spark, str(tmp_path)), "history", "n int")
+    history.add(0, hours(range(-5, 2_000)))
+    touched = [-3, *range(100, 1_900, 20)]
+    near = history.near(1, hours(touched), hours=1)
+    assert_rows(near, [(1, hour + shift) for hour in touched for shift in (-1, 0, 1)])
+    assert_rows(history.near(1, hours([])), [])
+
+
+def test_sessions_that_are_sent_again_are_not_stored_again(spark, tmp_path):
+    launch = "a", 1, "2024-06-01 10:00:00", None, 5, None, at("2024-06-01 11:00")
+    for _ in range(3):
+        source = write_tables(tmp_path / "in", launch_resume=[launch] * 2)
+    job = telemetry.HourlyActivity(spark, source, str(tmp_path / "out"), max_files=1)
+    assert_rows(job.catch_up(), [(at("2024-06-01 10:00"), 1, 1)])
+    assert job.history.table.read().count() == 1

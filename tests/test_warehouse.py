@@ -4,12 +4,20 @@ from datetime import date
 
 import pytest
 
-from tallyhouse.plans.telemetry import jobs, sql
+from tallyhouse.plans.telemetry import audit, jobs, sql
 from tallyhouse.plans.telemetry.feeds import FEEDS
 from tallyhouse.plans.telemetry.warehouse import Warehouse
 from tallyhouse.sources.raw import RawTables
 from tallyhouse.sources.store import Store
-from tests.support import assert_rows, assert_same, at, failing_commit, run_sql, write_tables
+from tests.support import (
+    assert_rows,
+    assert_same,
+    at,
+    failing_commit,
+    rows_written,
+    run_sql,
+    write_tables,
+)
 
 FACTS = {
     "fact_sessions": sql.LOAD_SESSION_FACTS,
@@ -116,7 +124,7 @@ def test_stored_users_and_step_ids_never_change(deliver):
     assert_rows(warehouse.steps.read(), [(1, "tour", 2), (2, "intro", 1), (3, "tour", 3)])
 
 
-def test_late_rows_correct_the_facts_and_leave_other_months_alone(deliver):
+def test_late_rows_correct_the_facts_and_leave_other_months_alone(spark, deliver):
     def stored(warehouse):
         return warehouse.sessions.read().select("usr_id", "session_id", "time_spent")
 
@@ -125,6 +133,8 @@ def test_late_rows_correct_the_facts_and_leave_other_months_alone(deliver):
     deliver(3, launch_resume=[launch("a", 2, 9, 30)])
     before = deliver(4, launch_resume=[launch("a", 3, 9, 40)])
     assert_rows(stored(before), [("a", 1, 10), ("a", 2, 30), ("a", 3, 40)])
+    reader = spark.newSession()
+    assert_same(reader.sql("SELECT * FROM fact_sessions"), before.sessions.read())
 
     earlier, earlier_but_rejected = launch("a", 1, 5, 11), launch("a", 2, 5, None)
     installs = [("b", "web", "2024-01-01")]
@@ -133,3 +143,78 @@ def test_late_rows_correct_the_facts_and_leave_other_months_alone(deliver):
     assert_rows(stored(after), [("a", 1, 11), ("b", 1, 20), ("a", 3, 40)])
     assert_rows(after.sessions.rejected().select("session_id", "violations"), [(2, "not_null")])
     assert any("batch=4/" in file for file in stored(after).inputFiles())
+    assert_same(reader.sql("SELECT * FROM fact_sessions"), after.sessions.read())
+    assert_same(reader.sql("SELECT * FROM rejected_launch_resume"), after.sessions.rejected())
+    assert_rows(
+        after.changes(5),
+        [
+            ("dim_users", "loaded", 1),
+            ("fact_sessions", "loaded", 2),
+            ("fact_sessions", "rejected", 1),
+            ("fact_sessions", "retracted", 3),
+        ],
+    )
+    assert_rows(after.changes(6), [])
+
+
+def one_user(folder, user, received="2024-01-05"):
+    return write_tables(folder, installs=[(user, "ios", "2024-01-01", at(received))])
+
+
+def test_a_taken_batch_number_is_refused_unless_it_is_a_true_replay(spark, tmp_path):
+    output, delivery = str(tmp_path / "warehouse"), one_user(tmp_path / "b", "b")
+    jobs.build_warehouse(spark, one_user(tmp_path / "a", "a"), output)
+    with pytest.raises(ValueError, match="taken by other rows; the next free number is 2"):
+        jobs.load_batch(spark, delivery, output, batch=1)
+    for same_rows in (delivery, one_user(tmp_path / "b again", "b")):
+        assert_rows(jobs.load_batch(spark, same_rows, output, 2), [("dim_users", "loaded", 1)])
+    with pytest.raises(ValueError, match="taken by other rows"):
+        jobs.load_batch(spark, one_user(tmp_path / "c", "c"), output, batch=2)
+    assert_rows(spark.sql("SELECT usr_id FROM dim_users"), [("a",), ("b",)])
+
+
+def test_a_backfill_with_other_cuts_is_refused(spark, tmp_path):
+    one_user(tmp_path / "raw", "a", received="2024-01-05")
+    raw, output = one_user(tmp_path / "raw", "b", received="2024-02-05"), str(tmp_path / "out")
+    with failing_commit("fact_ftue", batch=1):
+        jobs.backfill(spark, raw, output, [date(2024, 2, 1)])
+    with pytest.raises(ValueError, match="batch 1 is taken by other rows"):
+        jobs.backfill(spark, raw, output, [date(2024, 3, 1)])
+
+
+def test_a_rebuild_on_corrected_feeds_equals_a_fresh_build(spark, tmp_path):
+    def feeds(folder, installs, steps):
+        rows = {
+            "installs": [(user, "ios", day) for user, day in installs.items()],
+            "ftue": [("a", step, "finish", 1, "2024-01-09", 5) for step in steps],
+            "launch_resume": [launch("a", 1, 9, 10), launch("gone", 1, 9, 10)],
+        }
+        received = {name: [(*row, at("2024-02-01")) for row in own] for name, own in rows.items()}
+        return write_tables(tmp_path / folder, **received)
+
+    faulty = feeds("faulty", {"a": "2024-01-09", "gone": "2024-01-09"}, ["tour", "tuor"])
+    corrected = feeds("corrected", {"a": "2024-01-08"}, ["tour"])
+    for source in (faulty, corrected):
+        jobs.build_warehouse(spark, source, str(tmp_path / "it's a warehouse"))
+    reader = spark.newSession()
+    for name, statement in OBJECTS.items():
+        assert_same(reader.sql(f"SELECT * FROM {name}"), run_sql(corrected, statement))
+    assert_rows(reader.table("vw_user_features"), [("a", 1, 10, 1, 0)])
+
+
+def test_nothing_is_loaded_if_an_audit_fails(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(audit, "profile_quality", lambda raw: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        jobs.build_warehouse(spark, small_dir, str(tmp_path))
+    assert Warehouse(Store(spark, str(tmp_path))).next_batch() == 1
+
+
+def test_loading_a_day_into_a_month_writes_about_that_day(spark, sample_dir, tmp_path):
+    def received(rule):
+        return lambda feed: RawTables(spark, sample_dir).read(feed).where(f"date(received_at) {rule}")
+
+    warehouse, day = Warehouse(Store(spark, str(tmp_path))), received("= '2024-02-29'")
+    warehouse.load(1, received("< '2024-02-29'"))
+    month = rows_written(tmp_path)
+    warehouse.load(2, day)
+    assert 0 < rows_written(tmp_path) - month <= 1.2 * sum(day(x.name).count() for x in FEEDS)
