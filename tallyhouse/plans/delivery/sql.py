@@ -221,7 +221,8 @@ WITH RECURSIVE contents AS (
     SELECT DISTINCT order_id, product_id FROM customer_orders JOIN menu USING (product_id)
     WHERE order_id IS NOT NULL
 ), products AS (
-    SELECT product_id, list(order_id) AS buyers, (SELECT count(DISTINCT order_id) FROM contents) AS n
+    SELECT product_id, list(order_id) AS buyers,
+           (SELECT count(DISTINCT order_id) FROM contents) AS n
     FROM contents GROUP BY product_id
 ), sets AS (
     SELECT [product_id] AS ids, buyers AS orders FROM products

@@ -68,7 +68,8 @@ FROM days ASOF LEFT JOIN doses USING (location_name, report_date)"""
 REPORTING_AUDIT = f"""
 WITH days AS (
     SELECT location_name, report_date, count(*) AS filings,
-           count(DISTINCT [total_cases, total_deaths, new_cases, new_deaths, population]) AS versions,
+           count(DISTINCT [total_cases, total_deaths, new_cases, new_deaths, population])
+               AS versions,
            max(total_cases) AS total, max(total_deaths) AS dead
     FROM {_REPORTS} WHERE location_name IS NOT NULL AND report_date IS NOT NULL GROUP BY ALL
 )

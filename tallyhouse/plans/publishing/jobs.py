@@ -18,6 +18,7 @@ from tallyhouse.sources.raw import RawTables
 from tallyhouse.sources.store import Store
 from tallyhouse.threads import run_together
 
+COUNTS_SCHEMA = "object_name string, object_kind string, row_count bigint"
 SALES_TABLE = "enriched_sales"
 COVERAGE_VIEW = "percent_population_vaccinated"
 
@@ -36,11 +37,11 @@ def publish_catalog(
     _publish_sales_and_coverage(raw, store)
 
     warehouse = Warehouse(store)
-    seen = BatchedTable(store, "rows_seen", "object_name string, object_kind string, row_count long")
+    seen = BatchedTable(Store(spark, output_dir), "rows_seen", COUNTS_SCHEMA)
     for load, read_feed in enumerate(deliveries(raw, cuts), start=1):
         warehouse.load(load, read_feed)
         objects = {**warehouse.publish(), SALES_TABLE: "table", COVERAGE_VIEW: "view"}
-        seen.write(load, count_rows(session_in(spark, database), objects))
+        seen.write(load, count_rows(session_in(spark, database), objects, database))
     counts = seen.read_with_batch()
     return counts.select(F.col("batch").alias("load_number"), *counts.drop("batch").columns)
 

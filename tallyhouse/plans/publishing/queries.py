@@ -1,12 +1,11 @@
 """Publishing run over a folder of raw tables, into a new scratch store and a new database."""
 
-import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.publishing import jobs
-from tallyhouse.sources.catalog import create_database
+from tallyhouse.sources.catalog import scratch_database
 from tallyhouse.sources.scratch import scratch_folder
 
 SECOND_LOAD_START = date(2024, 3, 1)
@@ -14,7 +13,5 @@ SECOND_LOAD_START = date(2024, 3, 1)
 
 def catalog_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish eighteen objects in two loads, and list the rows that a new session sees of each."""
-    database = f"published_{uuid.uuid4().hex}"
-    create_database(spark, database, scratch_folder(spark, "database"))
-    output_dir = scratch_folder(spark, "published")
+    output_dir, database = scratch_folder(spark, "published"), scratch_database(spark, "published")
     return jobs.publish_catalog(spark, data_dir, output_dir, database, [SECOND_LOAD_START])

@@ -10,7 +10,7 @@ from tallyhouse.functions.evaluation import computed_once
 from tallyhouse.functions.text import folded
 from tallyhouse.functions.times import parse_time
 from tallyhouse.operators.cleaning import drop_invalid_rows, enforce_types
-from tallyhouse.operators.dedupe import dedupe_earliest
+from tallyhouse.operators.dedupe import dedupe_earliest, keep_undisputed_earliest
 from tallyhouse.operators.quality import require_present
 
 
@@ -44,12 +44,16 @@ class Feed:
         """The typed rows that are not invalid."""
         return drop_invalid_rows(self.typed(raw), self.invalid_rules())
 
-    def clean(self, raw: DataFrame) -> DataFrame:
+    def clean(self, raw: DataFrame, undisputed_only: bool = False) -> DataFrame:
         """The earliest valid row of each event, verified to be unique and timed.
 
-        Invalid rows go first, so that none of them can displace a valid one.
+        Invalid rows go first, so that none of them can displace a valid one. With
+        `undisputed_only`, an event whose two earliest rows tie is left out altogether.
         """
-        events = dedupe_earliest(self.valid(raw), self.key, self.time, self.ties, verify=True)
+        if undisputed_only:
+            events = keep_undisputed_earliest(self.valid(raw), self.key, self.time)
+        else:
+            events = dedupe_earliest(self.valid(raw), self.key, self.time, self.ties, verify=True)
         return require_present(events, [self.time])
 
 

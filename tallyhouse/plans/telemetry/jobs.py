@@ -1,4 +1,7 @@
-"""Entry points that load the telemetry warehouse."""
+"""Entry points that load the telemetry warehouse.
+
+Each publishes it in the database `publish_in`, or else in the current one.
+"""
 
 import logging
 from collections.abc import Callable, Sequence
@@ -19,7 +22,9 @@ from tallyhouse.threads import run_together
 log = logging.getLogger(__name__)
 
 
-def build_warehouse(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def build_warehouse(
+    spark: SparkSession, input_dir: str, output_dir: str, publish_in: str | None = None
+) -> DataFrame:
     """Audit the whole raw feeds, load the star schema from them and publish it with its views.
 
     Returns the name, kind and row count of each table and view. A rerun leaves what a first run on
@@ -35,10 +40,12 @@ def build_warehouse(spark: SparkSession, input_dir: str, output_dir: str) -> Dat
     warehouse = Warehouse(store)
     batch = warehouse.rebuild(raw.read)
     log.info("built %s as batch %d; number the next delivery %d", output_dir, batch, batch + 1)
-    return count_rows(spark, warehouse.publish())
+    return count_rows(spark, _publish(spark, output_dir, publish_in), publish_in)
 
 
-def load_batch(spark: SparkSession, input_dir: str, output_dir: str, batch: int) -> DataFrame:
+def load_batch(
+    spark: SparkSession, input_dir: str, output_dir: str, batch: int, publish_in: str | None = None
+) -> DataFrame:
     """Merge one numbered delivery of the four feeds into the warehouse, and publish that.
 
     Returns how many rows of each table the batch loaded, rejected or retracted. A number that was
@@ -46,12 +53,16 @@ def load_batch(spark: SparkSession, input_dir: str, output_dir: str, batch: int)
     """
     warehouse = Warehouse(Store(spark, output_dir))
     warehouse.load(batch, RawTables(spark, input_dir).read)
-    warehouse.publish()
+    _publish(spark, output_dir, publish_in)
     return warehouse.changes(batch)
 
 
 def backfill(
-    spark: SparkSession, input_dir: str, output_dir: str, cuts: Sequence[date]
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    cuts: Sequence[date],
+    publish_in: str | None = None,
 ) -> DataFrame:
     """Load the raw feeds in order of receipt, starting a new batch on each of the `cuts`.
 
@@ -61,7 +72,7 @@ def backfill(
     warehouse = Warehouse(Store(spark, output_dir))
     for batch, read_feed in enumerate(deliveries(RawTables(spark, input_dir), cuts), start=1):
         warehouse.load(batch, read_feed)
-    warehouse.publish()
+    _publish(spark, output_dir, publish_in)
     return warehouse.user_inventory()
 
 
@@ -70,7 +81,7 @@ def query_warehouse(spark: SparkSession, warehouse_dir: str, statement: str) ->
 
     The warehouse is published first, so this also works where no metastore keeps the catalog.
     """
-    Warehouse(Store(spark, warehouse_dir, create=False)).publish()
+    _publish(spark, warehouse_dir, database=None)
     return spark.sql(statement)
 
 
@@ -80,6 +91,11 @@ def deliveries(raw: RawTables, cuts: Sequence[date]) -> list[Callable[[str], Dat
     return [partial(_received_between, raw, start, end) for start, end in spans]
 
 
+def _publish(spark: SparkSession, warehouse_dir: str, database: str | None) -> dict[str, str]:
+    session = session_in(spark, database) if database else spark
+    return Warehouse(Store(session, warehouse_dir, create=False)).publish()
+
+
 def _received_between(raw: RawTables, start: date | None, end: date | None, feed: str) -> DataFrame:
     rows = raw.read(feed)
     if start is not None:

@@ -15,6 +15,7 @@ from tallyhouse.plans.telemetry.star import (
     StagedStar,
 )
 from tallyhouse.plans.telemetry.warehouse import FactTable, StepDimension, UserDimension
+from tallyhouse.sources.catalog import scratch_database
 from tallyhouse.sources.raw import RawTables
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.store import Store
@@ -25,12 +26,14 @@ BATCH_STARTS = (date(2024, 2, 10), date(2024, 3, 1))
 
 def telemetry_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the audited star schema with its views, and count the rows of each."""
-    return jobs.build_warehouse(spark, data_dir, scratch_folder(spark, "warehouse"))
+    output_dir, database = scratch_folder(spark, "warehouse"), scratch_database(spark, "warehouse")
+    return jobs.build_warehouse(spark, data_dir, output_dir, database)
 
 
 def telemetry_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star schema in three batches, and list each user's batch and fact rows."""
-    return jobs.backfill(spark, data_dir, scratch_folder(spark, "warehouse"), BATCH_STARTS)
+    output_dir, database = scratch_folder(spark, "warehouse"), scratch_database(spark, "warehouse")
+    return jobs.backfill(spark, data_dir, output_dir, BATCH_STARTS, database)
 
 
 def profile_quality(spark: SparkSession, data_dir: str) -> DataFrame:

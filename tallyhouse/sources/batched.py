@@ -133,7 +133,9 @@ class BatchedTable:
         if latest := self.folder.read_text(LATEST_FILE):
             numbers = json.loads(latest)
         else:
-            marked = self.folder.find(f"batch=*/{COMMIT_FILE}")
+            marked = self.folder.find(f"batch=*/{COMMIT_FILE}*")
+            if any(file.startswith(f"{COMMIT_FILE}_") for _, file in marked):
+                raise ValueError(f"{self.folder.path} has an older layout; load a new folder")
             numbers = sorted((_batches_in(folder)[0] for folder, _ in marked), reverse=True)
         commit = next(filter(None, map(self._read_commit, numbers)), None)
         while commit and before is not None and commit.batch >= before:

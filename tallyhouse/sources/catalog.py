@@ -3,18 +3,21 @@
 They last as long as the catalog does: for good with a metastore, else until the application ends.
 """
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.conditions import quoted
 from tallyhouse.sources.batched import BatchedTable
+from tallyhouse.sources.scratch import scratch_folder
 
 
-def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
-    """Create a database unless it is there, by default in the session's warehouse folder."""
-    where = f" LOCATION {_literal(location)}" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}{where}")
+def scratch_database(spark: SparkSession, purpose: str) -> str:
+    """Create a database in the shared folder, for a run that names none, and return its name."""
+    database = f"{purpose}_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION {_literal(scratch_folder(spark, 'database'))}")
+    return database
 
 
 def session_in(spark: SparkSession, database: str) -> SparkSession:
@@ -23,21 +26,24 @@ def session_in(spark: SparkSession, database: str) -> SparkSession:
     for name, value in spark.conf.getAll.items():
         if spark.conf.isModifiable(name):
             session.conf.set(name, value)
-    create_database(session, database)
+    session.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
     session.catalog.setCurrentDatabase(database)
     return session
 
 
-def count_rows(spark: SparkSession, kinds: Mapping[str, str]) -> DataFrame:
+def count_rows(spark: SparkSession, kinds: Mapping[str, str], database: str | None) -> DataFrame:
     """The `object_name`, `object_kind` and `row_count` of published objects, read by name."""
-    counts = [f"SELECT '{name}', '{kind}', count(*) FROM {name}" for name, kind in kinds.items()]
+    home = quoted(database or spark.catalog.currentDatabase())
+    counts = [f"SELECT '{name}', '{kinds[name]}', count(*) FROM {home}.{name}" for name in kinds]
     return spark.sql(" UNION ALL ".join(counts)).toDF("object_name", "object_kind", "row_count")
 
 
 def publish_view(spark: SparkSession, name: str, statement: str) -> None:
     """Store a view, in place of any earlier one, and of a session view that would hide it."""
     spark.catalog.dropTempView(name)
-    spark.sql(f"CREATE OR REPLACE VIEW {quoted(name)} AS {statement}")
+    # Replacing would drop the view first, and a reader could come in between.
+    verb = "ALTER" if spark.catalog.tableExists(quoted(name)) else "CREATE"
+    spark.sql(f"{verb} VIEW {quoted(name)} AS {statement}")
 
 
 def publish_table(table: BatchedTable) -> None:

@@ -124,6 +124,15 @@ def failing_commit(table: str, batch: int) -> Iterator[None]:
         yield
 
 
+def lose_executor_data(spark: SparkSession) -> None:
+    """Forget every shuffle output and cached block, as Spark does when their executor dies."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in context.getPersistentRDDs().values():
+        cached.unpersist(True)
+
+
 def rows_written(folder: Path) -> int:
     """The rows in all Parquet files below a folder, superseded ones included."""
     return sum(pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet"))

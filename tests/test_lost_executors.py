@@ -9,16 +9,7 @@ from tallyhouse.plans.loyalty.queries import member_purchase_ranking
 from tallyhouse.plans.outbreak.queries import cumulative_coverage
 from tallyhouse.plans.telemetry.queries import user_segments
 from tallyhouse.session import settings
-from tests.support import assert_same
-
-
-def lose_executor_data(spark):
-    """Forget every shuffle output and cached block, as Spark does when their executor dies."""
-    context = spark.sparkContext._jsc
-    environment = context.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached in context.getPersistentRDDs().values():
-        cached.unpersist(True)
+from tests.support import assert_same, lose_executor_data
 
 
 @pytest.mark.parametrize(

@@ -110,7 +110,8 @@ def test_a_repeated_report_counts_twice_in_daily_sums_but_not_in_peaks(deaths):
 
 def test_the_clean_series_fills_gaps_and_keeps_corrections(spark):
     reports = [report(2, total_cases=cases) for cases in (5, 7, None)]
-    reports += [report(5, total_cases=6, total_deaths=1, population=None), report(9, continent=None)]
+    reports += [report(5, total_cases=6, total_deaths=1, population=None)]
+    reports += [report(9, continent=None)]
     days = series.daily_series(frame(spark, "deaths", reports), doses(spark, {1: 3, 4: 2, 8: 50}))
     assert [(day.day, *rest) for _, day, *rest in rows_of(days.orderBy("report_date"))] == [
         (2, 3, 100, 7, None, 7, None, 3),

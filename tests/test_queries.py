@@ -6,6 +6,7 @@ from importlib import import_module
 
 import pytest
 
+from tallyhouse.sources.catalog import session_in
 from tallyhouse.threads import run_together
 from tests.support import QUERIES, assert_same, plan_of, run_sql
 
@@ -31,7 +32,8 @@ def assert_sound_plan(result):
 @pytest.fixture(scope="module")
 def sessions(spark, sample_dir, messy_dir, empty_dir):
     """A session for each set of tables, so that all can run at once without sharing views."""
-    return {data_dir: spark.newSession() for data_dir in (sample_dir, messy_dir, empty_dir)}
+    folders = {"sample": sample_dir, "messy": messy_dir, "empty": empty_dir}
+    return {data_dir: session_in(spark, database) for database, data_dir in folders.items()}
 
 
 @pytest.mark.parametrize("query", [q for q in QUERIES if q.__name__ not in WITHOUT_SQL])

@@ -27,8 +27,9 @@ def test_a_customer_counts_once_in_each_month_of_their_cohort(spark):
 def test_volume_counts_identical_lines_but_not_those_without_an_order(spark):
     friday, saturday = at("2021-01-01 23:59"), at("2021-01-02 23:00")
     rows = [(1, friday), (1, friday), (2, saturday), (None, at("2021-01-03 00:00")), (3, None)]
+    lines = frame(spark, "order_id bigint, order_time timestamp_ntz", rows)
     assert_rows(
-        orders.order_volume_by_time(frame(spark, "order_id bigint, order_time timestamp_ntz", rows)),
+        orders.order_volume_by_time(lines),
         [
             ("hour", "23", 3),
             ("hour", "0", 0),
@@ -68,7 +69,11 @@ def test_rules_count_baskets_of_distinct_known_products(spark):
     assert rules.count() == 9
     assert_rows(
         rules.where("antecedent_ids LIKE '%,%'"),
-        [("1,2", 10, 2, 0.5, 2 / 3, 4 / 3), ("1,10", 2, 2, 0.5, 1, 4 / 3), ("2,10", 1, 2, 0.5, 1, 1)],
+        [
+            ("1,2", 10, 2, 0.5, 2 / 3, 4 / 3),
+            ("1,10", 2, 2, 0.5, 1, 4 / 3),
+            ("2,10", 1, 2, 0.5, 1, 1),
+        ],
     )
 
 

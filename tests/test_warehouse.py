@@ -211,7 +211,8 @@ def test_nothing_is_loaded_if_an_audit_fails(spark, small_dir, tmp_path, monkeyp
 
 def test_loading_a_day_into_a_month_writes_about_that_day(spark, sample_dir, tmp_path):
     def received(rule):
-        return lambda feed: RawTables(spark, sample_dir).read(feed).where(f"date(received_at) {rule}")
+        raw = RawTables(spark, sample_dir)
+        return lambda feed: raw.read(feed).where(f"date(received_at) {rule}")
 
     warehouse, day = Warehouse(Store(spark, str(tmp_path))), received("= '2024-02-29'")
     warehouse.load(1, received("< '2024-02-29'"))
