@@ -112,8 +112,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, min_tile: int, min_coverage: f
         raise ValueError("min_tile must be positive, and min_coverage above 0 and at most 1")
     items = materialise(_items(benchmark, min_tile), "benchmark-items")
     seeds = items.select("item", "n_tokens", F.posexplode("seeds").alias("start", "seed"))
-    seed_filter = docs.sparkSession.sparkContext.broadcast(_bloom_filter(seeds))
-    excerpt = batched_udf(lambda value: _excerpt(value, seed_filter.value, min_tile), EXCERPT_SCHEMA)
+    bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(seeds))
+    excerpt = batched_udf(lambda value: _excerpt(value, bloom.value, min_tile), EXCERPT_SCHEMA)
     found = F.array(excerpt(F.make_valid_utf8(text())))
     scanned = docs.select(document_key().alias("key"), F.inline(found)).dropna()
 
@@ -212,5 +212,5 @@ def _excerpt(value: str, seed_filter: np.ndarray, min_tile: int) -> tuple | None
 
 def _tile(item: bytes, excerpt: bytes, places: bytes, min_tile: int) -> Sequence[tuple]:
     in_doc = np.frombuffer(places, np.int32)
-    tiles = greedy_tiles(np.frombuffer(item, np.uint64), np.frombuffer(excerpt, np.uint64), min_tile)
+    tiles = greedy_tiles(*[np.frombuffer(side, np.uint64) for side in (item, excerpt)], min_tile)
     return [(start, int(in_doc[place]), length) for start, place, length in sorted(tiles)]

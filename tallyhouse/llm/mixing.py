@@ -2,7 +2,7 @@
 
 Tokens are summed per cell, a combination of source, language, topic or whatever has targets. Each
 cell's sampling probability is then raked: scaled so that one margin's expected tokens meet its
-targets, then the next margin's, round and round until nothing moves. Only this table of cells is
+targets, then the next margin's, and so on in turn until nothing moves. Only this table of cells is
 iterated on. Documents are read once to fill it and once to be sampled.
 """
 
@@ -83,9 +83,9 @@ def calibrate(
     as the margins say. No document is repeated, so a value that has too few tokens for its target
     is taken whole. Where targets conflict, the last margin is met best.
 
-    Null or negative token counts are zero; such rows are sampled like the rest of their cell. The
-    draw is a hash of the seed, id, cell and tokens, so it is the same on every run, and repeated
-    rows stay or go together.
+    Null or negative token counts are zero; such rows are sampled like the rest of their cell, but a
+    value without any token gets nothing. The draw is a hash of the seed, id, cell and tokens, so it
+    is the same on every run, and repeated rows stay or go together.
     """
     return _drawn(docs, margins, budget, tokens, seed, "probability", "selected").select(
         "row.*", "probability", "selected"

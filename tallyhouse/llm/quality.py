@@ -60,7 +60,7 @@ class Features:
 
 @dataclass(frozen=True)
 class Ftrl:
-    """The learning rate `alpha`, its smoothing `beta`, the two penalties, and the passes to make."""
+    """The learning rate `alpha`, its smoothing `beta`, the two penalties, and the epochs."""
 
     alpha: float = 2.0
     beta: float = 0.1

@@ -75,7 +75,7 @@ def fingerprint(data: bytes, shingle_words: int = 3) -> int:
 def link_fingerprints(
     fingerprints: DataFrame, max_distance: int = 3, max_bucket: int = 512
 ) -> DataFrame:
-    """Verified links, `a` to `b`, that connect just what all close pairs of `fingerprint`s would."""
+    """Verified links, `a` to `b`, that connect each `fingerprint` as all close pairs would."""
     if not 0 <= max_distance < BITS:
         raise ValueError(f"max_distance must be from 0 to {BITS - 1}")
     members = fingerprints.select("fingerprint").distinct()
@@ -94,7 +94,8 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, max_bucket:
     )
     components = connected_components(link_fingerprints(rows, max_distance, max_bucket))
     labelled = salted_lookup(rows, components.toDF("fingerprint", "label"), ["fingerprint"], "left")
-    labelled = materialise(labelled.withColumn("label", F.coalesce("label", "fingerprint")), "groups")
+    labelled = labelled.withColumn("label", F.coalesce("label", "fingerprint"))
+    labelled = materialise(labelled, "groups")
     firsts = labelled.groupBy("label").agg(F.min(F.struct("key", "doc_id")).alias("first"))
     return salted_lookup(labelled, firsts, ["label"])
 
@@ -112,12 +113,15 @@ def _links(members: DataFrame, width: int, max_distance: int, max_bucket: int) -
     joined = lookup(index.select("signature", "fingerprint", "rest"), buckets, ["signature"])
 
     with temporary_table(joined, "signature-buckets") as shared:
+        # With few bits outside the segment, or none, a bucket has few members to tell apart.
         is_crowded = (F.col("size") > max_bucket) & F.lit(width >= 4 * segments > 4)
         groups = shared.where(~is_crowded).groupBy("signature").agg(F.collect_set("fingerprint"))
-        links = map_partitions(groups, partial(_verify, max_distance=max_distance), "a long, b long")
+        verify = partial(_verify, max_distance=max_distance)
+        links = map_partitions(groups, verify, "a long, b long")
         crowded = shared.where(is_crowded).withColumnRenamed("signature", "scope")
         if not crowded.isEmpty():
-            links = links.union(_links(crowded, width - width // segments, max_distance, max_bucket))
+            bits_left = width - width // segments
+            links = links.union(_links(crowded, bits_left, max_distance, max_bucket))
         return materialise(links, "links")
 
 

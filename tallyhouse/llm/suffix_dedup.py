@@ -31,6 +31,7 @@ from tallyhouse.operators.salting import salted_lookup
 from tallyhouse.sources.scratch import materialise, temporary_table
 
 DIGIT_BYTES = 8
+SUFFIXES_PER_SECTION = 2**17
 # A task sorts whole buckets until it holds this many bytes of runs.
 BYTES_PER_SORT = 2**18
 # The runs of a crowded bucket are cut into runs that are this many times shorter.
@@ -122,24 +123,30 @@ def _distinct_runs(candidates: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _cut_runs(texts: Iterator[tuple], window: int, width: int) -> Iterator[tuple]:
-    """Cut each text's suffixes into runs that share a bucket.
+    """Cut each text's suffixes into runs, a section at a time, and name each run by a digest."""
+    for key, copies, data in texts:
+        for base in range(0, len(data) - window + 1, SUFFIXES_PER_SECTION):
+            section = data[base : base + SUFFIXES_PER_SECTION + window - 1]
+            for first, end, bucket, loops in _runs(section, window, width):
+                run = section[first : end + window - 1]
+                yield key, copies, base + first, len(run), bucket, xxh3_128_digest(run), loops
+
+
+def _runs(data: bytes, window: int, width: int) -> Iterator[tuple[int, int, int, bool]]:
+    """The ranges of at most `width` suffixes that share a bucket, with it and whether they loop.
 
-    A window's bucket is the least hash of its `width` longest-possible overlapping parts. A run
-    `loops` if that hash occurs in it twice, which it must if two of its windows are equal.
+    A window has `width` overlapping parts of equal length, and its bucket is their least hash. A
+    run loops if that hash recurs in the text, as it must if two of the run's windows are equal.
     """
-    for key, copies, data in texts:
-        if len(data) < window:
-            continue
-        hashes = rolling_hashes(np.frombuffer(data, np.uint8), window - width + 1).view(np.int64)
-        buckets = sliding_minimum(hashes, width)
-        changes = (np.flatnonzero(buckets[1:] != buckets[:-1]) + 1).tolist()
-        ordered = np.sort(hashes)
-        recurring = set(ordered[1:][ordered[1:] == ordered[:-1]].tolist())
-        for first, end in pairwise([0, *changes, len(buckets)]):
-            bucket = int(buckets[first])
-            for offset in range(first, end, width):
-                run = data[offset : min(offset + width, end) + window - 1]
-                yield key, copies, offset, len(run), bucket, xxh3_128_digest(run), bucket in recurring
+    hashes = rolling_hashes(np.frombuffer(data, np.uint8), window - width + 1).view(np.int64)
+    buckets = sliding_minimum(hashes, width)
+    changes = (np.flatnonzero(buckets[1:] != buckets[:-1]) + 1).tolist()
+    ordered = np.sort(hashes)
+    recurring = set(ordered[1:][ordered[1:] == ordered[:-1]].tolist())
+    for first, end in pairwise([0, *changes, len(buckets)]):
+        bucket = int(buckets[first])
+        for offset in range(first, end, width):
+            yield offset, min(offset + width, end), bucket, bucket in recurring
 
 
 def _sort_buckets(runs: Iterator[tuple], window: int) -> Iterator[tuple]:
@@ -202,8 +209,12 @@ def equal_groups(data: bytes, suffixes: np.ndarray, buckets: np.ndarray, depth:
 
 def _cut_out(data: bytes, edges: Sequence[int] | None) -> tuple:
     """Remove the spans, given as start, end, start, end and so on, from a text."""
-    if not edges:
-        return 0, [], data
-    removed = covered(len(data), np.array(edges[::2]), np.array(edges[1::2]))
-    kept = np.frombuffer(data, np.uint8)[~removed].tobytes()
-    return len(data) - len(kept), true_ranges(removed), kept
+    merged = []
+    for start, end in sorted(zip(edges[::2], edges[1::2])) if edges else []:
+        if merged and start <= merged[-1][1]:
+            merged[-1] = merged[-1][0], max(merged[-1][1], end)
+        else:
+            merged.append((start, end))
+    gaps = pairwise([(0, 0), *merged, (len(data), len(data))])
+    kept = b"".join(data[first:end] for (_, first), (end, _) in gaps)
+    return len(data) - len(kept), merged, kept

@@ -10,8 +10,7 @@ from tallyhouse.llm.recipe import read_table
 from tallyhouse.sources.scratch import materialise
 from tests.llm import brute_force
 from tests.llm.corpus import documents, odd_rows
-from tests.support import assert_same, rows_of
-from tests.test_lost_executors import lose_executor_data
+from tests.support import assert_same, lose_executor_data, rows_of
 
 
 def spelling(text):

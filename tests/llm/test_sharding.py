@@ -37,7 +37,8 @@ def test_shards_fill_by_weight_and_a_change_moves_only_its_own_rows(spark):
     rows = rows_of(spark.range(40_000).select([rendezvous_shard(F.col("id"), x) for x in layouts]))
     filled = Counter(shard for shard, _, _ in rows)
     assert [filled[shard] / 5_000 for shard in range(4)] == pytest.approx(WEIGHTS, rel=0.05)
-    assert all(grown in (shard, 4) and (shrunk == shard) == (shard != 1) for shard, grown, shrunk in rows)
+    assert all(grown in (shard, 4) for shard, grown, _ in rows)
+    assert all((shrunk == shard) == (shard != 1) for shard, _, shrunk in rows)
     assert sum(grown == 4 for _, grown, _ in rows) == pytest.approx(8_000, rel=0.05)
 
 

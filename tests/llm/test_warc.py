@@ -92,6 +92,7 @@ def test_small_payloads_are_not_revisited(spark, tmp_path):
 
 def test_segments_are_reassembled_across_files_and_faults_are_named(spark, tmp_path):
     first, second, third = segments("whole")
+    # Records that are corrupted on purpose, each in its own way.
     faulty = [
         *segments("gap")[::2],
         *segments("headless")[1:],
@@ -136,7 +137,8 @@ def test_an_empty_table(spark, tmp_path):
 def test_the_query_gives_back_every_page(spark, sample_dir):
     expected, firsts = [], {}
     for page_id, html in sorted(rows_of(read_table(spark, sample_dir, "pages").drop("url"))):
-        first, digest = firsts.setdefault(html, page_id), sha1(html.encode()).digest()
+        first = firsts.setdefault(html, page_id)
+        digest = base64.b32encode(sha1(html.encode()).digest()).decode()
         kind = ("response", None) if first == page_id else ("revisit", first)
-        expected.append((page_id, len(html.encode()), base64.b32encode(digest).decode(), *kind, None))
+        expected.append((page_id, len(html.encode()), digest, *kind, None))
     assert_rows(queries.archived_pages(spark, sample_dir), expected)
