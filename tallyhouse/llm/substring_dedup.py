@@ -9,7 +9,7 @@ extended to the windows around it, and those are compared by 128-bit fingerprint
 Fingerprints are shuffled in packed blocks, never as one row each, and no pairs are formed.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import compress, groupby, pairwise
 from operator import itemgetter
@@ -36,14 +36,13 @@ COVERS = {
     57: (0, 1, 3, 13, 32, 36, 43, 52),
 }
 
-# A word sequence's fingerprint, its place (the halves of the document key, and the first word),
-# and whether it is known to match.
-FINGERPRINT, PLACE = ("high", "low"), ("rank", "variant", "start")
-ENTRY = np.dtype(
-    {"names": [*FINGERPRINT, *PLACE, "matches"], "formats": ["u8", "u8", "u8", "u8", "i4", "?"]}
-)
+# A match is a place: the halves of the document key, and the first word. An entry also has the
+# halves of a word sequence's fingerprint, and whether it is known to match.
+MATCH = np.dtype([("rank", "u8"), ("variant", "u8"), ("start", "i4")])
+ENTRY = np.dtype([("high", "u8"), ("low", "u8"), ("matches", "?"), *MATCH.descr])
+FINGERPRINT, PLACE = ("high", "low"), MATCH.names
 ENTRIES_PER_BLOCK = 2**18
-ENTRIES_PER_BUCKET = 2**20
+ENTRIES_PER_BUCKET = 2**21
 
 CUT_SCHEMA = "n_words long, n_removed long, spans array<struct<start: int, end: int>>, kept binary"
 
@@ -74,7 +73,7 @@ def remove_repeated_words(docs: DataFrame, window: int = 20) -> DataFrame:
         earliest_too=True,
     )
     with temporary_table(anchors, "shared-anchors") as shared:
-        [n_shared] = shared.agg(F.sum(F.size("starts"))).first()
+        [n_shared] = shared.agg(F.sum(F.length("starts")) / MATCH["start"].itemsize).first()
         windows = _matching_starts(
             docs.select(key, data).join(shared, "key"),
             partial(_extensions, window=window, period=period),
@@ -99,18 +98,16 @@ def _anchors(key: bytes, data: bytes, window: int, period: int) -> np.ndarray:
         return np.empty(0, ENTRY)
     starts = np.add.outer(np.arange(0, len(words), period), COVERS[period]).ravel()
     entries = _entries(key, starts[starts <= len(words) - length])
-    anchors = _sequences(words, entries, length)
+    anchors = _sequences(words, entries["start"], length)
     entries["high"] = np.fromiter(map(xxh3_64_intdigest, anchors), np.uint64)
     return entries
 
 
-def _extensions(
-    key: bytes, data: bytes, anchors: Sequence[int], window: int, period: int
-) -> np.ndarray:
+def _extensions(key: bytes, data: bytes, anchors: bytes, window: int, period: int) -> np.ndarray:
     """An entry for each window of a text that holds one of the anchors."""
-    words, ends = data.split(), np.array(anchors) + 1
+    words, ends = data.split(), np.frombuffer(anchors, np.int32) + 1
     entries = _entries(key, np.flatnonzero(covered(len(words) - window + 1, ends - period, ends)))
-    digests = b"".join(map(xxh3_128_digest, _sequences(words, entries, window)))
+    digests = b"".join(map(xxh3_128_digest, _sequences(words, entries["start"], window)))
     entries["high"], entries["low"] = np.frombuffer(digests, np.uint64).reshape(-1, 2).T
     return entries
 
@@ -122,50 +119,72 @@ def _entries(key: bytes, starts: np.ndarray) -> np.ndarray:
     return entries
 
 
-def _sequences(words: list[bytes], entries: np.ndarray, length: int) -> Iterator[bytes]:
-    return (b" ".join(words[start : start + length]) for start in entries["start"].tolist())
+def _sequences(words: list[bytes], starts: np.ndarray, length: int) -> Iterator[bytes]:
+    spaced = b" ".join([b"", *words, b""])
+    spaces = np.flatnonzero(np.frombuffer(spaced, np.uint8) == ord(" "))
+    edges = zip(spaces[starts].tolist(), spaces[starts + length].tolist())
+    return (spaced[first:end] for first, end in edges)
 
 
 def _matching_starts(
     texts: DataFrame, entries_of: Callable[..., np.ndarray], most_entries: float, earliest_too: bool
 ) -> DataFrame:
-    """Per document `key`, the `starts` of entries whose fingerprint also occurs earlier.
+    """Per document `key`, the packed `starts` of entries whose fingerprint also occurs earlier.
 
     With `earliest_too`, those whose fingerprint also occurs later count as well. Entries are first
     matched within their block. Only the earliest of each fingerprint then goes to the bucket of
-    that fingerprint, so a passage that is everywhere costs a bucket one entry per block.
+    that fingerprint, so a passage that is everywhere costs a bucket one entry per block. Matches
+    travel on to a bucket of their document.
     """
-    least = 2 * shuffle_partitions(texts.sparkSession)
-    n_buckets = max(least, int(most_entries / ENTRIES_PER_BUCKET))
+    partitions = shuffle_partitions(texts.sparkSession)
+    n_buckets = partitions * (1 + int(most_entries / ENTRIES_PER_BUCKET / partitions))
 
     def deal(rows: Iterator[tuple]) -> Iterator[tuple]:
         documents = (entries_of(*next(same)) for _, same in groupby(rows, itemgetter(0)))
         for block in blocks_of(documents, ENTRIES_PER_BLOCK, lambda entries: len(entries) + 1):
-            entries = np.frombuffer(bytearray().join(block), ENTRY)
+            entries = np.frombuffer(bytearray().join(part.tobytes() for part in block), ENTRY)
             settled = _mark_matches(entries, earliest_too)
             route = entries["high"].copy()
-            route[settled] = (entries["rank"] + entries["variant"])[settled]
-            buckets = route % np.uint64(n_buckets)
-            order = np.argsort(buckets, kind="stable")
-            entries, buckets = entries.take(order), buckets[order]
-            for first, end in _equal_ranges(buckets):
-                yield int(buckets[first]), entries[first:end].tobytes()
+            route[settled] = _document_route(entries)[settled]
+            yield from _packed(entries, route % np.uint64(n_buckets))
 
     def match(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for _, blocks in groupby(rows, itemgetter(0)):
-            entries = np.frombuffer(bytearray().join(block for _, block in blocks), ENTRY)
+        for entries in _unpacked(rows, ENTRY):
             _mark_matches(entries, earliest_too)
-            found = _sorted_by(entries.compress(entries["matches"]), PLACE)
+            found = entries.compress(entries["matches"])[list(PLACE)].astype(MATCH)
+            yield from _packed(found, _document_route(found) % np.uint64(n_buckets))
+
+    def gather(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for found in _unpacked(rows, MATCH):
+            found = found.take(np.lexsort([found[name] for name in reversed(PLACE)]))
             keys = np.column_stack([found["rank"], found["variant"]]).astype(">u8")
-            starts = found["start"].tolist()
             for first, end in _equal_ranges(found["rank"], found["variant"]):
-                yield keys[first].tobytes(), starts[first:end]
+                yield keys[first].tobytes(), found["start"][first:end].tobytes()
 
     # Sorted, so that a task that is run again forms the same blocks.
-    blocks = map_partitions(texts.sortWithinPartitions("key"), deal, "bucket long, block binary", 32)
-    buckets = blocks.repartition("bucket").sortWithinPartitions("bucket")
-    matches = map_partitions(buckets, match, "key binary, starts array<int>", 4096)
-    return matches.groupBy("key").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    rows = texts.sortWithinPartitions("key")
+    for step in (deal, match):
+        blocks = map_partitions(rows, step, "bucket int, block binary", 32)
+        rows = blocks.repartitionById(partitions, F.col("bucket")).sortWithinPartitions("bucket")
+    return map_partitions(rows, gather, "key binary, starts binary")
+
+
+def _document_route(places: np.ndarray) -> np.ndarray:
+    return places["rank"] + places["variant"]
+
+
+def _packed(records: np.ndarray, buckets: np.ndarray) -> Iterator[tuple[int, bytes]]:
+    """A row for each bucket, with its records as bytes."""
+    order = np.argsort(buckets, kind="stable")
+    records, buckets = records.take(order), buckets[order]
+    for first, end in _equal_ranges(buckets):
+        yield int(buckets[first]), records[first:end].tobytes()
+
+
+def _unpacked(rows: Iterator[tuple], kind: np.dtype) -> Iterator[np.ndarray]:
+    """The records of each bucket, from rows that arrive by bucket."""
+    for _, blocks in groupby(rows, itemgetter(0)):
+        yield np.frombuffer(bytearray().join(block for _, block in blocks), kind)
 
 
 def _mark_matches(entries: np.ndarray, earliest_too: bool) -> np.ndarray:
@@ -178,15 +197,11 @@ def _mark_matches(entries: np.ndarray, earliest_too: bool) -> np.ndarray:
         matches = ~_is_alone(opens)
     else:
         earliest = order[opens][np.cumsum(opens) - 1]
-        matches = np.any([entries[name][order] != entries[name][earliest] for name in PLACE], axis=0)
+        matches = np.any([entries[at][order] != entries[at][earliest] for at in PLACE], axis=0)
     entries["matches"][order[matches]] = True
     return order[~opens]
 
 
-def _sorted_by(entries: np.ndarray, fields: Sequence[str]) -> np.ndarray:
-    return entries.take(np.lexsort([entries[name] for name in reversed(fields)]))
-
-
 def _opens_range(*columns: np.ndarray) -> np.ndarray:
     """For each row, whether it differs from the one before."""
     opens = np.ones(len(columns[0]), bool)
@@ -202,10 +217,11 @@ def _equal_ranges(*columns: np.ndarray) -> Iterator[tuple[int, int]]:
     return pairwise([*np.flatnonzero(_opens_range(*columns)).tolist(), len(columns[0])])
 
 
-def _cut_out(data: bytes, starts: Sequence[int] | None, window: int) -> tuple:
+def _cut_out(data: bytes, packed_starts: bytes | None, window: int) -> tuple:
     words = data.split()
-    if not starts:
+    if not packed_starts:
         return len(words), 0, [], b" ".join(words)
-    removed = covered(len(words), np.array(starts), np.array(starts) + window)
+    starts = np.frombuffer(packed_starts, np.int32)
+    removed = covered(len(words), starts, starts + window)
     kept = b" ".join(compress(words, (~removed).tolist()))
     return len(words), int(removed.sum()), true_ranges(removed), kept
