@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.scratch import cut_lineage
+from tallyhouse.sources.scratch import materialise
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,11 +18,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     of the graph. Long chains therefore take a logarithmic number of passes, each smaller than the
     last, and a hub's neighbours are only ever aggregated, never gathered.
     """
-    graph = cut_lineage(_both_ways(edges.toDF("node", "neighbour")))
+    # Tables, since a checkpoint would pass on its size estimate, which every pass multiplies.
+    graph = materialise(_both_ways(edges.toDF("node", "neighbour")), "edges")
     passes = []
     while not graph.isEmpty():
-        passes.append(cut_lineage(_leaders(graph, seed=len(passes))))
-        graph = cut_lineage(_contract(graph, passes[-1]))
+        passes.append(materialise(_leaders(graph, seed=len(passes)), "leaders"))
+        graph = materialise(_contract(graph, passes[-1]), "edges")
 
     labels = passes.pop() if passes else graph
     labels = labels.toDF("node", "component")
