@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.sizing import estimated_bytes
 from tallyhouse.sources.scratch import materialise
 
+ONE_TASK_BYTES = 2**20
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` linked to another by a two-column edge list with its `component`.
@@ -18,20 +21,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     of the graph. Long chains therefore take a logarithmic number of passes, each smaller than the
     last, and a hub's neighbours are only ever aggregated, never gathered.
     """
-    # Tables, since a checkpoint would pass on its size estimate, which every pass multiplies.
-    graph = materialise(_both_ways(edges.toDF("node", "neighbour")), "edges")
+    graph = _stored(_both_ways(edges.toDF("node", "neighbour")))
     passes = []
     while not graph.isEmpty():
-        passes.append(materialise(_leaders(graph, seed=len(passes)), "leaders"))
-        graph = materialise(_contract(graph, passes[-1]), "edges")
+        passes.append(_stored(_leaders(graph, seed=len(passes))))
+        graph = _stored(_contract(graph, passes[-1]))
 
     labels = passes.pop() if passes else graph
-    labels = labels.toDF("node", "component")
     for leaders in reversed(passes):
-        labels = lookup(leaders, labels.toDF("leader", "component"), ["leader"], "left").select(
-            "node", F.coalesce("component", "leader").alias("component")
-        )
-    return labels
+        labelled = lookup(leaders, labels.toDF("leader", "component"), ["leader"], "left")
+        labels = _stored(labelled.select("node", F.coalesce("component", "leader").alias("label")))
+    return labels.toDF("node", "component")
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """The rows as a table: a checkpoint would pass on a size estimate that every pass multiplies.
+
+    The last passes are tiny for any graph. In one partition they need no shuffle.
+    """
+    table = materialise(rows, "components")
+    return table.coalesce(1) if estimated_bytes(table) <= ONE_TASK_BYTES else table
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
