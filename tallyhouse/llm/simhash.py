@@ -93,11 +93,20 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, max_bucket:
         "fingerprints",
     )
     components = connected_components(link_fingerprints(rows, max_distance, max_bucket))
-    labelled = salted_lookup(rows, components.toDF("fingerprint", "label"), ["fingerprint"], "left")
-    labelled = labelled.withColumn("label", F.coalesce("label", "fingerprint"))
-    labelled = materialise(labelled, "groups")
-    firsts = labelled.groupBy("label").agg(F.min(F.struct("key", "doc_id")).alias("first"))
-    return salted_lookup(labelled, firsts, ["label"])
+    itself = F.struct("key", "doc_id")
+    shared = (
+        rows.groupBy("fingerprint")
+        .agg(F.min(itself).alias("first"), F.count("*").alias("copies"))
+        .join(components.toDF("fingerprint", "label"), "fingerprint", "left")
+        .where((F.col("copies") > 1) | F.isnotnull("label"))
+        .select("fingerprint", "first", F.coalesce("label", "fingerprint").alias("label"))
+    )
+    with temporary_table(shared, "shared-fingerprints") as members:
+        firsts = members.groupBy("label").agg(F.min("first").alias("first"))
+        groups = salted_lookup(members.drop("first"), firsts, ["label"])
+        groups = materialise(groups.drop("label"), "groups")
+    grouped = salted_lookup(rows, groups, ["fingerprint"], "left")
+    return grouped.withColumn("first", F.coalesce("first", itself))
 
 
 def _links(members: DataFrame, width: int, max_distance: int, max_bucket: int) -> DataFrame:
@@ -109,7 +118,8 @@ def _links(members: DataFrame, width: int, max_distance: int, max_bucket: int) -
     )
     # If the hidden bits all agree, the segments are equal and meet under their first variant too.
     needed = (F.col("size") > 1) & (F.col("leads") | F.col("ones").between(1, F.col("size") - 1))
-    buckets = sizes.where(needed).select("signature", "size")
+    # Never broadcast: buckets grow with the corpus, and Spark's estimate overlooks the variants.
+    buckets = sizes.where(needed).select("signature", "size").hint("shuffle_hash")
     joined = lookup(index.select("signature", "fingerprint", "rest"), buckets, ["signature"])
 
     with temporary_table(joined, "signature-buckets") as shared:
