@@ -5,7 +5,7 @@ others, "Ad click prediction", 2013). Shards of the examples learn side by side,
 are averaged after each epoch. Scoring is a sparse dot product per document, with no shuffle.
 """
 
-import re
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby
@@ -17,18 +17,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tallyhouse.llm.documents import document_key, text, uniform
+from tallyhouse.llm.documents import document_key, text_bytes, uniform
 from tallyhouse.llm.tasks import batched_udf, map_partitions
-from tallyhouse.llm.windows import rolling_hashes
+from tallyhouse.llm.windows import range_hashes, rolling_hashes
 from tallyhouse.sources.scratch import materialise, temporary_table
 
-# Runs of symbols are tokens too, as they say more about junk than the words between them.
-TOKEN = re.compile(r"\w+|[^\w\s]+")
+# A token is a run of bytes of one kind other than space. So runs of ASCII symbols are tokens too:
+# they say more about junk than the words between them.
+SPACE, SYMBOL, LETTER = range(3)
+BYTE_KINDS = np.full(256, LETTER, np.int8)
+BYTE_KINDS[list(string.whitespace.encode())] = SPACE
+BYTE_KINDS[list(string.punctuation.encode())] = SYMBOL
 # Stands for a token that equals the one before it, so that stuttering is learnt once for all words.
 REPEAT = np.uint64(xxh3_64_intdigest(b"<repeat>"))
 
 MAX_HASH_BITS = 24
 EXAMPLES_PER_SHARD = 4096
+# The shards' states are averaged in this many slices, each by another task.
+STATE_SLICES = 8
+SLICE_SCHEMA = "slice int, part binary"
 
 
 @dataclass(frozen=True)
@@ -47,9 +54,13 @@ class Features:
         """The number of columns, which bounds the model and so its broadcast."""
         return 2**self.bits + 1
 
-    def of(self, value: str) -> tuple[np.ndarray, np.ndarray]:
+    def of(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
         """A whole text's columns and their values: the n-grams' counts, scaled to length 1."""
-        tokens = np.fromiter(map(xxh3_64_intdigest, TOKEN.findall(value)), np.uint64)
+        padded = np.frombuffer(b" " + data + b" ", np.uint8)
+        kinds = BYTE_KINDS.take(padded)
+        edges = np.flatnonzero(kinds[1:] != kinds[:-1]) + 1
+        filled = np.flatnonzero(kinds[edges] != SPACE)
+        tokens = range_hashes(padded, edges[filled], edges[filled + 1])
         tokens[1:][tokens[1:] == tokens[:-1]] = REPEAT
         grams = np.concatenate([rolling_hashes(tokens, n + 1) for n in range(self.ngrams)])
         hashed = (grams >> np.uint64(64 - self.bits)).astype(np.int32)
@@ -104,11 +115,11 @@ class QualityModel:
     def _chance(self, docs: DataFrame) -> Column:
         features, weights = self.features, docs.sparkSession.sparkContext.broadcast(self.weights)
 
-        def chance(value: str) -> float:
-            columns, values = features.of(value)
+        def chance(data: bytes) -> float:
+            columns, values = features.of(data)
             return _logistic(weights.value[columns] @ values)
 
-        return batched_udf(chance, "double")(F.make_valid_utf8(text()))
+        return batched_udf(chance, "double")(text_bytes())
 
 
 def train_quality_model(
@@ -131,51 +142,61 @@ def train_quality_model(
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi"),
         "labels",
     )
-    # Thinned to a safe surplus first, so that the task which cuts the sample to size sees few rows.
-    surplus = known.where(uniform("doc_id") * known.count() < 2 * max_examples + 100)
-    drawn = surplus.orderBy(uniform("doc_id")).limit(max_examples)
+    n_known = known.count()
+    shards = ceil(min(n_known, max_examples) / EXAMPLES_PER_SHARD)
+    state = np.zeros((2, features.size))
+    if shards > 0:
+        # Thinned to a safe surplus first, so that the task which cuts it to size sees few rows.
+        surplus = known.where(uniform("doc_id") * n_known < 2 * max_examples + 100)
+        drawn = F.broadcast(surplus.orderBy(uniform("doc_id")).limit(max_examples))
+        labelled = docs.select("doc_id", "text").join(drawn, "doc_id")
+        with temporary_table(_sharded_examples(labelled, features, shards), "examples") as examples:
+            for _ in range(ftrl.epochs):
+                state = _run_epoch(examples, state, ftrl)
+    return QualityModel(features, ftrl.weights(*state))
+
+
+def _sharded_examples(labelled: DataFrame, features: Features, shards: int) -> DataFrame:
+    """Each distinct document's `shard`, `label` and packed features, shuffled within its shard."""
     packed = batched_udf(
-        lambda value: tuple(part.tobytes() for part in features.of(value)),
+        lambda data: tuple(part.tobytes() for part in features.of(data)),
         "columns binary, values binary",
     )
-    examples = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(drawn), "doc_id")
-        .select(document_key().alias("key"), "label", packed(F.make_valid_utf8(text())).alias("x"))
-        .select(F.xxhash64("key").alias("turn"), "label", "x.*")
-        .dropDuplicates(["turn"])
+    return (
+        labelled.withColumn("turn", F.xxhash64(document_key()))
+        .withColumn("shard", F.pmod("turn", F.lit(shards)).cast("int"))
+        .repartitionById(shards, F.col("shard"))
+        .dropDuplicates(["shard", "turn"])
+        .sortWithinPartitions("shard", "turn")
+        .select("shard", "label", packed(text_bytes()).alias("features"))
+        .select("shard", "label", "features.*")
     )
-    state = np.zeros((2, features.size))
-    with temporary_table(examples, "examples") as stored:
-        shards = ceil(stored.count() / EXAMPLES_PER_SHARD)
-        for epoch in range(ftrl.epochs if shards else 0):
-            state = _run_epoch(stored, state, ftrl, shards, epoch)
-    return QualityModel(features, ftrl.weights(*state))
 
 
-def _run_epoch(
-    examples: DataFrame, state: np.ndarray, ftrl: Ftrl, shards: int, epoch: int
-) -> np.ndarray:
+def _run_epoch(examples: DataFrame, state: np.ndarray, ftrl: Ftrl) -> np.ndarray:
     """Let every shard learn from the state, and give the mean of what they arrive at."""
     start = examples.sparkSession.sparkContext.broadcast(state)
 
     def learn(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for shard, own in groupby(rows, itemgetter(0)):
-            learnt = start.value.copy()
-            for _, _, label, columns, values in own:
+        for _, shard in groupby(rows, itemgetter(0)):
+            learnt = start.value.astype(float)
+            for _, label, columns, values in shard:
                 example = np.frombuffer(columns, np.int32), np.frombuffer(values, np.float32)
                 ftrl.learn(learnt, *example, label)
-            yield shard, learnt.astype(np.float32).tobytes()
-
-    turn = F.xxhash64("turn", F.lit(epoch))
-    dealt = examples.select(
-        F.pmod(turn, F.lit(shards)).alias("shard"), turn.alias("turn"), "label", "columns", "values"
-    )
-    ordered = dealt.repartition(shards, "shard").sortWithinPartitions("shard", "turn")
-    results = sorted(map_partitions(ordered, learn, "shard long, state binary", 1).collect())
+            for number, part in enumerate(np.array_split(learnt.ravel(), STATE_SLICES)):
+                yield number, part.astype(np.float32).tobytes()
+
+    def average(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for number, versions in groupby(rows, itemgetter(0)):
+            parts = [np.frombuffer(part, np.float32) for _, part in versions]
+            yield number, np.mean(parts, axis=0).tobytes()
+
+    slices = map_partitions(examples, learn, SLICE_SCHEMA, 1)
+    slices = slices.repartitionById(STATE_SLICES, F.col("slice"))
+    means = map_partitions(slices.sortWithinPartitions("slice", "part"), average, SLICE_SCHEMA, 1)
+    whole = b"".join(part for _, part in sorted(means.collect()))
     start.unpersist()
-    total = sum(np.frombuffer(result.state, np.float32).astype(float) for result in results)
-    return total.reshape(state.shape) / len(results)
+    return np.frombuffer(whole, np.float32).reshape(state.shape)
 
 
 def _logistic(margin: float) -> float:

@@ -12,11 +12,17 @@ def rolling_hashes(values: np.ndarray, length: int) -> np.ndarray:
     count = len(values) - length + 1
     if count <= 0:
         return np.empty(0, np.uint64)
-    prefixes = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * _powers(INVERSE_BASE, len(values)), out=prefixes[1:])
+    prefixes = _prefix_sums(values)
     return (prefixes[length:] - prefixes[:count]) * _powers(BASE, count)
 
 
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A well-mixed hash of the unsigned values in each half-open range, none of which is empty."""
+    prefixes = _prefix_sums(values)
+    hashes = (prefixes[ends] - prefixes[starts]) * _powers(BASE, len(values) + 1)[starts + 1]
+    return (hashes ^ (hashes >> np.uint64(32))) * np.uint64(BASE)
+
+
 def sliding_minimum(values: np.ndarray, length: int) -> np.ndarray:
     """The smallest value of every window of `length` values."""
     reach = 1
@@ -39,5 +45,11 @@ def true_ranges(mask: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(edges[::2], edges[1::2]))
 
 
+def _prefix_sums(values: np.ndarray) -> np.ndarray:
+    prefixes = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _powers(INVERSE_BASE, len(values)), out=prefixes[1:])
+    return prefixes
+
+
 def _powers(base: int, count: int) -> np.ndarray:
     return np.full(count, base, np.uint64).cumprod()

@@ -33,8 +33,8 @@ def test_an_update_follows_the_published_rule():
 
 
 def test_features_cover_the_whole_text_and_have_unit_length():
-    body = prose(1, 30_000)
-    (columns, values), (longer, _) = Features(24).of(body), Features(24).of(f"{body} ending")
+    body = prose(1, 30_000).encode()
+    (columns, values), (longer, _) = Features(24).of(body), Features(24).of(body + b" ending")
     assert len(longer) == len(columns) + 2
     assert np.linalg.norm(values[:-1]) == pytest.approx(1, abs=1e-3)
 
