@@ -59,7 +59,7 @@ WITH sales AS ({HOUSING_CLEANING_JOB}), prices AS (
     FROM sales ANTI JOIN (
         SELECT legal_reference FROM sales WHERE trim(legal_reference, ' ') <> ''
         GROUP BY 1 HAVING count(DISTINCT parcel_id) > 1) USING (legal_reference)
-    WHERE sale_price > 0 GROUP BY ALL
+    WHERE sale_price > 0 AND parcel_id IS NOT NULL AND sold IS NOT NULL GROUP BY ALL
 ), market AS (FROM prices WHERE price > 1000), growth AS (
     SELECT year(b.sold)::INT AS resale_year, count(*) AS resales,
            median(100 * (pow(b.price / a.price, 365 / (b.sold - a.sold)) - 1)) AS median_growth_pct

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans.telemetry import audit
 from tallyhouse.plans.telemetry.warehouse import Warehouse
-from tallyhouse.sources.catalog import count_rows
+from tallyhouse.sources.catalog import count_rows, session_in
 from tallyhouse.sources.raw import RawTables
 from tallyhouse.sources.store import Store
 from tallyhouse.threads import run_together
