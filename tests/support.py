@@ -72,12 +72,11 @@ def write_tables(folder: Path, **tables: Sequence[tuple | Mapping]) -> str:
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
-    """Run DuckDB SQL over the raw tables in a folder."""
+    """Run DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as connection:
-        for name in RAW_SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return connection.sql(statement).to_arrow_table()
 
 
