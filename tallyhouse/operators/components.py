@@ -1,68 +1,112 @@
-"""Connected components by randomised contraction.
+"""Connected components by randomised contraction, with union-find inside blocks of edges.
 
-The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
+The contraction is that of Bögeholz, Brand and Todor, "In-database connected component analysis"
+(2020), except that a node looks for its leader beyond its neighbours, as far as a block reaches.
 """
 
+import sys
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.sizing import estimated_bytes
+from tallyhouse.operators.salting import salted_lookup
 from tallyhouse.sources.scratch import materialise
 
-ONE_TASK_BYTES = 2**20
+BLOCK_BYTES = 2**24
+ENDS = ("a", "b")
+
+# The union-find travels with the job, so the package need not be installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Label each `node` linked to another by a two-column edge list with its `component`.
 
-    The label is some node of the component. In each pass every node is replaced by a leader drawn
-    from itself and its neighbours, which removes a constant share of the nodes whatever the shape
-    of the graph. Long chains therefore take a logarithmic number of passes, each smaller than the
-    last, and a hub's neighbours are only ever aggregated, never gathered.
+    The label is some node of the component. In each pass every node draws a lot and is replaced by
+    a leader: the node with the smallest lot that it reaches within any one block of edges. That
+    removes a constant share of the nodes whatever the shape of the graph, so long chains take at
+    most a logarithmic number of passes, each smaller than the last and each stored.
+
+    A task holds about `block_bytes` of edges at a time, which changes the number of passes but
+    never the components. A hub's edges may lie in any blocks and are never gathered.
     """
-    graph = _stored(_both_ways(edges.toDF("node", "neighbour")))
-    passes = []
+    graph, passes = _stored_edges(edges.toDF(*ENDS)), []
     while not graph.isEmpty():
-        passes.append(_stored(_leaders(graph, seed=len(passes))))
-        graph = _stored(_contract(graph, passes[-1]))
+        passes.append(materialise(_leaders(graph, len(passes), block_bytes), "leaders"))
+        graph = _stored_edges(_contract(graph, passes[-1]))
 
     labels = passes.pop() if passes else graph
     for leaders in reversed(passes):
-        labelled = lookup(leaders, labels.toDF("leader", "component"), ["leader"], "left")
-        labels = _stored(labelled.select("node", F.coalesce("component", "leader").alias("label")))
+        labelled = salted_lookup(leaders, labels.toDF("leader", "label"), ["leader"], "left")
+        label = F.coalesce("label", "leader").alias("label")
+        labels = materialise(labelled.select("node", label), "components")
     return labels.toDF("node", "component")
 
 
-def _stored(rows: DataFrame) -> DataFrame:
-    """The rows as a table: a checkpoint would pass on a size estimate that every pass multiplies.
+def _stored_edges(edges: DataFrame) -> DataFrame:
+    """Each edge between two different nodes once, as a table.
 
-    The last passes are tiny for any graph. In one partition they need no shuffle.
+    A checkpoint would pass on a size estimate that every pass multiplies.
     """
-    table = materialise(rows, "components")
-    return table.coalesce(1) if estimated_bytes(table) <= ONE_TASK_BYTES else table
-
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    reverse = F.struct(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
-    links = edges.where(F.col("node") != F.col("neighbour"))
-    return links.select(F.inline(F.array(F.struct("node", "neighbour"), reverse))).distinct()
+    links = edges.where(F.col("a") != F.col("b")).select(F.least(*ENDS), F.greatest(*ENDS))
+    return materialise(links.toDF(*ENDS).distinct(), "edges")
 
 
-def _leaders(graph: DataFrame, seed: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours has the smallest hash."""
-    lots = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("holder"))
-        for end in ("node", "neighbour")
-    ]
-    return graph.groupBy("node").agg(F.min(F.least(*lots))["holder"].alias("leader"))
+def _leaders(graph: DataFrame, seed: int, block_bytes: int) -> DataFrame:
+    """For each `node`, the `leader` with the smallest lot of those that its blocks propose."""
+    kind = graph.schema["a"].dataType.simpleString()
+    drawn = graph.withColumns({f"{end}_lot": F.xxhash64(F.lit(seed), end) for end in ENDS})
+    proposals = drawn.mapInArrow(
+        partial(_propose, block_bytes=block_bytes), f"node {kind}, lot long, leader {kind}"
+    )
+    return proposals.groupBy("node").agg(F.min(F.struct("lot", "leader"))["leader"].alias("leader"))
 
 
 def _contract(graph: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The edges between different leaders."""
-    # Each turn renames one end and swaps the two, so both joins share one copy of `leaders`.
-    for _ in range(2):
-        graph = lookup(graph, leaders, ["node"]).select(
-            F.col("neighbour").alias("node"), F.col("leader").alias("neighbour")
-        )
-    return graph.where(F.col("node") != F.col("neighbour")).distinct()
+    """The edges with both ends replaced by their leaders."""
+    edges = graph
+    for end in ENDS:
+        led = salted_lookup(edges, leaders.toDF(end, "leader"), [end], like=graph)
+        edges = led.drop(end).withColumnRenamed("leader", end)
+    return edges
+
+
+def _propose(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    block, size = [], 0
+    for batch in batches:
+        block.append(batch)
+        size += batch.nbytes
+        if size >= block_bytes:
+            yield _block_leaders(pa.Table.from_batches(block))
+            block, size = [], 0
+    if block:
+        yield _block_leaders(pa.Table.from_batches(block))
+
+
+def _block_leaders(edges: pa.Table) -> pa.RecordBatch:
+    """Each node of a block, with the smallest lot that it reaches there and that lot's holder."""
+    ends = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks).dictionary_encode()
+    codes = ends.indices.to_numpy()
+    lots = np.empty(len(ends.dictionary), np.int64)
+    lots[codes] = np.concatenate([edges["a_lot"], edges["b_lot"]])
+    by_lot = np.argsort(lots)
+    roots = _smallest_reachable(np.argsort(by_lot)[codes].reshape(2, -1), len(lots))
+    nodes = ends.dictionary.take(by_lot)
+    return pa.record_batch({"node": nodes, "lot": lots[by_lot][roots], "leader": nodes.take(roots)})
+
+
+def _smallest_reachable(edges: np.ndarray, n_nodes: int) -> np.ndarray:
+    """Union-find on arrays: hook each root to its smallest neighbour, then flatten the trees."""
+    roots = np.arange(n_nodes)
+    while edges.size:
+        np.minimum.at(roots, edges.max(axis=0), edges.min(axis=0))
+        while not np.array_equal(roots, flatter := roots[roots]):
+            roots = flatter
+        edges = roots[edges]
+        edges = edges[:, edges[0] != edges[1]]
+    return roots

@@ -12,6 +12,7 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.medians import exact_median
 from tallyhouse.operators.ordering import number_rows
+from tallyhouse.session import settings
 from tests.support import assert_rows, frame, rows_of
 
 
@@ -64,6 +65,11 @@ def components_of(edges):
     return sorted(map(sorted, groups))
 
 
+def groups_of(labels):
+    groups = labels.groupBy("component").agg(F.sort_array(F.collect_list("node")))
+    return sorted(nodes for _, nodes in rows_of(groups))
+
+
 @pytest.mark.parametrize(
     "edges",
     [
@@ -76,8 +82,22 @@ def components_of(edges):
 )
 def test_components_match_a_local_search(spark, edges):
     labels = connected_components(frame(spark, "a bigint, b bigint", edges))
-    groups = labels.groupBy("component").agg(F.sort_array(F.collect_list("node")))
-    assert sorted(nodes for _, nodes in rows_of(groups)) == components_of(edges)
+    assert groups_of(labels) == components_of(edges)
+
+
+def test_components_that_span_many_blocks_are_joined(spark):
+    chain = [(f"link {n}", f"link {n + 1}") for n in range(1500)]
+    hub = [pair for n in range(500) for pair in [("", f"é{n}"), (f"é{n}", f"leaf {n}")]]
+    scattered = np.random.default_rng(3).integers(0, 700, (400, 2)).astype(str).tolist()
+    edges = [*chain, *hub, *scattered]
+    tiny_blocks = {
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "20",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with settings(spark, tiny_blocks):
+        labels = connected_components(frame(spark, "a string, b string", edges), block_bytes=1)
+    assert groups_of(labels) == components_of(edges)
 
 
 def test_clustering_finds_groups_that_its_start_does_not_have(spark):
