@@ -44,13 +44,24 @@ def order_tallies(lines: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def _empty_deliveries(lines: DataFrame, runs: DataFrame) -> DataFrame:
-    """A row with 0 `items` for each delivered order that has no line.
+def _all_deliveries(lines: DataFrame, runs: DataFrame, *by: Column | str) -> DataFrame:
+    """Delivered `items` per order and value of `by`; an order without lines has nulls and 0.
 
-    An outer join would find these too, but could not split an order with very many lines.
+    An outer join would give the same, but could not split an order with very many lines. Its two
+    parts are made from the same two aggregates, so Spark scans and shuffles each table once.
     """
-    empty = order_tallies(lines, runs).where("line_count = 0 AND delivered_runs > 0")
-    return empty.select(F.col("line_count").alias("items"))
+    # In a struct the id is never null, or a null filter would be pushed into only one of the parts.
+    order = {"order_id": F.struct("order_id")}
+    baskets = lines.dropna(subset="order_id").groupBy("order_id", *by).count().withColumns(order)
+    deliveries = deliveries_per_order(runs).withColumns(order)
+    empty = (
+        stack([baskets, deliveries])
+        .groupBy("order_id")
+        .agg(F.sum("count").alias("count"), F.sum("deliveries").alias("deliveries"))
+        .where(F.isnull("count"))
+    )
+    items = F.coalesce("count", F.lit(0)) * F.col("deliveries")
+    return stack([lookup(baskets, deliveries, ["order_id"]), empty]).withColumn("items", items)
 
 
 def items_ordered(lines: DataFrame) -> DataFrame:
@@ -67,7 +78,7 @@ def delivered_by_product(lines: DataFrame, runs: DataFrame) -> DataFrame:
     """Delivered items per product. Deliveries of no known item show as a null product with 0."""
     items = F.when(F.col("product_id").isNotNull(), F.col("items")).otherwise(0)
     return (
-        stack([delivered_items(lines, runs, "product_id"), _empty_deliveries(lines, runs)])
+        _all_deliveries(lines, runs, "product_id")
         .groupBy("product_id")
         .agg(F.sum(items).alias("amount_of_delivered_pizza"))
     )
@@ -111,7 +122,7 @@ def customisation_counts(lines: DataFrame, runs: DataFrame) -> DataFrame:
     """
     status = F.when(is_customised(), "CHANGE").otherwise("NOT CHANGE").alias("status")
     return (
-        stack([delivered_items(lines, runs, "customer_id", status), _empty_deliveries(lines, runs)])
+        _all_deliveries(lines, runs, "customer_id", status)
         .groupBy("customer_id", "status")
         .agg(F.sum("items").alias("item_count"))
     )

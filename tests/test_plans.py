@@ -148,6 +148,8 @@ def test_large_joins_need_no_shared_folder(spark, sample_dir, monkeypatch, query
         (telemetry.user_features, 5),
         (telemetry.staging_reconciliation, 9),
         (delivery.delivery_report, 4),
+        (delivery.delivered_by_product, 2),
+        (delivery.customisation_counts, 2),
     ],
 )
 def test_tables_are_scanned_no_more_often_than_needed(spark, small_dir, query, scans):
