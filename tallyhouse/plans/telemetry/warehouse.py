@@ -134,11 +134,11 @@ class FactTable:
             entrants = stack([before.drop("violations"), events.withColumn("batch", F.lit(batch))])
             winners = self.fact.candidates(entrants, verify=True)
             with cached(self._checked(batch, winners, stack([raw_events, before]))) as after:
-                verdict = F.struct(*key, "batch", "violations")
+                outcome = F.struct(*key, "batch", "violations")
 
                 def minus(rows: DataFrame, others: DataFrame) -> DataFrame:
-                    theirs = others.select(verdict.alias("verdict"))
-                    return rows.join(theirs, verdict == F.col("verdict"), "left_anti")
+                    theirs = others.select(outcome.alias("outcome"))
+                    return rows.join(theirs, outcome == F.col("outcome"), "left_anti")
 
                 self.table.amend(batch, minus(after, before), retracted=minus(before, after))
 
@@ -153,9 +153,11 @@ class FactTable:
     def publish(self) -> None:
         """Publish the fact under its name, and the rows set aside as `rejected_<feed>`."""
         files = register_files(self.table)
-        current = f"""{files} AS stored
-            ANTI JOIN (SELECT * FROM {files} WHERE status = 'retracted') AS retraction
-            ON {self.table.retraction_rule}"""
+        current = f"{files} AS stored"
+        if self.table.has_retractions():
+            current += f"""
+                ANTI JOIN (SELECT * FROM {files} WHERE status = 'retracted') AS retraction
+                ON {self.table.retraction_rule}"""
         views = {
             self.fact.name: (self.fact.typed_columns, "loaded"),
             f"rejected_{self.fact.feed.name}": (

@@ -201,6 +201,10 @@ class AmendedTable(BatchedTable):
         same_key = [f"stored.{key} <=> retraction.{key}" for key in self.keys]
         return " AND ".join([*same_key, "stored.batch_number = retraction.voids"])
 
+    def has_retractions(self) -> bool:
+        """Whether a reader of the table as it is now has any retraction to subtract."""
+        return bool(self._retraction_partitions(self.live_folders()))
+
     def amend(self, batch: int, rows: DataFrame, retracted: DataFrame) -> None:
         """Add `rows`, and void the `retracted` ones, which come from `read_with_batch`."""
         voids = retracted.select(*self.keys, F.col("batch").alias("voids")).distinct()
@@ -219,8 +223,11 @@ class AmendedTable(BatchedTable):
 
     def _retractions(self, folders: Sequence[str]) -> DataFrame:
         """Read from their own partitions, so that Spark sees how small they are."""
+        return self._scan(self._retraction_partitions(folders))
+
+    def _retraction_partitions(self, folders: Sequence[str]) -> list[str]:
         partitions = [f"{folder}/status={RETRACTED}" for folder in folders]
-        return self._scan(list(filter(self.folder.has, partitions)))
+        return list(filter(self.folder.has, partitions))
 
 
 class KeyedTable(BatchedTable):
