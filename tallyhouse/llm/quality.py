@@ -7,13 +7,13 @@ are averaged after each epoch. Scoring is a sparse dot product per document, wit
 
 import string
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from itertools import groupby
 from math import ceil, tanh
 from operator import itemgetter
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -36,6 +36,7 @@ EXAMPLES_PER_SHARD = 4096
 # The shards' states are averaged in this many slices, each by another task.
 STATE_SLICES = 8
 SLICE_SCHEMA = "slice int, part binary"
+MODEL_SCHEMA = "bits int, ngrams int, columns array<int>, weights array<float>"
 
 
 @dataclass(frozen=True)
@@ -100,6 +101,21 @@ class QualityModel:
     features: Features
     weights: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        """The model that `save` wrote, to score another corpus without training again."""
+        stored = spark.read.parquet(path).first()
+        features = Features(stored["bits"], stored["ngrams"])
+        weights = np.zeros(features.size, np.float32)
+        weights[stored["columns"]] = stored["weights"]
+        return cls(features, weights)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the feature settings and the weights that are not zero to a new Parquet table."""
+        columns = np.flatnonzero(self.weights)
+        row = *astuple(self.features), columns.tolist(), self.weights[columns].tolist()
+        spark.createDataFrame([row], MODEL_SCHEMA).write.parquet(path)
+
     def score(self, docs: DataFrame, threshold: float = 0.3) -> DataFrame:
         """Add `score`, the chance of label 1, and `predicted`, 1 if it reaches the threshold.
 

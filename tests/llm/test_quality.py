@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import quality, queries, recipe
-from tallyhouse.llm.quality import Features, Ftrl, train_quality_model
+from tallyhouse.llm.quality import Features, Ftrl, QualityModel, train_quality_model
 from tallyhouse.llm.recipe import read_table
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import assert_rows, frame, rows_of
@@ -63,6 +63,14 @@ def test_sharded_training_does_not_depend_on_the_partitioning(spark, monkeypatch
     assert_rows(predicted, rows_of(labels))
 
 
+def test_a_stored_model_scores_as_the_trained_one(spark, tmp_path):
+    rows, labels = examples(spark)
+    docs, path = documents(spark, rows), str(tmp_path / "model")
+    trained = train_quality_model(docs, labels, features=Features(bits=12, ngrams=3))
+    trained.save(spark, path)
+    assert_rows(QualityModel.load(spark, path).score(docs), rows_of(trained.score(docs)))
+
+
 def test_without_examples_every_score_is_a_half(spark):
     model = train_quality_model(documents(spark, []), frame(spark, LABELS, []))
     assert_rows(model.score(documents(spark, [(1, "a")])).select("score", "predicted"), [(0.5, 1)])
