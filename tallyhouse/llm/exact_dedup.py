@@ -31,6 +31,8 @@ def find_exact_copies(docs: DataFrame, id_bytes: int = 12) -> DataFrame:
     Chunk identifiers start with `id_bytes` bytes and are widened until they are unique, so the
     parameter changes the cost but never the result.
     """
+    if id_bytes < 1:
+        raise ValueError("id_bytes must be positive")
     bare = docs.select(
         "doc_id",
         F.length(text()).alias("n_chars"),

@@ -47,6 +47,11 @@ def test_colliding_identifiers_are_widened_and_a_hot_group_stays_whole(spark):
         assert_same(find_exact_copies(docs, id_bytes=1).drop("n_chunks"), by_sql(docs))
 
 
+def test_identifiers_without_bytes_are_refused(spark):
+    with pytest.raises(ValueError, match="id_bytes"):
+        find_exact_copies(documents(spark, []), id_bytes=0)
+
+
 def test_chunks_restore_the_text_and_survive_an_insertion(spark):
     body = prose(1, 20_000).replace(" ", "")
     texts = [body, "inserted" + body, "x" * 20_000]
