@@ -6,6 +6,7 @@ columns are carried along, and an empty table gives an empty one.
 """
 
 import argparse
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,7 @@ from tallyhouse.llm.sharding import assign_shards, write_shards
 from tallyhouse.llm.simhash import drop_near_copies
 from tallyhouse.session import SHUFFLE_PARTITIONS, get_session, partitions_for_input
 from tallyhouse.sources.files import Folder
-from tallyhouse.sources.scratch import materialise
+from tallyhouse.sources.scratch import materialise, temporary_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,11 +56,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each one's result is stored in the shared folder."""
+    """Apply the stages to `documents`, storing each one's result in the shared folder.
+
+    A result is removed once the next is stored, so at most two copies of the corpus lie there.
+    """
     docs = recipe.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir), name)
-    return docs
+    *earlier, (last_name, last_stage) = STAGES
+    with ExitStack() as held:
+        for name, stage in earlier:
+            with held.pop_all():
+                docs = held.enter_context(temporary_table(stage(spark, docs, sf_dir), name))
+        return materialise(last_stage(spark, docs, sf_dir), last_name)
 
 
 def main() -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallyhouse.llm.recipe import read_table
+from tallyhouse.sources import scratch
 from tallyhouse.sources.scratch import materialise
 from tests.llm import brute_force
 from tests.llm.corpus import documents, odd_rows
@@ -49,6 +50,22 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, sample_dir,
     assert_same(result.select(source.columns), source.where(F.col("doc_id").isin(*mixed)))
 
 
+def test_a_result_is_removed_once_the_next_is_stored(spark, small_dir, tmp_path, monkeypatch):
+    def stored():
+        return [folder.name.partition("-")[0] for folder in tmp_path.iterdir()]
+
+    def stage(spark, docs, sf_dir):
+        seen.append(stored())
+        return docs
+
+    seen = []
+    monkeypatch.setattr(scratch, "shared_folder", lambda spark: str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, stage) for name in "abcd"])
+    result = corpus_pipeline.run(spark, small_dir)
+    assert [*seen, stored()] == [[], ["a"], ["b"], ["c"], ["d"]]
+    assert_same(result, read_table(spark, small_dir, "documents"))
+
+
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 def test_stages_pass_odd_rows_on_unchanged(spark, small_dir, rows):
     sometimes = F.when(F.col("doc_id") % 2 == 0, "known")
