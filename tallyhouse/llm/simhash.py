@@ -50,12 +50,20 @@ def drop_near_copies(
 ) -> DataFrame:
     """One row, with all its columns, of each group of `find_near_copies`: that of the smallest id.
 
-    Of rows with the same id and text, any one stays.
+    Of rows with the same id and text, any one stays. Only the documents that lose a row are listed,
+    so the other texts are shuffled only if that list is too large to broadcast.
     """
     groups = _grouped(docs, shingle_words, max_distance, max_bucket)
-    keepers = groups.where(F.col("key") == F.col("first.key")).select("key")
-    rows = docs.select(document_key().alias("key"), whole_row(docs)).dropDuplicates(["key"])
-    return rows.join(keepers, "key", "left_semi").select("row.*")
+    stays = F.bool_or(F.col("key") == F.col("first.key")).alias("stays")
+    fates = groups.groupBy("key").agg(stays, F.count("*").alias("copies"))
+    losing = materialise(fates.where("NOT stays OR copies > 1").drop("copies"), "near-copies")
+
+    rows = docs.select(document_key().alias("key"), whole_row(docs))
+    kept = salted_lookup(rows, losing, ["key"], "left_anti", like=groups)
+    if not (repeated := losing.where("stays")).isEmpty():
+        twins = salted_lookup(rows, repeated, ["key"], "left_semi", like=groups)
+        kept = kept.union(twins.dropDuplicates(["key"]))
+    return kept.select("row.*")
 
 
 def fingerprint(data: bytes, shingle_words: int = 3) -> int:
@@ -85,6 +93,8 @@ def link_fingerprints(
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, max_bucket: int) -> DataFrame:
     """Each row's `key`, `doc_id` and `fingerprint`, and the `first` key and id of its group."""
+    if shingle_words < 1:
+        raise ValueError("shingle_words must be positive")
     simhash = batched_udf(partial(fingerprint, shingle_words=shingle_words), "long")
     rows = materialise(
         docs.select(

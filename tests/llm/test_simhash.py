@@ -10,7 +10,7 @@ from tallyhouse.llm.simhash import drop_near_copies, find_near_copies, link_fing
 from tallyhouse.session import settings
 from tests.llm import brute_force
 from tests.llm.corpus import WITHOUT_BROADCASTS, documents, odd_rows, prose
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame, plan_of, rows_of
 
 
 def signed(bits):
@@ -57,6 +57,18 @@ def test_one_whole_row_of_each_group_stays(spark):
         assert_rows(kept.select("doc_id"), [(1,), (2,), (5,), (None,)])
 
 
+def test_a_row_repeated_very_often_stays_once_unless_it_is_a_near_copy(spark):
+    rows = [(1, prose(1, 50)), (4, prose(3, 50))] + [(2, prose(1, 50)), (3, prose(2, 50))] * 1000
+    with settings(spark, WITHOUT_BROADCASTS):
+        kept = drop_near_copies(documents(spark, rows).repartition(5))
+        assert_rows(kept.select("doc_id"), [(1,), (3,), (4,)])
+
+
+def test_dropping_a_few_copies_shuffles_no_text(spark, small_dir):
+    kept = drop_near_copies(read_table(spark, small_dir, "documents"))
+    assert "Exchange hashpartitioning" not in plan_of(kept)
+
+
 def test_the_query_matches_brute_force(spark, sample_dir):
     rows = rows_of(read_table(spark, sample_dir, "documents").select("doc_id", "text"))
     expected = [(doc, f"{bits:016x}", first) for doc, bits, first in brute_force.near_copies(rows)]
