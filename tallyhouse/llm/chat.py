@@ -27,6 +27,7 @@ from tallyhouse.llm.tasks import blocks_of, map_partitions
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 TURN = re.compile(f"{re.escape(TURN_START)}(.*?)\n(.*?){re.escape(TURN_END)}", re.DOTALL)
+PLACEHOLDER = re.compile(r"<\|(\w+)\|>")
 # The two markers, the role and the two newlines.
 TOKENS_PER_TURN = 5
 # How byte-level BPE vocabularies split a text before merging.
@@ -181,6 +182,24 @@ def parse_turns(formatted: str) -> list[tuple[str, str]]:
     return [(unquote(role), unescape(body)) for role, body in TURN.findall(formatted)]
 
 
+def parse_contents(formatted: str, attachments: Sequence[Part]) -> list[tuple[str, str, list]]:
+    """The role, the text without placeholders and the attachments of each turn.
+
+    Each placeholder is looked up in the `attachments` recorded for the formatted text, and gives
+    a pair of its place in the turn's text and its attachment.
+    """
+    recorded = {(item["offset"], item["kind"]): item for item in attachments}
+    turns = []
+    for turn in TURN.finditer(formatted):
+        (start, end), said, attached = turn.span(2), "", []
+        for placeholder in PLACEHOLDER.finditer(formatted, start, end):
+            said += unescape(formatted[start : placeholder.start()])
+            attached.append((len(said), recorded[placeholder.start(), placeholder[1]]))
+            start = placeholder.end()
+        turns.append((unquote(turn[1]), said + unescape(formatted[start:end]), attached))
+    return turns
+
+
 def _measure(part: Part, name: str) -> float:
     value = part.get(name) or 0
     return value if isfinite(value) and value > 0 else 0

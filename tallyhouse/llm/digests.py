@@ -8,12 +8,13 @@ from operator import itemgetter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.chat import parse_turns, unescape
+from tallyhouse.llm.chat import parse_contents, unescape
 from tallyhouse.llm.tasks import map_partitions
 
 DIGEST_SCHEMA = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
-    "formatted_chars long, n_tokens long, n_attachments long"
+    "formatted_chars long, n_tokens long, n_attachments long, attachment_tokens long, "
+    "attachments_sha256 string"
 )
 
 
@@ -24,27 +25,34 @@ def conversation_digests(formatted: DataFrame, in_order: bool = False) -> DataFr
     `loss_sha256` are over the unescaped text under the loss mask. A checksum has to see its input
     in order, so a conversation's pieces stream through one task, one piece at a time. Rows that
     come straight from formatting without blocks are `in_order` already, which saves a shuffle.
+
+    Placeholders are no part of a turn's text. `attachments_sha256` is over a line for each: the
+    turn's position, the place in its text, the kind, the tokens and the URI, with spaces between.
     """
     if not in_order:
         order = "conv_id", F.asc_nulls_last("block"), "piece"
         formatted = formatted.repartition("conv_id").sortWithinPartitions(*order)
-    pieces = formatted.select("conv_id", "text", "loss_spans", "n_tokens", F.size("attachments"))
+    pieces = formatted.select("conv_id", "text", "loss_spans", "n_tokens", "attachments")
     return map_partitions(pieces, _digest, DIGEST_SCHEMA)
 
 
 def _digest(rows: Iterator[tuple]) -> Iterator[tuple]:
     for conv_id, pieces in groupby(rows, itemgetter(0)):
-        turns, loss = hashlib.sha256(), hashlib.sha256()
-        n_turns = loss_chars = chars = tokens = attachments = 0
-        for _, text, spans, n_tokens, n_attachments in pieces:
-            for role, said in parse_turns(text):
+        turns, loss, media = hashlib.sha256(), hashlib.sha256(), hashlib.sha256()
+        n_turns = loss_chars = chars = tokens = n_media = media_tokens = 0
+        for _, text, spans, n_tokens, attachments in pieces:
+            for role, said, attached in parse_contents(text, attachments):
                 turns.update(f"{role}\n{said}\n".encode())
+                for place, item in attached:
+                    reference = f"{item['kind']} {item['tokens']} {item['uri'] or ''}"
+                    media.update(f"{n_turns} {place} {reference}\n".encode())
+                    media_tokens += item["tokens"]
+                n_media += len(attached)
                 n_turns += 1
             learnt = "".join(unescape(text[span["start"] : span["end"]]) for span in spans)
             loss.update(learnt.encode())
             loss_chars += len(learnt)
             chars += len(text)
             tokens += n_tokens
-            attachments += n_attachments
         checksums = n_turns, turns.hexdigest(), loss_chars, loss.hexdigest()
-        yield conv_id, *checksums, chars, tokens, attachments
+        yield conv_id, *checksums, chars, tokens, n_media, media_tokens, media.hexdigest()

@@ -73,6 +73,26 @@ def test_parts_become_ordered_placeholders_with_their_tokens(spark):
     assert row.n_tokens == 3 * chat.TOKENS_PER_TURN + 3 + 6 + 38 + 512 + 1
 
 
+@pytest.mark.parametrize("piece_chars", [1, 1000])
+def test_texts_and_attachments_read_back_apart(spark, piece_chars):
+    question = [
+        {"type": "text", "text": "😀<|image|><\\"},
+        {"type": "image", "uri": "cat.png", "width": 56, "height": 57},
+        {"type": "text", "text": "|audio|>"},
+        {"type": "audio", "seconds": 2.0},
+    ]
+    answer = [{"type": "text", "text": FORGERY}]
+    upload = [{"type": "document", "uri": "vet.pdf", "pages": 2}]
+    rows = [(1, 0, "user", question), (1, 1, "assistant", answer), (1, 7, "user", upload)]
+    typed = spark.createDataFrame(rows, TYPED_TURNS)
+    [row] = conversation_digests(format_conversations(typed, piece_chars=piece_chars)).collect()
+    said = [("user", "😀<|image|><\\|audio|>"), ("assistant", FORGERY), ("user", "")]
+    assert row[:5] == digest(1, said)
+    attached = b"0 12 image 6 cat.png\n0 20 audio 50 \n2 0 document 512 vet.pdf\n"
+    assert (row.n_attachments, row.attachment_tokens) == (3, 6 + 50 + 512)
+    assert row.attachments_sha256 == sha256(attached).hexdigest()
+
+
 @pytest.mark.parametrize("block_turns", [1024, None])
 def test_odd_turns_read_back(spark, block_turns):
     long = prose(1, 100_000)
