telemetry_incremental_load: read and merge each batch once

Symptom: Each batch scanned the whole event feeds four to nine times, and the load was stopped on 0.01 GB for taking over 1500 MB on Spark's driver.
Evidence: Every pass of a load cut its batch from the feeds anew, and three merges at once each cached two tables and joined them both ways to find the changes. On sf0.01 that made 621,779 rows read, 99 file scans, 162 stages and 966 tasks; on 0.01 GB it had read 5,023,146 rows when it was stopped.
Fix: A backfill keeps the batch on the executors' disks while it loads. A key's winner learns in the dedupe which stored row it replaces, so one pass writes rows and retractions. The uniqueness guard in that pass no longer sorts again, and merges take turns.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2576 -> 1633 s, shuffle 4.79 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 13.83 -> 8.67 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 304 -> 436 MB; at 6 GB of input CPU 7441 -> 5953 s, shuffle 41.52 -> 29.73 GB, spill 0.00 -> 0.00 GB, read 82.20 -> 65.08 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 2164 -> 1416 s, shuffle 4.13 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 12.99 -> 8.32 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 304 -> 436 MB.

@@ -9,30 +9,42 @@ from tallyhouse.functions.conditions import all_present, quoted
 from tallyhouse.operators.quality import require_unique
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def first_per_key(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], inherit: Sequence[str] = ()
+) -> DataFrame:
     """Each key's first row by the `order` columns, ascending with nulls last. Null keys are equal.
 
     The remaining columns settle ties, so the choice never depends on the order of the input. This
     is an aggregate, not a ranking: each task reduces its copies of a key to one before the shuffle.
+    The `inherit` columns settle nothing, and get the smallest value that any row of the key has.
     """
+    per_key = (*keys, *inherit)
     fields = [f"{name} IS NULL, {name}" for name in map(quoted, order)]
-    fields += [quoted(name) for name in df.columns if name not in (*keys, *order)]
-    firsts = df.groupBy(*keys).agg(F.expr(f"min(struct({', '.join(fields)})) AS _first"))
+    fields += [quoted(name) for name in df.columns if name not in (*per_key, *order)]
+    firsts = df.groupBy(*keys).agg(
+        F.expr(f"min(struct({', '.join(fields)})) AS _first"),
+        *[F.min(quoted(name)).alias(name) for name in inherit],
+    )
     return firsts.selectExpr(
-        *[quoted(name) if name in keys else f"_first.{quoted(name)}" for name in df.columns]
+        *[quoted(name) if name in per_key else f"_first.{quoted(name)}" for name in df.columns]
     )
 
 
 def dedupe_earliest(
-    df: DataFrame, keys: Sequence[str], time: str, ties: Sequence[str] = (), verify: bool = False
+    df: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    ties: Sequence[str] = (),
+    verify: bool = False,
+    inherit: Sequence[str] = (),
 ) -> DataFrame:
     """The earliest event of each key; equal times go to the smallest `ties`, nulls last.
 
     A row with a null in its key cannot be shown to repeat another, so all such rows stay. With
-    `verify`, the job fails should a complete key be left twice.
+    `verify`, the job fails should a complete key be left twice. `inherit` is as in `first_per_key`.
     """
     complete = all_present(keys)
-    earliest = first_per_key(df.where(complete), keys, [time, *ties])
+    earliest = first_per_key(df.where(complete), keys, [time, *ties], inherit)
     if verify:
         earliest = require_unique(earliest, keys)
     return earliest.unionByName(df.where(~complete))

@@ -41,9 +41,9 @@ def require_unique(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Meant to follow a step that grouped on the keys, whose partitioning and order it reuses.
     """
-    copy = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys))
-    check = F.assert_true(F.col("_copy") == 1, f"key ({', '.join(keys)}) is not unique")
-    return df.withColumn("_copy", copy).where(check.isNull()).drop("_copy")
+    copies = F.count("*").over(Window.partitionBy(*keys))
+    check = F.assert_true(F.col("_copies") == 1, f"key ({', '.join(keys)}) is not unique")
+    return df.withColumn("_copies", copies).where(check.isNull()).drop("_copies")
 
 
 def require_present(df: DataFrame, columns: Sequence[str]) -> DataFrame:

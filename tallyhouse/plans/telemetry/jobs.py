@@ -4,7 +4,8 @@ Each publishes it in the database `publish_in`, or else in the current one.
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from datetime import date
 from functools import partial
 from itertools import pairwise
@@ -13,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.telemetry import audit
+from tallyhouse.plans.telemetry.feeds import FEEDS
 from tallyhouse.plans.telemetry.warehouse import Warehouse
 from tallyhouse.sources.catalog import count_rows, session_in
 from tallyhouse.sources.raw import RawTables
+from tallyhouse.sources.scratch import kept_on_disk
 from tallyhouse.sources.store import Store
 from tallyhouse.threads import run_together
 
@@ -71,7 +74,8 @@ def backfill(
     """
     warehouse = Warehouse(Store(spark, output_dir))
     for batch, read_feed in enumerate(deliveries(RawTables(spark, input_dir), cuts), start=1):
-        warehouse.load(batch, read_feed)
+        with read_once(read_feed) as read_kept:
+            warehouse.load(batch, read_kept)
     _publish(spark, output_dir, publish_in)
     return warehouse.user_inventory()
 
@@ -91,6 +95,20 @@ def deliveries(raw: RawTables, cuts: Sequence[date]) -> list[Callable[[str], Dat
     return [partial(_received_between, raw, start, end) for start, end in spans]
 
 
+@contextmanager
+def read_once(read_feed: Callable[[str], DataFrame]) -> Iterator[Callable[[str], DataFrame]]:
+    """A reader of the same delivery that keeps it on the executors' disks until the block ends.
+
+    A load passes over its delivery several times. For one that is cut from larger feeds, each of
+    those passes would otherwise scan the whole feeds.
+    """
+    feeds = {feed.name: read_feed(feed.name) for feed in FEEDS}
+    with ExitStack() as held:
+        for rows in feeds.values():
+            held.enter_context(kept_on_disk(rows))
+        yield lambda name: feeds[name]
+
+
 def _publish(spark: SparkSession, warehouse_dir: str, database: str | None) -> dict[str, str]:
     session = session_in(spark, database) if database else spark
     return Warehouse(Store(session, warehouse_dir, create=False)).publish()

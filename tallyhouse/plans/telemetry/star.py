@@ -1,6 +1,6 @@
 """The star schema: two dimensions and three facts, and how each derives from its feed."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -37,9 +37,11 @@ class Fact:
         names = {self.feed.time: "event_time", **self.renamed}
         return self.feed.valid(raw).withColumnsRenamed(names).select(*self.columns, *keep)
 
-    def candidates(self, events: DataFrame, verify: bool = False) -> DataFrame:
+    def candidates(
+        self, events: DataFrame, verify: bool = False, inherit: Sequence[str] = ()
+    ) -> DataFrame:
         """The rows put forward for loading. If one is rejected, no later event takes its place."""
-        return dedupe_earliest(events, self.feed.key, "event_time", self.ties, verify)
+        return dedupe_earliest(events, self.feed.key, "event_time", self.ties, verify, inherit)
 
     def well_formed(self, events: DataFrame) -> DataFrame:
         """The candidates that meet every constraint apart from the foreign key."""

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.conditions import all_present
 from tallyhouse.operators.constraints import flag_violations
 from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.ordering import number_rows
@@ -25,11 +26,13 @@ from tallyhouse.plans.telemetry.views import METRIC_VIEWS
 from tallyhouse.sources.batched import AmendedTable, BatchedTable
 from tallyhouse.sources.catalog import publish_table, publish_view, register_files
 from tallyhouse.sources.files import Folder
-from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.store import Store
 from tallyhouse.threads import run_together
 
 STEP_KEY = ["ftue_steps", "action_order"]
+# Where a row in a merge comes from. Of otherwise equal rows the lowest wins, so a stored row whose
+# user has now arrived is checked again, and one that is merely sent again stays as it is.
+RELEASED, STORED, ARRIVING = range(3)
 
 
 class UserDimension:
@@ -124,23 +127,25 @@ class FactTable:
             self.table.write(batch, self._checked(batch, candidates, raw_events), replace=True)
             return
 
-        key, stored = self.table.keys, self.table.read_with_batch()
-        arriving = broadcast_if_small(raw_events.select(key))
-        rejected = stored.where(F.col("status") == "rejected")
+        key = self.table.keys
+        rivals = self.table.read_keys_with_batch(broadcast_if_small(raw_events.select(key)))
+        rejected = self.table.read_with_batch().where(F.col("status") == "rejected")
         released = lookup(rejected, self.users.read_batch(batch), ["usr_id"], "left_semi")
-        rivals = stored.join(arriving, key, "left_semi")
-        reopened = stack([rivals, released.join(arriving, key, "left_anti")])
-        with cached(reopened.select(*events.columns, "batch", "violations")) as before:
-            entrants = stack([before.drop("violations"), events.withColumn("batch", F.lit(batch))])
-            winners = self.fact.candidates(entrants, verify=True)
-            with cached(self._checked(batch, winners, stack([raw_events, before]))) as after:
-                outcome = F.struct(*key, "batch", "violations")
 
-                def minus(rows: DataFrame, others: DataFrame) -> DataFrame:
-                    theirs = others.select(outcome.alias("outcome"))
-                    return rows.join(theirs, outcome == F.col("outcome"), "left_anti")
-
-                self.table.amend(batch, minus(after, before), retracted=minus(before, after))
+        # Each key's winner inherits the batch of its stored row, and so knows what it replaces.
+        voids = F.when(all_present(key), F.col("batch")).alias("voids")
+        entrants = stack(
+            [
+                released.select(*events.columns, voids, F.lit(RELEASED).alias("origin")),
+                rivals.select(*events.columns, voids, F.lit(STORED).alias("origin")),
+                events.withColumn("origin", F.lit(ARRIVING)),
+            ]
+        )
+        winners = self.fact.candidates(entrants, verify=True, inherit=["voids"])
+        changed = winners.where(F.col("origin") != STORED).drop("origin")
+        checked = self._checked(batch, changed, stack([raw_events, rejected]))
+        # Several stored rows may share an incomplete key, and take one retraction between them.
+        self.table.amend(batch, checked, retracted=released.where(~all_present(key)))
 
     def read(self) -> DataFrame:
         """The fact's rows."""
@@ -277,9 +282,13 @@ class Warehouse:
             partial(self.users.load, batch, read_feed(INSTALLS.name), whole),
             partial(self.steps.load, batch, read_feed(ONBOARDING.name), whole),
         )
-        run_together(
-            *[
-                partial(table.load, batch, read_feed(table.fact.feed.name), whole)
-                for table in self.facts
-            ]
-        )
+        loads = [
+            partial(table.load, batch, read_feed(table.fact.feed.name), whole)
+            for table in self.facts
+        ]
+        if whole or all(fact.table.is_new() for fact in self.facts):
+            run_together(*loads)
+        else:
+            # Merges take turns, so that Spark's driver builds the broadcasts of only one at a time.
+            for load in loads:
+                load()

@@ -205,13 +205,35 @@ class AmendedTable(BatchedTable):
         """Whether a reader of the table as it is now has any retraction to subtract."""
         return bool(self._retraction_partitions(self.live_folders()))
 
+    def read_keys_with_batch(self, wanted: DataFrame) -> DataFrame:
+        """As `read_with_batch`, but the `wanted` keys are picked out before retractions apply."""
+        folders = self.live_folders()
+        return self._unretracted(self._scan(folders).join(wanted, self.keys, "left_semi"), folders)
+
     def amend(self, batch: int, rows: DataFrame, retracted: DataFrame) -> None:
-        """Add `rows`, and void the `retracted` ones, which come from `read_with_batch`."""
+        """Add `rows`, and void the `retracted` ones, which come from `read_with_batch`.
+
+        A row can also void the stored row of its own key, by naming that row's batch in `voids`.
+        """
+        if "voids" in rows.columns:
+            rows = self._with_own_retractions(rows)
         voids = retracted.select(*self.keys, F.col("batch").alias("voids")).distinct()
         self.write(batch, stack([rows, voids.withColumn("status", F.lit(RETRACTED))]))
 
+    def _with_own_retractions(self, rows: DataFrame) -> DataFrame:
+        """The rows, and a retraction for each that `voids` another, from one pass over them."""
+        statuses = F.when(F.col("voids").isNotNull(), F.array("status", F.lit(RETRACTED)))
+        both = rows.withColumn("status", F.explode(statuses.otherwise(F.array("status"))))
+        is_retraction = F.col("status") == RETRACTED
+        values = [name for name in rows.columns if name not in (*self.keys, "voids", "status")]
+        blanked = {name: F.when(~is_retraction, F.col(name)) for name in values}
+        return both.withColumns({**blanked, "voids": F.when(is_retraction, F.col("voids"))})
+
     def _current(self, folders: Sequence[str]) -> DataFrame:
-        stored = self._scan(folders).where(F.col("status") != RETRACTED).drop("voids")
+        return self._unretracted(self._scan(folders), folders)
+
+    def _unretracted(self, rows: DataFrame, folders: Sequence[str]) -> DataFrame:
+        stored = rows.where(F.col("status") != RETRACTED).drop("voids")
         stored = stored.withColumnRenamed("batch", "batch_number").alias("stored")
         retractions = self._retractions(folders).alias("retraction")
         current = stored.join(retractions, F.expr(self.retraction_rule), "left_anti")

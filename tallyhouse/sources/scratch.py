@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import is_single_machine, settings
@@ -13,6 +14,8 @@ from tallyhouse.sources.files import Folder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Once rows are stored, nothing reads the shuffles that made them, so executors can free the disk.
 FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# For rows that are read only a few times, encoding each column costs more than it saves.
+PLAIN_COLUMNS = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,15 +47,29 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows on the executors for the length of a block. Lost ones are computed again."""
+def cached(
+    df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER, eager: bool = True
+) -> Iterator[DataFrame]:
+    """Keep the rows on the executors for the length of a block. Lost ones are computed again.
+
+    Unless `eager`, they are computed by the first job that reads them.
+    """
     try:
-        df.persist().count()
+        df.persist(level)
+        if eager:
+            df.count()
         yield df
     finally:
         df.unpersist()
 
 
+@contextmanager
+def kept_on_disk(df: DataFrame) -> Iterator[DataFrame]:
+    """As `cached`, for rows of any size: they go to local disk as they are first read."""
+    with settings(df.sparkSession, PLAIN_COLUMNS), cached(df, StorageLevel.DISK_ONLY, eager=False):
+        yield df
+
+
 def materialise(df: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once and continue from a new Parquet table in the shared folder.
 

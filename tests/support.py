@@ -12,7 +12,9 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.plans.delivery import queries as delivery
 from tallyhouse.plans.housing import queries as housing
@@ -21,6 +23,7 @@ from tallyhouse.plans.outbreak import queries as outbreak
 from tallyhouse.plans.publishing import queries as publishing
 from tallyhouse.plans.telemetry import queries as telemetry
 from tallyhouse.sources.batched import BatchedTable
+from tallyhouse.sources.raw import RawTables
 from tallyhouse.sources.schemas import RAW_SCHEMAS
 from tallyhouse.streaming import queries as streams
 
@@ -123,6 +126,20 @@ def failing_commit(table: str, batch: int) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def counting_reads(spark: SparkSession, table: str) -> Iterator[Accumulator]:
+    """Count the rows of a raw table that jobs read during the block, once for every scan."""
+    rows, read = spark.sparkContext.accumulator(0), RawTables.read
+    counted = F.udf(lambda: rows.add(1) or True, "boolean").asNondeterministic()
+
+    def read_counted(raw: RawTables, name: str) -> DataFrame:
+        return read(raw, name).where(counted()) if name == table else read(raw, name)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(RawTables, "read", read_counted)
+        yield rows
+
+
 def lose_executor_data(spark: SparkSession) -> None:
     """Forget every shuffle output and cached block, as Spark does when their executor dies."""
     context = spark.sparkContext._jsc

@@ -3,7 +3,7 @@ from pyspark.errors import SparkRuntimeException
 
 from tallyhouse.operators import cleaning, dedupe, quality
 from tallyhouse.operators.constraints import Constraints, count_violations, flag_violations
-from tests.support import assert_rows, at, frame, rows_of
+from tests.support import assert_rows, at, frame, plan_of, rows_of
 
 EVENTS = "key string, time int, value int"
 
@@ -20,6 +20,19 @@ def test_events_without_a_key_are_not_copies_but_records_are(spark):
     assert dedupe.first_per_key(rows, ["key"], ["time"]).count() == 1
 
 
+def test_a_winner_inherits_from_the_rows_of_its_own_key_alone(spark):
+    rows = [("a", 1, None), ("a", 2, 7), ("a", 3, 8), ("b", 1, None), (None, 1, 5), (None, 2, 6)]
+    kept = dedupe.dedupe_earliest(frame(spark, EVENTS, rows), ["key"], "time", inherit=["value"])
+    assert_rows(kept, [("a", 1, 7), ("b", 1, None), (None, 1, 5), (None, 2, 6)])
+
+
+def test_verifying_uniqueness_adds_no_sort(spark):
+    rows = frame(spark, EVENTS, [("a", 1, 1), ("a", 2, 2)])
+    plain = dedupe.dedupe_earliest(rows, ["key"], "time")
+    verified = dedupe.dedupe_earliest(rows, ["key"], "time", verify=True)
+    assert plan_of(verified).count("Sort [") == plan_of(plain).count("Sort [")
+
+
 def test_a_disputed_key_keeps_no_timed_row(spark):
     rows = [
         *[("tied", 1, 1), ("tied", 1, 2), ("tied", 2, 3)],

@@ -13,6 +13,7 @@ from tests.support import (
     assert_rows,
     assert_same,
     at,
+    counting_reads,
     failing_commit,
     rows_written,
     run_sql,
@@ -157,6 +158,39 @@ def test_late_rows_correct_the_facts_and_leave_other_months_alone(spark, deliver
     assert_rows(after.changes(6), [])
 
 
+def test_a_merge_retracts_each_changed_row_once_and_keeps_copies_without_a_key(deliver):
+    resent, keyless = launch("a", 1, 9, 10), launch("b", None, 9, 40)
+    waiting = [launch("b", 1, 9, 20), launch("b", 2, 9, 30), keyless, keyless]
+    deliver(1, installs=[("a", "ios", "2024-01-01")], launch_resume=[resent, *waiting])
+    late = [resent, resent, launch("b", 1, 5, 21), waiting[1], keyless, launch(None, 1, 9, 50)]
+    warehouse = deliver(2, installs=[("b", "web", "2024-01-01")], launch_resume=late)
+
+    loaded = warehouse.sessions.read().select("usr_id", "session_id", "time_spent")
+    assert_rows(loaded, [("a", 1, 10), ("b", 1, 21), ("b", 2, 30)])
+    rejected = warehouse.sessions.rejected().select("session_id", "violations")
+    assert_rows(rejected, [(None, "not_null")] * 3)
+    written = warehouse.sessions.table.read_batch(2)
+    assert_rows(
+        written.select("status", "session_id", "time_spent", "voids"),
+        [
+            ("loaded", 1, 21, None),
+            ("loaded", 2, 30, None),
+            *[("rejected", None, 40, None)] * 3,
+            *[("retracted", session, None, 1) for session in (1, 2, None)],
+        ],
+    )
+
+
+def test_a_backfill_scans_a_feed_once_per_batch_and_keeps_nothing(spark, tmp_path):
+    launches = [(*launch("a", month, 9, 10), at(f"2024-0{month}-15")) for month in (1, 2)]
+    raw = write_tables(tmp_path / "raw", launch_resume=launches)
+    held = set(spark.sparkContext._jsc.getPersistentRDDs())
+    with counting_reads(spark, "launch_resume") as rows_read:
+        jobs.backfill(spark, raw, str(tmp_path / "out"), [date(2024, 2, 1)])
+    assert rows_read.value == 2 * len(launches)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= held
+
+
 def one_user(folder, user, received="2024-01-05"):
     return write_tables(folder, installs=[(user, "ios", "2024-01-01", at(received))])
 
