@@ -1,6 +1,7 @@
 """The entry point that loads and publishes the shared database."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 from tallyhouse.plans.loyalty.membership import enrich_sales
 from tallyhouse.plans.loyalty.scheme import LoyaltyInputs
 from tallyhouse.plans.outbreak.coverage import COVERAGE_STATEMENT
-from tallyhouse.plans.telemetry.jobs import deliveries
+from tallyhouse.plans.telemetry.jobs import deliveries, read_once
+from tallyhouse.plans.telemetry.views import SESSION_DAY_VIEWS
 from tallyhouse.plans.telemetry.warehouse import Warehouse
 from tallyhouse.sources.batched import BatchedTable
-from tallyhouse.sources.catalog import count_rows, publish_table, publish_view, session_in
+from tallyhouse.sources.catalog import count_rows_in_turns, publish_table, publish_view, session_in
 from tallyhouse.sources.raw import RawTables
 from tallyhouse.sources.store import Store
 from tallyhouse.threads import run_together
@@ -39,13 +41,24 @@ def publish_catalog(
     warehouse = Warehouse(store)
     seen = BatchedTable(Store(spark, output_dir), "rows_seen", COUNTS_SCHEMA)
     for load, read_feed in enumerate(deliveries(raw, cuts), start=1):
-        warehouse.load(load, read_feed)
+        with read_once(read_feed) as read_kept:
+            warehouse.load(load, read_kept)
         objects = {**warehouse.publish(), SALES_TABLE: "table", COVERAGE_VIEW: "view"}
-        seen.write(load, count_rows(session_in(spark, database), objects, database))
+        reader = session_in(spark, database)
+        if not seen.has(load):
+            seen.write(load, count_rows_in_turns(reader, _count_groups(objects), database))
     counts = seen.read_with_batch()
     return counts.select(F.col("batch").alias("load_number"), *counts.drop("batch").columns)
 
 
+def _count_groups(objects: Mapping[str, str]) -> list[dict[str, str]]:
+    """The tables, the views that share the session days, the coverage view, and the other views."""
+    groups = defaultdict(dict)
+    for name, kind in objects.items():
+        groups[kind, name in SESSION_DAY_VIEWS, name == COVERAGE_VIEW][name] = kind
+    return list(groups.values())
+
+
 def _publish_sales_and_coverage(raw: RawTables, store: Store) -> None:
     def replace(name: str, rows: DataFrame) -> BatchedTable:
         table = BatchedTable(store, name, ", ".join(map(" ".join, rows.dtypes)))

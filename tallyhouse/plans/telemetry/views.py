@@ -11,9 +11,11 @@ _SESSION_DAYS = """(
         sum(time_spent) AS total_play_time
     FROM fact_sessions GROUP BY ALL)"""
 
+# Spark computes the session days once for a statement only if all its views filter them alike.
 _ACTIVE_DAYS = f"""(
     SELECT *, datediff(event_date, install_date) AS day_since_install
-    FROM {_SESSION_DAYS} JOIN dim_users USING (usr_id))"""
+    FROM {_SESSION_DAYS} JOIN dim_users USING (usr_id)
+    WHERE datediff(event_date, install_date) >= 0)"""
 
 _RETURN_DAYS = f"(SELECT * FROM {_ACTIVE_DAYS} WHERE day_since_install IN (1, 7, 14))"
 
@@ -102,3 +104,9 @@ METRIC_VIEWS = {
             ON users.usr_id = days.usr_id AND datediff(event_date, install_date) = 1)
         LEFT JOIN {_COMPLETION} USING (usr_id) LEFT JOIN {_USER_UNLOCKS} USING (usr_id)""",
 }
+# The views that build on each user's sessions per day, and share that work when read together.
+SESSION_DAY_VIEWS = {
+    name
+    for name, statement in METRIC_VIEWS.items()
+    if _SESSION_DAYS in statement or "vw_daily_sessions" in statement
+}

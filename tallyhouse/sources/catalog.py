@@ -4,7 +4,7 @@ They last as long as the catalog does: for good with a metastore, else until the
 """
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,6 +38,18 @@ def count_rows(spark: SparkSession, kinds: Mapping[str, str], database: str | No
     return spark.sql(" UNION ALL ".join(counts)).toDF("object_name", "object_kind", "row_count")
 
 
+def count_rows_in_turns(
+    spark: SparkSession, groups: Iterable[Mapping[str, str]], database: str | None
+) -> DataFrame:
+    """As `count_rows`, but counted right away, with one statement for each group of objects.
+
+    A statement starts all its scans at once, and each of them takes memory on Spark's driver.
+    """
+    counts = [count_rows(spark, kinds, database) for kinds in groups]
+    rows = [f"('{name}', '{kind}', {n}L)" for group in counts for name, kind, n in group.collect()]
+    return spark.sql(f"VALUES {', '.join(rows)}").toDF(*counts[0].columns)
+
+
 def publish_view(spark: SparkSession, name: str, statement: str) -> None:
     """Store a view, in place of any earlier one, and of a session view that would hide it."""
     spark.catalog.dropTempView(name)

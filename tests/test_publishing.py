@@ -1,10 +1,18 @@
 """The shared database, as another session sees it."""
 
+from datetime import date
+
 from tallyhouse.cli import main
 from tallyhouse.plans.loyalty.sql import ENRICH_SALES
 from tallyhouse.plans.outbreak.sql import CUMULATIVE_COVERAGE
+from tallyhouse.plans.publishing.jobs import publish_catalog
+from tallyhouse.plans.publishing.sql import CATALOG_PUBLISH_JOB
 from tallyhouse.plans.telemetry.sql import LOAD_FTUE_FACTS
-from tests.support import assert_same, run_sql
+from tallyhouse.plans.telemetry.warehouse import Warehouse
+from tallyhouse.sources.catalog import count_rows, session_in
+from tallyhouse.sources.raw import RawTables
+from tallyhouse.sources.store import Store
+from tests.support import assert_same, at, counting_reads, plan_of, run_sql, write_tables
 
 
 def test_publishing_twice_doubles_nothing(spark, messy_dir, tmp_path):
@@ -20,3 +28,28 @@ def test_publishing_twice_doubles_nothing(spark, messy_dir, tmp_path):
     }
     for name, statement in statements.items():
         assert_same(spark.newSession().table(f"shared.{name}"), run_sql(messy_dir, statement))
+
+
+def test_each_load_scans_a_feed_once_whatever_its_rows(spark, tmp_path):
+    early, late = at("2024-02-15"), at("2024-03-15")
+    keys = [("a", 1), ("a", 1), ("a", None), (None, 2), ("b", 1)]
+    launches = [(*key, "2024-01-09", None, 5, None, day) for key in keys for day in (early, late)]
+    installs = [("a", "ios", "2024-01-08", early), ("b", "web", "2024-01-08", late)]
+    raw = write_tables(tmp_path / "raw", installs=installs, launch_resume=launches)
+    with counting_reads(spark, "launch_resume") as rows_read:
+        seen = publish_catalog(spark, raw, str(tmp_path / "out"), "counted", [date(2024, 3, 1)])
+    assert_same(seen, run_sql(raw, CATALOG_PUBLISH_JOB))
+    assert rows_read.value == 2 * len(launches)
+
+
+def test_views_counted_together_scan_the_sessions_once(spark, messy_dir, tmp_path):
+    session = session_in(spark, "together")
+    warehouse = Warehouse(Store(session, str(tmp_path)))
+    warehouse.rebuild(RawTables(session, messy_dir).read)
+    warehouse.publish()
+
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    views = ["vw_daily_sessions", "vw_retention_cohort", "vw_retention_by_ftue", "vw_user_features"]
+    counts = count_rows(session, dict.fromkeys(views, "view"), "together")
+    assert plan_of(counts).count("together.fact_sessions_files[") == 1
