@@ -42,12 +42,16 @@ def dedupe_earliest(
 
     A row with a null in its key cannot be shown to repeat another, so all such rows stay. With
     `verify`, the job fails should a complete key be left twice. `inherit` is as in `first_per_key`.
+
+    The input is read once. Rows without a complete key are told apart by their place in it, so a
+    task that is run again must find them in the same places, as it does in a scan of files.
     """
-    complete = all_present(keys)
-    earliest = first_per_key(df.where(complete), keys, [time, *ties], inherit)
+    place = F.when(~all_present(keys), F.monotonically_increasing_id())
+    event = [*keys, "_place"]
+    earliest = first_per_key(df.withColumn("_place", place), event, [time, *ties], inherit)
     if verify:
-        earliest = require_unique(earliest, keys)
-    return earliest.unionByName(df.where(~complete))
+        earliest = require_unique(earliest, event)
+    return earliest.drop("_place")
 
 
 def keep_undisputed_earliest(df: DataFrame, keys: Sequence[str], time: str) -> DataFrame:

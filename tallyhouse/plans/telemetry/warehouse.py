@@ -131,21 +131,23 @@ class FactTable:
         rivals = self.table.read_keys_with_batch(broadcast_if_small(raw_events.select(key)))
         rejected = self.table.read_with_batch().where(F.col("status") == "rejected")
         released = lookup(rejected, self.users.read_batch(batch), ["usr_id"], "left_semi")
+        # Released rows without a complete key have no rival, and go straight to the check.
+        keyed, keyless = released.where(all_present(key)), released.where(~all_present(key))
 
         # Each key's winner inherits the batch of its stored row, and so knows what it replaces.
-        voids = F.when(all_present(key), F.col("batch")).alias("voids")
+        voids = F.col("batch").alias("voids")
         entrants = stack(
             [
-                released.select(*events.columns, voids, F.lit(RELEASED).alias("origin")),
-                rivals.select(*events.columns, voids, F.lit(STORED).alias("origin")),
                 events.withColumn("origin", F.lit(ARRIVING)),
+                keyed.select(*events.columns, voids, F.lit(RELEASED).alias("origin")),
+                rivals.select(*events.columns, voids, F.lit(STORED).alias("origin")),
             ]
         )
         winners = self.fact.candidates(entrants, verify=True, inherit=["voids"])
         changed = winners.where(F.col("origin") != STORED).drop("origin")
-        checked = self._checked(batch, changed, stack([raw_events, rejected]))
-        # Several stored rows may share an incomplete key, and take one retraction between them.
-        self.table.amend(batch, checked, retracted=released.where(~all_present(key)))
+        candidates = stack([changed, keyless.select(events.columns)])
+        checked = self._checked(batch, candidates, stack([raw_events, rejected]))
+        self.table.amend(batch, checked, retracted=keyless)
 
     def read(self) -> DataFrame:
         """The fact's rows."""

@@ -144,6 +144,7 @@ def test_large_joins_need_no_shared_folder(spark, sample_dir, monkeypatch, query
 @pytest.mark.parametrize(
     ("query", "scans"),
     [
+        (telemetry.clean_launches, 1),
         (telemetry.funnel_conversion, 4),
         (telemetry.user_features, 5),
         (telemetry.staging_reconciliation, 9),

@@ -191,6 +191,19 @@ def test_a_backfill_scans_a_feed_once_per_batch_and_keeps_nothing(spark, tmp_pat
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= held
 
 
+def test_a_rebuild_scans_launches_once_and_keeps_every_copy_without_a_key(spark, tmp_path):
+    rows = [launch("a", 1, 9, 10), launch("a", None, 9, 20), launch(None, 1, 9, 30)] * 2
+    for _ in range(2):
+        write_tables(tmp_path / "raw", launch_resume=[(*row, at("2024-02-01")) for row in rows])
+    raw = RawTables(spark, one_user(tmp_path / "raw", "a"))
+    warehouse = Warehouse(Store(spark, str(tmp_path / "out")))
+    with counting_reads(spark, "launch_resume") as rows_read:
+        warehouse.rebuild(raw.read)
+    assert_rows(warehouse.sessions.read().select("session_id", "time_spent"), [(1, 10)])
+    assert_rows(warehouse.sessions.rejected().select("session_id", "time_spent"), [(None, 20)] * 4)
+    assert rows_read.value == 2 * len(rows)
+
+
 def one_user(folder, user, received="2024-01-05"):
     return write_tables(folder, installs=[(user, "ios", "2024-01-01", at(received))])
 
